@@ -15,7 +15,7 @@ _FIELD = rf'(?:"{_QUOTED_BODY}"|[^",]*+)'
 _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_BODY = rf'"?+((?<="){_QUOTED_BODY}|[^",]*+)"?+,'
 _FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def header_line(content: str) -> Column:

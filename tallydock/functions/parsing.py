@@ -1,6 +1,7 @@
 """Reading dates, numbers, ids and flags from landed text. Unreadable text gives null and never raises."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,11 +50,16 @@ def whole_number(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{WHOLE_NUMBER_PATTERN}' THEN try_cast({text} AS BIGINT) END")
 
 
+def _in_any_case(text: str, words: tuple[str, ...]) -> str:
+    """SQL test against every casing of the words, which is one set lookup instead of a case conversion."""
+    casings = {"".join(letters) for word in words for letters in product(*zip(word, word.upper()))}
+    return f"{text} IN {tuple(sorted(casings))}"
+
+
 def flag_from_text(text: str) -> Column:
     """A flag in any known spelling and case; null for anything else, padded text included."""
-    return F.expr(
-        f"CASE WHEN lower({text}) IN {TRUE_WORDS} THEN true WHEN lower({text}) IN {FALSE_WORDS} THEN false END"
-    )
+    is_true, is_false = _in_any_case(text, TRUE_WORDS), _in_any_case(text, FALSE_WORDS)
+    return F.expr(f"CASE WHEN {is_true} THEN true WHEN {is_false} THEN false END")
 
 
 def strict_flag(text: str) -> Column:

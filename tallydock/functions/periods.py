@@ -1,10 +1,21 @@
 """The reporting calendar. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLOSING_DAY = 10
 
+# Jobs that need a period or a cut-off take it as an argument and derive its default from this day.
+REPORTING_DATE = date(2025, 12, 15)
+
+
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of a day's month, or of a month before or after it."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
 
 def month_of(moment: str) -> Column:
     """The first day of the month of a date or timestamp."""
@@ -16,6 +27,11 @@ def month_number(day: str) -> Column:
     return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
+def month_label(day: str) -> Column:
+    """A month as YYYY-MM."""
+    return F.expr(f"substring_index(CAST({day} AS STRING), '-', 2)")
+
+
 def month_close(month: str) -> Column:
     """The instant a month's figures are reported: midnight at the start of the next month's closing day."""
     return F.expr(f"CAST(date_add(add_months({month}, 1), {CLOSING_DAY - 1}) AS TIMESTAMP_NTZ)")
@@ -24,3 +40,8 @@ def month_close(month: str) -> Column:
 def period_number(moment: str, seconds: int) -> Column:
     """Which of the back-to-back periods of the given length holds a timestamp."""
     return F.expr(f"CAST(({moment}) - TIMESTAMP_NTZ'0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
+
+
+def instant(moment: date | str) -> Column:
+    """A day or a timestamp's text as a timestamp without time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")

@@ -13,12 +13,8 @@ SHORTFALL = "order_qty - delivery_qty"
 DAYS_LATE = "datediff(actual_delivery_date, agreed_delivery_date)"
 LEAD_DAYS = "datediff(agreed_delivery_date, order_placement_date)"
 
-TALLIES = {
-    "total_order_lines": "count(*)",
-    **{f"{flag}_lines": f"count_if({flag})" for flag in FLAGS},
-    "ordered_qty": "sum(order_qty)",
-    "delivered_qty": "sum(delivery_qty)",
-}
+COUNTS = {"total_order_lines": "count(*)", **{f"{flag}_lines": f"count_if({flag})" for flag in FLAGS}}
+TALLIES = {**COUNTS, "ordered_qty": "sum(order_qty)", "delivered_qty": "sum(delivery_qty)"}
 
 
 def service_flags() -> dict[str, Column]:
@@ -26,9 +22,9 @@ def service_flags() -> dict[str, Column]:
     return {"on_time": F.expr(ON_TIME), "in_full": F.expr(IN_FULL), "otif": F.expr(f"{ON_TIME} AND {IN_FULL}")}
 
 
-def tallies() -> list[Column]:
+def tallies(quantities: bool = True) -> list[Column]:
     """Aggregates that count lines and quantities. Spark computes only those that are used afterwards."""
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in TALLIES.items()]
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in (TALLIES if quantities else COUNTS).items()]
 
 
 def sums(*columns: str) -> list[Column]:

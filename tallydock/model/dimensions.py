@@ -71,11 +71,10 @@ class Dimension:
         )
 
     def per_key(self, staged: DataFrame) -> DataFrame:
-        """For each id with usable rows: how many there are, whether they agree, and one of them."""
+        """For each verdict and id: how many rows there are, whether they agree, and one of them."""
         return (
             self.judge(staged)
-            .where("verdict = 'usable'")
-            .groupBy(F.col(f"member.{self.key}").alias("member_key"))
+            .groupBy("verdict", F.col(f"member.{self.key}").alias("member_key"))
             .agg(
                 F.expr("count(*) AS n_rows"),
                 F.expr("min(member) = max(member) AS agreed"),
@@ -86,12 +85,13 @@ class Dimension:
     def members(self, staged: DataFrame) -> DataFrame:
         """The dimension's rows."""
         others = [f"member.{field.name}" for field in self.fields[1:]]
-        return self.per_key(staged).where("agreed").selectExpr(f"member_key AS {self.key}", *others)
+        sound = self.per_key(staged).where("verdict = 'usable' AND agreed")
+        return sound.selectExpr(f"member_key AS {self.key}", *others)
 
     def set_aside(self, staged: DataFrame) -> DataFrame:
         """The rejected and the clashing rows as they landed, with the reason."""
         judged = self.judge(staged).withColumn("member_key", F.col(f"member.{self.key}")).drop("member")
-        clashes = self.per_key(staged).where("NOT agreed").select("member_key", "agreed")
+        clashes = self.per_key(staged).where("verdict = 'usable' AND NOT agreed").select("member_key", "agreed")
         return (
             balanced_join(judged, clashes, ["member_key"], "left")
             .withColumn("verdict", F.expr("IF(verdict = 'usable' AND NOT agreed, 'clashing', verdict)"))

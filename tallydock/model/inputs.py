@@ -1,34 +1,60 @@
-"""The typed facts and dimensions, worked out on the fly from a staging folder."""
+"""The typed facts and dimensions that jobs read, from a staging folder or from a warehouse."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from tallydock.model.dimensions import CUSTOMERS, PRODUCTS, TARGET_CHANGES, TARGETS, usable_target_changes
+from pyspark.sql import DataFrame, SparkSession
+
+from tallydock.model.dimensions import CUSTOMERS, PRODUCTS, TARGET_CHANGES, TARGETS, Dimension, usable_target_changes
 from tallydock.model.hosted import with_stored_flags
 from tallydock.model.lines import clean_lines
 from tallydock.model.orders import clean_orders
+from tallydock.model.tables import LINE_FACT, ORDER_FACT
 from tallydock.sources.staging import Staging
+from tallydock.sources.warehouse import Warehouse
+
+
+class Inputs:
+    """The tables at one location.
+
+    Whatever a warehouse has published there is read as stored, all from the same moment, so reports skip the
+    parsing and prune by month. Anything else is worked out on the fly from the staging tables.
+    """
 
+    def __init__(self, spark: SparkSession, source: str):
+        self._staging = Staging(spark, source)
+        self._stored = Warehouse(spark, source).snapshot()
 
-class Inputs(Staging):
-    """What reports read when they run straight from staging. A warehouse stores the same columns."""
+    def staged(self, name: str) -> DataFrame:
+        """An input table as it landed."""
+        return self._stored.read(name) if name in self._stored.tables() else self._staging.read(name)
+
+    def _typed(self, name: str, staging_name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._stored.read(name) if name in self._stored.tables() else derive(self.staged(staging_name))
 
     def lines(self) -> DataFrame:
-        return clean_lines(self.read("stg_fact_order_line"))
+        return self._typed(LINE_FACT.name, "stg_fact_order_line", clean_lines)
 
     def orders(self) -> DataFrame:
-        return clean_orders(self.read("stg_fact_aggregate"))
+        return self._typed(ORDER_FACT.name, "stg_fact_aggregate", clean_orders).drop("loaded_at", "versions")
 
     def hosted_lines(self) -> DataFrame:
-        return with_stored_flags(self.read("hosted_order_line"))
+        return with_stored_flags(self.staged("hosted_order_line"))
+
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self._typed(dimension.name, dimension.staging, dimension.members)
 
     def customers(self) -> DataFrame:
-        return CUSTOMERS.members(self.read(CUSTOMERS.staging))
+        return self.members(CUSTOMERS)
 
     def products(self) -> DataFrame:
-        return PRODUCTS.members(self.read(PRODUCTS.staging))
+        return self.members(PRODUCTS)
 
     def targets(self) -> DataFrame:
-        return TARGETS.members(self.read(TARGETS.staging))
+        return self.members(TARGETS)
+
+    def base_targets(self) -> DataFrame:
+        """The targets as first agreed. They come from staging, since changes are merged into the stored ones."""
+        return TARGETS.members(self.staged(TARGETS.staging))
 
     def target_changes(self) -> DataFrame:
-        return usable_target_changes(self.read(TARGET_CHANGES.staging))
+        return usable_target_changes(self.staged(TARGET_CHANGES.staging))

@@ -5,12 +5,14 @@ unreadable, and *clean* otherwise. Unreadable text never becomes null, because a
 read as "not delivered" and quietly lower the rates. Repeats stay and ids stay untrimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.parsing import names_where
 from tallydock.functions.periods import month_of
-from tallydock.functions.service import service_flags
+from tallydock.functions.service import FLAGS, service_flags
 from tallydock.operators.columns import parse_columns, unreadable
 from tallydock.sources.staging import LINE_DATES, LINE_QUANTITIES
 
@@ -56,3 +58,10 @@ def trimmed(lines: DataFrame, *ids: str) -> DataFrame:
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that fall in a known month."""
     return rows.where("month IS NOT NULL")
+
+
+def whole_orders(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per order, with its ``n_lines`` and each flag true only if it is true on every line."""
+    on_every_line = [F.expr(f"bool_and({flag} IS TRUE) AS {flag}") for flag in FLAGS]
+    orders = lines.where("order_id IS NOT NULL").groupBy(*within, "order_id")
+    return orders.agg(F.expr("count(*) AS n_lines"), *on_every_line)

@@ -5,11 +5,12 @@ from tallydock.sources.staging import SCHEMAS, TYPED_LINE, typed
 from tallydock.sources.warehouse import Table
 
 FLAGGED_LINE = f"{TYPED_LINE}, {typed(FLAGS, 'boolean')}"
+CLEAN_LINE = f"{FLAGGED_LINE}, loaded_at timestamp_ntz, month date"
 FLAGGED_ORDER = f"order_id string, customer_id string, order_placement_date date, {typed(FLAGS, 'boolean')}"
 REJECTED_LINE = f"{SCHEMAS['stg_fact_order_line']}, bad_columns string"
 REJECTED_ORDER = f"{SCHEMAS['stg_fact_aggregate']}, bad_columns string"
 
-LINE_FACT = Table("fact_order_line", f"order_line_id bigint, {FLAGGED_LINE}, month date", by_month=True, rebalance=False)
+LINE_FACT = Table("fact_order_line", f"order_line_id bigint, {CLEAN_LINE}", by_month=True, rebalance=False)
 ORDER_FACT = Table("fact_aggregate", f"{FLAGGED_ORDER}, month date", by_month=True)
 LINE_QUARANTINE = Table("fact_order_line_set_aside", REJECTED_LINE)
 ORDER_QUARANTINE = Table("fact_aggregate_set_aside", REJECTED_ORDER)

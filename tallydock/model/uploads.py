@@ -7,7 +7,7 @@ taken by name, and a line that is not well formed costs only that line.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.csv_text import field_value, header_line, line_fields, text_lines
@@ -65,26 +65,30 @@ def refused_files(inspected: DataFrame) -> DataFrame:
     return inspected.where("status <> 'accepted'")
 
 
-def data_lines(inspected: DataFrame) -> DataFrame:
-    """One row per data line of the accepted files, with its ``fields`` and whether it is ``well_formed``."""
-    lines = (
-        inspected.where("status = 'accepted'")
-        .select("*", F.posexplode(text_lines("content")).alias("line_number", "line"))
-        .where("line_number > 0")
-        .drop("content")
-    )
+def content_digest() -> Column:
+    """A short stand-in for a file's text, equal only for equal texts."""
+    return F.sha2("content", 256)
+
+
+def split_files(inspected: DataFrame) -> DataFrame:
+    """One row per line of each accepted file, with its ``fields`` and whether it is ``well_formed``.
+
+    ``well_formed`` is null on the header's row, and on the single row that a refused file keeps.
+    """
+    text = F.when(F.col("status") == "accepted", text_lines("content"))
+    lines = inspected.select("*", F.posexplode_outer(text).alias("line_number", "line")).drop("content")
     split = compute_once(lines, {"fields": line_fields("line")})
-    return split.withColumn("well_formed", F.expr("array_size(fields) <=> array_size(header)"))
+    return split.withColumn("well_formed", F.expr("IF(line_number > 0, array_size(fields) <=> array_size(header), NULL)"))
 
 
 def broken_lines(inspected: DataFrame) -> DataFrame:
     """The data lines with stray quotes or the wrong number of fields."""
-    return data_lines(inspected).where("NOT well_formed")
+    return split_files(inspected).where("NOT well_formed")
 
 
 def staged_rows(inspected: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed lines of one feed's accepted files, as rows of its staging table."""
     positions = [f"array_position(header, '{header}') AS _at_{column}" for column, header in feed.headers.items()]
-    lines = data_lines(inspected.where(F.col("feed") == feed.name).selectExpr("*", *positions))
+    lines = split_files(inspected.where(F.col("feed") == feed.name).selectExpr("*", *positions))
     values = [field_value("fields", f"_at_{column}").alias(column) for column in feed.columns]
     return lines.where("well_formed").select("upload_id", *values, F.col("uploaded_at").alias("loaded_at"))

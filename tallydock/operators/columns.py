@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +60,9 @@ def retype_columns(
     """Change columns to a type through a conversion. Those that already have it are left alone."""
     current = dict(rows.dtypes)
     return rows.withColumns({name: using(name).cast(data_type) for name in columns if current[name] != data_type})
+
+
+def stacked(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Tables one below the other, each row led by its table's name. Columns that a table lacks are null."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)

@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, StringType
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -23,8 +23,9 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
         return True
-    text = [f"coalesce(octet_length({f.name}), 0)" for f in table.schema if isinstance(f.dataType, StringType)]
-    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(table.columns)), *text])
+    unsized = [f.name for f in table.schema if f.dataType == StringType() or not isinstance(f.dataType, AtomicType)]
+    lengths = [f"coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in unsized]
+    row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(table.columns)), *lengths])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
@@ -39,7 +40,8 @@ def sliced_join(
 
     Rows are counted per key first, and the ``keyed`` row of a hot key is copied to each of its slices.
     Only the ``SLICED_KEYS`` largest keys are cut, which bounds the broadcast list of them; any other key
-    holds less than one part in that many of the rows and is joined whole.
+    holds less than one part in that many of the rows and is joined whole. A row's slice is a hash of its
+    values, so that it is the same on a retry; exact copies should be counted before they come here.
     """
     fingerprint = F.xxhash64(*on)
     hot = F.broadcast(
@@ -50,7 +52,7 @@ def sliced_join(
         .limit(SLICED_KEYS)
     )
 
-    def sliced(table: DataFrame, slice_number) -> DataFrame:
+    def sliced(table: DataFrame, slice_number: Column) -> DataFrame:
         marked = table.join(hot, fingerprint == F.col("_hot_key"), "left")
         return marked.withColumn("_slice", slice_number).drop("_hot_key", "_slices")
 
@@ -82,3 +84,23 @@ def look_up(
     rows = rows.withColumn("_member", F.trim(key))
     joined = balanced_join(rows, members, ["_member"], how) if hot_keys else rows.join(members, "_member", how)
     return joined.drop("_member")
+
+
+class KeySet:
+    """The keys of a table that has each only once, for picking rows out of others. Null matches null.
+
+    A small set is broadcast, so that a large stored table can be searched without shuffling it.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        wanted = rows.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
+        self._wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        self._is_match = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return rows.join(self._wanted, self._is_match, "semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return rows.join(self._wanted, self._is_match, "anti")

@@ -20,15 +20,22 @@ def running_totals(
     """Add the running sums of the SQL terms in ``totals``, ordered by ``block`` and then ``order_by``.
 
     Each block is summed in its own task and shifted by the sum of the blocks before it, so only one row per
-    block is ever brought together. ``rows`` is read twice; ``block`` and ``partition_by`` must not be null.
+    block is ever brought together. ``final_<name>`` is the value that a sum ends on. ``rows`` is read twice;
+    ``block`` and ``partition_by`` must not be null.
     """
     rows = rows.withColumn("_block", block)
     keys = [*partition_by, "_block"]
-    earlier = Window.partitionBy(*partition_by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(*partition_by).orderBy("_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         rows.groupBy(*keys)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
-        .select(*keys, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
+        .select(
+            *keys,
+            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
+            *(F.sum(name).over(whole).alias(f"final_{name}") for name in totals),
+        )
     )
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     running = {
@@ -60,4 +67,4 @@ def number_rows(rows: DataFrame, name: str, keep_together: str) -> DataFrame:
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.expr(f"xxhash64({keep_together}, pmod(xxhash64(source_file, source_row DIV {_ROWS_PER_RUN}), {slices}))")
-    return running_totals(rows, block, ["source_file", "source_row"], {name: "1L"})
+    return running_totals(rows, block, ["source_file", "source_row"], {name: "1L"}).drop(f"final_{name}")

@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallydock.operators.joins import join_for
+from tallydock.operators.joins import KeySet
 from tallydock.sources.files import materialize
-from tallydock.sources.warehouse import Load, Months, Table, months_in
+from tallydock.sources.warehouse import Load, Table, months_in
 
 
 def upsert(
@@ -15,22 +15,20 @@ def upsert(
     incoming: DataFrame,
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame] | None = None,
-    within: Months | None = None,
 ) -> None:
-    """Merge rows with unique, non-null keys into a table, rewriting only the months that hold a match.
+    """Merge rows with unique keys into a table, rewriting only the months that hold a match.
 
     An incoming row replaces the stored one, unless ``resolve`` is given to reduce the two to one; the result
-    may fall in another month. ``within`` narrows the search when the caller knows where matches can be.
+    may fall in another month. If ``month`` is one of the keys, other months are not even searched.
     """
-    if not load.folders(table, within):
+    if not load.folders(table):
         load.append(table, incoming)
         return
-    stored = load.read(table, within)
-    incoming = materialize(incoming.select(*stored.columns))
-    incoming_keys = incoming.select(*keys)
-    join = join_for(incoming_keys)
-    touched = months_in(join(stored.select("month", *keys), incoming_keys, keys, "semi"))
+    incoming = materialize(incoming.selectExpr(*table.columns))
+    arrived = KeySet(incoming, keys)
+    searched = load.read(table, months_in(incoming) if "month" in keys else None)
+    touched = months_in(arrived.among(searched))
     affected = load.read(table, touched)
     if resolve:
-        incoming = resolve(join(affected, incoming_keys, keys, "semi").unionByName(incoming))
-    load.append(table, join(affected, incoming_keys, keys, "anti").unionByName(incoming), replacing=touched)
+        incoming = resolve(arrived.among(affected).unionByName(incoming))
+    load.append(table, arrived.outside(affected).unionByName(incoming), replacing=touched)

@@ -37,25 +37,21 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Staging:
-    """A folder holding each input table as ``<name>.parquet``, either one file or a folder of files.
-
-    ``files_per_batch`` paces streams; without it a micro-batch takes all the files that are new.
-    """
+    """A folder holding each input table as ``<name>.parquet``, either one file or a folder of files."""
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of its files, oldest first. By default a micro-batch takes all that are new."""
         path = f"{self.folder}/{name}.parquet"
         if Files(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)

@@ -43,6 +43,10 @@ class Table:
     by_month: bool = False
     rebalance: bool = True
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 class Written(NamedTuple):
     """The rows of one write, read back from their files, and the months they fall in."""
@@ -133,7 +137,8 @@ class Load(Snapshot):
         folder = f"load={uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         partitions = ["month"] if table.by_month else []
-        rows = rows.to(StructType.fromDDL(table.schema))
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.selectExpr(*schema.names).to(schema)
         if table.rebalance:
             rows = rows.hint("rebalance", *partitions)
         rows.write.partitionBy(*partitions).parquet(path)
