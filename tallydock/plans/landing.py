@@ -1,4 +1,4 @@
-"""Landing uploaded CSV files in text staging tables, from which the warehouse can be rebuilt."""
+"""Landing CSV files in text staging tables, from which the warehouse can be rebuilt."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -12,6 +12,7 @@ from tallydock.model.tables import BROKEN_LINES, REFUSED_FILES
 from tallydock.model.uploads import (
     DIMENSION_FEEDS,
     FACT_FEEDS,
+    FEEDS,
     Feed,
     broken_lines,
     inspect_uploads,
@@ -21,8 +22,11 @@ from tallydock.model.uploads import (
 from tallydock.operators.columns import stacked
 from tallydock.operators.joins import KeySet
 from tallydock.plans.bookkeeping import report
+from tallydock.quality.census import extent
 from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Snapshot, Table, Warehouse
+from tallydock.sources.csv_files import read_csv
+from tallydock.sources.files import Files
+from tallydock.sources.warehouse import Load, Snapshot, Table, Warehouse
 
 HANDLED_UPLOADS = Table("handled_fact_uploads", "upload_id bigint")
 
@@ -37,6 +41,10 @@ def _uploads_to(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> Data
     return Inputs(spark, source).staged("csv_uploads").where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
+def _refill(load: Load, feed: Feed, rows: DataFrame) -> None:
+    report(load, feed.table, {"n_rows": load.replace(feed.table, rows).rows.count()})
+
+
 def _landed(stored: Snapshot, feeds: Sequence[Feed]) -> DataFrame:
     tables = stacked({feed.name: stored.read(feed.table) for feed in feeds}, "feed")
     return tables.selectExpr("upload_id", "* EXCEPT (upload_id, loaded_at)")
@@ -66,11 +74,23 @@ def land_dimension_files(spark: SparkSession, source: str, warehouse: str | None
     """Empty the customer, product and target staging tables, fill them from the uploads, and return all three."""
     inspected, store = inspect_uploads(_uploads_to(spark, source, DIMENSION_FEEDS)), Warehouse.at(spark, warehouse)
     with store.load() as load:
-
-        def refill(feed: Feed) -> None:
-            stored = load.replace(feed.table, staged_rows(inspected, feed)).rows
-            report(load, feed.table, {"n_rows": stored.count()})
-
-        refills = [partial(refill, feed) for feed in DIMENSION_FEEDS]
+        refills = [partial(_refill, load, feed, staged_rows(inspected, feed)) for feed in DIMENSION_FEEDS]
         in_parallel(spark, *refills, *set_aside_steps(load.replace, inspected, "dimension"))
     return _landed(store.snapshot(), DIMENSION_FEEDS)
+
+
+def import_csv_folder(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+    """Refill staging tables from CSV exports on a file system, and return their row counts.
+
+    ``source`` holds any of ``order_lines.csv``, ``orders.csv``, ``customers.csv``, ``products.csv`` and
+    ``targets.csv``. One wrong header or broken line refuses the whole import.
+    """
+    files, store = Files(spark, source), Warehouse(spark, warehouse)
+    exports = {feed: path for feed in FEEDS.values() if files.exists(path := f"{source}/{feed.name}.csv")}
+    if not exports:
+        raise FileNotFoundError(f"{source} has no CSV export of any of {', '.join(FEEDS)}")
+    origin = {"upload_id": F.lit(None).cast("bigint"), "loaded_at": F.localtimestamp()}
+    with store.load() as load:
+        for feed, path in exports.items():
+            _refill(load, feed, read_csv(spark, path, feed.headers).withColumns(origin))
+    return stacked({feed.staging_name: extent(store.read(feed.table)) for feed in exports})

@@ -18,9 +18,7 @@ from tallydock.sources.warehouse import Snapshot, Warehouse
 
 
 def register_views(stored: Snapshot) -> dict[str, DataFrame]:
-    """Make every stored table and the two KPI views available to SQL by name. Returns the two views."""
-    for name in stored.tables():
-        as_view(stored.read(name), name)
+    """Register the two KPI views over the stored tables, and return them by name."""
     kpis = monthly_kpis(stored.read(LINE_FACT))
     judged = target_report(kpis, stored.read(CUSTOMERS.table), stored.read(TARGETS.table))
     return {name: as_view(rows, name) for name, rows in {KPI_VIEW: kpis, TARGET_VIEW: judged}.items()}

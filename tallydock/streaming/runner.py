@@ -33,21 +33,20 @@ QUARTER_HOURLY = Pace(every="15 minutes")
 
 
 class LostCheckpointError(RuntimeError):
-    """A stream started over although the warehouse already holds its later batches."""
+    """A stream would start over although the warehouse already holds some of its rows."""
 
 
 def run_stream(
     store: Warehouse, name: str, stream: DataFrame, take_in: Callable[[Load, DataFrame], None], pace: Pace
 ) -> None:
     """Pass each micro-batch to ``take_in``, resuming where the stream of this name last stopped."""
-    mark = f"last_batch:{name}"
+    mark, checkpoint = f"last_batch:{name}", f"{store.root}/_checkpoints/{name}"
+    if mark in store.snapshot().marks and not store.files.exists(checkpoint):
+        raise LostCheckpointError(f"{name} has stored rows, but its checkpoint {checkpoint} is gone")
 
     def once(batch: DataFrame, number: int) -> None:
         with store.load() as load:
-            done = load.marks.get(mark, -1)
-            if number < done:
-                raise LostCheckpointError(f"{name} is at batch {number}, but batch {done} is already stored")
-            if number == done:
+            if number <= load.marks.get(mark, -1):
                 # A stateful stream commits its state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -56,7 +55,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(once)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import time
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,17 @@ from tallydock.statements import standalone, statements
 
 STATEMENTS = statements()
 
+# Jobs with one open column: the statement that covers all the others, and that column.
+PARTLY_STATED = {
+    "load_order_line_fact": ("line_fact_without_ids", "order_line_id"),
+    "executive_summary": ("executive_summary_figures", "summary"),
+    "monthly_report_outbox": ("outbox_figures", "message"),
+    "table_previews": ("preview_row_ids", "row_json"),
+}
+
+# What a cluster does with large tables: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _file_times = itertools.count(int(time.time()) - 100_000)
 
 
@@ -69,3 +81,37 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     for got, wanted in itertools.zip_longest(rows_of(actual, *exact_first), rows_of(expected, *exact_first)):
         assert got == wanted or (got and wanted and all(map(_same, got, wanted))), f"{exact_first}: {got} != {wanted}"
+
+
+def line(**changes) -> dict:
+    """A staged line that is on time and in full, unless changed."""
+    return {
+        "order_id": "o1",
+        "customer_id": "7",
+        "product_id": "p1",
+        "order_placement_date": "05-03-2024",
+        "agreed_delivery_date": "08-03-2024",
+        "actual_delivery_date": "08-03-2024",
+        "order_qty": "10",
+        "delivery_qty": "10",
+        "loaded_at": datetime(2024, 3, 9),
+    } | changes
+
+
+def assert_as_stated(job_name: str, result: DataFrame, folder) -> int:
+    """A job's result equals that of its SQL, apart from a column whose values are open. Returns the row count."""
+    statement, *open_columns = PARTLY_STATED.get(job_name, [job_name])
+    expected = sql_over(folder, statement)
+    assert_same(result.toArrow().drop_columns(open_columns), expected)
+    return expected.num_rows
+
+
+def components_of(edges) -> list[set]:
+    """The sets of nodes that the edges connect, by merging sets one edge at a time."""
+    group_of = {}
+    for a, b in edges:
+        small, large = sorted((group_of.setdefault(a, {a}), group_of.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            group_of |= dict.fromkeys(small, large)
+    return list({id(group): group for group in group_of.values()}.values())
