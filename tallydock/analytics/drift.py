@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.model.inputs import Inputs
@@ -13,8 +13,23 @@ from tallydock.operators.joins import look_up
 SLACK = Decimal("0.05")
 ALARM_SCORE = 10
 
-_SCORE = "DECIMAL(38,6)"
-_ALARM = f"STRUCT<alarm_date: DATE, score: {_SCORE}, since_date: DATE, run_lines: BIGINT>"
+# A chart is the run of days since the score was last zero, and the runs that have ended in an alarm.
+_RUN = "struct<alarm_date: date, score: decimal(38,6), since_date: date, run_lines: bigint>"
+_CHART = f"struct<run: {_RUN}, alarms: array<{_RUN}>>"
+
+
+def _after_day(chart: Column, day: Column, tolerated_rate: Column, alarm_score: int) -> Column:
+    """The chart one day on. A run ends when its score falls to zero or raises an alarm."""
+    run = F.struct(
+        day["placed"],
+        F.zeroifnull(chart["run"]["score"]) + tolerated_rate * day["n_lines"] - day["n_otif"],
+        F.coalesce(chart["run"]["since_date"], day["placed"]),
+        F.zeroifnull(chart["run"]["run_lines"]) + day["n_lines"],
+    ).cast(_RUN)
+    alarming = run["score"] >= alarm_score
+    still_running = F.when((run["score"] > 0) & ~alarming, run)
+    alarms = F.when(alarming, F.array_append(chart["alarms"], run)).otherwise(chart["alarms"])
+    return F.struct(still_running.alias("run"), alarms.alias("alarms"))
 
 
 def drift_alarms(lines: DataFrame, targets: DataFrame, slack: Decimal, alarm_score: int) -> DataFrame:
@@ -23,29 +38,21 @@ def drift_alarms(lines: DataFrame, targets: DataFrame, slack: Decimal, alarm_sco
     The score never falls below zero. Since an alarm resets it, no window can compute it; it is folded over
     each customer's daily totals, whose number the calendar bounds.
     """
-    daily = (
+    histories = (
         trimmed(dated(lines), "customer_id")
-        .groupBy("customer_id", "order_placement_date")
+        .groupBy("customer_id", F.col("order_placement_date").alias("placed"))
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(otif) AS n_otif"))
+        .groupBy("customer_id")
+        .agg(F.expr("sort_array(collect_list(struct(placed, n_lines, n_otif))) AS days"))
     )
-    days = F.expr("sort_array(collect_list(struct(order_placement_date AS placed, n_lines, n_otif))) AS days")
-    watched = targets.where("otif_target IS NOT NULL")
-    histories = look_up(
-        daily.groupBy("customer_id").agg(days), watched, "customer_id", f"otif_target - {slack:f}BD AS floor", how="inner"
+    watched = look_up(histories, targets.where("otif_target IS NOT NULL"), "customer_id", "otif_target", how="inner")
+    tolerated_rate = F.col("otif_target") - slack
+    final_chart = F.aggregate(
+        "days",
+        F.expr("struct(NULL, array())").cast(_CHART),
+        lambda chart, day: _after_day(chart, day, tolerated_rate, alarm_score),
     )
-    score = f"CAST(chart.score + floor * day.n_lines - day.n_otif AS {_SCORE})"
-    since = "IF(chart.score = 0, day.placed, chart.since)"
-    run_lines = "IF(chart.score = 0, 0, chart.run_lines) + day.n_lines"
-    alarms = f"""aggregate(
-        days,
-        CAST(struct(0, NULL, 0, array()) AS
-            STRUCT<score: {_SCORE}, since: DATE, run_lines: BIGINT, alarms: ARRAY<{_ALARM}>>),
-        (chart, day) -> IF({score} < {alarm_score},
-            struct(greatest({score}, 0) AS score, {since} AS since, {run_lines} AS run_lines, chart.alarms AS alarms),
-            struct(0 AS score, NULL AS since, 0 AS run_lines, array_append(
-                chart.alarms, CAST(struct(day.placed, {score}, {since}, {run_lines}) AS {_ALARM})) AS alarms)),
-        chart -> chart.alarms)"""
-    raised = histories.selectExpr("customer_id", f"inline({alarms})")
+    raised = watched.select("customer_id", F.inline(final_chart["alarms"]))
     return raised.withColumn("score", F.col("score").try_cast("decimal(18,6)"))
 
 

@@ -17,13 +17,18 @@ from tallydock.model.inputs import Inputs
 from tallydock.model.lines import trimmed
 from tallydock.operators.columns import stacked
 from tallydock.operators.joins import join_for
+from tallydock.session import shuffle_tasks
 from tallydock.sources.files import materialize
 
+CellJoin = Callable[[DataFrame], DataFrame]
+
 # Every member is pulled towards the overall rate as if by this many further average lines.
 PENALTY = 10
 TOLERANCE = 1e-4
 MAX_STEPS = 1000
 
+_MIN_CELLS_PER_TASK = 50_000
+
 
 def _unexplained(misses: Column, penalty: int) -> Column:
     """What is left of a cell's misses once its customer's effect has been fitted to all of that customer's."""
@@ -31,37 +36,48 @@ def _unexplained(misses: Column, penalty: int) -> Column:
     return misses - F.col("n_lines") * F.sum(misses).over(customer) / (F.sum("n_lines").over(customer) + penalty)
 
 
-def _solve(products: DataFrame, cells_with: Callable[[DataFrame], DataFrame], penalty: int) -> DataFrame:
+def _with_pull(products: DataFrame, cells_with: CellJoin, penalty: int) -> DataFrame:
+    """Add ``pull``: how far each product's residual falls when all effects move by their ``direction``."""
+    direction = F.col("direction")
+    from_cells = cells_with(products.select("product_id", "direction")).select(
+        "product_id", _unexplained(F.col("n_lines") * direction, penalty).alias("pull")
+    )
+    from_penalty = products.withColumn("pull", penalty * direction)
+    # The product's other columns are null on the cells' rows, so summing carries them along without a join.
+    values = [name for name in from_penalty.columns if name != "product_id"]
+    return from_penalty.unionByName(from_cells, allowMissingColumns=True).groupBy("product_id").agg(*sums(*values))
+
+
+def _solve(products: DataFrame, cells_with: CellJoin, penalty: int) -> DataFrame:
     """Bring every product's ``residual`` to zero, giving its ``effect`` to within ``TOLERANCE``.
 
-    The system is diagonally dominant by ``penalty``, so no effect is further off than the largest residual
-    divided by that.
+    Steps are preconditioned by each product's weight. The system is diagonally dominant by ``penalty``, so no
+    effect is further off than the largest residual divided by that.
     """
     weight = F.col("n_lines") + penalty
-    residual, direction, pull = F.col("residual"), F.col("direction"), F.col("pull")
+    effect, residual, direction, pull = map(F.col, ("effect", "residual", "direction", "pull"))
     products = products.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     for _ in range(MAX_STEPS):
-        pulls = cells_with(products.select("product_id", "direction")).select(
-            "product_id", _unexplained(F.col("n_lines") * direction, penalty).alias("pull")
-        )
-        own = products.withColumn("pull", penalty * direction)
-        summed = own.unionByName(pulls, allowMissingColumns=True).groupBy("product_id").agg(*sums(*own.columns[1:]))
-        products = materialize(summed)
-        terms = (direction * pull, residual * residual / weight, residual * pull / weight, pull * pull / weight)
-        heaviest, curvature, error, cross, pulled = products.agg(F.max(weight), *map(F.sum, terms)).collect()[0]
-        if not error:
+        products = materialize(_with_pull(products, cells_with, penalty))
+        totals = products.agg(
+            F.max(weight).alias("heaviest"),
+            F.sum(residual * residual / weight).alias("error"),
+            F.sum(residual * pull / weight).alias("overlap"),
+            F.sum(pull * pull / weight).alias("pull_squared"),
+            F.sum(direction * pull).alias("curvature"),
+        ).collect()[0]
+        if not totals.error:
             return products
-        step = error / curvature
-        error_left = max(error - 2 * step * cross + step * step * pulled, 0.0)
-        products = products.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * pull})
-        if math.sqrt(error_left * heaviest) <= TOLERANCE * penalty:
+        step = totals.error / totals.curvature
+        products = products.withColumns({"effect": effect + step * direction, "residual": residual - step * pull})
+        error_left = max(totals.error - 2 * step * totals.overlap + step**2 * totals.pull_squared, 0.0)
+        if math.sqrt(error_left * totals.heaviest) <= TOLERANCE * penalty:
             return products
-        products = products.withColumn("direction", residual / weight + error_left / error * direction)
+        products = products.withColumn("direction", residual / weight + error_left / totals.error * direction)
     raise ArithmeticError(f"the effects did not settle in {MAX_STEPS} steps")
 
 
-def _fit(cells: DataFrame, penalty: int) -> DataFrame:
-    overall = cells.selectExpr("coalesce(sum(misses) / sum(n_lines), 0D)").collect()[0][0]
+def _fit(cells: DataFrame, overall: float, penalty: int) -> DataFrame:
     excess = F.col("misses") - overall * F.col("n_lines")
     start = cells.withColumn("residual", _unexplained(excess, penalty))
     products = materialize(start.groupBy("product_id").agg(*sums("n_lines", "misses", "residual")))
@@ -90,20 +106,20 @@ def adjusted_miss_rates(lines: DataFrame, penalty: int) -> DataFrame:
     """Each customer's and product's miss rate, raw and adjusted for what it orders or who orders it.
 
     Lines are reduced to customer and product cells, so a customer has at most one row per product. The cells
-    are cached by customer, which spares every step a shuffle of them.
+    are stored, and then cached by customer, which spares every step a shuffle of them.
     """
-    cells = (
+    cells = materialize(
         trimmed(lines, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(otif IS NOT TRUE) AS misses"))
-        .repartition("customer_id")
-        .sortWithinPartitions("customer_id")
-        .persist()
     )
+    n_cells, overall = cells.selectExpr("count(*)", "coalesce(sum(misses) / sum(n_lines), 0D)").collect()[0]
+    tasks = min(1 + n_cells // _MIN_CELLS_PER_TASK, shuffle_tasks(lines.sparkSession))
+    by_customer = cells.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").persist()
     try:
-        return materialize(_fit(cells, penalty))
+        return materialize(_fit(by_customer, overall, penalty))
     finally:
-        cells.unpersist()
+        by_customer.unpersist()
 
 
 def customer_product_effects(spark: SparkSession, source: str, penalty: int = PENALTY) -> DataFrame:

@@ -22,11 +22,12 @@ from tallydock.sources.files import materialize
 _log = logging.getLogger(__name__)
 
 # What is known when a line is placed, and how many lines it takes for a value to earn half of its raw effect.
+# The largest table of effects comes last, so that fitting never has to join it.
 FACTORS = {
-    "customer": ("trim(customer_id)", 25),
     "lead_days": (LEAD_DAYS, 500),
     "due_weekday": ("weekday(agreed_delivery_date)", 500),
     "product": ("trim(product_id)", 1000),
+    "customer": ("trim(customer_id)", 25),
 }
 HALF_LIFE_DAYS = 365
 

@@ -55,7 +55,8 @@ def _strongest(candidates: DataFrame, lines: int, misses: int) -> DataFrame:
             "evidence": F.expr(f"{apart} - {_log_likelihood(f'{misses}L', f'{lines}L')}"),
         }
     )
-    return scored.where(f"excess_misses > 0 AND evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), *FACTORS).limit(1)
+    telling = scored.where(f"excess_misses > 0 AND evidence >= {MIN_EVIDENCE}")
+    return telling.orderBy(F.desc("evidence"), *FACTORS).limit(1)
 
 
 def root_causes(lines: DataFrame, customers: DataFrame, products: DataFrame, count: int, depth: int) -> DataFrame:

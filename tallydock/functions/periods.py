@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 CLOSING_DAY = 10
 
+# Where a job that tracks landing times starts.
+BEFORE_ALL = "0000-01-01"
+
 # Jobs that need a period or a cut-off take it as an argument and derive its default from this day.
 REPORTING_DATE = date(2025, 12, 15)
 
@@ -37,11 +40,6 @@ def month_close(month: str) -> Column:
     return F.expr(f"CAST(date_add(add_months({month}, 1), {CLOSING_DAY - 1}) AS TIMESTAMP_NTZ)")
 
 
-def period_number(moment: str, seconds: int) -> Column:
-    """Which of the back-to-back periods of the given length holds a timestamp."""
-    return F.expr(f"CAST(({moment}) - TIMESTAMP_NTZ'0001-01-01 00:00:00' AS BIGINT) DIV {seconds}")
-
-
 def instant(moment: date | str) -> Column:
     """A day or a timestamp's text as a timestamp without time zone."""
     return F.lit(str(moment)).cast("timestamp_ntz")

@@ -41,7 +41,7 @@ def winning_reports(reports: DataFrame) -> DataFrame:
     The remaining columns break ties, so the winner does not depend on row order, and winners of separate
     loads can be put through this function again.
     """
-    preference = [*latest_first("order_placement_date"), *latest_first("loaded_at"), *least_first("customer_id", *FLAGS)]
+    preference = latest_first("order_placement_date", "loaded_at") + least_first("customer_id", *FLAGS)
     columns = ["customer_id", "order_placement_date", *FLAGS, "loaded_at"]
     winners = best_per_key(reports, ["order_id"], columns, preference, *sums("versions"))
     return winners.withColumn("month", month_of("order_placement_date"))

@@ -9,6 +9,7 @@ SELECT upload.*,
         WHEN list_sort(['product_name', 'product_id', 'category', 'price_inr', 'price_usd']) THEN 'products'
         WHEN list_sort(['customer_id', 'ontime_target%', 'infull_target%', 'otif_target%']) THEN 'targets'
     END AS header_feed,
-    CASE WHEN head.upload_id IS NULL THEN 'empty' WHEN header_feed = feed THEN 'accepted' ELSE 'bad_header' END AS status
+    CASE WHEN head.upload_id IS NULL THEN 'empty'
+        WHEN header_feed = feed THEN 'accepted' ELSE 'bad_header' END AS status
 FROM csv_uploads AS upload
 LEFT JOIN upload_lines AS head ON head.upload_id = upload.upload_id AND head.line_number = 1

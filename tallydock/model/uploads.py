@@ -77,8 +77,8 @@ def split_files(inspected: DataFrame) -> DataFrame:
     """
     text = F.when(F.col("status") == "accepted", text_lines("content"))
     lines = inspected.select("*", F.posexplode_outer(text).alias("line_number", "line")).drop("content")
-    split = compute_once(lines, {"fields": line_fields("line")})
-    return split.withColumn("well_formed", F.expr("IF(line_number > 0, array_size(fields) <=> array_size(header), NULL)"))
+    well_formed = F.expr("IF(line_number > 0, array_size(fields) <=> array_size(header), NULL)")
+    return compute_once(lines, {"fields": line_fields("line")}).withColumn("well_formed", well_formed)
 
 
 def broken_lines(inspected: DataFrame) -> DataFrame:

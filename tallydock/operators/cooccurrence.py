@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.joins import balanced_join, join_for
-from tallydock.operators.running import ranked_totals
+from tallydock.operators.running import in_blocks, running_totals
 from tallydock.sources.files import materialize
 
 NARROW_WIDTH = 32
@@ -32,11 +32,18 @@ def _narrow_pairs(items: DataFrame) -> DataFrame:
     )
 
 
+def _wide_baskets(items: DataFrame, narrow_width: int) -> DataFrame:
+    """The baskets that are not narrow, numbered from the one that marks the fewest items."""
+    sizes = items.groupBy("basket").agg(F.expr("count(*) AS width"), F.expr("count_if(marked) AS n_marked"))
+    wide, order = sizes.where(F.col("width") > narrow_width).drop("width"), ["n_marked", "basket"]
+    return running_totals(in_blocks(wide, order), order, {"number": "1L"})
+
+
 def _wide_leads(wide: DataFrame) -> DataFrame:
     """Pairs that include all those marked together in two wide baskets.
 
-    Such a pair meets before the last basket of either item, so each item sits out its last one. Baskets are
-    numbered by how many items they mark, so the one that marks the most yields no pairs at all.
+    Such a pair meets before the last basket of either item, so each item sits out its last one, and the basket
+    that marks the most yields no pairs at all. The other baskets are cut into slices to spread the work.
     """
     marked = wide.where("marked")
     last = marked.groupBy("item").agg(F.expr("max(number) AS last_number"))
@@ -72,9 +79,7 @@ def marked_pairs(items: DataFrame, narrow_width: int = NARROW_WIDTH) -> DataFram
     ``narrow_width`` affects speed only.
     """
     items = materialize(items)
-    widths = items.groupBy("basket").agg(F.expr("count(*) AS width"), F.expr("count_if(marked) AS n_marked"))
-    numbered = ranked_totals(widths.where(F.col("width") > narrow_width), ["n_marked", "basket"], {"number": "1L"})
-    wide_baskets = materialize(numbered.select("basket", "number", "n_marked"))
+    wide_baskets = materialize(_wide_baskets(items, narrow_width))
     join = join_for(wide_baskets)
     wide = materialize(join(items, wide_baskets, ["basket"], "inner").drop("basket"))
     candidates = (

@@ -1,41 +1,34 @@
-"""Aggregating the events near a moment without pairing moments with events."""
+"""Adding up the events near a moment without pairing moments with events."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.periods import period_number
+from tallydock.operators.running import in_blocks, running_totals
 
 
 def totals_around(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    moment: str,
-    reach_seconds: int,
-    aggregates: Mapping[str, Callable[[str], Column]],
+    probes: DataFrame, events: DataFrame, key: str, moment: str, reach_seconds: int, counts: Sequence[str]
 ) -> DataFrame:
-    """For each distinct probe, aggregates of its key's events at most ``reach_seconds`` before or after it.
+    """For each distinct probe, the summed ``counts`` and the ``first_event`` of its key's events within reach.
 
-    A range join would emit probes times events for a busy key. Instead time is cut into periods as long as
-    a probe's window, so that every window is the tail of one period and the head of the next. Both are
-    running aggregates within a key and period. Each aggregate must combine with itself, as sum, min and max do.
+    A range join would emit probes times events for a busy key. Instead the two ends of each probe's window are
+    sorted in among the events. Totals run backwards in time, so a window's total is the one at its start minus
+    the one at its end, and its first event is the last one passed before its start.
     """
     reach = f"INTERVAL {reach_seconds} SECONDS"
-    edges = probes.selectExpr(key, moment, f"stack(2, {moment} - {reach}, -1, {moment} + {reach}, 1) AS (_at, _edge)")
-    points = events.selectExpr(key, f"{moment} AS _at", "0 AS _edge", *aggregates)
-    period = Window.partitionBy(key, "_period").rowsBetween(Window.unboundedPreceding, 0)
-    head, tail = period.orderBy("_at", "_edge"), period.orderBy(F.desc("_at"), F.desc("_edge"))
-    halves = {
-        name: F.when(F.col("_edge") > 0, combine(name).over(head)).otherwise(combine(name).over(tail))
-        for name, combine in aggregates.items()
-    }
+    ends = probes.selectExpr(key, moment, f"stack(2, {moment} + {reach}, -1, {moment} - {reach}, 1) AS (at, side)")
+    points = events.selectExpr(key, f"{moment} AS at", "0 AS side", *counts)
+    backwards = [F.desc("at"), "side"]
+    timeline = in_blocks(ends.unionByName(points, allowMissingColumns=True), [key, *backwards])
+    sums = {f"later_{name}": f"zeroifnull({name})" for name in counts}
     return (
-        edges.unionByName(points, allowMissingColumns=True)
-        .withColumn("_period", period_number("_at", 2 * reach_seconds))
-        .withColumns(halves)
-        .where("_edge <> 0")
+        running_totals(timeline, backwards, sums, {"next_event": "IF(side = 0, at, NULL)"}, per=[key])
+        .where("side <> 0")
         .groupBy(key, moment)
-        .agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+        .agg(
+            *(F.expr(f"sum(side * later_{name}) AS {name}") for name in counts),
+            F.expr(f"min(next_event) FILTER (WHERE side = 1 AND next_event <= {moment} + {reach}) AS first_event"),
+        )
     )

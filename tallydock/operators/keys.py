@@ -30,9 +30,9 @@ def least_first(*columns: str) -> list[str]:
     return [term for name in columns for term in (f"{name} IS NULL", name)]
 
 
-def latest_first(moment: str) -> list[str]:
-    """Preference for the latest date or timestamp, null beating all."""
-    return [f"TIMESTAMP_NTZ'2000-01-01 00:00:00' - CAST({moment} AS TIMESTAMP_NTZ)"]
+def latest_first(*moments: str) -> list[str]:
+    """Preference for the latest value of each date or timestamp in turn, null beating all."""
+    return [f"TIMESTAMP_NTZ'2000-01-01 00:00:00' - CAST({name} AS TIMESTAMP_NTZ)" for name in moments]
 
 
 def best_per_key(

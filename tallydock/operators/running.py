@@ -1,57 +1,56 @@
-"""Running totals over sequences too long for one task."""
+"""Running totals over sequences too long for one task.
+
+A sequence is cut into numbered blocks. Each block is summed in its own task and then shifted by the sum of the
+blocks before it, so only one row per block is ever brought together.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.session import shuffle_tasks
 from tallydock.sources.files import materialize
 
-_ROWS_PER_RUN = 1 << 19
+_ROWS_PER_RUN = 1 << 17
+
+
+def in_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add ``block``, which numbers ranges of about equal size along an order, however skewed its values are.
+
+    Spark picks the boundaries from a sample, so the result is stored to make it the same on every reading.
+    """
+    return materialize(rows.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id()))
 
 
 def running_totals(
     rows: DataFrame,
-    block: Column,
     order_by: Sequence[Column | str],
-    totals: Mapping[str, str],
-    partition_by: Sequence[str] = (),
+    sums: Mapping[str, str],
+    minima: Mapping[str, str] | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the running sums of the SQL terms in ``totals``, ordered by ``block`` and then ``order_by``.
+    """Add running ``sums`` and ``minima`` of SQL terms, overall or ``per`` non-null group.
 
-    Each block is summed in its own task and shifted by the sum of the blocks before it, so only one row per
-    block is ever brought together. ``final_<name>`` is the value that a sum ends on. ``rows`` is read twice;
-    ``block`` and ``partition_by`` must not be null.
+    Rows are taken by ``block`` and then by ``order_by``, which must leave no ties. They are read twice.
     """
-    rows = rows.withColumn("_block", block)
-    keys = [*partition_by, "_block"]
-    blocks = Window.partitionBy(*partition_by).orderBy("_block")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    aggregates = {name: (F.sum, F.expr(term)) for name, term in sums.items()}
+    aggregates |= {name: (F.min, F.expr(term)) for name, term in (minima or {}).items()}
+    keys = [*per, "block"]
+    earlier = Window.partitionBy(*per).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
         rows.groupBy(*keys)
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
-        .select(
-            *keys,
-            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
-            *(F.sum(name).over(whole).alias(f"final_{name}") for name in totals),
-        )
+        .agg(*(combine(term).alias(name) for name, (combine, term) in aggregates.items()))
+        .select(*keys, *(combine(name).over(earlier).alias(f"_{name}") for name, (combine, _) in aggregates.items()))
+        .dropna("all", subset=[f"_{name}" for name in aggregates])
     )
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = {name: combine(term).over(so_far) for name, (combine, term) in aggregates.items()}
     running = {
-        name: F.expr(f"sum({term})").over(so_far) + F.expr(f"coalesce(_before_{name}, 0)")
-        for name, term in totals.items()
+        name: value + F.zeroifnull(f"_{name}") if name in sums else F.least(value, f"_{name}")
+        for name, value in in_block.items()
     }
-    return rows.join(offsets, keys, "left").withColumns(running).drop("_block", *(f"_before_{n}" for n in totals))
-
-
-def ranked_totals(rows: DataFrame, order_by: Sequence[Column | str], totals: Mapping[str, str]) -> DataFrame:
-    """Running sums along one order over the whole table. ``order_by`` must leave no ties.
-
-    Spark picks range boundaries from a sample, so the blocks are stored before they are used twice.
-    """
-    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-    return running_totals(ranged, F.col("_range"), order_by, totals).drop("_range")
+    return rows.join(carried, keys, "left").withColumns(running).drop("block", *(f"_{name}" for name in aggregates))
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -65,6 +64,6 @@ def number_rows(rows: DataFrame, name: str, keep_together: str) -> DataFrame:
     Blocks follow file positions rather than values, so even identical rows spread evenly. A block holds one
     value of ``keep_together``, which lets a write partitioned on it follow without another shuffle.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.expr(f"xxhash64({keep_together}, pmod(xxhash64(source_file, source_row DIV {_ROWS_PER_RUN}), {slices}))")
-    return running_totals(rows, block, ["source_file", "source_row"], {name: "1L"}).drop(f"final_{name}")
+    run = f"pmod(xxhash64(source_file, source_row DIV {_ROWS_PER_RUN}), {shuffle_tasks(rows.sparkSession)})"
+    blocks = rows.withColumn("block", F.expr(f"xxhash64({keep_together}, {run})"))
+    return running_totals(blocks, ["source_file", "source_row"], {name: "1L"})

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.periods import REPORTING_DATE, instant, month_start
+from tallydock.functions.periods import BEFORE_ALL, REPORTING_DATE, instant, month_start
 from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines
@@ -13,7 +13,7 @@ from tallydock.operators.keys import best_per_key, latest_first, least_first
 from tallydock.operators.upsert import upsert
 from tallydock.session import in_parallel
 from tallydock.sources.staging import LINE_DATES, LINE_QUANTITIES, SCHEMAS, TYPED_LINE
-from tallydock.sources.warehouse import Table, Warehouse
+from tallydock.sources.warehouse import Load, Table, Warehouse
 
 LINE_KEY = ("order_id", "product_id")
 CURRENT_LINES = Table(
@@ -25,34 +25,44 @@ KEYLESS_LINES = Table("current_order_line_set_aside", SCHEMAS["stg_fact_order_li
 
 _DETAILS = ("customer_id", *LINE_DATES, *LINE_QUANTITIES)
 _HAS_KEY = "(order_id IS NOT NULL AND product_id IS NOT NULL)"
-_MERGED_THROUGH = f"merged_through:{CURRENT_LINES.name}"
+_PROGRESS = f"merged_through:{CURRENT_LINES.name}"
+_NO_PROGRESS = (BEFORE_ALL, 0)
 _HALF_YEAR_START = month_start(REPORTING_DATE, -5)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The last version to land of each order and product. Results of separate loads can be put through again."""
-    preference = [*latest_first("loaded_at"), *least_first(*_DETAILS)]
+    preference = latest_first("loaded_at") + least_first(*_DETAILS)
     return best_per_key(versions, LINE_KEY, [*_DETAILS, "otif", "loaded_at", "month"], preference, *sums("versions"))
 
 
+def _merge(load: Load, landed: DataFrame) -> None:
+    incoming = latest_versions(clean_lines(landed.where(_HAS_KEY)).selectExpr("*", "1L AS versions"))
+    in_parallel(
+        load.spark,
+        lambda: upsert(load, CURRENT_LINES, incoming, LINE_KEY, latest_versions),
+        lambda: load.append(KEYLESS_LINES, landed.where(f"NOT {_HAS_KEY}")),
+    )
+
+
 def merge_landed_lines(store: Warehouse, staged: DataFrame) -> None:
     """Merge the staged lines that landed after everything merged so far, so a repeated load changes nothing.
 
-    The landing time reached is published together with the rows. All rows of one instant must land together.
+    The landing time and row count reached are published together with the rows. If staging turns out to hold
+    more rows up to that time than were merged, some were backdated, and the table is filled anew.
     """
     with store.load() as load:
-        if _MERGED_THROUGH in load.marks:
-            staged = staged.where(F.col("loaded_at") > instant(load.marks[_MERGED_THROUGH]))
-        newest = staged.selectExpr("CAST(max(loaded_at) AS STRING)").collect()[0][0]
-        if newest is None:
-            return
-        incoming = latest_versions(clean_lines(staged.where(_HAS_KEY)).selectExpr("*", "1L AS versions"))
-        in_parallel(
-            store.spark,
-            lambda: upsert(load, CURRENT_LINES, incoming, LINE_KEY, latest_versions),
-            lambda: load.append(KEYLESS_LINES, staged.where(f"NOT {_HAS_KEY}")),
-        )
-        load.marks[_MERGED_THROUGH] = newest
+        merged_through, merged_rows = load.marks.get(_PROGRESS, _NO_PROGRESS)
+        behind = F.count_if(F.col("loaded_at") <= instant(merged_through))
+        n_staged, n_behind, newest = staged.agg(F.count("*"), behind, F.max("loaded_at").cast("string")).collect()[0]
+        if n_behind > merged_rows:
+            merged_through, merged_rows = _NO_PROGRESS
+            n_behind = 0
+            load.define(CURRENT_LINES)
+            load.define(KEYLESS_LINES)
+        if n_behind < n_staged:
+            _merge(load, staged.where(F.col("loaded_at") > instant(merged_through)))
+            load.marks[_PROGRESS] = [newest, merged_rows + n_staged - n_behind]
 
 
 def merge_line_corrections(
@@ -64,7 +74,7 @@ def merge_line_corrections(
     into it as any later load would be. The result is the same for every such date.
     """
     staged, store = Inputs(spark, source).staged("stg_fact_order_line"), Warehouse.at(spark, warehouse)
-    if history_before and _MERGED_THROUGH not in store.snapshot().marks:
+    if history_before and _PROGRESS not in store.snapshot().marks:
         merge_landed_lines(store, staged.where(F.col("loaded_at") < instant(history_before)))
     merge_landed_lines(store, staged)
     return store.read(CURRENT_LINES).selectExpr(*LINE_KEY, *_DETAILS, "otif", "loaded_at", "versions")

@@ -1,6 +1,7 @@
 """Jobs on the hosted line table: a star schema around it, and two ways of mending its keyed-in flags."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,13 @@ def _store_lines(load: Load, table: Table, lines: DataFrame) -> int:
 def _rewrite(store: Warehouse, inputs: Inputs, table: Table, mend: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Swap the warehouse's copy of the hosted lines for a mended one, once that is known to be complete.
 
-    The first run makes the copy as it mends it. The input itself is never written to.
+    The first run starts by taking that copy. The input itself is never written to.
     """
+    if table.name not in store.snapshot().tables():
+        with store.load() as load:
+            load.replace(replace(table, schema=SCHEMAS["hosted_order_line"]), inputs.staged("hosted_order_line"))
     with store.load() as load:
-        current = load.read(table) if table.name in load.tables() else inputs.staged("hosted_order_line")
+        current = load.read(table)
         stored, expected = in_parallel(store.spark, lambda: _store_lines(load, table, mend(current)), current.count)
         if stored != expected:
             raise IncompleteCopyError(f"{table.name}: wrote {stored} of {expected} rows")

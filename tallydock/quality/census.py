@@ -70,5 +70,9 @@ def row_counts(spark: SparkSession, source: str) -> DataFrame:
 def date_range(spark: SparkSession, source: str) -> DataFrame:
     """The rows and the first and last placement date of each fact, which exposes mistyped years."""
     inputs = Inputs(spark, source)
-    facts = {LINE_FACT.name: inputs.lines(), ORDER_FACT.name: inputs.orders(), "hosted_order_line": inputs.hosted_lines()}
+    facts = {
+        LINE_FACT.name: inputs.lines(),
+        ORDER_FACT.name: inputs.orders(),
+        "hosted_order_line": inputs.hosted_lines(),
+    }
     return stacked({name: extent(rows, "order_placement_date") for name, rows in facts.items()})

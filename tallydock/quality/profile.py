@@ -32,6 +32,7 @@ def text_profile(table: DataFrame) -> DataFrame:
 
 def effect_of_repeats(lines: DataFrame) -> DataFrame:
     """Monthly figures with and without copies, which are lines equal in every id, date and quantity."""
+    surplus = F.expr("coalesce(sum((copies - 1) * delivery_qty) FILTER (WHERE copies > 1), 0)")
     return (
         lines.groupBy(*LINE_COLUMNS, "month", "otif")
         .agg(F.expr("count(*) AS copies"))
@@ -39,9 +40,7 @@ def effect_of_repeats(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(copies) AS all_lines"),
             F.expr("count(*) AS distinct_lines"),
-            amount(F.expr("coalesce(sum((copies - 1) * delivery_qty) FILTER (WHERE copies > 1), 0)")).alias(
-                "surplus_delivery_qty"
-            ),
+            amount(surplus).alias("surplus_delivery_qty"),
             rate("sum(IF(otif, copies, 0))", "sum(copies)").alias("otif_all"),
             rate("count_if(otif)", "count(*)").alias("otif_distinct"),
         )

@@ -12,9 +12,9 @@ from tallydock.operators.ranking import first_rows
 
 def preview(table: DataFrame, key: str, count: int) -> DataFrame:
     """The rows with the least keys, each as a JSON object."""
-    return first_rows(table, count, [key]).select(
-        "row_position", F.col(key).cast("string").alias("row_id"), F.to_json(F.struct(*table.columns)).alias("row_json")
-    )
+    row_id = F.col(key).cast("string").alias("row_id")
+    row_json = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "true"}).alias("row_json")
+    return first_rows(table, count, [key]).select("row_position", row_id, row_json)
 
 
 def stratified_draw(lines: DataFrame, size: int, seed: int) -> DataFrame:

@@ -26,8 +26,10 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
         .agg(F.expr("min(upload_id) AS first_upload"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    return balanced_join(files, repeated, ["feed", "digest"], "left").selectExpr(
-        "upload_id", "status", "header_feed", "good_lines", "broken_lines", "nullif(first_upload, upload_id) AS repeat_of"
+    return (
+        balanced_join(files, repeated, ["feed", "digest"], "left")
+        .withColumn("repeat_of", F.nullif("first_upload", "upload_id"))
+        .select("upload_id", "status", "header_feed", "good_lines", "broken_lines", "repeat_of")
     )
 
 

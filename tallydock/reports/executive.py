@@ -43,9 +43,8 @@ def monthly_summaries(lines: DataFrame, customers: DataFrame, targets: DataFrame
         "meeting_otif",
         "customers",
     )
-    weakest = F.format_string(
-        "; the worst served was %s at %s.", customer_text("customer_id", "customer_name"), percent_text("worst.otif_pct")
-    )
+    name = customer_text("customer_id", "customer_name")
+    weakest = F.format_string("; the worst served was %s at %s.", name, percent_text("worst_otif_pct"))
     return (
         look_up(months, customers, "customer_id", "customer_name")
         .withColumn("summary", F.concat(overall, F.when(F.isnotnull("worst"), weakest).otherwise(".")))
@@ -103,7 +102,10 @@ def _gap_paragraph() -> Column:
     return F.concat_ws(
         " ",
         _sentence(
-            "with_target > 0", "Of %,d customers with an OTIF target, %,d fell short of it.", "with_target", "below_target"
+            "with_target > 0",
+            "Of %,d customers with an OTIF target, %,d fell short of it.",
+            "with_target",
+            "below_target",
         ).otherwise("No customer that ordered has an OTIF target."),
         _sentence(
             "widest_gap.lines_needed > 0",

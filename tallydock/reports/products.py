@@ -8,7 +8,7 @@ from tallydock.functions.service import SHORTFALL, service_rates, tallies
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import dated, trimmed
 from tallydock.operators.joins import balanced_join, look_up
-from tallydock.operators.running import ranked_totals
+from tallydock.operators.running import in_blocks, running_totals
 
 # A pair is in the first class whose percentage of the total the pairs ranked before it stay under.
 ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
@@ -72,16 +72,18 @@ def ranked_shortfalls(lines: DataFrame, products: DataFrame) -> DataFrame:
         .select(*pair, amount(value_of("short_qty", "price_usd")).alias("short_value_usd"))
         .where("short_value_usd > 0")
     )
-    running = {"row_position": "1L", "value_so_far": "short_value_usd"}
+    ranking = [F.desc("short_value_usd"), *pair]
+    blocks = in_blocks(valued, ranking)
+    ranked = running_totals(blocks, ranking, {"row_position": "1L", "value_so_far": "short_value_usd"})
     classes = " ".join(
-        f"WHEN 100 * (value_so_far - short_value_usd) < {limit} * final_value_so_far THEN '{name}'"
+        f"WHEN 100 * (value_so_far - short_value_usd) < {limit} * total_value THEN '{name}'"
         for name, limit in ABC_LIMITS.items()
     )
-    return ranked_totals(valued, [F.desc("short_value_usd"), *pair], running).select(
+    return ranked.withColumn("total_value", blocks.agg(F.sum("short_value_usd")).scalar()).select(
         *pair,
         "short_value_usd",
         "row_position",
-        unrounded_ratio("value_so_far", "final_value_so_far").alias("cumulative_share"),
+        unrounded_ratio("value_so_far", "total_value").alias("cumulative_share"),
         F.expr(f"CASE {classes} END AS abc_class"),
     )
 

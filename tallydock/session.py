@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +25,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with in this session."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so small ones fill the cores a large one leaves idle.
 

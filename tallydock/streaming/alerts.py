@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.periods import period_number
 from tallydock.functions.ratios import rate
 from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines, dated, trimmed
 from tallydock.operators.joins import look_up
-from tallydock.operators.running import running_totals
+from tallydock.operators.running import in_blocks, running_totals
 from tallydock.reports.monthly import KPI_KEY
 from tallydock.session import in_parallel
-from tallydock.sources.files import materialize
 from tallydock.sources.warehouse import Load, Table, Warehouse, months_in
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
@@ -24,21 +22,20 @@ ALERTS = Table(
     otif_at_alert decimal(10,4), otif_target decimal(18,6)""",
     by_month=True,
 )
-PROGRESS = Table("target_alert_progress", "month date, customer_id string, n_lines bigint, n_otif bigint", by_month=True)
-
-_SECONDS_PER_BLOCK = 24 * 3600
+PROGRESS = Table(
+    "target_alert_progress", "month date, customer_id string, n_lines bigint, n_otif bigint", by_month=True
+)
 
 
 def first_breaches(moments: DataFrame, progress: DataFrame, min_lines: int) -> DataFrame:
     """Per month and customer, the first of the ``moments`` at which enough lines show a rate below target.
 
-    ``progress`` holds the counts reached before them. The running counts are summed per landing day and then
-    across days, so even a dominant customer's month is spread over many tasks.
+    The moments come in blocks of even size, so a dominant customer's month is spread over many tasks.
+    ``progress`` holds the counts reached before them, and goes in front as a block of its own.
     """
-    block = F.coalesce(period_number("loaded_at", _SECONDS_PER_BLOCK), F.lit(-1))
-    steps = moments.unionByName(progress, allowMissingColumns=True)
+    steps = moments.unionByName(progress.withColumn("block", F.lit(-1)), allowMissingColumns=True)
     return (
-        running_totals(steps, block, ["loaded_at"], {"lines_at_alert": "n_lines", "otif_so_far": "n_otif"}, KPI_KEY)
+        running_totals(steps, ["loaded_at"], {"lines_at_alert": "n_lines", "otif_so_far": "n_otif"}, per=KPI_KEY)
         .withColumn("otif_at_alert", rate("otif_so_far", "lines_at_alert"))
         .where(f"lines_at_alert >= {min_lines} AND otif_at_alert < otif_target")
         .groupBy(*KPI_KEY)
@@ -54,7 +51,8 @@ def _raise_alerts(load: Load, staged: DataFrame, targets: DataFrame, min_lines:
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(otif) AS n_otif"))
     )
     watched = targets.where("otif_target IS NOT NULL")
-    moments = materialize(look_up(counted, watched, "customer_id", "otif_target", how="inner", hot_keys=True))
+    targeted = look_up(counted, watched, "customer_id", "otif_target", how="inner", hot_keys=True)
+    moments = in_blocks(targeted, [*KPI_KEY, "loaded_at"])
     months = months_in(moments)
     progress, alerted = load.read(PROGRESS, months), load.read(ALERTS, months)
     reached = moments.unionByName(progress, allowMissingColumns=True).groupBy(*KPI_KEY).agg(*sums("n_lines", "n_otif"))

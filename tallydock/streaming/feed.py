@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.periods import month_of
+from tallydock.functions.service import sums
 from tallydock.model.lines import CLEAN, parse_lines, verdict_counts
 from tallydock.operators.columns import parse_columns
 from tallydock.operators.joins import KeySet
@@ -16,12 +17,10 @@ from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 SLOT = "15 minutes"
 STALE_AFTER_DAYS = 7
 
-SLOTS = Table(
-    "load_monitor",
-    """slot_start timestamp_ntz, landed_rows bigint, dropped_rows bigint, rejected_rows bigint, clean_rows bigint,
-    stale_rows bigint, month date""",
-    by_month=True,
-)
+_SLOT_KEY = ("month", "slot_start")
+_SLOT_COUNTS = ("landed_rows", "dropped_rows", "rejected_rows", "clean_rows", "stale_rows")
+
+SLOTS = Table("load_monitor", f"slot_start timestamp_ntz, {typed(_SLOT_COUNTS, 'bigint')}, month date", by_month=True)
 PASSED_LINES = Table(
     "distinct_order_line", f"{typed(LINE_COLUMNS)}, first_loaded_at timestamp_ntz, month date", by_month=True
 )
@@ -35,8 +34,9 @@ def slot_counts(staged: DataFrame) -> DataFrame:
     return counted.selectExpr("window.start AS slot_start", "* EXCEPT (window)")
 
 
-def _update_slots(load: Load, changed: DataFrame) -> None:
-    upsert(load, SLOTS, changed.withColumn("month", month_of("slot_start")), ["month", "slot_start"])
+def _add_to_slots(load: Load, staged: DataFrame) -> None:
+    counted = slot_counts(staged).withColumn("month", month_of("slot_start"))
+    upsert(load, SLOTS, counted, _SLOT_KEY, lambda both: both.groupBy(*_SLOT_KEY).agg(*sums(*_SLOT_COUNTS)))
 
 
 def _pass_new_lines(load: Load, staged: DataFrame) -> None:
@@ -56,10 +56,10 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count the rows landed, dropped, rejected, kept and stale in each 15-minute slot of the line feed.
 
-    The aggregation has no watermark, so no row is too late to count. Its state grows by 96 small rows a day.
+    A batch adds its counts to the stored slots, so no row is too late to count and the newest slot shows at once.
     """
     store, landed = Warehouse.at(spark, warehouse), pace.follow(spark, source, "stg_fact_order_line")
-    run_stream(store, "load_monitor", slot_counts(landed), _update_slots, pace)
+    run_stream(store, "load_monitor", landed, _add_to_slots, pace)
     return store.read(SLOTS).drop("month")
 
 

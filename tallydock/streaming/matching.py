@@ -35,15 +35,9 @@ MATCHES = Table(
 def lines_around_reports(reports: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For each distinct order and landing time in ``reports``, the order's lines that landed within reach."""
     probes = reports.select("order_id", "loaded_at").distinct()
-    lines = arrivals.where("n_lines > 0").selectExpr("*", "loaded_at AS first_line_at")
-    aggregates = {"n_lines": F.sum, "n_otif": F.sum, "first_line_at": F.min}
-    return totals_around(probes, lines, "order_id", "loaded_at", REACH_SECONDS, aggregates).selectExpr(
-        "order_id",
-        "loaded_at AS reported_at",
-        "zeroifnull(n_lines) AS matched_lines",
-        "zeroifnull(n_otif) AS otif_lines",
-        "first_line_at",
-    )
+    lines = arrivals.where("n_lines > 0")
+    totals = totals_around(probes, lines, "order_id", "loaded_at", REACH_SECONDS, ["n_lines", "n_otif"])
+    return totals.toDF("order_id", "reported_at", "matched_lines", "otif_lines", "first_line_at")
 
 
 def _landed_near(arrivals: DataFrame, first: str, last: str, seconds: int) -> DataFrame:

@@ -9,7 +9,9 @@ from tallydock.session import in_parallel
 from tallydock.sources.warehouse import Load, Table, Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
-LIVE_ORDERS = Table("live_order", f"{FLAGGED_ORDER}, loaded_at timestamp_ntz, versions bigint, month date", by_month=True)
+LIVE_ORDERS = Table(
+    "live_order", f"{FLAGGED_ORDER}, loaded_at timestamp_ntz, versions bigint, month date", by_month=True
+)
 UNREADABLE_REPORTS = Table("live_order_set_aside", REJECTED_ORDER)
 
 

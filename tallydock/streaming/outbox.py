@@ -4,10 +4,10 @@ Time is told by the feed rather than by a clock: a month is closed once any row
 A replay of the feed therefore issues the same messages as the first run did.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.periods import instant, month_close, month_label
+from tallydock.functions.periods import BEFORE_ALL, instant, month_close, month_label
 from tallydock.functions.service import flag_rate, sums
 from tallydock.functions.wording import customer_text, percent_text
 from tallydock.model.inputs import Inputs
@@ -25,7 +25,9 @@ OUTBOX = Table(
     otif_target decimal(18,6), meet_otif boolean, message string""",
     by_month=True,
 )
-OPEN_MONTHS = Table("report_outbox_pending", "month date, customer_id string, total_order_lines bigint, otif_lines bigint")
+OPEN_MONTHS = Table(
+    "report_outbox_pending", "month date, customer_id string, total_order_lines bigint, otif_lines bigint"
+)
 
 _FEED_TIME = f"feed_time:{OUTBOX.name}"
 
@@ -40,9 +42,8 @@ def monthly_messages(counts: DataFrame, customers: DataFrame, targets: DataFrame
         percent_text("otif_pct"),
         "total_order_lines",
     )
-    verdict = F.concat(
-        F.expr("IF(meet_otif, 'This meets', 'This is below') || ' the agreed '"), percent_text("otif_target"), F.lit(".")
-    )
+    comparison = F.expr("IF(meet_otif, 'This meets the agreed ', 'This is below the agreed ')")
+    verdict = F.concat(comparison, percent_text("otif_target"), F.lit("."))
     return (
         look_up(known, targets, "customer_id", "otif_target")
         .withColumn("otif_pct", flag_rate("otif"))
@@ -52,21 +53,34 @@ def monthly_messages(counts: DataFrame, customers: DataFrame, targets: DataFrame
     )
 
 
+def _with_batch(counts: DataFrame, staged: DataFrame, feed_time: Column) -> DataFrame:
+    """The counts plus the lines that landed before their month's close, if the feed has not yet passed it."""
+    close = month_close("month")
+    return (
+        trimmed(clean_lines(staged), "customer_id")
+        .where((F.col("loaded_at") < close) & (feed_time < close))
+        .selectExpr(*KPI_KEY, "1L AS total_order_lines", "IF(otif, 1L, 0L) AS otif_lines")
+        .unionByName(counts)
+        .groupBy(*KPI_KEY)
+        .agg(*sums("total_order_lines", "otif_lines"))
+    )
+
+
 def _issue_closed_months(load: Load, staged: DataFrame, inputs: Inputs) -> None:
     """Add a batch to the counts of the open months, and move those that it closes to the outbox."""
-    close, earlier = month_close("month"), instant(load.marks.get(_FEED_TIME, "0001-01-01"))
-    in_time = trimmed(clean_lines(staged), "customer_id").where(F.greatest("loaded_at", earlier) < close)
-    counted = in_time.selectExpr(*KPI_KEY, "1L AS total_order_lines", "IF(otif, 1L, 0L) AS otif_lines")
-    totals = counted.unionByName(load.read(OPEN_MONTHS)).groupBy(*KPI_KEY).agg(*sums("total_order_lines", "otif_lines"))
-    feed_time = staged.agg(F.greatest(F.max("loaded_at"), earlier).cast("string"))
-    counts, now = in_parallel(load.spark, lambda: materialize(totals), lambda: feed_time.collect()[0][0])
-    messages = monthly_messages(counts.where(close <= instant(now)), inputs.customers(), inputs.targets())
+    time_before = instant(load.marks.get(_FEED_TIME, BEFORE_ALL))
+    counts, time_after = in_parallel(
+        load.spark,
+        lambda: materialize(_with_batch(load.read(OPEN_MONTHS), staged, time_before)),
+        lambda: staged.agg(F.greatest(F.max("loaded_at"), time_before).cast("string")).collect()[0][0],
+    )
+    closed = month_close("month") <= instant(time_after)
     in_parallel(
         load.spark,
-        lambda: load.append(OUTBOX, messages),
-        lambda: load.replace(OPEN_MONTHS, counts.where(close > instant(now))),
+        lambda: load.append(OUTBOX, monthly_messages(counts.where(closed), inputs.customers(), inputs.targets())),
+        lambda: load.replace(OPEN_MONTHS, counts.where(~closed)),
     )
-    load.marks[_FEED_TIME] = now
+    load.marks[_FEED_TIME] = time_after
 
 
 def monthly_report_outbox(

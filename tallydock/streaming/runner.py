@@ -46,14 +46,11 @@ def run_stream(
 
     def once(batch: DataFrame, number: int) -> None:
         with store.load() as load:
-            if number <= load.marks.get(mark, -1):
-                # A stateful stream commits its state only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            take_in(load, batch)
-            load.marks[mark] = number
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(once)
+            if number > load.marks.get(mark, -1):
+                take_in(load, batch)
+                load.marks[mark] = number
+
+    writer = stream.writeStream.foreachBatch(once)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint).start()
     try:

@@ -5,7 +5,7 @@ import pytest
 
 from tallydock.session import build_session
 from tests.odd_rows import odd_tables
-from tests.support import stage
+from tests.support import AS_IF_LARGE, stage
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,12 @@ def with_settings(spark):
     return changed
 
 
+@pytest.fixture
+def as_if_large(with_settings):
+    with with_settings(AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample():
     """Two years of realistic feeds, about 50,000 lines."""

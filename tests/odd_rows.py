@@ -10,7 +10,8 @@ from decimal import Decimal
 from tallydock.model.uploads import FEEDS
 
 CUSTOMERS = ["7"] * 8 + ["8", "9", "10", "11", "12"] * 3 + [" 7", "7 ", "007", "\t8", "13", "14", "x1", "", " ", None]
-PRODUCTS = ["p1", "p2", "p3", "p4", "p5"] * 3 + [" p1", "p2 ", "P1", "01", "1", "", "\uff5e", "\U0001d4b3", "gone", None]
+PRODUCTS = ["p1", "p2", "p3", "p4", "p5"] * 3
+PRODUCTS += [" p1", "p2 ", "P1", "01", "1", "", "\uff5e", "\U0001d4b3", "gone", None]
 NAMES = ["Acme", " Acme ", "acme", "Caf\u00e9", "Cafe\u0301", 'The "Shop", Ltd', "100%s", "", "\U0001d4b3" * 255, None]
 CITIES = ["Northam", "Northam ", "northam", "Port Sel, West", "", None]
 FLAGS = ["1", "0", "t", "f", "TRUE", "False", "yEs", "no", "Y", "n", " y", "t ", "1.0", "maybe", "ye\u017f", "", None]
@@ -62,12 +63,19 @@ class _Maker(random.Random):
     def hosted_line(self, line_id: int) -> tuple:
         order_id, placed = self.order()
         days = placed, placed + timedelta(2), placed + timedelta(self.choice([-1, 1, 2, 2, 3, 9, 10, 40]))
-        dates = [self.mostly(day, [None, None, date(1000, 1, 1), date(2023, 12, 30), date(9999, 12, 30)]) for day in days]
+        rare_days = [None, None, date(1000, 1, 1), date(2023, 12, 30), date(9999, 12, 30)]
+        dates = [self.mostly(day, rare_days) for day in days]
         rare = [None, None, Decimal(0), Decimal(-10), Decimal("0.0001"), Decimal("99999999999999.9999")]
         quantities = [self.mostly(Decimal(usual), rare) for usual in ("10", self.choice(["10", "10", "7.5"]))]
         flags = self.choices(["t", "f"] * 10 + FLAGS, k=3)
         return line_id, order_id, self.choice(CUSTOMERS), self.choice(PRODUCTS), *dates, *quantities, *flags
 
+    def customer(self, key: str | None) -> tuple:
+        return key, self.choice(NAMES), self.choice(CITIES), self.choice(["USD", "usd", None])
+
+    def product(self, key: str | None) -> tuple:
+        return key, self.choice(NAMES), self.choice(["dairy", None]), self.number(9), self.number(2)
+
     def percentages(self) -> list:
         return [self.mostly(self.choice(PERCENTAGES), BAD_NUMBERS) for _ in range(3)]
 
@@ -104,12 +112,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "stg_dim_customers": make.with_repeats(
             [("7", "Acme", "Northam", "INR"), (" 007", "Acme ", " Northam", "INR"), ("8", "Acme", None, "USD")]
             + [("14", "n" * 256, "Northam", "INR"), ("15", "Long", "Northam", "c" * 11)]
-            + [(key, make.choice(NAMES), make.choice(CITIES), make.choice(["USD", "usd", None])) for key in customer_ids]
+            + [make.customer(key) for key in customer_ids]
         ),
         "stg_dim_products": make.with_repeats(
             [("p1", "Milk", "Dairy", "10.5", "0.3333"), ("p1 ", "Milk", "Dairy", "10.50", " 0.3333")]
             + [("p2", "Milk", "Dairy", "999999999.9999", "1.0005"), ("p6", "Salt", "Dry", "free", "1")]
-            + [(key, make.choice(NAMES), make.choice(["dairy", None]), make.number(9), make.number(2)) for key in product_ids]
+            + [make.product(key) for key in product_ids]
         ),
         "stg_dim_targets_orders": make.with_repeats(
             [("7", "80", "70", "90"), (" 7", "80.0", "70", "+90"), ("8", "50", None, "50")]

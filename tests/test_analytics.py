@@ -46,7 +46,8 @@ def over_lines(folder, select: str, rest: str = ""):
 
 
 def test_distinct_estimates_are_close_and_line_counts_exact(spark, folder):
-    estimated, exact = rows_of(approx_distinct_rollup(spark, folder)), rows_of(sql_over(folder, "exact_distinct_rollup"))
+    estimated = rows_of(approx_distinct_rollup(spark, folder))
+    exact = rows_of(sql_over(folder, "exact_distinct_rollup"))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     guess, truth = (np.array([row[4:] for row in rows]) for rows in (estimated, exact))
     assert (abs(guess - truth) <= np.maximum(0.15 * truth, 3)).all() and not guess[truth == 0].any()
@@ -67,8 +68,8 @@ def test_shortfall_quantiles_are_real_values_of_about_the_right_rank(spark, fold
 
 
 def test_the_audit_sample_is_even_weighted_and_repeatable(spark, folder):
-    listed = sql_over(folder, "SELECT month, otif, list_sort(list(order_line_id)) AS ids FROM hosted_lines GROUP BY ALL")
-    strata = {(month, otif): ids for month, otif, ids in rows_of(listed)}
+    listed = "SELECT month, otif, list_sort(list(order_line_id)) AS ids FROM hosted_lines GROUP BY ALL"
+    strata = {(month, otif): ids for month, otif, ids in rows_of(sql_over(folder, listed))}
     drawn, draws, ranks = rows_of(audit_sample(spark, folder)), defaultdict(list), []
     for month, otif, draw_no, line_id, size, weight in drawn:
         ids = strata[month, otif]
@@ -137,7 +138,8 @@ def assert_sound_segments(spark, folder):
         for flag in ("on_time", "in_full")
     )
     enough = "WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 20"
-    assert_same(customers.drop("segment"), over_lines(folder, f"customer_id, count(*) AS total_order_lines, {rates}", enough))
+    expected = over_lines(folder, f"customer_id, count(*) AS total_order_lines, {rates}", enough)
+    assert_same(customers.drop("segment"), expected)
 
     table = customers.toPandas()
     points = table[["on_time_pct", "in_full_pct"]].astype(float)
@@ -239,7 +241,8 @@ def test_the_otif_forecast_beats_last_month_and_the_overall_rate(spark, sample):
     december = over_lines(sample, f"customer_id, count(*) AS n, {share}", "WHERE month = DATE '2025-12-01' GROUP BY 1")
     judged = outlook.merge(december.to_pandas())
     [(overall,)] = rows_of(over_lines(sample, share, "WHERE month < DATE '2025-12-01' AND customer_id IS NOT NULL"))
-    ours, *others = ((judged.n * (judged.share - guess) ** 2).sum() for guess in (judged.forecast_otif, judged.last_otif_pct, overall))
+    guesses = judged.forecast_otif, judged.last_otif_pct, overall
+    ours, *others = ((judged.n * (judged.share - guess) ** 2).sum() for guess in guesses)
     assert len(judged) >= 100 and ours < min(others)
 
 

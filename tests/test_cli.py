@@ -22,7 +22,9 @@ def test_a_warehouse_is_built_queried_and_exported(spark, odd, warehouse, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "latest")), "row_position") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(("options", "every"), [([], None), (["--every"], "15 minutes"), (["--every", "1 hour"], "1 hour")])
+@pytest.mark.parametrize(
+    ("options", "every"), [([], None), (["--every"], "15 minutes"), (["--every", "1 hour"], "1 hour")]
+)
 def test_a_stream_runs_once_unless_it_is_given_a_schedule(options, every):
     command = ["scheduled_kpi_refresh", "--source", "in", "--warehouse", "out", *options]
     assert build_parser().parse_args(command).every == every

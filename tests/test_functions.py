@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import random
 import re
 from datetime import date
 from decimal import Decimal

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -80,7 +79,8 @@ def test_line_ids_have_no_gaps_across_files_months_and_copies(spark, with_settin
         fact = load_order_line_fact(spark, source, warehouse)
     assert rows_of(fact, "order_line_id") == [(number,) for number in range(1, 127)]
     assert rows_of(store.read(LINE_QUARANTINE), "order_qty", "bad_columns") == [("many", "order_qty")] * 3
-    assert last_report(store.snapshot(), LINE_FACT) == {"n_rows": 126, "first_date": "2024-03-05", "last_date": "2024-06-01"}
+    figures = last_report(store.snapshot(), LINE_FACT)
+    assert figures == {"n_rows": 126, "first_date": "2024-03-05", "last_date": "2024-06-01"}
 
 
 def test_unreadable_reports_are_set_aside_and_null_flags_reported(spark, source, warehouse, store):
@@ -126,6 +126,14 @@ def test_corrections_merge_load_by_load_whatever_the_split(spark, source, wareho
     assert store.read(KEYLESS_LINES).count() == sum(row[0] is None or row[2] is None for row in lines)
 
 
+def test_a_backdated_line_is_not_lost_by_the_merge(spark, source, warehouse, store):
+    stage(source, stg_fact_order_line=[line(), line(order_id=None)])
+    merge_line_corrections(spark, source, warehouse)
+    land(source, "stg_fact_order_line", [line(), line(product_id="p2", loaded_at=datetime(2024, 3, 1))])
+    assert rows_of(merge_line_corrections(spark, source, warehouse), "product_id", "versions") == [("p1", 2), ("p2", 1)]
+    assert store.read(KEYLESS_LINES).count() == 1
+
+
 def test_the_gate_withdraws_a_spoilt_day_and_admits_a_corrected_one(spark, tmp_path, warehouse, store):
     def day(number, **changes):
         return line(loaded_at=datetime(2024, 3, number, 12), **changes)
@@ -174,12 +182,13 @@ def test_the_hosted_build_stores_both_reports(spark, odd, warehouse, store):
 
 
 def test_spreadsheet_exports_are_imported_by_header_name(spark, tmp_path, warehouse):
-    Path(tmp_path, "customers.csv").write_bytes(b'City,customer_id,customer_name,currency\r\n"Sel, W",7,"A ""B""",USD\r\n')
-    Path(tmp_path, "targets.csv").write_bytes(b"customer_id,ontime_target%,infull_target%,otif_target%\r\n7,87,,70.5\r\n")
+    customers, targets, products = (tmp_path / f"{name}.csv" for name in ("customers", "targets", "products"))
+    customers.write_bytes(b'City,customer_id,customer_name,currency\r\n"Sel, W",7,"A ""B""",USD\r\n')
+    targets.write_bytes(b"customer_id,ontime_target%,infull_target%,otif_target%\r\n7,87,,70.5\r\n")
     assert rows_of(import_csv_folder(spark, str(tmp_path), warehouse)) == [(CUSTOMERS.staging, 1), (TARGETS.staging, 1)]
     assert rows_of(load_dim_customers(spark, warehouse, warehouse)) == [(7, 'A "B"', "Sel, W", "USD")]
     assert rows_of(load_dim_targets(spark, warehouse, warehouse)) == [("7", Decimal("0.87"), None, Decimal("0.705"))]
 
-    Path(tmp_path, "products.csv").write_bytes(Path(tmp_path, "targets.csv").read_bytes())
+    products.write_bytes(targets.read_bytes())
     with pytest.raises(WrongHeaderError):
         import_csv_folder(spark, str(tmp_path), warehouse)

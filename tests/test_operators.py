@@ -14,7 +14,7 @@ from tallydock.operators.cooccurrence import marked_pairs
 from tallydock.operators.intervals import totals_around
 from tallydock.operators.joins import KeySet, fits_broadcast, sliced_join
 from tallydock.operators.keys import BrokenKeyError, require_key
-from tallydock.operators.running import ranked_totals
+from tallydock.operators.running import in_blocks, running_totals
 from tallydock.operators.upsert import upsert
 from tallydock.sources.warehouse import Table, Warehouse
 from tests.support import AS_IF_LARGE, assert_same, components_of, rows_of
@@ -22,7 +22,9 @@ from tests.support import AS_IF_LARGE, assert_same, components_of, rows_of
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 1 THEN id % 200 END AS key")
+    """A third of the rows are exact copies of one."""
+    rows = spark.range(0, 3000, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    return rows.selectExpr("id", "IF(id % 50 = 1, NULL, id % 200) AS key")
 
 
 @pytest.fixture
@@ -61,15 +63,15 @@ def test_null_and_repeated_keys_are_refused(spark, keys):
         require_key(spark.createDataFrame([(key,) for key in keys], "key int"), "key", "some_table")
 
 
-def test_ranked_totals_run_on_across_ranges(spark, with_settings):
-    values = [(at, 5 if at % 3 == 0 else at % 17) for at in range(500)]
+def test_totals_run_on_across_the_blocks_of_a_hot_group(spark, with_settings):
+    values = [("hot" if at % 2 else f"g{at % 7}", at, (at * 37) % 101) for at in range(600)]
     with with_settings(AS_IF_LARGE):
-        rows = spark.createDataFrame(values, "id int, value int")
-        ranked = ranked_totals(rows, [F.desc("value"), "id"], {"position": "1L", "so_far": "value"})
-        result = rows_of(ranked, "position", "id", "so_far", "final_so_far")
-    ordered = sorted(values, key=lambda row: (-row[1], row[0]))
-    running = list(itertools.accumulate(value for _, value in ordered))
-    assert result == [(at + 1, row[0], running[at], running[-1]) for at, row in enumerate(ordered)]
+        blocks = in_blocks(spark.createDataFrame(values, "key string, at int, value int"), ["key", "at"])
+        result = running_totals(blocks, ["at"], {"total": "value"}, {"lowest": "value"}, per=["key"])
+        found = rows_of(result, "key", "at", "total", "lowest")
+    so_far = {(key, at): [v for k, a, v in values if k == key and a <= at] for key, at, _ in values}
+    assert found == [(*step, sum(seen), min(seen)) for step, seen in sorted(so_far.items())]
+    assert max(Counter(rows_of(blocks, "block")).values()) < 120
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
@@ -104,7 +106,7 @@ def test_one_giant_basket_is_never_expanded_into_pairs(spark):
     assert rows_of(marked_pairs(giant.union(couples))) == [(a, a + 1, 2, 2, 2, 2) for a in range(0, 60_000, 2)]
 
 
-def test_totals_around_include_both_bounds(spark):
+def test_totals_around_include_both_bounds(spark, as_if_large):
     luck = random.Random(7)
 
     def moment():
@@ -113,15 +115,16 @@ def test_totals_around_include_both_bounds(spark):
     probes = {(luck.choice("aaabcd"), moment()) for _ in range(150)}
     events = [(luck.choice("aaabce"), moment(), luck.randrange(100)) for _ in range(200)]
     found = totals_around(
-        spark.createDataFrame(list(probes), "key string, at timestamp_ntz"),
-        spark.createDataFrame(events, "key string, at timestamp_ntz, total long").withColumn("lowest", F.col("total")),
+        spark.createDataFrame(list(probes), "key string, moment timestamp_ntz"),
+        spark.createDataFrame(events, "key string, moment timestamp_ntz, n long"),
         "key",
-        "at",
+        "moment",
         10,
-        {"total": F.sum, "lowest": F.min},
+        ["n"],
     )
-    near = {p: [v for key, at, v in events if key == p[0] and abs(at - p[1]) <= timedelta(seconds=10)] for p in probes}
-    assert rows_of(found) == [(*p, sum(v) if v else None, min(v, default=None)) for p, v in sorted(near.items())]
+    near = {p: [e for e in events if e[0] == p[0] and abs(e[1] - p[1]) <= timedelta(seconds=10)] for p in probes}
+    expected = [(*p, sum(e[2] for e in hits), min((e[1] for e in hits), default=None)) for p, hits in near.items()]
+    assert rows_of(found) == sorted(expected)
 
 
 def test_an_upsert_moves_rows_between_months_and_leaves_other_months_alone(spark, warehouse):

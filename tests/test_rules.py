@@ -96,9 +96,13 @@ def test_a_target_change_counts_from_the_month_after_it_lands(spark, source):
         source,
         stg_fact_order_line=[line(order_placement_date=f"05-0{month}-2024") for month in (3, 4, 5)],
         stg_dim_targets_orders=[("7", None, None, "60")],
-        stg_target_changes=[("007", None, None, "70", datetime(2024, 3, 1)), ("7", "1", "1", None, datetime(2024, 4, 30))],
+        stg_target_changes=[
+            ("007", None, None, "70", datetime(2024, 3, 1)),
+            ("7", "1", "1", None, datetime(2024, 4, 30)),
+        ],
     )
-    assert [row[1:] for row in rows_of(kpi_vs_target_as_of(spark, source), "month", "otif_target", "target_source")] == [
+    by_month = rows_of(kpi_vs_target_as_of(spark, source), "month", "otif_target", "target_source")
+    assert [row[1:] for row in by_month] == [
         (Decimal("0.6"), "base"),
         (Decimal("0.7"), "change"),
         (None, "change"),
@@ -112,7 +116,8 @@ def test_revenue_adds_up_ids_that_share_a_name_and_lists_best_sellers_first(spar
         for at, (product, quantity) in enumerate(sold)
     ]
     prices = [("p1", "Milk", "10"), ("p2", "Milk", "20.5"), ("p3", "Tea", "1"), ("p4", "Salt", "1")]
-    stage(source, hosted_order_line=hosted, stg_dim_products=[(key, name, "Food", inr, None) for key, name, inr in prices])
+    products = [(key, name, "Food", inr, None) for key, name, inr in prices]
+    stage(source, hosted_order_line=hosted, stg_dim_products=products)
 
     def listed(report):
         return [(row.product_name, row.total_orders, row.total_revenue_inr) for row in report.collect()]

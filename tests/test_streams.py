@@ -67,7 +67,9 @@ def run_with_stops(spark, monkeypatch, job, source, warehouse, split, feeds):
         ("stream_order_line_match", at_random, [LINES, REPORTS], AS_IF_LARGE),
     ],
 )
-def test_a_stream_survives_splits_and_stops(spark, monkeypatch, with_settings, source, warehouse, name, split, feeds, settings):
+def test_a_stream_survives_splits_and_stops(
+    spark, monkeypatch, with_settings, source, warehouse, name, split, feeds, settings
+):
     with with_settings(settings):
         result = run_with_stops(spark, monkeypatch, JOB_NAMED[name], source, warehouse, split, feeds)
     assert_as_stated(name, result, source)
@@ -95,7 +97,8 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, source, warehouse)
     land(source, LINES, [line(product_id="p2"), line(order_id="o2")])
     land(source, LINES, [line(order_qty="lots")])
     result = scheduled_kpi_refresh(spark, source, warehouse, FILE_BY_FILE)
-    assert rows_of(result, "month", "total_order_lines", "total_orders") == [(date(2024, 2, 1), 1, 1), (date(2024, 3, 1), 3, 2)]
+    counts = rows_of(result, "month", "total_order_lines", "total_orders")
+    assert counts == [(date(2024, 2, 1), 1, 1), (date(2024, 3, 1), 3, 2)]
     assert store.snapshot().folders(LANDED.kpis, {"2024-02-01"}) == february
     assert rows_of(store.read(LANDED.set_aside), "order_qty") == [("lots",)]
 
