@@ -31,6 +31,7 @@ FACTORS = {
 }
 HALF_LIFE_DAYS = 365
 
+_MIN_WEIGHT = 1e-6
 _MAX_LOG_ODDS = 12
 _SCORE_BINS = 10_000
 _QUARTER_START = month_start(REPORTING_DATE, -2)
@@ -57,9 +58,10 @@ class LatenessModel:
         """Learn from the delivered lines placed before a day. Recent lines weigh more."""
         past = _features(lines).where((F.col("order_placement_date") < before) & F.isnotnull("late"))
         model = cls(past.selectExpr("(count_if(late = 1) + 1) / (count(*) + 2)").collect()[0][0])
-        weight = F.pow(0.5, F.datediff(F.lit(before), "order_placement_date") / HALF_LIFE_DAYS)
+        age = F.datediff(F.lit(before), "order_placement_date")
+        weight = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(_MIN_WEIGHT))
         for name, (_, prior_lines) in FACTORS.items():
-            expected = F.try_divide(F.sum(weight * F.col("late_probability")), F.sum(weight))
+            expected = F.sum(weight * F.col("late_probability")) / F.sum(weight)
             seen = (F.sum(weight * F.col("late")) + prior_lines * expected) / (F.sum(weight) + prior_lines)
             fitted = model._predict(past).groupBy(name).agg((_log_odds(seen) - _log_odds(expected)).alias("effect"))
             effects = materialize(fitted.toDF(name, f"{name}_effect"))

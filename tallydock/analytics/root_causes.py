@@ -73,7 +73,7 @@ def root_causes(lines: DataFrame, customers: DataFrame, products: DataFrame, cou
         )
     )
     lines_left, misses_left = unexplained.selectExpr("count(*)", "count_if(missed)").collect()[0]
-    counts, causes = _combinations(unexplained, depth), []
+    all_misses, counts, causes = misses_left, _combinations(unexplained, depth), []
     for position in range(1, count + 1):
         # Counts only fall from here on, so a combination without enough misses can never qualify.
         candidates = materialize(counts.where(F.col("misses") >= MIN_MISSES))
@@ -89,7 +89,8 @@ def root_causes(lines: DataFrame, customers: DataFrame, products: DataFrame, cou
         lines_left, misses_left = lines_left - cause.n_lines, misses_left - cause.misses
     named = look_up(reduce(DataFrame.union, causes), products, "product_id", "product_name")
     leading = ["row_position", *FACTORS, "product_name"]
-    return named.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    listed = named.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    return listed.withColumn("share_of_misses", rate("misses", f"{all_misses}L")).orderBy("row_position")
 
 
 def otif_root_causes(spark: SparkSession, source: str, count: int = 5, depth: int = 2) -> DataFrame:

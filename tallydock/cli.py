@@ -11,6 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.jobs import JOBS
+from tallydock.model.dimensions import CUSTOMERS, TARGETS
+from tallydock.model.inputs import Inputs
+from tallydock.model.tables import LINE_FACT, LIVE_LINES
 from tallydock.plans.bookkeeping import last_report
 from tallydock.plans.maintenance import compact, unused_folders
 from tallydock.plans.rebuild import register_views
@@ -40,25 +43,33 @@ def _run_job(job: Callable[..., DataFrame], spark: SparkSession, options: argpar
     _deliver(job(spark, **arguments), options)
 
 
+def _existing_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    store = Warehouse(spark, folder)
+    if not store.snapshot().tables():
+        raise SystemExit(f"no warehouse at {folder}")
+    return store
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Query a warehouse's tables and KPI views by name."""
-    stored = Warehouse(spark, options.warehouse).snapshot()
+    """Query a warehouse's tables by name, and its KPI views if it holds lines, customers and targets."""
+    stored = _existing_warehouse(spark, options.warehouse).snapshot()
     for name in stored.tables():
         stored.read(name).createOrReplaceTempView(name)
-    register_views(stored)
+    if (LINE_FACT in stored or LIVE_LINES in stored) and CUSTOMERS.table in stored and TARGETS.table in stored:
+        register_views(Inputs(spark, options.warehouse))
     _deliver(spark.sql(options.query), options)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """List a warehouse's tables with what their last load reported."""
-    stored = Warehouse(spark, options.warehouse).snapshot()
+    stored = _existing_warehouse(spark, options.warehouse).snapshot()
     for name, table in sorted(stored.tables().items()):
         print(name, *(f"{figure}={value}" for figure, value in last_report(stored, table).items()))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a warehouse's small loads, then list the folders that it no longer needs."""
-    store = Warehouse(spark, options.warehouse)
+    store = _existing_warehouse(spark, options.warehouse)
     compact(store)
     for folder in unused_folders(store):
         print(folder)

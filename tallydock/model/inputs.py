@@ -1,6 +1,6 @@
 """The typed facts and dimensions that jobs read, from a staging folder or from a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +8,17 @@ from tallydock.model.dimensions import CUSTOMERS, PRODUCTS, TARGET_CHANGES, TARG
 from tallydock.model.hosted import with_stored_flags
 from tallydock.model.lines import clean_lines
 from tallydock.model.orders import clean_orders
-from tallydock.model.tables import LINE_FACT, ORDER_FACT
+from tallydock.model.tables import LINE_FACT, LIVE_LINES, LIVE_ORDERS, ORDER_FACT
 from tallydock.sources.staging import Staging
-from tallydock.sources.warehouse import Warehouse
+from tallydock.sources.warehouse import Table, Warehouse
 
 
 class Inputs:
     """The tables at one location.
 
     Whatever a warehouse has published there is read as stored, all from the same moment, so reports skip the
-    parsing and prune by month. Anything else is worked out on the fly from the staging tables.
+    parsing and prune by month. A rebuilt fact goes before one that a stream maintains. Anything else is worked
+    out on the fly from the staging tables.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -26,22 +27,27 @@ class Inputs:
 
     def staged(self, name: str) -> DataFrame:
         """An input table as it landed."""
-        return self._stored.read(name) if name in self._stored.tables() else self._staging.read(name)
+        return self._stored.read(name) if name in self._stored else self._staging.read(name)
 
-    def _typed(self, name: str, staging_name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return self._stored.read(name) if name in self._stored.tables() else derive(self.staged(staging_name))
+    def _typed(self, tables: Sequence[Table], staging_name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        published = [table for table in tables if table in self._stored]
+        return self._stored.read(published[0]) if published else derive(self.staged(staging_name))
 
     def lines(self) -> DataFrame:
-        return self._typed(LINE_FACT.name, "stg_fact_order_line", clean_lines)
+        """The clean order lines, with their flags and month."""
+        return self._typed([LINE_FACT, LIVE_LINES], "stg_fact_order_line", clean_lines)
 
     def orders(self) -> DataFrame:
-        return self._typed(ORDER_FACT.name, "stg_fact_aggregate", clean_orders).drop("loaded_at", "versions")
+        """The winning report of each order, with its month."""
+        return self._typed([ORDER_FACT, LIVE_ORDERS], "stg_fact_aggregate", clean_orders).drop("loaded_at", "versions")
 
     def hosted_lines(self) -> DataFrame:
+        """The hosted lines, with their keyed-in flags as booleans and their month."""
         return with_stored_flags(self.staged("hosted_order_line"))
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return self._typed(dimension.name, dimension.staging, dimension.members)
+        """A dimension's rows, one per key."""
+        return self._typed([dimension.table], dimension.staging, dimension.members)
 
     def customers(self) -> DataFrame:
         return self.members(CUSTOMERS)

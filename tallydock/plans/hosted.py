@@ -59,7 +59,7 @@ def _rewrite(store: Warehouse, inputs: Inputs, table: Table, mend: Callable[[Dat
 
     The first run starts by taking that copy. The input itself is never written to.
     """
-    if table.name not in store.snapshot().tables():
+    if table not in store.snapshot():
         with store.load() as load:
             load.replace(replace(table, schema=SCHEMAS["hosted_order_line"]), inputs.staged("hosted_order_line"))
     with store.load() as load:

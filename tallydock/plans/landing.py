@@ -25,7 +25,7 @@ from tallydock.plans.bookkeeping import report
 from tallydock.quality.census import extent
 from tallydock.session import in_parallel
 from tallydock.sources.csv_files import read_csv
-from tallydock.sources.files import Files
+from tallydock.sources.files import Files, materialize
 from tallydock.sources.warehouse import Load, Snapshot, Table, Warehouse
 
 HANDLED_UPLOADS = Table("handled_fact_uploads", "upload_id bigint")
@@ -41,6 +41,12 @@ def _uploads_to(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> Data
     return Inputs(spark, source).staged("csv_uploads").where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
+def _with_ids(uploads: DataFrame, ids: DataFrame) -> DataFrame:
+    """The uploads with the given ids. Filtering on their range first lets the scan skip old files' contents."""
+    first, last = ids.selectExpr("min(upload_id)", "max(upload_id)").collect()[0]
+    return KeySet(ids, ["upload_id"]).among(uploads.where(F.col("upload_id").between(first, last)))
+
+
 def _refill(load: Load, feed: Feed, rows: DataFrame) -> None:
     report(load, feed.table, {"n_rows": load.replace(feed.table, rows).rows.count()})
 
@@ -59,7 +65,8 @@ def land_fact_files(spark: SparkSession, source: str, warehouse: str | None = No
     with store.load() as load:
         new_ids = uploads.select("upload_id").join(load.read(HANDLED_UPLOADS), "upload_id", "anti")
         if load.folders(HANDLED_UPLOADS):
-            uploads = KeySet(new_ids, ["upload_id"]).among(uploads)
+            new_ids = materialize(new_ids)
+            uploads = _with_ids(uploads, new_ids)
         inspected = inspect_uploads(uploads)
         in_parallel(
             spark,

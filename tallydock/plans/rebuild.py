@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.model.dimensions import CUSTOMERS, DIMENSIONS, TARGETS
+from tallydock.model.dimensions import DIMENSIONS
 from tallydock.model.inputs import Inputs
 from tallydock.model.tables import LINE_FACT, ORDER_FACT
 from tallydock.operators.columns import stacked
@@ -14,13 +14,13 @@ from tallydock.quality.census import extent
 from tallydock.reports.monthly import KPI_VIEW, as_view, monthly_kpis
 from tallydock.reports.targets import TARGET_VIEW, target_report
 from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Snapshot, Warehouse
+from tallydock.sources.warehouse import Warehouse
 
 
-def register_views(stored: Snapshot) -> dict[str, DataFrame]:
-    """Register the two KPI views over the stored tables, and return them by name."""
-    kpis = monthly_kpis(stored.read(LINE_FACT))
-    judged = target_report(kpis, stored.read(CUSTOMERS.table), stored.read(TARGETS.table))
+def register_views(inputs: Inputs) -> dict[str, DataFrame]:
+    """Register the two KPI views, and return them by name."""
+    kpis = monthly_kpis(inputs.lines())
+    judged = target_report(kpis, inputs.customers(), inputs.targets())
     return {name: as_view(rows, name) for name, rows in {KPI_VIEW: kpis, TARGET_VIEW: judged}.items()}
 
 
@@ -38,9 +38,9 @@ def warehouse_rebuild(spark: SparkSession, source: str, warehouse: str | None =
             partial(replace_order_fact, load, inputs),
             *(partial(replace_dimension, load, inputs, dimension) for dimension in DIMENSIONS),
         )
-    stored = store.snapshot()
+    stored, views = store.snapshot(), register_views(Inputs(spark, store.root))
     return stacked(
         {dimension.name: extent(stored.read(dimension.table)) for dimension in DIMENSIONS}
         | {fact.name: extent(stored.read(fact), "order_placement_date") for fact in (LINE_FACT, ORDER_FACT)}
-        | {name: extent(view, "month") for name, view in register_views(stored).items()}
+        | {name: extent(view, "month") for name, view in views.items()}
     )

@@ -35,7 +35,7 @@ def _begin(load: Load, inputs: Inputs) -> DataFrame:
     """Set the unusable changes aside and return the stored targets, loading them first if there are none."""
     unusable = TARGET_CHANGES.judge(inputs.staged(TARGET_CHANGES.staging)).where("verdict <> 'usable'")
     steps = [lambda: load.replace(TARGET_CHANGES.set_aside_table, unusable)]
-    if TARGETS.name not in load.tables():
+    if TARGETS.table not in load:
         steps.append(lambda: replace_dimension(load, inputs, TARGETS))
     in_parallel(load.spark, *steps)
     return load.read(TARGETS.table)

@@ -51,7 +51,8 @@ class Staging:
         if Files(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # Spark would otherwise skip, without a word, any file a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)

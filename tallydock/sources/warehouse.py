@@ -43,9 +43,13 @@ class Table:
     by_month: bool = False
     rebalance: bool = True
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self.struct.names
 
 
 class Written(NamedTuple):
@@ -75,6 +79,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         self.spark, self.root, self.manifest = spark, root, manifest
 
+    def __contains__(self, table: Table | str) -> bool:
+        return _name_of(table) in self.manifest["tables"]
+
     @property
     def marks(self) -> dict:
         """Small facts that jobs record with their tables, such as the last micro-batch taken in."""
@@ -99,7 +106,7 @@ class Snapshot:
         return self._scan(stored, self.folders(stored, months))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
+        schema = table.struct
         if not folders:
             return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         base = f"{self.root}/{table.name}"
@@ -126,7 +133,7 @@ class Load(Snapshot):
 
     def append(self, table: Table, rows: DataFrame, replacing: Months = ()) -> Written:
         """Add rows to a table, in place of whatever it holds for the months in ``replacing``."""
-        if self.tables().get(table.name, table).schema != table.schema:
+        if self.folders(table) and self.tables()[table.name].struct != table.struct:
             raise ValueError(f"{table.name} is stored with another schema; replace it instead")
         added = self._write(table, rows)
         kept = [folder for folder in self.folders(table) if _month_of_folder(folder) not in replacing]
@@ -137,7 +144,7 @@ class Load(Snapshot):
         folder = f"load={uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         partitions = ["month"] if table.by_month else []
-        schema = StructType.fromDDL(table.schema)
+        schema = table.struct
         rows = rows.selectExpr(*schema.names).to(schema)
         if table.rebalance:
             rows = rows.hint("rebalance", *partitions)
@@ -171,7 +178,7 @@ class Warehouse:
         load = Load(self.snapshot(), self.files)
         yield load
         with _PUBLISHING:
-            while not self._publish(load):
+            while load.manifest != load.before.manifest and not self._publish(load):
                 continue
 
     def _publish(self, load: Load) -> bool:

@@ -50,8 +50,7 @@ def _raise_alerts(load: Load, staged: DataFrame, targets: DataFrame, min_lines:
         .groupBy(*KPI_KEY, "loaded_at")
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(otif) AS n_otif"))
     )
-    watched = targets.where("otif_target IS NOT NULL")
-    targeted = look_up(counted, watched, "customer_id", "otif_target", how="inner", hot_keys=True)
+    targeted = look_up(counted, targets, "customer_id", "otif_target", hot_keys=True)
     moments = in_blocks(targeted, [*KPI_KEY, "loaded_at"])
     months = months_in(moments)
     progress, alerted = load.read(PROGRESS, months), load.read(ALERTS, months)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.service import COUNTS, TALLIES, service_rates, sums, tallies
 from tallydock.model.lines import clean_lines, rejected_lines
-from tallydock.model.tables import CLEAN_LINE, REJECTED_LINE
+from tallydock.model.tables import CLEAN_LINE, LIVE_LINES, REJECTED_LINE
 from tallydock.model.uploads import LINE_FEED, content_digest, inspect_uploads, staged_rows
 from tallydock.operators.joins import KeySet
 from tallydock.plans.landing import set_aside_steps
@@ -27,12 +27,12 @@ _STORED_KPIS = f"""customer_id string, {typed((*COUNTS, "total_orders"), "bigint
 
 
 class LiveKpis:
-    """A growing line fact, its unreadable rows and its monthly KPIs, in tables that start with ``prefix``."""
+    """A growing line fact, its unreadable rows and its monthly KPIs."""
 
-    def __init__(self, prefix: str):
-        self.lines = Table(f"{prefix}_order_line", CLEAN_LINE, by_month=True)
-        self.set_aside = Table(f"{prefix}_order_line_set_aside", REJECTED_LINE)
-        self.kpis = Table(f"{prefix}_kpi_customer_month", _STORED_KPIS, by_month=True)
+    def __init__(self, lines: Table, kpi_name: str):
+        self.lines = lines
+        self.set_aside = Table(f"{lines.name}_set_aside", REJECTED_LINE)
+        self.kpis = Table(kpi_name, _STORED_KPIS, by_month=True)
 
     def take_in(self, load: Load, staged: DataFrame) -> None:
         """Add newly landed rows to all three tables."""
@@ -59,8 +59,8 @@ class LiveKpis:
         return store.read(self.kpis).selectExpr(*KPI_COLUMNS)
 
 
-LANDED = LiveKpis("live")
-UPLOADED = LiveKpis("uploaded")
+LANDED = LiveKpis(LIVE_LINES, "live_kpi_customer_month")
+UPLOADED = LiveKpis(Table("uploaded_order_line", CLEAN_LINE, by_month=True), "uploaded_kpi_customer_month")
 TAKEN_FILES = Table("uploaded_files", "digest string, upload_id bigint", rebalance=False)
 
 

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.model.orders import clean_orders, rejected_reports, winning_reports
-from tallydock.model.tables import FLAGGED_ORDER, REJECTED_ORDER
+from tallydock.model.tables import LIVE_ORDERS, REJECTED_ORDER
 from tallydock.operators.upsert import upsert
 from tallydock.session import in_parallel
 from tallydock.sources.warehouse import Load, Table, Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
-LIVE_ORDERS = Table(
-    "live_order", f"{FLAGGED_ORDER}, loaded_at timestamp_ntz, versions bigint, month date", by_month=True
-)
 UNREADABLE_REPORTS = Table("live_order_set_aside", REJECTED_ORDER)
 
 

@@ -63,7 +63,7 @@ class _Maker(random.Random):
     def hosted_line(self, line_id: int) -> tuple:
         order_id, placed = self.order()
         days = placed, placed + timedelta(2), placed + timedelta(self.choice([-1, 1, 2, 2, 3, 9, 10, 40]))
-        rare_days = [None, None, date(1000, 1, 1), date(2023, 12, 30), date(9999, 12, 30)]
+        rare_days = [None, None, date(24, 3, 5), date(951, 6, 1), date(2023, 12, 30), date(9999, 12, 30)]
         dates = [self.mostly(day, rare_days) for day in days]
         rare = [None, None, Decimal(0), Decimal(-10), Decimal("0.0001"), Decimal("99999999999999.9999")]
         quantities = [self.mostly(Decimal(usual), rare) for usual in ("10", self.choice(["10", "10", "7.5"]))]

@@ -33,7 +33,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 _file_times = itertools.count(int(time.time()) - 100_000)
 
 
-def land(folder, name: str, rows) -> None:
+def land(folder, name: str, rows) -> Path:
     """Add one file of rows (an Arrow table, dicts or tuples) to an input table, newer than all before it."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     if not isinstance(rows, pa.Table):
@@ -43,6 +43,7 @@ def land(folder, name: str, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, path)
     os.utime(path, (landed_at, landed_at))
+    return path
 
 
 def stage(folder, **tables) -> str:

@@ -30,6 +30,11 @@ def test_a_stream_runs_once_unless_it_is_given_a_schedule(options, every):
     assert build_parser().parse_args(command).every == every
 
 
+def test_a_mistyped_warehouse_is_an_error_rather_than_an_empty_result(spark, warehouse):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["sql", "--warehouse", warehouse, "SELECT * FROM v_kpi_vs_target"])
+
+
 def test_the_help_lists_every_job():
     listing = build_parser().format_help()
     assert all(name in listing for name in JOB_NAMED)

@@ -1,5 +1,6 @@
 """Streams give the result of one pass over all rows, however they are split and wherever they are stopped."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallydock.jobs import JOB_NAMED
 from tallydock.sources.files import Files
 from tallydock.sources.warehouse import Warehouse
+from tallydock.streaming.alerts import stream_target_alerts
 from tallydock.streaming.kpis import LANDED, UPLOADED, scheduled_kpi_refresh, stream_uploads_to_kpi
 from tallydock.streaming.outbox import monthly_report_outbox
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
@@ -89,6 +91,12 @@ def test_realistic_uploads_reach_the_kpis(spark, sample, source):
     assert assert_as_stated("kpi_customer_month", stream_uploads_to_kpi(spark, sample), source)
 
 
+def test_reports_can_read_the_facts_that_streams_maintain(spark, odd, warehouse):
+    for stream in ("scheduled_kpi_refresh", "stream_order_fact_upsert"):
+        JOB_NAMED[stream](spark, odd, warehouse)
+    assert_as_stated("order_flag_reconciliation", JOB_NAMED["order_flag_reconciliation"](spark, warehouse), odd)
+
+
 def test_a_refresh_rewrites_only_the_months_it_touches(spark, source, warehouse):
     store = Warehouse(spark, warehouse)
     stage(source, stg_fact_order_line=[line(), line(order_placement_date="05-02-2024")])
@@ -103,6 +111,23 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, source, warehouse)
     assert rows_of(store.read(LANDED.set_aside), "order_qty") == [("lots",)]
 
 
+def test_a_file_moved_in_with_an_old_timestamp_is_still_taken(spark, source, warehouse):
+    stage(source, stg_fact_order_line=[line()])
+    scheduled_kpi_refresh(spark, source, warehouse)
+    last_year = datetime.now().timestamp() - 365 * 24 * 3600
+    os.utime(land(source, LINES, [line()]), (last_year, last_year))
+    assert rows_of(scheduled_kpi_refresh(spark, source, warehouse), "total_order_lines") == [(2,)]
+
+
+def test_an_alert_counts_the_lines_from_before_its_target_was_set(spark, source, warehouse):
+    stage(source, stg_fact_order_line=[line(delivery_qty="1")] * 9)
+    assert stream_target_alerts(spark, source, warehouse).isEmpty()
+    land(source, "stg_dim_targets_orders", [("7", None, None, "50")])
+    land(source, LINES, [line(loaded_at=datetime(2024, 3, 10))])
+    alerts = stream_target_alerts(spark, source, warehouse)
+    assert rows_of(alerts, "alerted_at", "lines_at_alert") == [(datetime(2024, 3, 10), 10)]
+
+
 def test_a_message_waits_for_the_close_and_never_changes(spark, source, warehouse):
     stage(source, stg_fact_order_line=[line()], stg_dim_customers=[("7", "Acme", None, None)])
     assert monthly_report_outbox(spark, source, warehouse).isEmpty()
