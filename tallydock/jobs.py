@@ -3,7 +3,19 @@
 from tallydock.analytics import demand, drift, effects, lateness, outlook, root_causes, segments, shortages, summaries
 from tallydock.plans import corrections, dimensions, facts, gate, hosted, landing, rebuild, target_changes
 from tallydock.quality import census, flags, keys, profile, samples, uploads
-from tallydock.reports import cube, customers, delays, executive, metrics, monthly, orders, products, targets, trends
+from tallydock.reports import (
+    cube,
+    customers,
+    delays,
+    executive,
+    metrics,
+    monthly,
+    narrative,
+    orders,
+    products,
+    targets,
+    trends,
+)
 from tallydock.streaming import alerts, feed, kpis, matching, order_fact, outbox
 
 JOBS = {
@@ -60,7 +72,7 @@ JOBS = {
         delays.delivery_delay_profile,
         delays.daily_overdue_backlog,
         executive.executive_summary,
-        executive.executive_narrative,
+        narrative.executive_narrative,
     ),
     "checks": (
         census.row_counts,

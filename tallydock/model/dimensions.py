@@ -70,30 +70,25 @@ class Dimension:
             names_where({name: F.expr(fault) for name, fault in faults.items()}).alias("bad_columns"),
         )
 
-    def per_key(self, staged: DataFrame) -> DataFrame:
-        """For each verdict and id: how many rows there are, whether they agree, and one of them."""
-        return (
-            self.judge(staged)
-            .groupBy("verdict", F.col(f"member.{self.key}").alias("member_key"))
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("min(member) = max(member) AS agreed"),
-                F.expr("min(member) AS member"),
-            )
+    def per_key(self, judged: DataFrame, *also_by: str) -> DataFrame:
+        """For each id among judged rows: how many there are, whether they agree, and one of them."""
+        return judged.groupBy(F.col(f"member.{self.key}").alias("member_key"), *also_by).agg(
+            F.expr("count(*) AS n_rows"), F.expr("min(member) = max(member) AS agreed"), F.expr("min(member) AS member")
         )
 
     def members(self, staged: DataFrame) -> DataFrame:
         """The dimension's rows."""
         others = [f"member.{field.name}" for field in self.fields[1:]]
-        sound = self.per_key(staged).where("verdict = 'usable' AND agreed")
+        sound = self.per_key(self.judge(staged).where("verdict = 'usable'")).where("agreed")
         return sound.selectExpr(f"member_key AS {self.key}", *others)
 
     def set_aside(self, staged: DataFrame) -> DataFrame:
         """The rejected and the clashing rows as they landed, with the reason."""
-        judged = self.judge(staged).withColumn("member_key", F.col(f"member.{self.key}")).drop("member")
-        clashes = self.per_key(staged).where("verdict = 'usable' AND NOT agreed").select("member_key", "agreed")
+        judged = self.judge(staged)
+        clashes = self.per_key(judged.where("verdict = 'usable'")).where("NOT agreed").select("member_key", "agreed")
+        keyed = judged.selectExpr("* EXCEPT (member)", f"member.{self.key} AS member_key")
         return (
-            balanced_join(judged, clashes, ["member_key"], "left")
+            balanced_join(keyed, clashes, ["member_key"], "left")
             .withColumn("verdict", F.expr("IF(verdict = 'usable' AND NOT agreed, 'clashing', verdict)"))
             .where("verdict IN ('rejected', 'clashing')")
             .drop("member_key", "agreed")

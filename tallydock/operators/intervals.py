@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.running import in_blocks, running_totals
+from tallydock.operators.running import running_totals_per
+from tallydock.operators.skew import HOT_ROWS
 
 
 def totals_around(
-    probes: DataFrame, events: DataFrame, key: str, moment: str, reach_seconds: int, counts: Sequence[str]
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    moment: str,
+    reach_seconds: int,
+    counts: Sequence[str],
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """For each distinct probe, the summed ``counts`` and the ``first_event`` of its key's events within reach.
+    """Once for each distinct probe, the summed ``counts`` and the ``first_event`` of its key's events within reach.
 
     A range join would emit probes times events for a busy key. Instead the two ends of each probe's window are
     sorted in among the events. Totals run backwards in time, so a window's total is the one at its start minus
@@ -20,15 +27,15 @@ def totals_around(
     reach = f"INTERVAL {reach_seconds} SECONDS"
     ends = probes.selectExpr(key, moment, f"stack(2, {moment} + {reach}, -1, {moment} - {reach}, 1) AS (at, side)")
     points = events.selectExpr(key, f"{moment} AS at", "0 AS side", *counts)
-    backwards = [F.desc("at"), "side"]
-    timeline = in_blocks(ends.unionByName(points, allowMissingColumns=True), [key, *backwards])
+    timeline = ends.unionByName(points, allowMissingColumns=True)
     sums = {f"later_{name}": f"zeroifnull({name})" for name in counts}
+    minima = {"next_event": "IF(side = 0, at, NULL)"}
     return (
-        running_totals(timeline, backwards, sums, {"next_event": "IF(side = 0, at, NULL)"}, per=[key])
+        running_totals_per(timeline, [key], [F.desc("at"), "side"], sums, minima, hot_rows)
         .where("side <> 0")
         .groupBy(key, moment)
         .agg(
-            *(F.expr(f"sum(side * later_{name}) AS {name}") for name in counts),
-            F.expr(f"min(next_event) FILTER (WHERE side = 1 AND next_event <= {moment} + {reach}) AS first_event"),
+            *(F.expr(f"max(later_{name}) - min(later_{name}) AS {name}") for name in counts),
+            F.expr(f"min(next_event) FILTER (WHERE next_event <= {moment} + {reach}) AS first_event"),
         )
     )

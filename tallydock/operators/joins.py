@@ -2,18 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from tallydock.operators.skew import HOT_ROWS, HotKeys
 from tallydock.session import shuffle_tasks
-from tallydock.sources.files import materialize
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
-ROWS_PER_SLICE = 10_000
 SLICES_PER_TASK = 4
-SLICED_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
@@ -38,28 +36,20 @@ def _broadcast_join(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: s
 
 
 def sliced_join(
-    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner", rows_per_slice: int = HOT_ROWS
 ) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that cuts each hot key into slices.
 
-    Rows are counted per key first, and the ``keyed`` row of a hot key is copied to each of its slices.
-    Only the ``SLICED_KEYS`` largest keys are cut, which bounds the broadcast list of them; any other key
-    holds less than one part in that many of the rows and is joined whole. A row's slice follows from the
-    partition it comes from, which spreads even exact copies and is the same when a task is retried.
+    The ``keyed`` row of a hot key is copied to each of its slices. A row's slice follows from the partition it
+    comes from, which spreads even exact copies and is the same when a task is retried.
     """
-    fingerprint = F.xxhash64(*on)
-    wanted_slices = F.ceil(F.count("*") / rows_per_slice)
-    most_slices = F.lit(SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
-    sizes = rows.groupBy(fingerprint.alias("_hot_key")).agg(wanted_slices.alias("_slices"))
-    hot = F.broadcast(materialize(sizes.where("_slices > 1").orderBy(F.desc("_slices")).limit(SLICED_KEYS)))
-
-    def sliced(table: DataFrame, slice_number: Column) -> DataFrame:
-        marked = table.join(hot, fingerprint == F.col("_hot_key"), "left")
-        return marked.withColumn("_slice", slice_number).drop("_hot_key", "_slices")
-
-    slices = F.least(F.coalesce("_slices", F.lit(1)), most_slices)
-    left = sliced(rows, F.spark_partition_id() % slices)
-    right = sliced(keyed, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if rows.select(*on).dtypes != keyed.select(*on).dtypes:
+        raise TypeError(f"{', '.join(on)} must have the same types on both sides, since keys are sliced by their hash")
+    hot = HotKeys(rows, on, rows_per_slice)
+    most_slices = SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    slices = F.expr(f"least(coalesce(ceil(_key_rows / {rows_per_slice}), 1), {most_slices})")
+    left = hot.mark(rows).withColumn("_slice", F.spark_partition_id() % slices).drop("_key_rows")
+    right = hot.mark(keyed).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_key_rows")
     return left.join(right, [*on, "_slice"], how).drop("_slice")
 
 

@@ -4,18 +4,22 @@ A sequence is cut into numbered blocks. Each block is summed in its own task and
 blocks before it, so only one row per block is ever brought together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.operators.skew import HOT_ROWS, HotKeys
 from tallydock.session import shuffle_tasks
 from tallydock.sources.files import materialize
 
+Order = Sequence[Column | str]
+Terms = Mapping[str, str]
+
 _ROWS_PER_RUN = 1 << 17
 
 
-def in_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def in_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     """Add ``block``, which numbers ranges of about equal size along an order, however skewed its values are.
 
     Spark picks the boundaries from a sample, so the result is stored to make it the same on every reading.
@@ -23,36 +27,55 @@ def in_blocks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id()))
 
 
+def _aggregates(sums: Terms, minima: Terms | None) -> dict[str, tuple[Callable, Column]]:
+    chosen = [(F.sum, sums), (F.min, minima or {})]
+    return {name: (combine, F.expr(term)) for combine, terms in chosen for name, term in terms.items()}
+
+
+def _within(groups: Sequence[str], order_by: Order, sums: Terms, minima: Terms | None) -> dict[str, Column]:
+    so_far = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return {name: combine(term).over(so_far) for name, (combine, term) in _aggregates(sums, minima).items()}
+
+
 def running_totals(
-    rows: DataFrame,
-    order_by: Sequence[Column | str],
-    sums: Mapping[str, str],
-    minima: Mapping[str, str] | None = None,
-    per: Sequence[str] = (),
+    rows: DataFrame, order_by: Order, sums: Terms, minima: Terms | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
     """Add running ``sums`` and ``minima`` of SQL terms, overall or ``per`` non-null group.
 
-    Rows are taken by ``block`` and then by ``order_by``, which must leave no ties. They are read twice.
+    Rows are taken by ``block`` and then by ``order_by``. They are read twice.
     """
-    aggregates = {name: (F.sum, F.expr(term)) for name, term in sums.items()}
-    aggregates |= {name: (F.min, F.expr(term)) for name, term in (minima or {}).items()}
-    keys = [*per, "block"]
+    aggregates, keys = _aggregates(sums, minima), [*per, "block"]
     earlier = Window.partitionBy(*per).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys)
         .agg(*(combine(term).alias(name) for name, (combine, term) in aggregates.items()))
         .select(*keys, *(combine(name).over(earlier).alias(f"_{name}") for name, (combine, _) in aggregates.items()))
-        .dropna("all", subset=[f"_{name}" for name in aggregates])
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    in_block = {name: combine(term).over(so_far) for name, (combine, term) in aggregates.items()}
     running = {
         name: value + F.zeroifnull(f"_{name}") if name in sums else F.least(value, f"_{name}")
-        for name, value in in_block.items()
+        for name, value in _within(keys, order_by, sums, minima).items()
     }
     return rows.join(carried, keys, "left").withColumns(running).drop("block", *(f"_{name}" for name in aggregates))
 
 
+def running_totals_per(
+    rows: DataFrame,
+    per: Sequence[str],
+    order_by: Order,
+    sums: Terms,
+    minima: Terms | None = None,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Running totals within many non-null groups. Only hot groups are cut into blocks; the rest take a plain window."""
+    hot, plain = HotKeys(rows, per, hot_rows), _within(per, order_by, sums, minima)
+    if not hot.exist():
+        return rows.withColumns(plain)
+    marked = hot.mark(rows)
+    blocks = in_blocks(marked.where("_key_rows IS NOT NULL"), [*per, *order_by])
+    whole = marked.where("_key_rows IS NULL").withColumns(plain)
+    return whole.unionByName(running_totals(blocks, order_by, sums, minima, per)).drop("_key_rows")
+
+
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``source_row`` to a Parquet scan: an identity that survives task retries."""
     return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS source_file", "_metadata.row_index AS source_row")

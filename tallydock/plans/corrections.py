@@ -49,7 +49,8 @@ def merge_landed_lines(store: Warehouse, staged: DataFrame) -> None:
     """Merge the staged lines that landed after everything merged so far, so a repeated load changes nothing.
 
     The landing time and row count reached are published together with the rows. If staging turns out to hold
-    more rows up to that time than were merged, some were backdated, and the table is filled anew.
+    more rows up to that time than were merged, some were backdated, and the table is filled anew from staging.
+    Feeds that backdate rows must therefore keep their history there.
     """
     with store.load() as load:
         merged_through, merged_rows = load.marks.get(_PROGRESS, _NO_PROGRESS)

@@ -8,7 +8,7 @@ from tallydock.model.lines import clean_lines, parse_lines, verdict_counts
 from tallydock.model.tables import CLEAN_LINE
 from tallydock.session import in_parallel
 from tallydock.sources.files import materialize
-from tallydock.sources.warehouse import Table, Warehouse, months_in
+from tallydock.sources.warehouse import Load, Table, Warehouse, months_in
 
 GATED_LINES = Table("gated_order_line", f"{CLEAN_LINE}, load_date date", by_month=True)
 VERDICTS = Table(
@@ -16,9 +16,9 @@ VERDICTS = Table(
 )
 
 
-def daily_verdicts(staged: DataFrame) -> DataFrame:
+def _daily_verdicts(landed: DataFrame) -> DataFrame:
     """Each landing day's row counts. A day passes if nothing in it is unreadable; dropped rows do not fail it."""
-    counted = parse_lines(staged).groupBy(F.expr("CAST(loaded_at AS DATE) AS load_date")).agg(*verdict_counts())
+    counted = parse_lines(landed).groupBy("load_date").agg(*verdict_counts())
     return counted.selectExpr(
         "load_date",
         "landed_rows AS staged_rows",
@@ -33,24 +33,36 @@ def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(days.select("load_date")), "load_date", how)
 
 
+def _changed_verdicts(landed: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The verdicts that are new or differ from the recorded ones. A passed day of unchanged size is not read again."""
+    sizes = landed.groupBy("load_date").agg(F.expr("count(*) AS staged_rows"))
+    settled = recorded.where("passed").join(sizes, sizes.columns, "semi")
+    return _daily_verdicts(_on_days(landed, settled, "anti")).join(recorded, VERDICTS.columns, "anti")
+
+
+def _publish_days(load: Load, landed: DataFrame, changed: DataFrame, recorded: DataFrame) -> None:
+    """Withdraw whatever the changed days had published, and publish the lines of those that now pass."""
+    withdrawn = _on_days(recorded.where("passed"), changed, "semi")
+    rewritten = months_in(_on_days(load.read(GATED_LINES), withdrawn, "semi"))
+    untouched = _on_days(load.read(GATED_LINES, rewritten), changed, "anti")
+    admitted = clean_lines(_on_days(landed, changed.where("passed"), "semi"))
+    load.append(GATED_LINES, untouched.unionByName(admitted), replacing=rewritten)
+
+
 def strict_load_gate(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Publish each landing day's lines whole if all of them are readable, and not at all otherwise.
 
-    Only days whose verdict is new or differs from the recorded one are published or withdrawn, so a rerun
-    writes no line twice and a corrected day gets through. Returns every verdict with the lines published for it.
+    Only days whose verdict changes are published or withdrawn, so a rerun writes no line twice and a corrected
+    day gets through. Returns every recorded verdict with the number of lines published for it.
     """
     staged, store = Inputs(spark, source).staged("stg_fact_order_line"), Warehouse.at(spark, warehouse)
+    landed = staged.withColumn("load_date", F.col("loaded_at").cast("date"))
     with store.load() as load:
         recorded = load.read(VERDICTS)
-        changed = materialize(daily_verdicts(staged).join(recorded, VERDICTS.columns, "anti"))
-        withdrawn = _on_days(recorded.where("passed"), changed, "semi")
-        rewritten = months_in(_on_days(load.read(GATED_LINES), withdrawn, "semi"))
-        landed = staged.withColumn("load_date", F.col("loaded_at").cast("date"))
-        admitted = clean_lines(_on_days(landed, changed.where("passed"), "semi"))
-        untouched = _on_days(load.read(GATED_LINES, rewritten), changed, "anti")
+        changed = materialize(_changed_verdicts(landed, recorded))
         in_parallel(
             spark,
-            lambda: load.append(GATED_LINES, untouched.unionByName(admitted), replacing=rewritten),
+            lambda: _publish_days(load, landed, changed, recorded),
             lambda: load.replace(VERDICTS, _on_days(recorded, changed, "anti").unionByName(changed)),
         )
     stored = store.snapshot()

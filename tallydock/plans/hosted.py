@@ -84,12 +84,14 @@ def hosted_flag_backfill(spark: SparkSession, source: str, warehouse: str | None
 def hosted_warehouse_build(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Build a star schema on the hosted lines, with its KPI view and its customer and product reports.
 
-    It uses the main warehouse's table names, so give it a folder of its own. Everything is published together.
+    It uses the main warehouse's table names, so it needs a folder of its own. Everything is published together.
     Returns the row count of each table, view and report, read back from storage.
     """
     inputs, store = Inputs(spark, source), Warehouse.at(spark, warehouse)
     star = [*(dimension.table for dimension in DIMENSIONS), HOSTED_FACT]
     with store.load() as load:
+        if "loaded_at" in load.read(HOSTED_FACT).columns:
+            raise ValueError(f"{store.root} holds the main warehouse; the hosted one needs a folder of its own")
         for table in star:
             load.define(table)
         in_parallel(

@@ -47,7 +47,8 @@ def _member_fates(dimension: Dimension, staged: DataFrame) -> DataFrame:
         "merged": "sum(n_rows - 1) FILTER (WHERE verdict = 'usable' AND agreed)",
         "loaded": "count_if(verdict = 'usable' AND agreed)",
     }
-    return dimension.per_key(staged).selectExpr(*(f"coalesce({share}, 0) AS {fate}" for fate, share in shares.items()))
+    per_key = dimension.per_key(dimension.judge(staged), "verdict")
+    return per_key.selectExpr(*(f"coalesce({share}, 0) AS {fate}" for fate, share in shares.items()))
 
 
 def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -1,16 +1,15 @@
-"""Each month's service in words, for people who will not read the tables."""
+"""Each month's service in one line, for people who will not read the tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.periods import month_label
-from tallydock.functions.service import COUNTS, FLAGS, flag_rate, sums
-from tallydock.functions.wording import customer_text, movement_text, percent_text
+from tallydock.functions.service import FLAGS, flag_rate, sums
+from tallydock.functions.wording import customer_text, percent_text
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import dated
 from tallydock.operators.joins import look_up
-from tallydock.reports.targets import OTIF_DEFICIT, standings
-from tallydock.sources.files import materialize
+from tallydock.reports.targets import standings
 from tallydock.sources.warehouse import Table, Warehouse
 
 SUMMARIES = Table(
@@ -53,137 +52,9 @@ def monthly_summaries(lines: DataFrame, customers: DataFrame, targets: DataFrame
     )
 
 
-def _with_changes(counts: DataFrame, *per: str) -> DataFrame:
-    """Add each flag's rate and its change on the calendar month before, null if that month had no lines."""
-    history = Window.partitionBy(*per).orderBy("month")
-    follows = F.lag("month").over(history) == F.add_months("month", -1)
-    rates = {flag: F.expr(f"{flag}_lines / total_order_lines") for flag in FLAGS}
-    return counts.withColumns(
-        {f"{flag}_rate": share for flag, share in rates.items()}
-        | {f"{flag}_change": F.when(follows, share - F.lag(share).over(history)) for flag, share in rates.items()}
-    )
-
-
-def _city_movers(served: DataFrame) -> DataFrame:
-    """Per month, the cities whose change in service gained and lost the most OTIF lines."""
-    cities = _with_changes(served.where("city <> ''").groupBy("month", "city").agg(*sums(*COUNTS)), "city")
-    mover = "struct(otif_change * total_order_lines AS lines_gained, city, otif_change)"
-    return cities.groupBy("month").agg(
-        F.expr(f"max({mover}) FILTER (WHERE otif_change > 0) AS riser"),
-        F.expr(f"min({mover}) FILTER (WHERE otif_change < 0) AS faller"),
-    )
-
-
-def _sentence(condition: str, template: str, *values: Column | str) -> Column:
-    """A sentence that is left out, by being null, unless the SQL condition holds."""
-    return F.when(F.expr(condition), F.format_string(template, *values))
-
-
-def _movement_paragraph() -> Column:
-    return F.concat_ws(
-        " ",
-        F.format_string(
-            "In %s, %s of %,d order lines arrived on time and in full: %s were on time and %s were complete.",
-            month_label("month"),
-            percent_text("otif_rate"),
-            "total_order_lines",
-            percent_text("on_time_rate"),
-            percent_text("in_full_rate"),
-        ),
-        _sentence(
-            "otif_change IS NOT NULL",
-            "On the month before, OTIF was %s, with punctuality %s and completeness %s.",
-            *(movement_text(f"{flag}_change") for flag in ("otif", "on_time", "in_full")),
-        ).otherwise("The month before has no orders to compare with."),
-    )
-
-
-def _gap_paragraph() -> Column:
-    return F.concat_ws(
-        " ",
-        _sentence(
-            "with_target > 0",
-            "Of %,d customers with an OTIF target, %,d fell short of it.",
-            "with_target",
-            "below_target",
-        ).otherwise("No customer that ordered has an OTIF target."),
-        _sentence(
-            "widest_gap.lines_needed > 0",
-            "Closing every gap would have taken %,d more good lines, %,d of them for %s, which got %s against %s.",
-            "lines_needed",
-            "widest_gap.lines_needed",
-            "widest_gap.customer",
-            percent_text("widest_gap.otif_pct"),
-            percent_text("widest_gap.otif_target"),
-        ),
-    )
-
-
-def _reason_paragraph() -> Column:
-    missed = "nullif(total_order_lines - otif_lines, 0)"
-    return F.concat_ws(
-        " ",
-        _sentence(
-            "otif_lines < total_order_lines",
-            "Of the lines that missed, %s were late or undelivered, %s were short and %s were both.",
-            percent_text(f"(in_full_lines - otif_lines) / {missed}"),
-            percent_text(f"(on_time_lines - otif_lines) / {missed}"),
-            percent_text(f"(total_order_lines - on_time_lines - in_full_lines + otif_lines) / {missed}"),
-        ).otherwise("No line missed."),
-        _sentence(
-            "abs(otif_change) >= 0.0005 AND on_time_change <> in_full_change",
-            "The %s most likely comes from %s.",
-            F.expr("IF(otif_change > 0, 'rise', 'fall')"),
-            F.expr("IF((on_time_change > in_full_change) = (otif_change > 0), 'punctuality', 'product availability')"),
-        ),
-        _sentence(
-            "faller IS NOT NULL", "%s pulled OTIF down most (%s).", "faller.city", movement_text("faller.otif_change")
-        ),
-        _sentence("riser IS NOT NULL", "%s lifted OTIF most (%s).", "riser.city", movement_text("riser.otif_change")),
-    )
-
-
-def monthly_narratives(lines: DataFrame, customers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per month, three paragraphs: how service moved, where it misses its targets, and the likely reasons."""
-    judged = look_up(standings(dated(lines), targets), customers, "customer_id", "customer_name", "city")
-    served = materialize(
-        judged.select(
-            "month",
-            "city",
-            customer_text("customer_id", "customer_name").alias("customer"),
-            *COUNTS,
-            "otif_pct",
-            "otif_target",
-            "meet_otif",
-            F.expr(f"try_cast(greatest(ceil{OTIF_DEFICIT}, 0) AS BIGINT) AS lines_needed"),
-        )
-    )
-    months = served.groupBy("month").agg(
-        *sums(*COUNTS),
-        F.expr("count(meet_otif) AS with_target"),
-        F.expr("count_if(NOT meet_otif) AS below_target"),
-        F.expr("try_sum(lines_needed) FILTER (WHERE NOT meet_otif) AS lines_needed"),
-        F.expr("max(struct(lines_needed, customer, otif_pct, otif_target)) FILTER (WHERE NOT meet_otif) AS widest_gap"),
-    )
-    return _with_changes(months.join(_city_movers(served), "month", "left")).select(
-        "month",
-        "total_order_lines",
-        flag_rate("otif"),
-        F.expr("CAST(otif_change AS DECIMAL(10,4)) AS otif_change"),
-        F.col("below_target").alias("customers_below_target"),
-        F.concat_ws("\n\n", _movement_paragraph(), _gap_paragraph(), _reason_paragraph()).alias("narrative"),
-    )
-
-
 def executive_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """One management line per month, stored for distribution."""
     inputs, store = Inputs(spark, source), Warehouse.at(spark, warehouse)
     with store.load() as load:
         load.replace(SUMMARIES, monthly_summaries(inputs.lines(), inputs.customers(), inputs.targets()))
     return store.read(SUMMARIES)
-
-
-def executive_narrative(spark: SparkSession, source: str) -> DataFrame:
-    """Each month's KPI movements, target gaps and likely reasons as a few readable paragraphs."""
-    inputs = Inputs(spark, source)
-    return monthly_narratives(inputs.lines(), inputs.customers(), inputs.targets())

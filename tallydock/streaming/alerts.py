@@ -8,9 +8,10 @@ from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines, dated, trimmed
 from tallydock.operators.joins import look_up
-from tallydock.operators.running import in_blocks, running_totals
+from tallydock.operators.running import running_totals_per
 from tallydock.reports.monthly import KPI_KEY
 from tallydock.session import in_parallel
+from tallydock.sources.files import materialize
 from tallydock.sources.warehouse import Load, Table, Warehouse, months_in
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
@@ -30,12 +31,12 @@ PROGRESS = Table(
 def first_breaches(moments: DataFrame, progress: DataFrame, min_lines: int) -> DataFrame:
     """Per month and customer, the first of the ``moments`` at which enough lines show a rate below target.
 
-    The moments come in blocks of even size, so a dominant customer's month is spread over many tasks.
-    ``progress`` holds the counts reached before them, and goes in front as a block of its own.
+    ``progress`` holds the counts reached before them. Having no time, it sorts first, and having no target, it
+    raises no alert itself.
     """
-    steps = moments.unionByName(progress.withColumn("block", F.lit(-1)), allowMissingColumns=True)
+    steps = moments.unionByName(progress, allowMissingColumns=True)
     return (
-        running_totals(steps, ["loaded_at"], {"lines_at_alert": "n_lines", "otif_so_far": "n_otif"}, per=KPI_KEY)
+        running_totals_per(steps, KPI_KEY, ["loaded_at"], {"lines_at_alert": "n_lines", "otif_so_far": "n_otif"})
         .withColumn("otif_at_alert", rate("otif_so_far", "lines_at_alert"))
         .where(f"lines_at_alert >= {min_lines} AND otif_at_alert < otif_target")
         .groupBy(*KPI_KEY)
@@ -50,8 +51,7 @@ def _raise_alerts(load: Load, staged: DataFrame, targets: DataFrame, min_lines:
         .groupBy(*KPI_KEY, "loaded_at")
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(otif) AS n_otif"))
     )
-    targeted = look_up(counted, targets, "customer_id", "otif_target", hot_keys=True)
-    moments = in_blocks(targeted, [*KPI_KEY, "loaded_at"])
+    moments = materialize(look_up(counted, targets, "customer_id", "otif_target", hot_keys=True))
     months = months_in(moments)
     progress, alerted = load.read(PROGRESS, months), load.read(ALERTS, months)
     reached = moments.unionByName(progress, allowMissingColumns=True).groupBy(*KPI_KEY).agg(*sums("n_lines", "n_otif"))

@@ -47,6 +47,7 @@ class LiveKpis:
         orders = added.groupBy(*_ORDER_KEY).agg(*tallies())
         changes = orders.withColumn("total_orders", F.expr("IF(order_id IS NULL, 0L, 1L)"))
         if load.before.folders(self.lines, months):
+            # An order that an earlier batch has counted cancels its count in this one.
             stored = load.before.read(self.lines, months).where("order_id IS NOT NULL").select(*_ORDER_KEY).distinct()
             counted_before = KeySet(orders, _ORDER_KEY).among(stored).selectExpr("*", "-1L AS total_orders")
             changes = changes.unionByName(counted_before, allowMissingColumns=True)

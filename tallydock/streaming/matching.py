@@ -34,9 +34,8 @@ MATCHES = Table(
 
 def lines_around_reports(reports: DataFrame, arrivals: DataFrame) -> DataFrame:
     """For each distinct order and landing time in ``reports``, the order's lines that landed within reach."""
-    probes = reports.select("order_id", "loaded_at").distinct()
     lines = arrivals.where("n_lines > 0")
-    totals = totals_around(probes, lines, "order_id", "loaded_at", REACH_SECONDS, ["n_lines", "n_otif"])
+    totals = totals_around(reports, lines, "order_id", "loaded_at", REACH_SECONDS, ["n_lines", "n_otif"])
     return totals.toDF("order_id", "reported_at", "matched_lines", "otif_lines", "first_line_at")
 
 

@@ -181,6 +181,13 @@ def test_the_hosted_build_stores_both_reports(spark, odd, warehouse, store):
     assert_as_stated("product_revenue_trimmed", store.read(hosted.PRODUCT_REPORT), odd)
 
 
+def test_the_hosted_build_will_not_replace_the_main_line_fact(spark, odd, warehouse, store):
+    with store.load() as load:
+        load.define(LINE_FACT)
+    with pytest.raises(ValueError, match="folder of its own"):
+        hosted.hosted_warehouse_build(spark, odd, warehouse)
+
+
 def test_spreadsheet_exports_are_imported_by_header_name(spark, tmp_path, warehouse):
     customers, targets, products = (tmp_path / f"{name}.csv" for name in ("customers", "targets", "products"))
     customers.write_bytes(b'City,customer_id,customer_name,currency\r\n"Sel, W",7,"A ""B""",USD\r\n')

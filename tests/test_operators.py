@@ -14,7 +14,8 @@ from tallydock.operators.cooccurrence import marked_pairs
 from tallydock.operators.intervals import totals_around
 from tallydock.operators.joins import KeySet, fits_broadcast, sliced_join
 from tallydock.operators.keys import BrokenKeyError, require_key
-from tallydock.operators.running import in_blocks, running_totals
+from tallydock.operators.running import in_blocks, running_totals_per
+from tallydock.operators.skew import HotKeys
 from tallydock.operators.upsert import upsert
 from tallydock.sources.warehouse import Table, Warehouse
 from tests.support import AS_IF_LARGE, assert_same, components_of, rows_of
@@ -37,6 +38,11 @@ def test_a_sliced_join_equals_a_plain_one(skewed, keyed, how):
     assert_same(sliced_join(skewed, keyed, ["key"], how, rows_per_slice=50), skewed.join(keyed, "key", how))
 
 
+def test_a_sliced_join_refuses_keys_that_would_hash_differently(skewed, keyed):
+    with pytest.raises(TypeError):
+        sliced_join(skewed, keyed.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_a_sliced_join_spreads_the_hot_key_over_tasks(with_settings, skewed, keyed):
     with with_settings(AS_IF_LARGE):
         joined = sliced_join(skewed, keyed, ["key"], rows_per_slice=20).select("key", F.spark_partition_id()).collect()
@@ -63,15 +69,24 @@ def test_null_and_repeated_keys_are_refused(spark, keys):
         require_key(spark.createDataFrame([(key,) for key in keys], "key int"), "key", "some_table")
 
 
-def test_totals_run_on_across_the_blocks_of_a_hot_group(spark, with_settings):
+@pytest.mark.parametrize("hot_rows", [1, 100, 10_000])
+def test_running_totals_do_not_depend_on_which_groups_are_cut_into_blocks(spark, as_if_large, hot_rows):
     values = [("hot" if at % 2 else f"g{at % 7}", at, (at * 37) % 101) for at in range(600)]
-    with with_settings(AS_IF_LARGE):
-        blocks = in_blocks(spark.createDataFrame(values, "key string, at int, value int"), ["key", "at"])
-        result = running_totals(blocks, ["at"], {"total": "value"}, {"lowest": "value"}, per=["key"])
-        found = rows_of(result, "key", "at", "total", "lowest")
+    rows = spark.createDataFrame(values, "key string, at int, value int")
+    result = running_totals_per(rows, ["key"], ["at"], {"total": "value"}, {"lowest": "value"}, hot_rows)
     so_far = {(key, at): [v for k, a, v in values if k == key and a <= at] for key, at, _ in values}
-    assert found == [(*step, sum(seen), min(seen)) for step, seen in sorted(so_far.items())]
-    assert max(Counter(rows_of(blocks, "block")).values()) < 120
+    expected = [(*step, sum(seen), min(seen)) for step, seen in sorted(so_far.items())]
+    assert rows_of(result, "key", "at", "total", "lowest") == expected
+
+
+def test_blocks_are_even_although_one_key_has_a_third_of_the_rows(as_if_large, skewed):
+    assert max(Counter(rows_of(in_blocks(skewed.withColumn("id", F.rand(1)), ["key", "id"]), "block")).values()) < 600
+
+
+def test_a_sample_finds_the_hot_key_and_only_that(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key")
+    [(key, size)] = rows_of(HotKeys(rows, ["key"]).mark(rows).dropna().distinct())
+    assert key == -1 and size == pytest.approx(100_000, rel=0.2)
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
@@ -106,7 +121,8 @@ def test_one_giant_basket_is_never_expanded_into_pairs(spark):
     assert rows_of(marked_pairs(giant.union(couples))) == [(a, a + 1, 2, 2, 2, 2) for a in range(0, 60_000, 2)]
 
 
-def test_totals_around_include_both_bounds(spark, as_if_large):
+@pytest.mark.parametrize("hot_rows", [100, 10_000])
+def test_totals_around_include_both_bounds_and_count_a_repeated_probe_once(spark, as_if_large, hot_rows):
     luck = random.Random(7)
 
     def moment():
@@ -115,12 +131,13 @@ def test_totals_around_include_both_bounds(spark, as_if_large):
     probes = {(luck.choice("aaabcd"), moment()) for _ in range(150)}
     events = [(luck.choice("aaabce"), moment(), luck.randrange(100)) for _ in range(200)]
     found = totals_around(
-        spark.createDataFrame(list(probes), "key string, moment timestamp_ntz"),
+        spark.createDataFrame([*probes] * 2, "key string, moment timestamp_ntz"),
         spark.createDataFrame(events, "key string, moment timestamp_ntz, n long"),
         "key",
         "moment",
         10,
         ["n"],
+        hot_rows,
     )
     near = {p: [e for e in events if e[0] == p[0] and abs(e[1] - p[1]) <= timedelta(seconds=10)] for p in probes}
     expected = [(*p, sum(e[2] for e in hits), min((e[1] for e in hits), default=None)) for p, hits in near.items()]

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 
 from tallydock.model.inputs import Inputs
 from tallydock.quality.samples import table_previews
-from tallydock.reports.executive import executive_narrative, executive_summary
+from tallydock.reports.executive import executive_summary
 from tallydock.reports.metrics import STANDARD_METRICS, Metric, kpi_metric_table
 from tallydock.reports.monthly import KPI_VIEW, kpi_current_month, kpi_customer_month, monthly_kpis
+from tallydock.reports.narrative import executive_narrative
 from tallydock.reports.products import product_revenue, product_revenue_trimmed
 from tallydock.reports.targets import TARGET_VIEW, kpi_vs_target, kpi_vs_target_as_of, target_report
 from tests.support import assert_same, line, rows_of, stage
@@ -162,7 +163,8 @@ def test_the_narrative_tells_the_movement_the_gap_and_the_reason(spark, source):
     movement, gaps, reasons = second.split("\n\n")
     assert "In 2024-03, 50.0% of 10 order lines" in movement and "OTIF was down 40.0 points" in movement
     assert "3 of them for Acme (customer 7), which got 50.0% against 80.0%" in gaps
-    assert "fall most likely comes from punctuality" in reasons and "Northam pulled OTIF down most" in reasons
+    assert "fall most likely comes from punctuality" in reasons and "down most was Northam, down 40.0 points" in reasons
+    assert "heaviest loss at one customer was at Acme (customer 7)" in reasons and "gain" not in reasons
 
 
 def test_narratives_of_odd_rows_have_no_holes(spark, odd):

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,6 +86,18 @@ def test_uploads_reach_the_kpis_once_despite_splits_and_stops(spark, monkeypatch
     assert rejected and rows_of(Warehouse(spark, warehouse).read(UPLOADED.set_aside).drop("loaded_at")) == rejected
 
 
+@pytest.mark.parametrize("name", ["stream_target_alerts", "stream_order_line_match"])
+def test_one_order_landing_row_by_row_is_cut_into_blocks_and_still_exact(spark, as_if_large, source, name):
+    moments = [datetime(2024, 3, 9) + timedelta(seconds=20 * step) for step in range(30_000)]
+    stage(
+        source,
+        stg_fact_order_line=[line(loaded_at=at, delivery_qty="1" if at.day > 12 else "10") for at in moments],
+        stg_fact_aggregate=[{"order_id": "o1", "loaded_at": at} for at in moments[::60]],
+        stg_dim_targets_orders=[("7", None, None, "75")],
+    )
+    assert assert_as_stated(name, JOB_NAMED[name](spark, source), source)
+
+
 def test_realistic_uploads_reach_the_kpis(spark, sample, source):
     stage(source, stg_fact_order_line=sql_over(sample, "lines_of_distinct_uploads"))
     assert assert_as_stated("kpi_customer_month", stream_uploads_to_kpi(spark, sample), source)
