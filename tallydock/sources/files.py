@@ -30,11 +30,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
+        return self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. Returns False if the name is already taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(path) and self._system.rename(draft, self._path(path)):
