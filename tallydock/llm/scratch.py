@@ -1,0 +1,54 @@
+"""Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallydock.sources.files import fresh_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def new_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder that must not exist yet. Returns its full address, which means the same in every process."""
+    system, path = _hadoop_path(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    system.mkdirs(path)
+    return system.makeQualified(path).toString()
+
+
+def stored(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write rows as a new table, by default in the shared folder, and read them from there.
+
+    The shuffle files that led to the table are released at once, since nothing will be recomputed from them.
+    """
+    spark = rows.sparkSession
+    folder = folder or fresh_folder(spark, "table")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that stores tables until the block ends. They go in a new folder, which is then removed."""
+    folder, numbers = new_folder(spark, fresh_folder(spark, "scratch")), count()
+    try:
+        yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        system, path = _hadoop_path(spark, folder)
+        system.delete(path, True)
