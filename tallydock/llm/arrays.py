@@ -99,7 +99,7 @@ def eight_bytes(content: np.ndarray) -> np.ndarray:
 def hash_spans(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span."""
     loads = eight_bytes(content)
-    hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
     long = np.flatnonzero(lengths > 8)
     if len(long):
         further = (lengths[long] - 1) // 8

@@ -54,7 +54,7 @@ def _count_partition(table: Table, common_from: int, number: int, arrived: np.nd
     entries = _merged(arrived[:-1], arrived[-1])
     # A rough order by ids is enough to make the stored columns compress well.
     entries = entries.take(np.argsort(reduce(lambda key, ids: key << 21 | ids & 0x1FFFFF, entries[:-1][:3])), axis=1)
-    grams, counts, levels = entries[:-1], entries[-1], MAX_DISCOUNTED + 2
+    grams, counts, levels = entries[:-1], entries[-1], MAX_DISCOUNTED + 3
     common = np.flatnonzero(counts >= common_from)
     bins = (table.spread_index.get_indexer(hashes_of(grams[:-1])) + 1) * levels + np.minimum(counts, levels - 1)
     n_grams, times = np.bincount(bins), np.bincount(bins, counts).astype(np.int64)
@@ -79,7 +79,7 @@ def _with_counts(texts: DataFrame, vocabulary: Vocabulary, table: Table) -> tupl
     for context, level, _, times in sorted(tally):
         if context >= 0:
             seen[context] += times
-            freed[context] += times * (1 - discounts[level])
+            freed[context] += times * (1 - discounts[min(level, MAX_DISCOUNTED + 1)])
     common = counted.select(F.inline("common")).orderBy(F.desc("times"), "gram").limit(MAX_SPREAD_CONTEXTS).collect()
     return replace(table, discounts=discounts, spread_seen=seen, spread_freed=freed), [row.gram for row in common]
 
