@@ -4,6 +4,7 @@ A ragged array is a flat array of values together with ``offsets``: row ``i`` is
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -55,9 +56,8 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 def groups_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values as they first appear. Returns each value's number, and one position per number."""
-    encoded = pa.array(values).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    examples = np.empty(len(encoded.dictionary), np.int64)
+    numbers, distinct = pd.factorize(values)
+    examples = np.empty(len(distinct), np.int64)
     examples[numbers] = np.arange(len(values))
     return numbers, examples
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import run_offsets
 from tallydock.llm.tasks import Columns, map_tasks
+from tallydock.session import shuffle_tasks
 
 CELLS = "shard int, cell binary"
 FAN_OUT = 256
@@ -141,5 +142,7 @@ class Exchange:
         self, cells: DataFrame, function: Callable[[int, Iterator[np.ndarray]], Iterable[Columns]], schema: str
     ) -> DataFrame:
         """Give ``function`` a shard's entries in bounded chunks. Spark splits a shard that has many over tasks."""
-        dealt = self._relayed(cells).hint("rebalance", "shard").withColumn("lane", F.lit(0))
+        # With partitions to spare, shards seldom share one, so splitting a partition does not split them all.
+        partitions = max(shuffle_tasks(cells.sparkSession), 8 * min(self.shards, self.fan_out))
+        dealt = self._relayed(cells).hint("rebalance", partitions, "shard").withColumn("lane", F.lit(0))
         return _read_cells(dealt, lambda shard, arrived: function(shard, _chunks(arrived)), schema)
