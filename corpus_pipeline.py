@@ -13,9 +13,9 @@ from tallydock.llm.near_dedup import drop_near_duplicates
 from tallydock.llm.quality_rules import filter_quality, learn_quality_rules
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER
 from tallydock.llm.retrieval_packing import pack_by_retrieval
-from tallydock.llm.scratch import scratch, stored
 from tallydock.llm.suffix_dedup import remove_repeats
 from tallydock.llm.tokenizing import tokenizer_file
+from tallydock.sources.scratch import scratch, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
