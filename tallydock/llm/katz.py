@@ -20,10 +20,10 @@ from tallydock.llm.arrays import groups_of, owners
 from tallydock.llm.corpus import keyed
 from tallydock.llm.exchange import CELLS, SHARD_ENTRIES, pack
 from tallydock.llm.katz_tables import MAX_DISCOUNTED, Partition, Table, good_turing_discounts, hashes_of
-from tallydock.llm.scratch import Store, new_folder, scratch, stored
 from tallydock.llm.tasks import Columns, map_blocks, map_tasks, parts_for
 from tallydock.llm.vocabulary import COUNTS, FREQUENT_WORDS, START, Vocabulary, count_words
 from tallydock.sources.files import Files, fresh_folder
+from tallydock.sources.scratch import Store, new_folder, scratch, stored
 
 ORDER = 3
 MAX_SPREAD_CONTEXTS = 100_000

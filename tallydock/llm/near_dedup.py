@@ -19,10 +19,10 @@ from tallydock.llm.alignment import is_similar
 from tallydock.llm.arrays import groups_of
 from tallydock.llm.corpus import keyed
 from tallydock.llm.order_minhash import OrderMinHash, labelled
-from tallydock.llm.scratch import Store, scratch, stored
 from tallydock.llm.sieve import shared_entries
 from tallydock.llm.tasks import Columns, map_blocks
 from tallydock.operators.components import connected_components
+from tallydock.sources.scratch import Store, scratch, stored
 
 THRESHOLD = 0.8
 

@@ -13,13 +13,13 @@ from tallydock.llm.near_dedup import near_duplicate_classes
 from tallydock.llm.piece_sampling import sample_pieces
 from tallydock.llm.quality_rules import judge_quality, learn_quality_rules
 from tallydock.llm.retrieval_packing import pack_by_retrieval
-from tallydock.llm.scratch import stored
 from tallydock.llm.sharding import shard_names, write_shards
 from tallydock.llm.suffix_dedup import find_repeats
 from tallydock.llm.token_files import read_documents, write_token_files
 from tallydock.llm.tokenizing import tokenizer_file
 from tallydock.llm.web_archives import read_index, read_records, resolve_revisits, write_packages
 from tallydock.sources.files import fresh_folder
+from tallydock.sources.scratch import stored
 
 END_ID = 2
 SHARDS = 64

@@ -17,9 +17,9 @@ from tallydock.llm.arrays import from_binary, mix, offsets_of, to_binary
 from tallydock.llm.bm25 import Bm25Index
 from tallydock.llm.corpus import keyed, type_of
 from tallydock.llm.ranges import Ranges
-from tallydock.llm.scratch import stored
 from tallydock.llm.tasks import Columns, blocks, map_blocks, map_tasks
 from tallydock.llm.tokenizing import DocumentEncoder
+from tallydock.sources.scratch import stored
 
 SEQUENCE_LENGTH = 4096
 SHARD_TOKENS = 1 << 20

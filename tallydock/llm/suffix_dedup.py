@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_binary, hash_spans, offsets_of, owners, run_offsets
 from tallydock.llm.corpus import keyed
-from tallydock.llm.scratch import Store, scratch, stored
 from tallydock.llm.sieve import shared_entries
 from tallydock.llm.string_sort import RANGE_STRINGS, SortedRange, common_prefix, merge_sort, sort_block
 from tallydock.llm.suffixes import Windows, origins_of
 from tallydock.llm.tasks import Columns, map_blocks
+from tallydock.sources.scratch import Store, scratch, stored
 
 MIN_BYTES = 100
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import offsets_of, run_offsets, to_binary
 from tallydock.llm.corpus import keyed, type_of
 from tallydock.llm.ranges import RANGE_BYTES, Ranges
-from tallydock.llm.scratch import new_folder, scratch, stored
 from tallydock.llm.tasks import Columns, blocks, locate, map_tasks
 from tallydock.llm.tokenizing import DocumentEncoder
 from tallydock.operators.running import running_totals
+from tallydock.sources.scratch import new_folder, scratch, stored
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256

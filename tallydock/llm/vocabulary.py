@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import groups_of, offsets_of, word_hashes
-from tallydock.llm.scratch import Store, stored
 from tallydock.llm.tasks import Columns, map_blocks
+from tallydock.sources.scratch import Store, stored
 
 COUNTS = "word long, count long"
 FREQUENT_WORDS = 1 << 20

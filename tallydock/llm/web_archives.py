@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import keyed
-from tallydock.llm.scratch import new_folder, stored
 from tallydock.llm.tasks import Columns, blocks, locate, map_tasks, parts_for
 from tallydock.llm.warc_records import RECORD, format_record, index_line, parse_record
 from tallydock.llm.zip_archives import STORED, BrokenArchiveError, ZipArchive
 from tallydock.operators.joins import balanced_join
+from tallydock.sources.scratch import new_folder, stored
 
 MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 256 << 20

@@ -9,9 +9,9 @@ from tallydock.llm.arrays import word_hashes
 from tallydock.llm.corpus import keyed
 from tallydock.llm.exchange import CELLS, Exchange, pack, unpack
 from tallydock.llm.ranges import Ranges
-from tallydock.llm.scratch import scratch
 from tallydock.llm.tasks import blocks, map_blocks
 from tallydock.sources.files import Files
+from tallydock.sources.scratch import scratch
 from tests.llm.support import bag, frame, in_order, odd_documents
 
 

@@ -5,7 +5,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from tallydock.llm.corpus import read_table
 from tallydock.llm.queries import WORD_TOKENIZER
-from tallydock.llm.scratch import stored
+from tallydock.sources.scratch import stored
 from tests.llm.support import bag, edited, token_ids
 
 
