@@ -42,10 +42,14 @@ def _without_common_start(longer: np.ndarray, shorter: np.ndarray) -> tuple[np.n
     return longer[common:], shorter[common:]
 
 
+def allowed_edits(length: int, threshold: float) -> int:
+    return int((1 - threshold) * length + 1e-9)
+
+
 def is_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
     """Whether one less the edit distance over the greater length reaches ``threshold``."""
     shorter, longer = sorted((a, b), key=len)
-    allowed = int((1 - threshold) * len(longer) + 1e-9)
+    allowed = allowed_edits(len(longer), threshold)
     longer, shorter = _without_common_start(longer, shorter)
     longer, shorter = _without_common_start(longer[::-1], shorter[::-1])
     if len(longer) <= allowed:

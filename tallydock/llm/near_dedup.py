@@ -1,10 +1,10 @@
 """Grouping near copies: Order MinHash finds candidates, and banded alignment of their shingles decides.
 
-Texts with the same words are grouped at once. The distinct texts that share a sketch form a bucket, and the classes
-are those that aligning every pair of every bucket would give. Few pairs are in fact aligned. In each pass a bucket's
-members are aligned with its pivots only, unless they already share a class, and the pivots then leave. A bucket is done
-when one class is left in it, and a text is done when too few of its shingles occur in other classes. So a large group
-of near copies costs one alignment each, and texts that merely share a common passage hardly more.
+Texts with the same words are grouped at once. The distinct texts that share a sketch form a bucket, and no link is
+lost that aligning every pair of every bucket would find. Few pairs are in fact aligned. In each pass a bucket's members
+are aligned with its pivots only, unless they already share a class, and the pivots then leave. A bucket is done when one
+class is left in it. Those still open after the first pass are narrowed to texts that share a rare shingle. So a large
+group of near copies costs about one alignment each, and so do texts that merely share a common passage.
 """
 
 from functools import partial
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.alignment import is_similar
-from tallydock.llm.arrays import groups_of
 from tallydock.llm.corpus import keyed
-from tallydock.llm.order_minhash import OrderMinHash, labelled
-from tallydock.llm.sieve import shared_entries
+from tallydock.llm.order_minhash import OrderMinHash
+from tallydock.llm.rare_shingles import rare_shingle_buckets
 from tallydock.llm.tasks import Columns, map_blocks
 from tallydock.operators.components import connected_components
 from tallydock.sources.scratch import Store, scratch, stored
@@ -46,16 +45,6 @@ def _align(hasher: OrderMinHash, threshold: float, block: pa.RecordBatch) -> Col
     return {"key": similar["key"], "pivot": similar["pivot"]}
 
 
-def _shingle_entries(hasher: OrderMinHash, block: pa.RecordBatch) -> list[np.ndarray]:
-    shingles = np.concatenate([labelled(text) for text in hasher.shingles(block["text"])])
-    return [shingles, *(np.repeat(block[name].to_numpy(), block["length"].to_numpy()) for name in ("class", "key"))]
-
-
-def _count_by_key(entries: np.ndarray) -> Columns:
-    text, examples = groups_of(entries[1])
-    return {"key": entries[1, examples], "shared": np.bincount(text)}
-
-
 def _labelled(rows: DataFrame, classes: DataFrame, by: str = "key") -> DataFrame:
     """Set ``class`` to that of the text in column ``by``. A text without links is its own."""
     joined = rows.join(classes.toDF(by, "linked_class"), by, "left")
@@ -71,12 +60,14 @@ class _Passes:
 
     def __init__(self, hasher: OrderMinHash, threshold: float, store: Store):
         self._hasher, self._threshold, self._store = hasher, threshold, store
-        self._least_share = threshold - 1e-9
 
     def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        is_mixed = F.min("class") < F.max("class")
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
-        return self._store(members.drop("size").join(self._store(buckets.where("is_mixed").drop("is_mixed")), "bucket"))
+        """The members of buckets that hold several classes. Of buckets with the very same members, one is enough."""
+        roster = F.struct(*(F.bit_xor(F.xxhash64("key", F.lit(salt))) for salt in range(2))).alias("roster")
+        is_mixed = (F.min("class") < F.max("class")).alias("is_mixed")
+        mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), roster, is_mixed).where("is_mixed")
+        distinct = mixed.groupBy("roster", "size").agg(F.min("bucket").alias("bucket")).drop("roster")
+        return self._store(members.drop("size").join(self._store(distinct), "bucket"))
 
     def _pivots(self, members: DataFrame, most: int) -> DataFrame:
         """Up to ``most`` pivots per bucket.
@@ -94,26 +85,15 @@ class _Passes:
         pairs = (
             members.join(pivots.toDF("bucket", "pivot", "pivot_class", "pivot_length"), "bucket")
             .where(F.col("class") != F.col("pivot_class"))
-            .where(F.least("length", "pivot_length") >= self._least_share * F.greatest("length", "pivot_length"))
+            .where(F.least("length", "pivot_length") / F.greatest("length", "pivot_length") >= self._threshold - 1e-9)
             .select(F.greatest("key", "pivot").alias("key"), F.least("key", "pivot").alias("pivot"))
         )
         both = self._store(pairs.distinct()).join(texts, "key").join(texts.toDF("pivot", "pivot_text"), "pivot")
         return self._store(map_blocks(both, partial(_align, self._hasher, self._threshold), "key long, pivot long"))
 
-    def _still_linkable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The members enough of whose shingles occur in members of other classes for any alignment to succeed."""
+    def _by_rare_shingle(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         open_texts = self._store(members.select("key", "class", "length").distinct().join(texts, "key"))
-        counts = shared_entries(
-            open_texts,
-            partial(_shingle_entries, self._hasher),
-            fields=2,
-            owner_fields=1,
-            expected=open_texts.select(F.sum("length")).collect()[0][0],
-            report=_count_by_key,
-            schema="key long, shared long",
-        )
-        measured = members.join(counts.groupBy("key").agg(F.sum("shared").alias("shared")), "key")
-        return self._store(measured.where(F.col("shared") >= self._least_share * F.col("length")).drop("shared"))
+        return self._in_mixed_buckets(self._store(rare_shingle_buckets(open_texts, self._hasher, self._threshold)))
 
     def classes(self, sketches: DataFrame, corpus: DataFrame) -> DataFrame:
         """Each linked text's key with the least key of its class."""
@@ -128,8 +108,9 @@ class _Passes:
                 classes = connected_components(links.union(classes))
             unpivoted = members.where(F.col("size") > most_pivots).join(pivots, ["bucket", "key"], "anti")
             members = self._store(_labelled(unpivoted, classes))
-            for narrow in (self._in_mixed_buckets, partial(self._still_linkable, texts=texts), self._in_mixed_buckets):
-                members = members if members.isEmpty() else narrow(members)
+            members = members if members.isEmpty() else self._in_mixed_buckets(members)
+            if most_pivots == 1 and not members.isEmpty():
+                members = self._by_rare_shingle(members, texts)
             most_pivots *= _MORE_PIVOTS_PER_PASS
         return classes
 

@@ -23,7 +23,7 @@ def shared_entries(
     report: Callable[[np.ndarray], Columns],
     schema: str,
 ) -> DataFrame:
-    """Pass to ``report`` the fields of every entry whose hash also occurs with another owner.
+    """Pass to ``report`` the hash and fields of every entry whose hash also occurs with another owner.
 
     For a block of keyed documents, ``entries_of`` gives the hashes and then ``fields`` more arrays, the first
     ``owner_fields`` of which tell owners apart. About ``expected`` entries come of all documents together.
@@ -45,7 +45,7 @@ def shared_entries(
         group, examples = groups_of(entries[0])
         owners = entries[2 : 2 + owner_fields]
         is_evidence = (entries[1] == 1) | (owners != owners[:, examples[group]]).any(axis=0)
-        return report(entries[2:, np.bincount(group, is_evidence)[group] > 0])
+        return report(np.delete(entries[:, np.bincount(group, is_evidence)[group] > 0], 1, axis=0))
 
     # Sorting makes the blocks, and with them the routes, the same when a task is retried.
     return exchange.gather(map_blocks(documents.sortWithinPartitions("key"), send, CELLS), 2 + fields, sift, schema)

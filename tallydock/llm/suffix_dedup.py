@@ -51,7 +51,7 @@ def _anchor_entries(windows: Windows, block: pa.RecordBatch) -> list[np.ndarray]
 
 
 def _segments_by_document(entries: np.ndarray) -> Columns:
-    keys, starts, leads, lengths = entries
+    _, keys, starts, leads, lengths = entries
     edges = run_offsets(keys)
     return {"key": keys[edges[:-1]], "segments": pa.LargeListArray.from_arrays(edges, starts << 32 | leads << 16 | lengths)}
 
