@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import from_binary, hash_spans, offsets_of, owners, run_offsets
+from tallydock.llm.arrays import from_binary, hash_spans, mix, offsets_of, owners, run_offsets
 from tallydock.llm.corpus import keyed
+from tallydock.llm.exchange import CELLS, SHARD_ENTRIES, Exchange
 from tallydock.llm.sieve import shared_entries
 from tallydock.llm.string_sort import RANGE_STRINGS, SortedRange, common_prefix, merge_sort, sort_block
 from tallydock.llm.suffixes import Windows, origins_of
-from tallydock.llm.tasks import Columns, map_blocks
+from tallydock.llm.tasks import Columns, map_blocks, parts_for
 from tallydock.sources.scratch import Store, scratch, stored
 
 MIN_BYTES = 100
@@ -50,8 +51,8 @@ def _anchor_entries(windows: Windows, block: pa.RecordBatch) -> list[np.ndarray]
     return [hashes, block["key"].to_numpy()[documents], starts - offsets[documents], anchors - starts, ends - starts]
 
 
-def _segments_by_document(entries: np.ndarray) -> Columns:
-    _, keys, starts, leads, lengths = entries
+def _segments_by_document(_: int, entries: np.ndarray) -> Columns:
+    keys, starts, leads, lengths = entries[:, np.lexsort(entries[1::-1])]
     edges = run_offsets(keys)
     return {"key": keys[edges[:-1]], "segments": pa.LargeListArray.from_arrays(edges, starts << 32 | leads << 16 | lengths)}
 
@@ -67,17 +68,18 @@ def _candidate_strings(windows: Windows, block: pa.RecordBatch) -> Iterator[np.n
 
 def _candidates(texts: DataFrame, windows: Windows, store: Store) -> DataFrame:
     """The texts that have anchors which occur elsewhere too, with those anchors' segments."""
-    total_bytes = texts.select(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+    expected = 2 * (texts.select(F.sum(F.octet_length("text"))).collect()[0][0] or 0) // windows.most_lead
+    home = Exchange(parts_for(texts.sparkSession, expected, SHARD_ENTRIES))
     found = shared_entries(
         texts,
         partial(_anchor_entries, windows),
         fields=4,
         owner_fields=2,
-        expected=2 * total_bytes // windows.most_lead,
-        report=_segments_by_document,
-        schema="key long, segments array<long>",
+        expected=expected,
+        report=lambda entries: home.send(entries[1:], home.shard_of(mix(entries[1]))),
+        schema=CELLS,
     )
-    segments = store(found.groupBy("key").agg(F.flatten(F.collect_list("segments")).alias("segments")))
+    segments = store(home.gather(found, 4, _segments_by_document, "key long, segments array<long>"))
     return store(texts.join(segments, "key"))
 
 
