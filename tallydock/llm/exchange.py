@@ -26,7 +26,7 @@ FAN_OUT = 256
 SHARD_ENTRIES = 1 << 20
 
 _WIDE = 0xFFFFFFFF
-_CHUNK_ENTRIES = 1 << 17
+_CHUNK_ENTRIES = 1 << 19
 
 CellReader = Callable[[int, Iterator[bytes]], Iterable[Columns]]
 

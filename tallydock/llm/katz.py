@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import groups_of, owners
+from tallydock.llm.arrays import groups_of, mix, owners
 from tallydock.llm.corpus import keyed
-from tallydock.llm.exchange import CELLS, SHARD_ENTRIES, pack
+from tallydock.llm.exchange import CELLS, SHARD_ENTRIES, Exchange, pack
 from tallydock.llm.katz_tables import MAX_DISCOUNTED, Partition, Table, good_turing_discounts, hashes_of
 from tallydock.llm.tasks import Columns, map_blocks, map_tasks, parts_for
 from tallydock.llm.vocabulary import COUNTS, FREQUENT_WORDS, START, Vocabulary, count_words
@@ -28,6 +28,7 @@ from tallydock.sources.scratch import Store, new_folder, scratch, stored
 ORDER = 3
 MAX_SPREAD_CONTEXTS = 100_000
 
+_USUAL_TOKENS = 1000
 _COUNTED = (
     "partition int, counts binary, common array<struct<gram: long, times: long>>, "
     "tally array<struct<context: long, level: long, grams: long, times: long>>"
@@ -129,8 +130,13 @@ def _send_tokens(vocabulary: Vocabulary, table: Table, block: pa.RecordBatch) ->
     return table.exchange.send([*grams, block["key"].to_numpy()[owners(offsets)]], table.partition_of(grams))
 
 
-def _score_tokens(table: Table, lower: Table | None, number: int, chunks: Iterator[np.ndarray]) -> Iterator[Columns]:
-    """Score the seen n-grams. Charge the others their backoff weight, and pass them on without their first word."""
+def _score_tokens(
+    table: Table, lower: Table | None, home: Exchange, number: int, chunks: Iterator[np.ndarray]
+) -> Iterator[Columns]:
+    """Score the seen n-grams. Charge the others their backoff weight, and pass them on without their first word.
+
+    Each document's sum goes to its ``home``.
+    """
     partition = Partition(table, number)
     for tokens in chunks:
         factors = partition.probabilities(tokens[:-1])
@@ -138,18 +144,27 @@ def _score_tokens(table: Table, lower: Table | None, number: int, chunks: Iterat
         backing_off = tokens.take(unseen, axis=1)
         factors[unseen] = partition.backoff_weights(backing_off[:-2])
         document, examples = groups_of(tokens[-1])
-        yield {"key": tokens[-1, examples], "score": np.bincount(document, np.log10(factors))}
+        keys, sums = tokens[-1, examples], np.bincount(document, np.log10(factors))
+        scores = home.send([keys, sums.view(np.int64)], home.shard_of(mix(keys)))
+        yield {"home": scores["shard"], "scores": scores["cell"]}
         if lower:
             yield lower.exchange.send(backing_off[1:], lower.partition_of(backing_off[1:-1]))
 
 
-def _partial_scores(tokens: DataFrame, tables: list[Table], store: Store) -> DataFrame:
+def _partial_scores(tokens: DataFrame, tables: list[Table], home: Exchange, store: Store) -> DataFrame:
     """Parts of documents' scores from the highest-order table, and recursively from those that tokens back off to."""
     *shorter, table = tables
-    score = partial(_score_tokens, table, shorter[-1] if shorter else None)
-    outcome = store(table.exchange.stream(tokens, score, f"key long, score double, {CELLS}"))
-    scores = outcome.where("key IS NOT NULL").select("key", "score")
-    return scores.union(_partial_scores(outcome.where("shard IS NOT NULL"), shorter, store)) if shorter else scores
+    score = partial(_score_tokens, table, shorter[-1] if shorter else None, home)
+    outcome = store(table.exchange.stream(tokens, score, f"home int, scores binary, {CELLS}"))
+    scores = outcome.where("home IS NOT NULL").selectExpr("home AS shard", "scores AS cell")
+    if not shorter:
+        return scores
+    return scores.union(_partial_scores(outcome.where("shard IS NOT NULL"), shorter, home, store))
+
+
+def _total_scores(_: int, parts: np.ndarray) -> Columns:
+    document, examples = groups_of(parts[0])
+    return {"key": parts[0, examples], "score": np.bincount(document, parts[1].view(np.float64))}
 
 
 @dataclass(frozen=True)
@@ -203,7 +218,11 @@ class KatzModel:
         """
         corpus = keyed(documents, id_column, text_column)
         tokens = map_blocks(corpus.select("key", "text"), partial(_send_tokens, self.vocabulary, self.tables[-1]), CELLS)
+        parts_each = min(sum(table.partitions for table in self.tables), _USUAL_TOKENS)
+        home = Exchange(parts_for(documents.sparkSession, corpus.count() * parts_each, SHARD_ENTRIES))
         with scratch(documents.sparkSession) as store:
-            scores = _partial_scores(tokens, self.tables, store).groupBy("key").agg(F.sum("score").alias("score"))
-            scored = stored(corpus.select("key", "id").join(self.vocabulary.baseline(corpus, store), "key").join(scores, "key"))
+            baseline = store(self.vocabulary.baseline(corpus, store))
+            parts = _partial_scores(tokens, self.tables, home, store)
+            scores = home.gather(parts, 2, _total_scores, "key long, score double")
+            scored = stored(corpus.select("key", "id").join(baseline, "key").join(scores, "key"))
         return scored.drop("key").withColumnRenamed("id", id_column)

@@ -68,7 +68,8 @@ def test_scores_match_the_plain_formulas(spark, corpus):
         base = sum(math.log10((count + 0.5) / total) for count in seen)
         expected.append((id_, held_out, len(seen), sum(map(bool, seen)), counts.total(), base, score(text)))
     actual, expected = (sorted(side, key=lambda row: str(row[:5])) for side in (katz_scores(spark, corpus).collect(), expected))
-    assert [tuple(row) for row in actual] == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert [row[:5] for row in actual] == [row[:5] for row in expected]
+    assert [row[5:] for row in actual] == [pytest.approx(row[5:], rel=1e-9) for row in expected]
 
 
 def test_a_reloaded_model_scores_the_same_however_it_is_partitioned(spark, scattered):
