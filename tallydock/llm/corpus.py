@@ -30,5 +30,5 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         return documents.withColumn("key", F.col("id").cast("long"))
     # The partition a row came from only separates identical rows, so that even those spread over tasks.
     order = [F.asc_nulls_last("id"), F.col("text"), F.col("tie"), F.col("came_from")]
-    spread = documents.withColumns({"tie": F.xxhash64(F.col("row").cast("string")), "came_from": F.spark_partition_id()})
+    spread = documents.selectExpr("*", "xxhash64(string(row)) AS tie", "spark_partition_id() AS came_from")
     return materialize(running_totals(in_blocks(spread, order), order, {"key": "1L"}).drop("tie", "came_from"))

@@ -69,9 +69,11 @@ def _count_partition(table: Table, common_from: int, number: int, arrived: np.nd
 
 def _with_counts(texts: DataFrame, vocabulary: Vocabulary, table: Table) -> tuple[Table, list[int]]:
     """Store the counts of one order. Returns the table with its discounts, and the contexts to spread in the next."""
-    cells = map_blocks(vocabulary.counts if table.order == 1 else texts, partial(_send_counts, vocabulary, table), CELLS)
+    source = vocabulary.counts if table.order == 1 else texts
+    cells = map_blocks(source, partial(_send_counts, vocabulary, table), CELLS)
     count = partial(_count_partition, table, vocabulary.n_tokens // (8 * table.partitions) + 1)
-    counted = stored(table.exchange.gather(cells, table.order + 1, count, _COUNTED), f"{table.folder}/counts", "partition")
+    partitions = table.exchange.gather(cells, table.order + 1, count, _COUNTED)
+    counted = stored(partitions, f"{table.folder}/counts", partition_by="partition")
     tally = counted.select(F.inline("tally")).groupBy("context", "level").sum("grams", "times").collect()
     grams_seen = Counter()
     for _, level, grams, _ in tally:
@@ -197,7 +199,8 @@ class KatzModel:
         partitions, tables, common = parts_for(spark, vocabulary.n_tokens, partition_tokens), [], []
         for n in range(1, order + 1):
             opening = hashes_of(np.full((n - 1, 1), START)).view(np.int64).tolist()
-            table, common = _with_counts(texts, vocabulary, Table(n, f"{folder}/order-{n}", partitions, opening + common))
+            layout = Table(n, f"{folder}/order-{n}", partitions, spread=opening + common)
+            table, common = _with_counts(texts, vocabulary, layout)
             tables.append(_with_weights(spark, table, tables[-1] if tables else None))
         description = {"frequent_words": frequent_words, "tables": [asdict(table) for table in tables]}
         Files(spark, folder).create_text(f"{folder}/model.json", json.dumps(description))
@@ -217,7 +220,8 @@ class KatzModel:
         ids are each scored by themselves, and other columns are ignored.
         """
         corpus = keyed(documents, id_column, text_column)
-        tokens = map_blocks(corpus.select("key", "text"), partial(_send_tokens, self.vocabulary, self.tables[-1]), CELLS)
+        send = partial(_send_tokens, self.vocabulary, self.tables[-1])
+        tokens = map_blocks(corpus.select("key", "text"), send, CELLS)
         parts_each = min(sum(table.partitions for table in self.tables), _USUAL_TOKENS)
         home = Exchange(parts_for(documents.sparkSession, corpus.count() * parts_each, SHARD_ENTRIES))
         with scratch(documents.sparkSession) as store:

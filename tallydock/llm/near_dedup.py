@@ -1,8 +1,8 @@
 """Grouping near copies: Order MinHash finds candidates, and banded alignment of their shingles decides.
 
-Texts with the same words are grouped at once. The distinct texts that share a sketch form a bucket, and no link is
-lost that aligning every pair of every bucket would find. Few pairs are in fact aligned. In each pass a bucket's members
-are aligned with its pivots only, unless they already share a class, and the pivots then leave. A bucket is done when one
+Texts with the same words are grouped at once. The distinct texts that share a sketch form a bucket, and no link is lost
+that aligning every pair of every bucket would find. Few pairs are in fact aligned. In each pass a bucket's members are
+aligned with its pivots only, unless they already share a class, and the pivots then leave. A bucket is done when one
 class is left in it. Those still open after the first pass are narrowed to texts that share a rare shingle. So a large
 group of near copies costs about one alignment each, and so do texts that merely share a common passage.
 """
@@ -139,8 +139,8 @@ def near_duplicate_classes(
     """Per row: its id, the least id of its class as ``class_id``, and whether it ``is_first`` there.
 
     Texts are linked if the edit similarity of their shingle sequences reaches ``threshold``, and a class is all that
-    links connect. White space and the case of A-Z do not matter, so null, empty and blank texts form one class. Null ids
-    come last, of identical rows exactly one is first, and other columns are ignored.
+    links connect. White space and the case of A-Z do not matter, so null, empty and blank texts form one class. Null
+    ids come last, of identical rows exactly one is first, and other columns are ignored.
     """
     corpus = keyed(documents, id_column, text_column)
     ids = corpus.select("key", "id")

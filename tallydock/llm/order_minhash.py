@@ -13,7 +13,7 @@ from functools import cached_property, reduce
 import numpy as np
 import pyarrow as pa
 
-from tallydock.llm.arrays import GOLDEN, extend_hashes, mix, run_offsets, word_hashes
+from tallydock.llm.arrays import GOLDEN, extend_hashes, mix, offsets_of, run_offsets, word_hashes
 
 _RANKED_AT_ONCE = 1 << 22
 
@@ -51,7 +51,8 @@ class OrderMinHash:
         """The hashes of each text's shingles in order. A text that is shorter than one shingle is its own."""
         hashes, offsets = word_hashes(texts)
         missing = np.maximum(self.words - np.diff(offsets), 0)
-        hashes, offsets = np.insert(hashes, np.repeat(offsets[1:], missing), 0), offsets + np.append(0, missing.cumsum())
+        hashes = np.insert(hashes, np.repeat(offsets[1:], missing), 0)
+        offsets += offsets_of(missing)
         count = len(hashes) - self.words + 1
         shingles = reduce(extend_hashes, (hashes[word : word + count] for word in range(self.words)), GOLDEN)
         return (shingles[start : end - self.words + 1] for start, end in itertools.pairwise(offsets))

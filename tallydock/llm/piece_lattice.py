@@ -31,7 +31,7 @@ def _matcher(pieces: dict[bytes, int], size: int) -> tuple[np.ndarray, np.ndarra
     moves = np.zeros((len(prefixes), 256), np.min_scalar_type(len(prefixes)))
     longest, shorter = np.full(len(prefixes), _NO_PIECE), np.full(size, _NO_PIECE)
     for _, level in itertools.groupby(prefixes[1:], len):
-        steps = [(state_of[prefix], state_of[prefix[:-1]], prefix[-1], pieces.get(prefix, _NO_PIECE)) for prefix in level]
+        steps = [(state_of[text], state_of[text[:-1]], text[-1], pieces.get(text, _NO_PIECE)) for text in level]
         states, parents, last_bytes, own = np.array(steps).T
         fallbacks = moves[parents, last_bytes]
         moves[parents, last_bytes] = states
@@ -89,7 +89,8 @@ class PieceLattice:
             totals[nodes] = totals[nodes - self._lengths[pieces]] + self.weights[pieces]
             while len(more := np.flatnonzero(self._shorter[pieces] != _NO_PIECE)):
                 nodes, pieces = nodes[more], self._shorter[pieces[more]]
-                totals[nodes] = np.logaddexp(totals[nodes], totals[nodes - self._lengths[pieces]] + self.weights[pieces])
+                through_piece = totals[nodes - self._lengths[pieces]] + self.weights[pieces]
+                totals[nodes] = np.logaddexp(totals[nodes], through_piece)
         return totals, longest, first_nodes[1:] - 1
 
     def _choose(self, totals: np.ndarray, nodes: np.ndarray, pieces: np.ndarray, draws: np.ndarray) -> np.ndarray:

@@ -70,4 +70,4 @@ def decode_pieces(
 
     given = rows.select(id_column, F.array_compact(pieces_column)).toDF("id", "pieces")
     decoded = map_blocks(given, decode, f"id {type_of(given, 'id')}, content binary")
-    return decoded.select(F.col("id").alias(id_column), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+    return decoded.selectExpr("id", "make_valid_utf8(string(content))").toDF(id_column, "text")

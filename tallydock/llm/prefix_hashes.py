@@ -92,12 +92,15 @@ class PrefixHashes:
         return min(shared, shorter) / longer if longer else 1.0
 
 
-def _map_rows(rows: DataFrame, keep: Sequence[str], inputs: Sequence[str], function: Callable, outputs: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, keep: Sequence[str], inputs: Sequence[str], function: Callable, outputs: str
+) -> DataFrame:
     """The ``keep`` columns, and the ``outputs`` that a function makes of each row's ``inputs``."""
     given = rows.select(F.struct(*keep), *inputs).toDF("kept", *(f"input_{i}" for i in range(len(inputs))))
 
     def apply(block: pa.RecordBatch) -> Columns:
-        return {"kept": block["kept"], "made": list(map(function, *(column.to_pylist() for column in block.columns[1:])))}
+        arguments = (column.to_pylist() for column in block.columns[1:])
+        return {"kept": block["kept"], "made": list(map(function, *arguments))}
 
     return map_blocks(given, apply, f"kept {type_of(given, 'kept')}, made struct<{outputs}>").select("kept.*", "made.*")
 
@@ -113,10 +116,12 @@ def fingerprint_texts(
 
     def describe(*texts: str | None) -> tuple:
         own, *others = (PrefixHashes(text or "") for text in texts)
-        return own.length, own.fingerprint(), *(x for other in others for x in (other.fingerprint(), own.likeness(other)))
+        comparisons = (value for other in others for value in (other.fingerprint(), own.likeness(other)))
+        return own.length, own.fingerprint(), *comparisons
 
     added = (f"`{name}_fingerprint` string, `near_{name}` double" for name in compare_with)
-    return _map_rows(rows, keep, [text_column, *compare_with], describe, ", ".join(["n_chars long, fingerprint string", *added]))
+    outputs = ", ".join(["n_chars long, fingerprint string", *added])
+    return _map_rows(rows, keep, [text_column, *compare_with], describe, outputs)
 
 
 def common_extensions(

@@ -83,7 +83,8 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Write the pages into web archive packages, and report the record that is read back for each."""
     pages = read_table(spark, source, "pages")
     records = read_records(read_index(write_packages(pages, fresh_folder(spark, "archives"))))
-    measured = records.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")})
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    measured = records.withColumns(measures)
     resolved = resolve_revisits(stored(measured.drop("payload", "http_head")), "payload_bytes", "payload_digest")
     page_id, refers_to = (F.col(name).cast(type_of(pages, "page_id")) for name in ("page_id", "refers_to"))
     return resolved.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "url")

@@ -1,8 +1,8 @@
 """Narrowing crowded buckets, without losing a link, to texts that share a rare shingle.
 
 Put all shingles in one order. Two texts that are within some number of edits share one of the first that many plus one
-shingles of each: the prefix filter of set-similarity joins. That holds for any order. With rare shingles first, a common
-passage or the common core of many near copies no longer brings texts together.
+shingles of each: the prefix filter of set-similarity joins. That holds for any order. With rare shingles first, a
+common passage or the common core of many near copies no longer brings texts together.
 """
 
 import numpy as np
@@ -46,7 +46,7 @@ def _counters(texts: DataFrame, hasher: OrderMinHash, n_shingles: int) -> np.nda
 
 
 def rare_shingle_buckets(texts: DataFrame, hasher: OrderMinHash, threshold: float) -> DataFrame:
-    """From stored texts with ``key``, ``class`` and ``length``: buckets in which all similar texts of two classes meet."""
+    """Buckets in which all similar texts of two classes meet. ``texts`` is stored, with key, class and length."""
     n_shingles = texts.select(F.sum("length")).collect()[0][0]
     counters = texts.sparkSession.sparkContext.broadcast(_counters(texts, hasher, n_shingles))
 
@@ -56,7 +56,8 @@ def rare_shingle_buckets(texts: DataFrame, hasher: OrderMinHash, threshold: floa
 
     def entries_of(block: pa.RecordBatch) -> list[np.ndarray]:
         chosen = [rarest(labelled(text)) for text in hasher.shingles(block["text"])]
-        return [np.concatenate(chosen), *(np.repeat(block[name].to_numpy(), list(map(len, chosen))) for name in _MEMBER)]
+        counts = [len(shingles) for shingles in chosen]
+        return [np.concatenate(chosen), *(np.repeat(block[name].to_numpy(), counts) for name in _MEMBER)]
 
     return shared_entries(
         texts,

@@ -88,14 +88,16 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Pack each whole text's ids and ``end_id`` into sequences, and return one row per piece.
 
-    A piece has its document's id and ``doc_tokens``, its ``start`` there and its ``length``; its ``sequence_id``, from 0
-    without gaps, and ``offset`` there; and its ``ids`` as little-endian unsigned 32-bit integers. Every token lies in
+    A piece has its document's id and ``doc_tokens``, its ``start`` there and its ``length``; its ``sequence_id``, from
+    0 without gaps, and ``offset`` there; and its ``ids`` as little-endian unsigned 32-bit integers. Every token lies in
     exactly one piece. Neighbours are sought in the seed's shard of about ``shard_tokens``, and equal scores go to the
-    earlier document. A null text is empty, rows with null or repeated ids are all packed, and other columns are ignored.
+    earlier document. A null text is empty, rows with null or repeated ids are all packed, and other columns are
+    ignored.
     """
     spark, corpus = documents.sparkSession, keyed(documents, id_column, text_column).select("key", "id", "text")
     encoder, own_id = DocumentEncoder.load(spark, tokenizer_path, end_id), f"id {type_of(corpus, 'id')}"
-    encoded = stored(map_blocks(corpus, partial(_encode, encoder), f"key long, {own_id}, place long, doc_tokens long, ids binary"))
+    schema = f"key long, {own_id}, place long, doc_tokens long, ids binary"
+    encoded = stored(map_blocks(corpus, partial(_encode, encoder), schema))
     ranges = Ranges.of(encoded, "place", F.col("doc_tokens"), shard_tokens * _SHARDS_PER_TASK)
     labelled = ranges.label(encoded)
 

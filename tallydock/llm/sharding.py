@@ -56,7 +56,12 @@ def assign_shards(
 
 
 def write_shards(
-    rows: DataFrame, folder: str, shards: Sequence[str], *, by: Sequence[str] = ("doc_id",), table_size: int = TABLE_SIZE
+    rows: DataFrame,
+    folder: str,
+    shards: Sequence[str],
+    *,
+    by: Sequence[str] = ("doc_id",),
+    table_size: int = TABLE_SIZE,
 ) -> DataFrame:
     """Write the rows to a new folder with one ``shard=`` folder each, and return them as stored.
 

@@ -54,7 +54,8 @@ def _anchor_entries(windows: Windows, block: pa.RecordBatch) -> list[np.ndarray]
 def _segments_by_document(_: int, entries: np.ndarray) -> Columns:
     keys, starts, leads, lengths = entries[:, np.lexsort(entries[1::-1])]
     edges = run_offsets(keys)
-    return {"key": keys[edges[:-1]], "segments": pa.LargeListArray.from_arrays(edges, starts << 32 | leads << 16 | lengths)}
+    packed = starts << 32 | leads << 16 | lengths
+    return {"key": keys[edges[:-1]], "segments": pa.LargeListArray.from_arrays(edges, packed)}
 
 
 def _candidate_strings(windows: Windows, block: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -192,9 +193,9 @@ def find_repeats(
 ) -> DataFrame:
     """Per row: its id, ``n_bytes``, the maximal repeated ``spans`` of its UTF-8 bytes, and the bytes ``kept``.
 
-    A byte is repeated if it lies in a string of ``min_bytes`` that also starts earlier: in a document with a smaller id,
-    or further left in the same one. Matches never cross documents. A null text is empty, null ids come last, and rows
-    with equal ids are ordered by text, so that of two identical rows one is the repeat. Other columns are ignored.
+    A byte is repeated if it lies in a string of ``min_bytes`` that also starts earlier: in a document with a smaller
+    id, or further left in the same one. Matches never cross documents. A null text is empty, null ids come last, and
+    rows with equal ids are ordered by text, so that of two identical rows one is the repeat. Other columns are ignored.
     ``range_strings`` sizes the tasks of the sort, and does not affect the result.
     """
     marked = _with_spans(keyed(documents, id_column, text_column), min_bytes, range_strings)
@@ -208,8 +209,8 @@ def remove_repeats(
 ) -> DataFrame:
     """The rows without the spans that ``find_repeats`` finds. A character that loses any of its bytes goes wholly.
 
-    Rows that lose all their text are dropped. Those without a repeat, null and empty texts among them, stay as they are,
-    and so do all other columns.
+    Rows that lose all their text are dropped. Those without a repeat, null and empty texts among them, stay as they
+    are, and so do all other columns.
     """
     marked = _with_spans(keyed(documents, id_column, text_column), min_bytes, RANGE_STRINGS)
     # Read as one character per byte: stray continuation bytes at the start, or an unfinished character at the end.

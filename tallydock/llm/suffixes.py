@@ -34,7 +34,8 @@ def origins_of(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _padded_spans(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    return sliding_window_view(content, width)[starts] * (np.arange(width, dtype=np.int16) < lengths.astype(np.int16)[:, None])
+    is_inside = np.arange(width, dtype=np.int16) < lengths.astype(np.int16)[:, None]
+    return sliding_window_view(content, width)[starts] * is_inside
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ def _batches(parts: Iterator[np.ndarray], length: int) -> Iterator[pa.RecordBatc
     def batch_of(ids: np.ndarray) -> pa.RecordBatch:
         padded = np.pad(ids, (0, -len(ids) % length))
         columns = {"input_ids": padded, "attention_mask": np.arange(len(padded)) < len(ids)}
-        return pa.record_batch({name: pa.FixedSizeListArray.from_arrays(flat, length) for name, flat in columns.items()})
+        lists = [pa.FixedSizeListArray.from_arrays(flat, length) for flat in columns.values()]
+        return pa.record_batch(lists, names=list(columns))
 
     size, pending = length * SEQUENCES_PER_BATCH, next(parts)
     for part in itertools.chain([pending[:0]], parts):
@@ -132,7 +133,8 @@ def write_token_files(
         written = store(map_tasks(ranges.deal(ranges.label(corpus)).sortWithinPartitions("key"), write, schema))
         ended = running_totals(written, ["key"], {"end": "n_tokens"})
         start = (F.col("end") - F.col("n_tokens")).alias("start")
-        return stored(ended.select(F.col("id").alias(id_column), start, "n_tokens", "file", "file_start"), f"{folder}/index")
+        index = ended.select(F.col("id").alias(id_column), start, "n_tokens", "file", "file_start")
+        return stored(index, f"{folder}/index")
 
 
 def read_documents(index: DataFrame, folder: str) -> DataFrame:

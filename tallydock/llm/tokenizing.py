@@ -21,7 +21,11 @@ _WORDS_PER_CALL = 2048
 
 # The usual splitting pattern of word-end BPE vocabularies, and the normalizers that go with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 # The last byte but one of each white-space character beyond ASCII.
 _MAY_BE_SPACE = (0xC2, 0x9A, 0x80, 0x81, 0xA0)

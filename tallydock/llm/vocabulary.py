@@ -57,7 +57,8 @@ class Vocabulary:
         spectrum = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
         times, words = (column.to_numpy() for column in spectrum.columns)
         too_rare = times[words.cumsum() > frequent_words].max(initial=0)
-        top = counts.where(F.col("count") > int(too_rare)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        top = counts.where(F.col("count") > int(too_rare)).toArrow()
+        top = top.sort_by([("count", "descending"), ("word", "ascending")])
         frequent = pd.Series(top["count"].to_numpy(), top["word"].to_numpy())
         return cls(counts, counts.sparkSession.sparkContext.broadcast(frequent), int(times @ words), int(words.sum()))
 

@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import itertools
 import json
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ PACKAGE_BYTES = 256 << 20
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 _WARC, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-_INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAMES = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _STRETCH_BYTES = 1 << 20
 _TASK_BYTES = 32 << 20
 
@@ -108,7 +109,7 @@ def find_packages(spark: SparkSession, pattern: str) -> DataFrame:
 def _index_entries(location: str) -> Iterator[tuple]:
     with ZipArchive(location) as package:
         members = package.members()
-        indexes = [member for name, member in members.items() if name.startswith("indexes/") and name.endswith(_INDEX_ENDINGS)]
+        indexes = [member for name, member in members.items() if _INDEX_NAMES.fullmatch(name)]
         if not indexes:
             raise BrokenArchiveError("the package has no index")
         files = {
@@ -130,7 +131,8 @@ def read_index(packages: DataFrame) -> DataFrame:
     """One row per indexed record of each ``package``: its member, URL, type, and offset and length in the package."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries = (entry for batch in batches for location in batch[0].to_pylist() for entry in _index_entries(location))
+        names = (name for batch in batches for name in batch["package"].to_pylist())
+        entries = itertools.chain.from_iterable(map(_index_entries, names))
         return ({"entry": list(some)} for some in itertools.batched(entries, 10_000))
 
     locations = packages.select("package").dropna().distinct()
@@ -167,7 +169,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit)
-    responses = others.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns)
+    responses = others.select("record_id", "page_id", *columns).toDF("refers_to_record", "refers_to", *columns)
     revisits = records.where(is_revisit).drop(*columns)
     resolved = balanced_join(revisits, responses.dropDuplicates(["refers_to_record"]), ["refers_to_record"], "left")
     return others.unionByName(resolved, allowMissingColumns=True)

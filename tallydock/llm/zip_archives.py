@@ -109,7 +109,8 @@ class ZipArchive:
         count, length, offset = self._directory()
         directory, at, members = self.read(offset, length), 0, {}
         for _ in range(count):
-            flags, method, stored_size, size, name_length, extra_length, comment, header = _fields(_ENTRY, directory, at)
+            entry = _fields(_ENTRY, directory, at)
+            flags, method, stored_size, size, name_length, extra_length, comment, header = entry
             extra_at = at + _ENTRY[1].size + name_length
             name = directory[extra_at - name_length : extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
             if flags & _ENCRYPTED:

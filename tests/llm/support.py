@@ -62,7 +62,8 @@ def odd_documents() -> list[tuple]:
 
 def as_table(rows: list[tuple], names=("doc_id", "text")) -> pa.Table:
     """The rows as two columns, followed by columns with clashing names."""
-    columns = {names[0]: pa.array([row[0] for row in rows], pa.int64()), names[1]: pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    columns = dict(zip(names, (ids, texts)))
     return pa.table(columns | {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING})
 
 
@@ -73,7 +74,8 @@ def frame(spark: SparkSession, rows: list[tuple], names=("doc_id", "text")) -> D
 def write_corpus(folder: Path, rows: list[tuple]) -> str:
     """A folder of tables in which the rows are the documents and the pages, and every document is labelled good."""
     documents, pages = as_table(rows), as_table(rows, ("page_id", "html"))
-    urls = [(None, "", "https://www.example.org/a b\r\nWARC-Type: x", "http://example.com/é")[i % 4] for i in range(len(rows))]
+    odd_urls = None, "", "https://www.example.org/a b\r\nWARC-Type: x", "http://example.com/é"
+    urls = [odd_urls[i % 4] for i in range(len(rows))]
     tables = {
         "documents": documents.append_column("n_chars", pa.nulls(len(rows), pa.int64())),
         "pages": pages.append_column("url", pa.array(urls, pa.string())),

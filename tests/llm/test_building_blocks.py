@@ -16,7 +16,8 @@ from tests.llm.support import bag, frame, in_order, odd_documents
 
 
 def test_words_have_equal_hashes_exactly_when_they_are_equal():
-    texts = [text for _, text in odd_documents()] + ["a a\x00 abcdefgh ABCDEFGH abcdefghi 12345678abcdefgh abcdefgh12345678"]
+    texts = [text for _, text in odd_documents()]
+    texts.append("a a\x00 abcdefgh ABCDEFGH abcdefghi 12345678abcdefgh abcdefgh12345678")
     hashes, offsets = word_hashes(pa.array(["skipped", *texts]).slice(1))
     words = [(text or "").encode().lower().split() for text in texts]
     assert np.diff(offsets).tolist() == list(map(len, words))
@@ -33,7 +34,8 @@ def test_any_longs_survive_packing():
 def test_entries_reach_their_shard_in_one_hop_or_several(spark, fan_out):
     exchange = Exchange(20, fan_out)
     cells = map_blocks(spark.range(500), lambda block: exchange.send([block[0]], block[0].to_numpy() % 19), CELLS)
-    arrived = exchange.gather(cells, 1, lambda shard, got: {"shard": [shard], "ids": [sorted(got[0])]}, "shard int, ids array<long>")
+    schema = "shard int, ids array<long>"
+    arrived = exchange.gather(cells, 1, lambda shard, got: {"shard": [shard], "ids": [sorted(got[0])]}, schema)
     assert dict(arrived.collect()) == {shard: list(range(shard, 500, 19)) for shard in range(19)} | {19: []}
 
 

@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     assert dict(packed.collect()) == dict(zip(left, map(len, token_ids(WORD_TOKENIZER, list(left.values())))))
 
 
-@pytest.mark.parametrize(("tables", "packed"), [("odd_corpus", {None: 1, -(2**63): 1, 0: 1, 10: 2}), ("empty_corpus", {})])
+@pytest.mark.parametrize(
+    ("tables", "packed"), [("odd_corpus", {None: 1, -(2**63): 1, 0: 1, 10: 2}), ("empty_corpus", {})]
+)
 def test_the_whole_pipeline_takes_odd_and_empty_tables(spark, request, tables, packed):
     firsts = run(spark, request.getfixturevalue(tables)).where("start = 0")
     assert Counter(row.doc_id for row in firsts.collect()) == packed

@@ -58,7 +58,8 @@ def scattered(spark):
 
 
 def test_scores_match_the_plain_formulas(spark, corpus):
-    rows = [(id_, id_ is not None and zlib.crc32(str(id_).encode()) % 5 == 1, text) for id_, text in documents_in(corpus)]
+    documents = documents_in(corpus)
+    rows = [(id_, id_ is not None and zlib.crc32(str(id_).encode()) % 5 == 1, text) for id_, text in documents]
     training = [text for _, held_out, text in rows if not held_out]
     counts, score = Counter(token for text in training for token in tokens_of(text)), plain_scorer(training, ORDER)
     total = counts.total() + 0.5 * (len(counts) + 1)
@@ -67,7 +68,8 @@ def test_scores_match_the_plain_formulas(spark, corpus):
         seen = [counts[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 0.5) / total) for count in seen)
         expected.append((id_, held_out, len(seen), sum(map(bool, seen)), counts.total(), base, score(text)))
-    actual, expected = (sorted(side, key=lambda row: str(row[:5])) for side in (katz_scores(spark, corpus).collect(), expected))
+    actual = sorted(katz_scores(spark, corpus).collect(), key=lambda row: str(row[:5]))
+    expected.sort(key=lambda row: str(row[:5]))
     assert [row[:5] for row in actual] == [row[:5] for row in expected]
     assert [row[5:] for row in actual] == [pytest.approx(row[5:], rel=1e-9) for row in expected]
 
@@ -90,7 +92,8 @@ def test_the_stored_probabilities_after_any_context_sum_to_one(scattered):
         for number, partition in enumerate(partitions[len(grams) - 1]):
             here = np.ascontiguousarray(grams[:, homes == number])
             seen = partition.probabilities(here)
-            result[homes == number] = np.where(seen, seen, partition.backoff_weights(here[:-1]) * result[homes == number])
+            backed_off = partition.backoff_weights(here[:-1]) * result[homes == number]
+            result[homes == number] = np.where(seen, seen, backed_off)
         return result
 
     unknown = -1
@@ -101,7 +104,7 @@ def test_the_stored_probabilities_after_any_context_sum_to_one(scattered):
 
 
 def test_discounts_worked_by_hand():
-    # Counts above 5 keep 6 * 5 / 120 = 1/4 of the singletons' mass, so the first factor is (2 * 40 / 120 - 1/4) / (3/4).
+    # The untouched share is 6 * 5 / 120 = 1/4, so the first factor is (2 * 40 / 120 - 1/4) / (3/4).
     factors = good_turing_discounts({1: 120, 2: 40, 3: 20, 4: 12, 5: 8, 6: 5})
     assert factors == pytest.approx([1, 5 / 9, 2 / 3, 11 / 15, 7 / 9, 2 / 3, 1])
     assert good_turing_discounts({}) == good_turing_discounts({1: 3}) == [1] * 7

@@ -53,7 +53,8 @@ def test_chains_large_groups_and_a_common_passage_lose_no_link(spark):
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(1, 100)
-    rows = [(3, text), (3, text), (4, text.upper().replace("SS", "ß").replace("É", "é").replace("Ñ", "ñ")), (None, edited(text, 2, 0)), (5, None), (6, " ")]
+    shouted = text.encode().upper().decode()
+    rows = [(3, text), (3, text), (4, shouted), (None, edited(text, 2, 0)), (5, None), (6, " ")]
     assert bag(drop_near_duplicates(frame(spark, rows))) == bag(frame(spark, [(3, text), (5, None)]))
 
 

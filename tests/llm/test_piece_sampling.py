@@ -25,7 +25,8 @@ def segmentations(library, text: str) -> list[tuple]:
     if not text:
         return [()]
     firsts = ((library.piece_to_id(text[:end]), text[end:]) for end in range(1, len(text) + 1))
-    return [(first, *more) for first, rest in firsts if first != library.unk_id() for more in segmentations(library, rest)]
+    known = ((first, rest) for first, rest in firsts if first != library.unk_id())
+    return [(first, *more) for first, rest in known for more in segmentations(library, rest)]
 
 
 def test_the_library_decodes_every_sample_to_its_text(spark, library, corpus):
@@ -58,7 +59,8 @@ def test_samples_follow_the_exact_distribution_over_all_segmentations(library):
 
 def test_a_sample_depends_on_key_and_seed_but_not_on_partitioning(spark):
     def sampled(rows, seed=0):
-        return Counter((row.doc_id, tuple(row.piece_ids or ())) for row in sample_pieces(rows, MODEL, seed=seed).collect())
+        samples = sample_pieces(rows, MODEL, seed=seed).collect()
+        return Counter((row.doc_id, tuple(row.piece_ids or ())) for row in samples)
 
     documents = frame(spark, odd_documents())
     assert sampled(documents) == sampled(frame(spark, odd_documents()[::-1]).coalesce(1)) != sampled(documents, seed=1)

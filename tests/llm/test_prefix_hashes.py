@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock.llm.prefix_hashes import PrefixHashes, common_extensions, fingerprint_texts
-from tests.llm.support import bag, frame, odd_documents
+from tests.llm.support import bag, frame, in_order, odd_documents
 
 
 def test_spans_and_extensions_match_direct_comparison():
@@ -30,7 +30,8 @@ def test_a_span_far_into_a_very_long_text_equals_a_short_text():
 
 
 @pytest.mark.parametrize(
-    ("a", "b", "likeness"), [("", "", 1), ("", "a", 0), ("abcd", "abcd", 1), ("abcd", "abxd", 0.75), ("aa", "aaaa", 0.5)]
+    ("a", "b", "likeness"),
+    [("", "", 1), ("", "a", 0), ("abcd", "abcd", 1), ("abcd", "abxd", 0.75), ("aa", "aaaa", 0.5)],
 )
 def test_likeness(a, b, likeness):
     assert PrefixHashes(a).likeness(PrefixHashes(b)) == likeness
@@ -40,7 +41,8 @@ def test_likeness(a, b, likeness):
 def test_every_row_gets_the_fingerprint_of_its_whole_text(spark, rows):
     doubled = frame(spark, rows).withColumn("twice", F.repeat("text", 2))
     result = bag(fingerprint_texts(doubled, compare_with=["twice"]), "doc_id", "n_chars", "fingerprint", "near_twice")
-    expected = [(id_, len(text or ""), PrefixHashes(text or "").fingerprint(), 0.5 if text else 1.0) for id_, text in rows]
+    filled = in_order(rows)
+    expected = [(id_, len(text), PrefixHashes(text).fingerprint(), 0.5 if text else 1.0) for id_, text in filled]
     assert sorted(result.elements(), key=str) == sorted(expected, key=str)
 
 

@@ -31,7 +31,10 @@ def test_conjunctions_are_recovered_despite_wrong_labels():
     is_bad = (x > 0.7) & (y <= 0.4) | (z > 0.9)
     examples = Examples({"x": x, "y": y, "z": z, "noise": noise}, ~is_bad ^ (chance.random(4000) < 0.03))
     learned = learn_decision_list(examples)
-    found = {frozenset((c.feature, c.comparison, round(c.threshold, 1)) for c in rule.conditions) for rule in learned.rules}
+    found = {
+        frozenset((test.feature, test.comparison, round(test.threshold, 1)) for test in rule.conditions)
+        for rule in learned.rules
+    }
     assert found == {frozenset({("x", ">", 0.7), ("y", "<=", 0.4)}), frozenset({("z", ">", 0.9)})}
     assert learned.default
 

@@ -34,7 +34,8 @@ def sequence_sizes(pieces: list) -> list[int]:
 
 def test_every_token_lies_in_exactly_one_piece(spark, corpus):
     documents, pieces = documents_in(corpus), packed_pieces(spark, corpus).collect()
-    encoded = [(id_, ids) for (id_, _), ids in zip(documents, token_ids(WORD_TOKENIZER, [text for _, text in documents]))]
+    all_ids = token_ids(WORD_TOKENIZER, [text for _, text in documents])
+    encoded = [(id_, ids) for (id_, _), ids in zip(documents, all_ids)]
     by_document = {(id_, len(ids)): np.array(ids, "<u4") for id_, ids in encoded}
     assert all(p.ids_crc32 == zlib.crc32(by_document[p.doc_id, p.doc_tokens][p.start :][: p.length]) for p in pieces)
     covered = Counter((p.doc_id, p.doc_tokens, p.start + i) for p in pieces for i in range(p.length))
@@ -55,7 +56,8 @@ def test_many_shards_and_copies_pack_tightly_and_the_same_every_time(spark):
 
 def test_neighbours_in_a_sequence_share_a_topic(spark):
     rows = [(i, " ".join(random.Random(i).choices(TOPICS[i % 3].split(), k=20))) for i in range(90)]
-    pieces = pack_by_retrieval(frame(spark, rows), TOKENIZER, END_ID, sequence_length=100).orderBy("sequence_id", "offset")
+    packed = pack_by_retrieval(frame(spark, rows), TOKENIZER, END_ID, sequence_length=100)
+    pieces = packed.orderBy("sequence_id", "offset")
     within = [(a, b) for a, b in itertools.pairwise(pieces.collect()) if a.sequence_id == b.sequence_id]
     assert sum(a.doc_id % 3 != b.doc_id % 3 for a, b in within) <= 4 < len(within) / 10
 
@@ -63,7 +65,8 @@ def test_neighbours_in_a_sequence_share_a_topic(spark):
 def test_scores_match_the_formula():
     chance = np.random.default_rng(0)
     documents = [(chance.zipf(1.3, chance.integers(1, 80)) % 5000).tolist() for _ in range(50)]
-    holders, mean = Counter(term for document in documents for term in set(document)), np.mean(list(map(len, documents)))
+    holders = Counter(term for document in documents for term in set(document))
+    mean = np.mean([len(document) for document in documents])
 
     def weight(term: int, document: list) -> float:
         rarity, times = math.log(1 + (50 - holders[term] + 0.5) / (holders[term] + 0.5)), document.count(term)

@@ -18,7 +18,9 @@ def test_a_further_shard_moves_little_besides_its_own_share():
     assert sum(old != new != "shard-00050" for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
 
 
-@pytest.mark.parametrize(("shards", "size"), [([], 7), (["a", "a"], 7), (["a"], 9), (list("abc"), 2), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [([], 7), (["a", "a"], 7), (["a"], 9), (list("abc"), 2), (["a"], 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         lookup_table(shards, size)

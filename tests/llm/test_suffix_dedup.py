@@ -24,7 +24,8 @@ def plain_repeats(rows: list[tuple], size: int):
             if content[start : start + size] in seen:
                 is_kept[start : start + size] = bytes(size)
             seen.add(content[start : start + size])
-        yield id_, content, [run.span() for run in re.finditer(b"\x00+", is_kept)], bytes(itertools.compress(content, is_kept))
+        spans = [run.span() for run in re.finditer(b"\x00+", is_kept)]
+        yield id_, content, spans, bytes(itertools.compress(content, is_kept))
 
 
 def test_results_match_remembering_every_window(spark, corpus):

@@ -19,7 +19,8 @@ AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎   　.,'sAΣé1à̸́<", "'ll",
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name):
-    encoder, library = DocumentEncoder.load(spark, tokenizer_file(name), END_ID), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    encoder, library = DocumentEncoder.load(spark, path, END_ID), Tokenizer.from_file(path)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join) | st.text(), min_size=1, max_size=8))
@@ -44,7 +45,8 @@ def test_documents_read_back_as_the_library_encodes_them(spark, corpus):
     encoded = token_ids(BYTE_TOKENIZER, [text for _, text in documents])
     starts = itertools.accumulate(map(len, encoded), initial=0)
     expected = Counter(
-        (id_, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (id_, _), start, ids in zip(documents, starts, encoded)
+        (id_, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for (id_, _), start, ids in zip(documents, starts, encoded)
     )
     assert bag(token_file_contents(spark, corpus)) == expected
 
@@ -53,7 +55,12 @@ def test_many_files_hold_one_masked_stream_that_is_read_without_copying(spark, t
     rows, folder = [(i, prose(i, 5 * i)) for i in range(60)], str(tmp_path / "tokens")
     encoded = token_ids(BYTE_TOKENIZER, [text for _, text in rows])
     index = write_token_files(
-        frame(spark, rows[::-1]), folder, tokenizer_file(BYTE_TOKENIZER), END_ID, sequence_length=7, text_bytes_per_file=9000
+        frame(spark, rows[::-1]),
+        folder,
+        tokenizer_file(BYTE_TOKENIZER),
+        END_ID,
+        sequence_length=7,
+        text_bytes_per_file=9000,
     )
     files = [TokenFile(f"{folder}/{name}") for (name,) in sorted(bag(index, "file"))]
     allocated = pa.total_allocated_bytes()

@@ -16,7 +16,7 @@ from tests.llm.support import bag, prose, stated, write_corpus
 from tests.support import assert_same
 
 LARGE, SMALL = "é" * 500, "x" * 999
-COPIES = [(1, LARGE), (30, LARGE), (30, LARGE), (None, LARGE), (4, LARGE), (5, SMALL), (6, SMALL), (7, "\r\n\r\nWARC/1.1\r\n")]
+COPIES = [(page_id, LARGE) for page_id in (1, 30, 30, None, 4)] + [(5, SMALL), (6, SMALL), (7, "\r\n\r\nWARC/1.1\r\n")]
 
 # A record made up for the tests, as another program might write it.
 FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
@@ -46,7 +46,8 @@ def test_copies_revisit_the_largest_id_from_exactly_1000_bytes(spark, as_if_larg
 
 def test_packages_are_sound_zip_files_and_give_every_payload_back(spark, tmp_path):
     rows = COPIES + [(100 + i, prose(i, 300)) for i in range(10)]
-    packages = write_packages(read_table(spark, write_corpus(tmp_path, rows), "pages"), f"{tmp_path}/out", package_bytes=4000)
+    pages = read_table(spark, write_corpus(tmp_path, rows), "pages")
+    packages = write_packages(pages, f"{tmp_path}/out", package_bytes=4000)
     assert packages.count() > 2
     for path in (tmp_path / "out").glob("*.wacz"):
         with zipfile.ZipFile(path) as package:
