@@ -31,13 +31,18 @@ _CHUNK_ENTRIES = 1 << 19
 CellReader = Callable[[int, Iterator[bytes]], Iterable[Columns]]
 
 
+def _compressor() -> zstandard.ZstdCompressor:
+    """The bytes of a field have a skewed distribution but few repeats, so little effort goes into finding those."""
+    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(1, hash_log=6))
+
+
 def pack(entries: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress a matrix of longs that has one row per field and one column per entry.
 
     Each byte of each field is coded by itself, which suits small numbers. Those beyond 32 bits follow in full.
     """
     narrow = np.minimum(entries.view(np.uint64), _WIDE).astype("<u4", order="C")
-    stream = (compressor or zstandard.ZstdCompressor(1)).compressobj()
+    stream = (compressor or _compressor()).compressobj()
     parts = [stream.compress(np.array(entries.shape, "<i8").tobytes())]
     for field in narrow.view(np.uint8):
         for byte in range(4):
@@ -84,7 +89,7 @@ def _to_cells(entries: np.ndarray, shards: np.ndarray, span: int) -> Columns:
         entries, shards = np.vstack([entries, shards]), shards // span
     # The targets of one hop are few and consecutive, so their low 16 bits tell them apart and allow a radix sort.
     order = np.argsort(shards.astype(np.uint16), kind="stable")
-    shards, compressor = shards[order], zstandard.ZstdCompressor(1)
+    shards, compressor = shards[order], _compressor()
     edges = run_offsets(shards)
     cells = [pack(entries.take(order[start:end], axis=1), compressor) for start, end in itertools.pairwise(edges)]
     return {"shard": shards[edges[:-1]], "cell": cells}

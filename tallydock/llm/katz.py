@@ -28,6 +28,9 @@ from tallydock.sources.scratch import Store, new_folder, scratch, stored
 ORDER = 3
 MAX_SPREAD_CONTEXTS = 100_000
 
+# Scores travel as whole units in two parts. Those compress well, and add up to the same in any order.
+_SCORE_UNIT = 2.0**-36
+_LOW_UNITS = 1 << 24
 _USUAL_TOKENS = 1000
 _COUNTED = (
     "partition int, counts binary, common array<struct<gram: long, times: long>>, "
@@ -53,15 +56,16 @@ def _send_counts(vocabulary: Vocabulary, table: Table, block: pa.RecordBatch) ->
 def _count_partition(table: Table, common_from: int, number: int, arrived: np.ndarray) -> Columns:
     """Sum one partition's counts. Also list its common n-grams, and tally it by spread context and small count."""
     entries = _merged(arrived[:-1], arrived[-1])
-    # A rough order by ids is enough to make the stored columns compress well.
-    entries = entries.take(np.argsort(reduce(lambda key, ids: key << 21 | ids & 0x1FFFFF, entries[:-1][:3])), axis=1)
+    # In rough order of ids, and with the first as differences, the stored columns compress well.
+    short_ids = np.minimum(entries[:-1][:3], entries[:-1][:3] & 0xFFFFF | 0x100000)
+    entries = entries.take(np.argsort(reduce(lambda key, ids: key << 21 | ids, short_ids)), axis=1)
     grams, counts, levels = entries[:-1], entries[-1], MAX_DISCOUNTED + 3
     common = np.flatnonzero(counts >= common_from)
     bins = (table.spread_index.get_indexer(hashes_of(grams[:-1])) + 1) * levels + np.minimum(counts, levels - 1)
     n_grams, times = np.bincount(bins), np.bincount(bins, counts).astype(np.int64)
     return {
         "partition": [number],
-        "counts": [pack(entries)],
+        "counts": [pack(np.vstack([np.diff(grams[0], prepend=0), entries[1:]]))],
         "common": [list(zip(hashes_of(grams[:, common]).view(np.int64), counts[common]))],
         "tally": [[(i // levels - 1, i % levels, n_grams[i], times[i]) for i in np.flatnonzero(n_grams)]],
     }
@@ -146,8 +150,8 @@ def _score_tokens(
         backing_off = tokens.take(unseen, axis=1)
         factors[unseen] = partition.backoff_weights(backing_off[:-2])
         document, examples = groups_of(tokens[-1])
-        keys, sums = tokens[-1, examples], np.bincount(document, np.log10(factors))
-        scores = home.send([keys, sums.view(np.int64)], home.shard_of(mix(keys)))
+        keys, costs = tokens[-1, examples], np.bincount(document, np.rint(np.log10(factors) / -_SCORE_UNIT))
+        scores = home.send([keys, *np.divmod(costs, _LOW_UNITS)], home.shard_of(mix(keys)))
         yield {"home": scores["shard"], "scores": scores["cell"]}
         if lower:
             yield lower.exchange.send(backing_off[1:], lower.partition_of(backing_off[1:-1]))
@@ -166,7 +170,8 @@ def _partial_scores(tokens: DataFrame, tables: list[Table], home: Exchange, stor
 
 def _total_scores(_: int, parts: np.ndarray) -> Columns:
     document, examples = groups_of(parts[0])
-    return {"key": parts[0, examples], "score": np.bincount(document, parts[1].view(np.float64))}
+    high, low = (np.bincount(document, units) for units in parts[1:])
+    return {"key": parts[0, examples], "score": 0.0 - (high * _LOW_UNITS + low) * _SCORE_UNIT}
 
 
 @dataclass(frozen=True)
@@ -225,8 +230,8 @@ class KatzModel:
         parts_each = min(sum(table.partitions for table in self.tables), _USUAL_TOKENS)
         home = Exchange(parts_for(documents.sparkSession, corpus.count() * parts_each, SHARD_ENTRIES))
         with scratch(documents.sparkSession) as store:
-            baseline = store(self.vocabulary.baseline(corpus, store))
             parts = _partial_scores(tokens, self.tables, home, store)
-            scores = home.gather(parts, 2, _total_scores, "key long, score double")
+            scores = store(home.gather(parts, 3, _total_scores, "key long, score double"))
+            baseline = self.vocabulary.baseline(corpus, store)
             scored = stored(corpus.select("key", "id").join(baseline, "key").join(scores, "key"))
         return scored.drop("key").withColumnRenamed("id", id_column)

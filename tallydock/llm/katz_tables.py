@@ -76,6 +76,7 @@ class Partition:
     def __init__(self, table: Table, number: int):
         self._table, self._number = table, number
         entries = unpack(table.read("counts", number))
+        entries[0] = entries[0].cumsum()
         self.grams, counts = entries[:-1], entries[-1]
         self._context_hashes = hashes_of(self.grams[:-1])
         self.context_of, self._contexts = pd.factorize(self._context_hashes)
