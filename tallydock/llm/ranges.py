@@ -4,10 +4,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.llm.arrays import offsets_of
 from tallydock.llm.tasks import parts_for
 
 MAX_RANGES = 100_000
@@ -48,3 +50,10 @@ class Ranges:
     def deal(self, labelled: DataFrame) -> DataFrame:
         """Give each ``block`` a partition of its own."""
         return labelled.repartitionById(len(self), "block")
+
+
+def with_total_before(labelled: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum of an aggregate over all earlier ranges. It has one value per range, so it can be broadcast."""
+    totals = labelled.groupBy("block").agg(amount).toArrow().sort_by("block")
+    before = pa.table({"block": totals[0], name: offsets_of(totals[1].to_numpy())[:-1]})
+    return labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(before)), "block")

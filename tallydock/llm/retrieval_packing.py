@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import from_binary, mix, offsets_of, to_binary
+from tallydock.llm.arrays import from_binary, mix, to_binary
 from tallydock.llm.bm25 import Bm25Index
 from tallydock.llm.corpus import keyed, type_of
-from tallydock.llm.ranges import Ranges
+from tallydock.llm.ranges import Ranges, with_total_before
 from tallydock.llm.tasks import Columns, blocks, map_blocks, map_tasks
 from tallydock.llm.tokenizing import DocumentEncoder
 from tallydock.sources.scratch import stored
@@ -99,12 +99,8 @@ def pack_by_retrieval(
     schema = f"key long, {own_id}, place long, doc_tokens long, ids binary"
     encoded = stored(map_blocks(corpus, partial(_encode, encoder), schema))
     ranges = Ranges.of(encoded, "place", F.col("doc_tokens"), shard_tokens * _SHARDS_PER_TASK)
-    labelled = ranges.label(encoded)
-
-    # One row per range, of which there are at most MAX_RANGES.
-    sizes = labelled.groupBy("block").agg(F.ceil(F.sum("doc_tokens") / sequence_length)).toArrow().sort_by("block")
-    firsts = pa.table({"block": sizes[0], "first_sequence": offsets_of(sizes[1].to_numpy())[:-1]})
-    dealt = ranges.deal(labelled.join(F.broadcast(spark.createDataFrame(firsts)), "block"))
+    n_sequences = F.ceil(F.sum("doc_tokens") / sequence_length)
+    dealt = ranges.deal(with_total_before(ranges.label(encoded), n_sequences, "first_sequence"))
     schema = f"{own_id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     pack = partial(_pack, encoder.dtype, sequence_length, shard_tokens)
     return map_tasks(dealt.sortWithinPartitions("place", "key"), pack, schema).withColumnRenamed("id", id_column)

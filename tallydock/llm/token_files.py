@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import offsets_of, run_offsets, to_binary
 from tallydock.llm.corpus import keyed, type_of
-from tallydock.llm.ranges import RANGE_BYTES, Ranges
+from tallydock.llm.ranges import RANGE_BYTES, Ranges, with_total_before
 from tallydock.llm.tasks import Columns, blocks, locate, map_tasks
 from tallydock.llm.tokenizing import DocumentEncoder
-from tallydock.operators.running import running_totals
 from tallydock.sources.scratch import new_folder, scratch, stored
 
 SEQUENCE_LENGTH = 2048
@@ -131,9 +130,9 @@ def write_token_files(
     schema = f"block int, key long, id {type_of(corpus, 'id')}, n_tokens long, file string, file_start long"
     with scratch(spark) as store:
         written = store(map_tasks(ranges.deal(ranges.label(corpus)).sortWithinPartitions("key"), write, schema))
-        ended = running_totals(written, ["key"], {"end": "n_tokens"})
-        start = (F.col("end") - F.col("n_tokens")).alias("start")
-        index = ended.select(F.col("id").alias(id_column), start, "n_tokens", "file", "file_start")
+        placed = with_total_before(written, F.sum("n_tokens"), "before")
+        start = (F.col("before") + F.col("file_start")).alias("start")
+        index = placed.select(F.col("id").alias(id_column), start, "n_tokens", "file", "file_start")
         return stored(index, f"{folder}/index")
 
 
