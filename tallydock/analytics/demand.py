@@ -21,7 +21,7 @@ from tallydock.sources.files import materialize
 _log = logging.getLogger(__name__)
 
 BASELINE_MONTHS = 3
-HALF_LIFE_MONTHS = 24
+HALF_LIFE_MONTHS = 48
 WAVE_PRIOR_LINES = 25
 
 _QUARTER_START = month_start(REPORTING_DATE, -2)

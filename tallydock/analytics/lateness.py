@@ -10,13 +10,14 @@ import math
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.periods import REPORTING_DATE, month_start
 from tallydock.functions.service import LEAD_DAYS, ON_TIME
 from tallydock.model.inputs import Inputs
 from tallydock.operators.joins import Join, join_for
+from tallydock.operators.running import in_blocks, running_totals
 from tallydock.sources.files import materialize
 
 _log = logging.getLogger(__name__)
@@ -24,16 +25,15 @@ _log = logging.getLogger(__name__)
 # What is known when a line is placed, and how many lines it takes for a value to earn half of its raw effect.
 # The largest table of effects comes last, so that fitting never has to join it.
 FACTORS = {
-    "lead_days": (LEAD_DAYS, 500),
-    "due_weekday": ("weekday(agreed_delivery_date)", 500),
+    "lead_days": (LEAD_DAYS, 1000),
+    "due_weekday": ("weekday(agreed_delivery_date)", 1000),
     "product": ("trim(product_id)", 1000),
     "customer": ("trim(customer_id)", 25),
 }
-HALF_LIFE_DAYS = 365
+HALF_LIFE_DAYS = 730
 
 _MIN_WEIGHT = 1e-6
 _MAX_LOG_ODDS = 12
-_SCORE_BINS = 10_000
 _QUARTER_START = month_start(REPORTING_DATE, -2)
 
 
@@ -86,9 +86,9 @@ class LatenessModel:
         def loss(probability: str) -> Column:
             return F.expr(f"-sum(ln(IF(late = 1, {probability}, 1 - {probability})))")
 
-        bins = (
+        per_score = materialize(
             scored.where("late IS NOT NULL")
-            .groupBy(F.floor(F.col("late_probability") * _SCORE_BINS).alias("bin"))
+            .groupBy("late_probability")
             .agg(
                 F.expr("sum(double(late)) AS n_late"),
                 F.expr("sum(1D - late) AS n_punctual"),
@@ -96,7 +96,8 @@ class LatenessModel:
                 loss(f"{self.late_share!r}D").alias("constant_loss"),
             )
         )
-        return bins.withColumn("punctual_so_far", F.sum("n_punctual").over(Window.orderBy("bin"))).selectExpr(
+        order = ["late_probability"]
+        return running_totals(in_blocks(per_score, order), order, {"punctual_so_far": "n_punctual"}).selectExpr(
             "bigint(zeroifnull(sum(n_late + n_punctual))) AS judged_lines",
             "try_divide(sum(n_late * (punctual_so_far - n_punctual / 2)), sum(n_late) * sum(n_punctual)) AS roc_auc",
             "sum(loss) / sum(n_late + n_punctual) AS log_loss",

@@ -13,7 +13,7 @@ from tallydock.operators.joins import look_up
 from tallydock.reports.monthly import monthly_tallies
 from tallydock.sources.files import materialize
 
-HALF_LIFE_MONTHS = 12
+HALF_LIFE_MONTHS = 48
 PRIOR_LINES = 12
 
 

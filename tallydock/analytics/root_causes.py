@@ -1,13 +1,17 @@
 """The few combinations of city, chain, product, week and promised lead time that best explain OTIF misses.
 
-Every combination is counted in one pass. The one whose misses are least likely to be chance is picked, its lines
-are taken out of all counts, and the search goes on among the rest. So a bad chain is not reported again under its
-city, or once for each of its products.
+Lines are summed once into cells, and the cells are searched level by level, one more factor at a time. The combination
+whose misses are least likely to be chance is picked, its lines are taken out of all counts, and the search goes on
+among the rest. So a bad chain is not reported again under its city, or once for each of its products.
+
+A refinement has no more misses than the combination it refines, and can at best consist of nothing else. A combination
+is therefore refined only if that best case would beat the strongest one known, which can never lose the winner.
 """
 
+import math
 import operator
+from bisect import bisect_left
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +19,64 @@ from pyspark.sql import functions as F
 from tallydock.functions.ratios import rate
 from tallydock.functions.service import LEAD_DAYS, sums
 from tallydock.model.inputs import Inputs
-from tallydock.operators.joins import look_up
+from tallydock.operators.joins import KeySet, look_up
 from tallydock.sources.files import materialize
 
 FACTORS = ("city", "chain", "product_id", "week", "lead_days")
 
-# The least support and log-likelihood ratio of a cause. Among millions of combinations, chance alone reaches 15.
-MIN_MISSES = 10
+# The least log-likelihood ratio of a cause. Among millions of combinations, chance alone reaches 15.
 MIN_EVIDENCE = 20
 
-
-def _combinations(outcomes: DataFrame, depth: int) -> DataFrame:
-    """Lines and misses for every combination of up to ``depth`` known factor values. Null stands for any value."""
-    subsets = [list(subset) for size in range(1, depth + 1) for subset in combinations(FACTORS, size)]
-    nulls = " + ".join(f"int({factor} IS NULL)" for factor in FACTORS)
-    return (
-        outcomes.groupingSets(subsets, *FACTORS)
-        .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(missed) AS misses"), F.grouping_id().alias("left_open"))
-        .where(f"bit_count(left_open) = {nulls}")
-        .drop("left_open")
+# Combinations grow in this order. Factors with many values come first, since they rule out the most.
+_BITS = {factor: 1 << at for at, factor in enumerate(("product_id", "chain", "week", "city", "lead_days"))}
+_CHOSEN_VALUES = [f"IF(chosen & {_BITS[factor]} > 0, {factor}, NULL)" for factor in FACTORS]
+_COUNTS = ("n_lines", "misses")
+_SEARCH_MARGIN = 8
+
+
+def _cells(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    described = lines.selectExpr(
+        "customer_id",
+        "trim(product_id) AS product_id",
+        "trunc(order_placement_date, 'week') AS week",
+        f"{LEAD_DAYS} AS lead_days",
+        "1L AS n_lines",
+        "IF(otif, 0L, 1L) AS misses",
     )
+    per_customer = described.groupBy("customer_id", "product_id", "week", "lead_days").agg(*sums(*_COUNTS))
+    located = look_up(per_customer, customers, "customer_id", "city", "customer_name AS chain")
+    return located.groupBy(*FACTORS).agg(*sums(*_COUNTS))
+
+
+def _with_one_more_factor(rows: DataFrame) -> DataFrame:
+    """Each cell once for every later factor that it has a value for, with that factor added to those ``chosen``."""
+    larger = ", ".join(f"IF({bit} > chosen AND {name} IS NOT NULL, chosen + {bit}, 0)" for name, bit in _BITS.items())
+    return rows.selectExpr(*FACTORS, *_COUNTS, f"explode(array({larger})) AS chosen").where("chosen > 0")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """Lines and misses per combination of ``chosen`` factor values. Null stands for any value."""
+    values = (F.expr(f"{value} AS {factor}") for value, factor in zip(_CHOSEN_VALUES, FACTORS))
+    return rows.groupBy("chosen", *values).agg(*sums(*_COUNTS))
+
+
+def _search(cells: DataFrame, depth: int, least_misses: int) -> DataFrame:
+    """Every combination of up to ``depth`` factors that has at least so many misses."""
+    rows, levels = cells.withColumn("chosen", F.lit(0)), []
+    identity = F.expr(f"xxhash64(chosen, {', '.join(_CHOSEN_VALUES)}) AS combination")
+    while len(levels) < depth and not (levels and levels[-1].isEmpty()):
+        rows = _with_one_more_factor(rows)
+        levels.append(materialize(_summed(rows).where(F.col("misses") >= least_misses)))
+        rows = KeySet(levels[-1].select(identity), ["combination"]).among(rows.select("*", identity))
+    return reduce(DataFrame.union, levels)
+
+
+def _without(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """The candidates once some cells are taken out of their counts."""
+    subsets = [row.chosen for row in candidates.select("chosen").distinct().collect()]
+    taken = _summed(cells.withColumn("chosen", F.explode(F.lit(subsets))))
+    both = candidates.union(taken.selectExpr("chosen", *FACTORS, "-n_lines", "-misses"))
+    return both.groupBy("chosen", *FACTORS).agg(*sums(*_COUNTS)).where("misses > 0")
 
 
 def _log_likelihood(misses: str, lines: str) -> str:
@@ -43,6 +85,17 @@ def _log_likelihood(misses: str, lines: str) -> str:
     return f"({' + '.join(terms)})"
 
 
+def _misses_needed(evidence: float, lines: int, misses: int) -> int:
+    """The fewest misses with which a combination could reach some evidence, among lines with the given totals."""
+
+    def log_likelihood(taken: int) -> float:
+        return sum(n * math.log(n / (lines - taken)) for n in (misses - taken, lines - misses) if n)
+
+    first_enough = bisect_left(range(misses + 1), evidence, key=lambda taken: log_likelihood(taken) - log_likelihood(0))
+    # One fewer, so that rounding cannot matter.
+    return max(first_enough - 1, 1)
+
+
 def _strongest(candidates: DataFrame, lines: int, misses: int) -> DataFrame:
     """The candidate that stands out most from the other unexplained lines, which have the given totals."""
     other_lines, other_misses = f"{lines}L - n_lines", f"{misses}L - misses"
@@ -56,35 +109,30 @@ def _strongest(candidates: DataFrame, lines: int, misses: int) -> DataFrame:
         }
     )
     telling = scored.where(f"excess_misses > 0 AND evidence >= {MIN_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), *FACTORS).limit(1)
+    return materialize(telling.orderBy(F.desc("evidence"), F.bit_count("chosen"), *FACTORS).limit(1).drop("chosen"))
 
 
 def root_causes(lines: DataFrame, customers: DataFrame, products: DataFrame, count: int, depth: int) -> DataFrame:
     """Up to ``count`` causes, strongest first. Each row's figures leave out the lines of the rows before it."""
-    located = look_up(lines, customers, "customer_id", "city", "customer_name AS chain", hot_keys=True)
-    unexplained = materialize(
-        located.selectExpr(
-            "city",
-            "chain",
-            "trim(product_id) AS product_id",
-            "trunc(order_placement_date, 'week') AS week",
-            f"{LEAD_DAYS} AS lead_days",
-            "otif IS NOT TRUE AS missed",
-        )
-    )
-    lines_left, misses_left = unexplained.selectExpr("count(*)", "count_if(missed)").collect()[0]
-    all_misses, counts, causes = misses_left, _combinations(unexplained, depth), []
+    unexplained = materialize(_cells(lines, customers))
+    lines_left, misses_left = unexplained.selectExpr(*(f"zeroifnull(sum({name}))" for name in _COUNTS)).collect()[0]
+    all_misses, causes = misses_left, []
+    candidates, complete_from = _search(unexplained, 1, 1), math.inf
     for position in range(1, count + 1):
-        # Counts only fall from here on, so a combination without enough misses can never qualify.
-        candidates = materialize(counts.where(F.col("misses") >= MIN_MISSES))
-        strongest = materialize(_strongest(candidates, lines_left, misses_left))
-        causes.append(strongest.select(F.lit(position).alias("row_position"), "*"))
+        strongest = _strongest(candidates, lines_left, misses_left)
         cause = strongest.first()
-        if cause is None:
+        needed = _misses_needed(cause.evidence if cause else MIN_EVIDENCE, lines_left, misses_left)
+        if needed < complete_from:
+            # Searching further than needed now mostly spares the later, weaker causes a search of their own.
+            complete_from = max(needed // _SEARCH_MARGIN, _misses_needed(MIN_EVIDENCE, lines_left, misses_left))
+            candidates = _search(unexplained, depth, complete_from)
+            strongest = _strongest(candidates, lines_left, misses_left)
+            cause = strongest.first()
+        causes.append(strongest.select(F.lit(position).alias("row_position"), "*"))
+        if cause is None or position == count:
             break
         covered = reduce(operator.and_, (F.col(f).eqNullSafe(cause[f]) for f in FACTORS if cause[f] is not None))
-        removed = _combinations(unexplained.where(covered), depth).selectExpr(*FACTORS, "-n_lines", "-misses")
-        counts = candidates.union(removed).groupBy(*FACTORS).agg(*sums("n_lines", "misses"))
+        candidates = materialize(_without(candidates, unexplained.where(covered)))
         unexplained = unexplained.where(~covered)
         lines_left, misses_left = lines_left - cause.n_lines, misses_left - cause.misses
     named = look_up(reduce(DataFrame.union, causes), products, "product_id", "product_name")
@@ -93,7 +141,7 @@ def root_causes(lines: DataFrame, customers: DataFrame, products: DataFrame, cou
     return listed.withColumn("share_of_misses", rate("misses", f"{all_misses}L")).orderBy("row_position")
 
 
-def otif_root_causes(spark: SparkSession, source: str, count: int = 5, depth: int = 2) -> DataFrame:
-    """Where to look first: the combinations of up to ``depth`` factors that account for the most telling misses."""
+def otif_root_causes(spark: SparkSession, source: str, count: int = 5, depth: int = len(FACTORS)) -> DataFrame:
+    """Where to look first: the combinations of factors, by default of any number, with the most telling misses."""
     inputs = Inputs(spark, source)
     return root_causes(inputs.lines(), inputs.customers(), inputs.products(), count, depth)

@@ -1,8 +1,12 @@
 """Joins of a large table with a keyed one that stay balanced when a single key holds much of the data."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched, takewhile
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -12,18 +16,24 @@ from tallydock.session import shuffle_tasks
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 SLICES_PER_TASK = 4
+MAX_PUSHED_RANGES = 128
+
 _BYTES_PER_FIELD = 16
+_MOST_COMPRESSION = 100
+_IGNORED_ENDINGS = (0, 1, 2, 3, 4, 6, 8, 1 << 30)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast threshold.
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether a table is within ``limit`` bytes, by default the session's broadcast threshold.
 
-    A table drawn from small files passes on Spark's estimate; any other is measured.
+    Spark's estimate rests on compressed file sizes, so it is trusted only if far below the limit. Any other table is
+    measured.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit is None:
+        limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * _MOST_COMPRESSION <= limit:
         return True
     unsized = [f.name for f in table.schema if f.dataType == StringType() or not isinstance(f.dataType, AtomicType)]
     lengths = [f"coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in unsized]
@@ -53,9 +63,9 @@ def sliced_join(
     return left.join(right, [*on, "_slice"], how).drop("_slice")
 
 
-def join_for(keyed: DataFrame) -> Join:
+def join_for(keyed: DataFrame, limit: int | None = None) -> Join:
     """The join to use against tables of this size. Loops ask once and keep the answer."""
-    return _broadcast_join if fits_broadcast(keyed) else sliced_join
+    return _broadcast_join if fits_broadcast(keyed, limit) else sliced_join
 
 
 def balanced_join(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,17 +74,44 @@ def balanced_join(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str
 
 
 def look_up(
-    rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how: str = "left", hot_keys: bool = False
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *columns: str,
+    how: str = "left",
+    hot_keys: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Add dimension columns (names or SQL) to the rows whose trimmed ``key`` spells the dimension's.
 
-    Rows already aggregated per key take Spark's own choice of join. Pass ``hot_keys`` when one key may
-    still have any number of rows.
+    Rows already aggregated take Spark's own choice of join, which splits a skewed partition by itself. Pass
+    ``hot_keys`` for raw rows; the dimension is then broadcast if it is within ``broadcast_bytes``.
     """
     members = dimension.selectExpr(f"CAST({key} AS STRING) AS _member", *columns)
-    rows = rows.withColumn("_member", F.trim(key))
-    joined = balanced_join(rows, members, ["_member"], how) if hot_keys else rows.join(members, "_member", how)
-    return joined.drop("_member")
+    join = join_for(members, broadcast_bytes) if hot_keys else DataFrame.join
+    return join(rows.withColumn("_member", F.trim(key)), members, ["_member"], how).drop("_member")
+
+
+def within_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A filter that lets through all the rows' values of a text column, and that a Parquet scan can use to skip pages.
+
+    Values that differ only in their last characters form a range. As few characters are ignored as keeps the ranges
+    within ``MAX_PUSHED_RANGES``, so a run of recent ids becomes a few ranges and each straggler a narrow one.
+    """
+    endings = F.explode(F.lit(list(_IGNORED_ENDINGS))).alias("ignored")
+    ranges = (
+        rows.select(column, endings)
+        .groupBy("ignored", F.expr(f"left({column}, length({column}) - ignored)"))
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    )
+    coarsest = ranges.orderBy(F.desc("ignored")).limit(len(_IGNORED_ENDINGS) * (MAX_PUSHED_RANGES + 1)).collect()
+    sizes = Counter(row.ignored for row in coarsest)
+    chosen = min(takewhile(lambda ignored: sizes[ignored] <= MAX_PUSHED_RANGES, sizes), default=0)
+    value = F.col(column)
+    tests = [value.isNull() if r.low is None else value.between(r.low, r.high) for r in coarsest if r.ignored == chosen]
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0] if tests else F.lit(False)
 
 
 class KeySet:

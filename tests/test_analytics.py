@@ -1,6 +1,7 @@
 """Estimates and models against brute force, their error bounds, or months they did not see."""
 
 import bisect
+import itertools
 import logging
 import random
 from collections import defaultdict
@@ -178,7 +179,7 @@ def test_lateness_scores_beat_chance_on_later_lines_and_say_so(spark, sample, ca
 
     (quality,) = late_delivery_risk_quality(spark, sample).collect()
     assert auc >= 0.58 and log_loss < 0.98 * quality.constant_log_loss
-    assert quality[:3] == pytest.approx((len(judged), auc, log_loss), abs=1e-3)
+    assert quality[:3] == pytest.approx((len(judged), auc, log_loss), abs=1e-9)
     assert "roc_auc" in caplog.text
 
 
@@ -269,6 +270,31 @@ def test_planted_root_causes_are_found_once_each(spark, source):
     ]
 
 
+def test_a_cause_of_three_factors_is_found_whole(spark, source):
+    luck, lines = random.Random(5), []
+    for _ in range(8000):
+        customer, product, week = luck.randrange(12), luck.randrange(5), luck.randrange(4)
+        is_missed = luck.random() < (0.9 if (customer % 3, product, week) == (1, 2, 3) else 0.1)
+        placed = f"{date(2024, 2, 5) + timedelta(weeks=week, days=luck.randrange(7)):%d-%m-%Y}"
+        named = {"customer_id": str(customer), "product_id": f"p{product}", "order_placement_date": placed}
+        lines.append(line(**named, delivery_qty="1" if is_missed else "10"))
+    customers = [(str(key), f"Chain {key % 4}", f"City {key % 3}") for key in range(12)]
+    causes = otif_root_causes(spark, stage(source, stg_fact_order_line=lines, stg_dim_customers=customers))
+    assert rows_of(causes, *FACTORS) == [("City 1", None, "p2", date(2024, 2, 26), None)]
+
+
+def strongest_evidence(lines: pd.DataFrame) -> float:
+    """The greatest log-likelihood ratio of any combination of any factors, with nothing pruned."""
+
+    def log_likelihood(misses, total):
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in (misses, total - misses))
+
+    subsets = (list(subset) for size in range(1, 6) for subset in itertools.combinations(FACTORS, size))
+    misses, total = np.vstack([lines.groupby(subset).missed.agg(["sum", "size"]) for subset in subsets]).T
+    apart = log_likelihood(misses, total) + log_likelihood(lines.missed.sum() - misses, len(lines) - total)
+    return apart[misses / total > lines.missed.mean()].max() - log_likelihood(lines.missed.sum(), len(lines))
+
+
 def test_each_root_cause_counts_only_lines_that_earlier_ones_left(spark, folder):
     described = f"""SELECT city, customer_name AS chain, product_id, otif IS NOT TRUE AS missed,
         date_trunc('week', order_placement_date)::DATE AS week, agreed_delivery_date - order_placement_date AS lead_days
@@ -276,6 +302,7 @@ def test_each_root_cause_counts_only_lines_that_earlier_ones_left(spark, folder)
     left = pd.DataFrame(sql_over(folder, described).to_pylist())
     for cause in sorted(otif_root_causes(spark, folder).collect()):
         covered = np.logical_and.reduce([left[f] == cause[f] for f in FACTORS if cause[f] is not None])
+        assert cause.evidence == pytest.approx(strongest_evidence(left))
         assert (cause.n_lines, cause.misses) == (covered.sum(), left.missed[covered].sum())
         left = left[~covered]
         assert cause.miss_rate > cause.miss_rate_elsewhere
