@@ -1,18 +1,19 @@
 """Exact counts for the pairs of items that are marked together in several baskets.
 
-Listing every pair of a basket is quadratic in its width, so only narrow baskets are listed, which keeps that
-work linear in the input. Wide baskets become bits: each item gets a mask of the wide baskets that hold it and one
-of those that mark it, and only pairs that are marked together somewhere are counted against those masks.
+The pairs of ordinary baskets are listed and summed within each task, before the shuffle. That is quadratic in a
+basket's width, so any with over a thousand items become bits instead: each item gets a mask of the wide baskets that
+hold it and one of those that mark it, and only pairs that are marked together somewhere are counted against the masks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.service import sums
 from tallydock.operators.joins import balanced_join, join_for
 from tallydock.operators.running import in_blocks, running_totals
 from tallydock.sources.files import materialize
 
-NARROW_WIDTH = 32
+NARROW_WIDTH = 1000
 
 PAIR = ("item_a", "item_b")
 COUNTS = ("together", "a_marked", "b_marked", "both_marked")
@@ -80,13 +81,15 @@ def marked_pairs(items: DataFrame, narrow_width: int = NARROW_WIDTH) -> DataFram
     """
     items = materialize(items)
     wide_baskets = materialize(_wide_baskets(items, narrow_width))
+    if wide_baskets.isEmpty():
+        return _narrow_pairs(items).groupBy(*PAIR).agg(*sums(*COUNTS)).where("both_marked >= 2")
     join = join_for(wide_baskets)
     wide = materialize(join(items, wide_baskets, ["basket"], "inner").drop("basket"))
     candidates = (
         _narrow_pairs(join(items, wide_baskets, ["basket"], "anti"))
         .unionByName(_wide_leads(wide), allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(*(F.sum(name).alias(name) for name in COUNTS), F.expr("bool_or(is_lead) AS is_lead"))
+        .agg(*sums(*COUNTS), F.expr("bool_or(is_lead) AS is_lead"))
         .where("both_marked > 0 OR is_lead")
     )
     return _add_wide_counts(candidates, wide).where("both_marked >= 2")

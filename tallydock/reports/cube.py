@@ -9,27 +9,29 @@ from tallydock.operators.joins import look_up
 
 AXES = ("month", "city", "category")
 
+# The product range does not grow with the lines, so it has a broadcast limit of its own.
+_PRODUCT_RANGE_BYTES = 32 << 20
 
-def _cells(lines: DataFrame) -> DataFrame:
+
+def _cells(parts: DataFrame) -> DataFrame:
     """Tallies per cell, with orders in a form that subtotals can be counted from exactly.
 
     Counting distinct orders in all eight groupings would shuffle every order eight times or more. But an
     order that stays within one month and city adds up across months and cities, so it becomes two plain
     counts: one in each of its categories, and one in its first category only. Just the few scattered orders
-    keep their id. The window sees an order's cells, never its lines.
+    keep their id. The window sees an order's parts by customer and category, never its lines.
     """
     by_category = Window.partitionBy("order_id").orderBy("month", "city", "category")
     whole_order = by_category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_month, same_city = (F.first(c).over(whole_order).eqNullSafe(F.last(c).over(whole_order)) for c in AXES[:2])
+    places = {"part_number": F.row_number().over(by_category), "first_in_cell": F.rank().over(by_category)}
     return (
-        lines.groupBy("order_id", *AXES)
-        .agg(*tallies())
-        .withColumns({"in_one_place": same_month & same_city, "cell_number": F.row_number().over(by_category)})
+        parts.withColumns({"in_one_place": same_month & same_city, **places})
         .groupBy(*AXES, F.expr("IF(in_one_place, NULL, order_id) AS scattered_order"))
         .agg(
             *sums(*TALLIES),
-            F.expr("count(order_id) FILTER (WHERE in_one_place) AS orders_in_category"),
-            F.expr("count(order_id) FILTER (WHERE in_one_place AND cell_number = 1) AS orders_once"),
+            F.expr("count(order_id) FILTER (WHERE in_one_place AND part_number = first_in_cell) AS orders_in_category"),
+            F.expr("count(order_id) FILTER (WHERE in_one_place AND part_number = 1) AS orders_once"),
         )
     )
 
@@ -40,8 +42,9 @@ def service_cube(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     ``grouping_level`` tells a subtotal from an unknown value: it adds 4, 2 and 1 for totals over month, city
     and category.
     """
-    located = look_up(lines, customers, "customer_id", "city", hot_keys=True)
-    cells = _cells(look_up(located, products, "product_id", "category", hot_keys=True))
+    sorted_in = look_up(lines, products, "product_id", "category", hot_keys=True, broadcast_bytes=_PRODUCT_RANGE_BYTES)
+    parts = sorted_in.groupBy("order_id", "month", "customer_id", "category").agg(*tallies())
+    cells = _cells(look_up(parts, customers, "customer_id", "city"))
     orders = "count(DISTINCT scattered_order) + IF(grouping(category) = 1, sum(orders_once), sum(orders_in_category))"
     return (
         cells.cube(*AXES)

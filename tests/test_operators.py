@@ -12,7 +12,7 @@ from tallydock.operators.columns import add_missing_columns, retype_columns
 from tallydock.operators.components import connected_components
 from tallydock.operators.cooccurrence import marked_pairs
 from tallydock.operators.intervals import totals_around
-from tallydock.operators.joins import KeySet, fits_broadcast, sliced_join
+from tallydock.operators.joins import KeySet, fits_broadcast, sliced_join, within_ranges_of
 from tallydock.operators.keys import BrokenKeyError, require_key
 from tallydock.operators.running import in_blocks, running_totals_per
 from tallydock.operators.skew import HotKeys
@@ -56,6 +56,21 @@ def test_a_table_is_broadcast_by_its_real_size_when_the_estimate_is_too_high(spa
         assert not fits_broadcast(wide.where("id % 100 = 0"))
 
 
+def test_a_table_is_not_broadcast_just_because_its_files_compress_well(spark, with_settings, tmp_path):
+    spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 500) AS payload").write.parquet(str(tmp_path / "dense"))
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert not fits_broadcast(spark.read.parquet(str(tmp_path / "dense")))
+
+
+@pytest.mark.parametrize("wanted", ["false", "id % 4000 = 0", "id > 19000 OR id % 4000 = 0", "id % 7 = 0"])
+def test_pushed_ranges_keep_every_wanted_value_and_little_else(spark, wanted):
+    key = "CASE id WHEN 0 THEN NULL WHEN 4000 THEN '' ELSE 'o-' || (100000 + id) END AS key"
+    rows = spark.range(20_000).selectExpr("id", key)
+    passed = rows.where(within_ranges_of(rows.where(wanted), "key"))
+    n_wanted = rows.where(wanted).count()
+    assert passed.where(wanted).count() == n_wanted and passed.count() <= 7 * n_wanted
+
+
 def test_a_key_set_matches_nulls(spark):
     rows = spark.createDataFrame([(1, None), (1, "a"), (None, None)], "x int, y string")
     keys = KeySet(rows.where("y IS NULL"), ["x", "y"])

@@ -40,6 +40,14 @@ def test_lines_are_read_once_and_large_dimensions_are_not_broadcast(spark, odd,
     assert "SinglePartition" not in plan
 
 
+def test_the_cube_parses_lines_once_and_sums_them_before_any_shuffle(spark, odd, with_settings, plan_of):
+    with with_settings(AS_IF_LARGE):
+        plan = plan_of(JOB_NAMED["kpi_cube"](spark, odd))
+    below_first_shuffle = plan.partition("stg_fact_order_line.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "partial_count" in below_first_shuffle.splitlines()[1]
+    assert plan.count("stg_fact_order_line.parquet") == 1 and "ExistingRDD" not in plan
+
+
 def test_one_month_is_filtered_in_the_scan(spark, odd, plan_of):
     pushed = re.search(r"PushedFilters: \[.*?\]", plan_of(JOB_NAMED["kpi_reporting_month"](spark, odd)))[0]
     assert "GreaterThanOrEqual(order_placement_date,2025-12-01), LessThan(order_placement_date,2026-01-01)" in pushed
