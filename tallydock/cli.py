@@ -11,19 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.jobs import JOBS
-from tallydock.model.dimensions import CUSTOMERS, TARGETS
-from tallydock.model.inputs import Inputs
-from tallydock.model.tables import LINE_FACT, LIVE_LINES
 from tallydock.plans.bookkeeping import last_report
 from tallydock.plans.maintenance import compact, unused_folders
-from tallydock.plans.rebuild import register_views
+from tallydock.quality.inventory import stored_views
+from tallydock.reports.monthly import as_view
 from tallydock.session import build_session
 from tallydock.sources.csv_files import write_csv
 from tallydock.sources.warehouse import Warehouse
 from tallydock.streaming.runner import QUARTER_HOURLY, Pace
 
 _FOLDERS = {"source": "a staging folder or a warehouse to read", "warehouse": "the warehouse folder"}
-_OPTION_TYPES = {int: int, Decimal: Decimal, date: date.fromisoformat, date | None: date.fromisoformat}
+_OPTION_TYPES = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -55,8 +53,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     stored = _existing_warehouse(spark, options.warehouse).snapshot()
     for name in stored.tables():
         stored.read(name).createOrReplaceTempView(name)
-    if (LINE_FACT in stored or LIVE_LINES in stored) and CUSTOMERS.table in stored and TARGETS.table in stored:
-        register_views(Inputs(spark, options.warehouse))
+    for name, view in stored_views(stored).items():
+        as_view(view, name)
     _deliver(spark.sql(options.query), options)
 
 

@@ -8,20 +8,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def rate_sql(hits: str, total: str) -> str:
+    return f"CAST((20000L * ({hits}) + ({total})) DIV nullif(2L * ({total}), 0) * 0.0001BD AS DECIMAL(10,4))"
+
+
 def rate(hits: str, total: str) -> Column:
     """A count over a count to four decimals; null when the total is zero."""
-    return F.expr(f"CAST((20000L * ({hits}) + ({total})) DIV nullif(2L * ({total}), 0) * 0.0001BD AS DECIMAL(10,4))")
+    return F.expr(rate_sql(hits, total))
 
 
-def exact_ratio(numerator: str, denominator: str, precision: int = 10, scale: int = 4) -> Column:
-    """A ratio of decimals of either sign; null when the denominator is zero or the result does not fit."""
+def exact_ratio_sql(numerator: str, denominator: str, precision: int = 10, scale: int = 4) -> str:
     top, bottom = f"({numerator})", f"({denominator})"
     units = f"({2 * 10**scale} * abs{top} + abs{bottom}) DIV (2 * abs{bottom})"
-    return F.expr(
-        f"""CASE WHEN abs{top} < abs{bottom} * 2e{precision - scale}
-            THEN try_cast({units} * IF(({top} < 0) = ({bottom} < 0), 1, -1) * 1e-{scale}BD
-                AS DECIMAL({precision},{scale})) END"""
-    )
+    return f"""CASE WHEN abs{top} < abs{bottom} * 2e{precision - scale}
+        THEN try_cast({units} * IF(({top} < 0) = ({bottom} < 0), 1, -1) * 1e-{scale}BD
+            AS DECIMAL({precision},{scale})) END"""
+
+
+def exact_ratio(numerator: str, denominator: str, precision: int = 10, scale: int = 4) -> Column:
+    """A ratio of decimals of either sign; null when the denominator is zero or the result does not fit."""
+    return F.expr(exact_ratio_sql(numerator, denominator, precision, scale))
 
 
 def unrounded_ratio(numerator: str, denominator: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallydock.functions.ratios import exact_ratio, rate
+from tallydock.functions.ratios import exact_ratio_sql, rate_sql
 
 FLAGS = ("on_time", "in_full", "otif")
 
@@ -15,6 +15,11 @@ LEAD_DAYS = "datediff(agreed_delivery_date, order_placement_date)"
 
 COUNTS = {"total_order_lines": "count(*)", **{f"{flag}_lines": f"count_if({flag})" for flag in FLAGS}}
 TALLIES = {**COUNTS, "ordered_qty": "sum(order_qty)", "delivered_qty": "sum(delivery_qty)"}
+RATES = {
+    "line_fill_rate": rate_sql("in_full_lines", "total_order_lines"),
+    "volume_fill_rate": exact_ratio_sql("delivered_qty", "ordered_qty"),
+    **{f"{flag}_pct": rate_sql(f"{flag}_lines", "total_order_lines") for flag in FLAGS},
+}
 
 
 def service_flags() -> dict[str, Column]:
@@ -34,13 +39,9 @@ def sums(*columns: str) -> list[Column]:
 
 def flag_rate(flag: str) -> Column:
     """The share of tallied lines with the flag true, as ``<flag>_pct``. An unknown flag is a miss."""
-    return rate(f"{flag}_lines", "total_order_lines").alias(f"{flag}_pct")
+    return F.expr(RATES[f"{flag}_pct"]).alias(f"{flag}_pct")
 
 
 def service_rates() -> dict[str, Column]:
     """The five reported rates, from tallies."""
-    return {
-        "line_fill_rate": flag_rate("in_full"),
-        "volume_fill_rate": exact_ratio("delivered_qty", "ordered_qty"),
-        **{f"{flag}_pct": flag_rate(flag) for flag in FLAGS},
-    }
+    return {name: F.expr(sql) for name, sql in RATES.items()}

@@ -1,8 +1,20 @@
 """Every job, by area. A job takes a session and a source folder, and returns its result as a DataFrame."""
 
 from tallydock.analytics import demand, drift, effects, lateness, outlook, root_causes, segments, shortages, summaries
-from tallydock.plans import corrections, dimensions, facts, gate, hosted, landing, rebuild, target_changes
-from tallydock.quality import census, flags, keys, profile, samples, uploads
+from tallydock.plans import (
+    corrections,
+    dimensions,
+    facts,
+    gate,
+    hosted,
+    landing,
+    rebuild,
+    sharing,
+    shipping,
+    target_changes,
+    withdrawal,
+)
+from tallydock.quality import census, flags, inventory, keys, profile, samples, uploads
 from tallydock.reports import (
     cube,
     customers,
@@ -16,7 +28,7 @@ from tallydock.reports import (
     targets,
     trends,
 )
-from tallydock.streaming import alerts, feed, kpis, matching, order_fact, outbox
+from tallydock.streaming import alerts, feed, kpis, matching, order_fact, outbox, unattended
 
 JOBS = {
     "loads": (
@@ -37,6 +49,9 @@ JOBS = {
         hosted.hosted_warehouse_build,
         hosted.hosted_flag_repair,
         hosted.hosted_flag_backfill,
+        shipping.ship_lines_to_hosted,
+        withdrawal.withdraw_lines,
+        sharing.share_warehouse,
     ),
     "reports": (
         monthly.kpi_customer_month,
@@ -75,7 +90,8 @@ JOBS = {
         narrative.executive_narrative,
     ),
     "checks": (
-        census.row_counts,
+        inventory.row_counts,
+        inventory.stored_inventory,
         census.date_range,
         census.load_reconciliation,
         keys.key_violations,
@@ -91,6 +107,7 @@ JOBS = {
         uploads.upload_audit,
     ),
     "streams": (
+        unattended.uploads_to_target_report,
         kpis.scheduled_kpi_refresh,
         kpis.stream_uploads_to_kpi,
         order_fact.stream_order_fact_upsert,

@@ -76,19 +76,19 @@ class Dimension:
             F.expr("count(*) AS n_rows"), F.expr("min(member) = max(member) AS agreed"), F.expr("min(member) AS member")
         )
 
-    def members(self, staged: DataFrame) -> DataFrame:
-        """The dimension's rows."""
+    def members(self, staged: DataFrame, *within: str) -> DataFrame:
+        """The dimension's rows, from all staged rows together or from each group ``within`` them by itself."""
         others = [f"member.{field.name}" for field in self.fields[1:]]
-        sound = self.per_key(self.judge(staged).where("verdict = 'usable'")).where("agreed")
-        return sound.selectExpr(f"member_key AS {self.key}", *others)
+        sound = self.per_key(self.judge(staged).where("verdict = 'usable'"), *within).where("agreed")
+        return sound.selectExpr(f"member_key AS {self.key}", *others, *within)
 
-    def set_aside(self, staged: DataFrame) -> DataFrame:
+    def set_aside(self, staged: DataFrame, *within: str) -> DataFrame:
         """The rejected and the clashing rows as they landed, with the reason."""
-        judged = self.judge(staged)
-        clashes = self.per_key(judged.where("verdict = 'usable'")).where("NOT agreed").select("member_key", "agreed")
+        judged, keys = self.judge(staged), ["member_key", *within]
+        clashes = self.per_key(judged.where("verdict = 'usable'"), *within).where("NOT agreed").select(*keys, "agreed")
         keyed = judged.selectExpr("* EXCEPT (member)", f"member.{self.key} AS member_key")
         return (
-            balanced_join(keyed, clashes, ["member_key"], "left")
+            balanced_join(keyed, clashes, keys, "left")
             .withColumn("verdict", F.expr("IF(verdict = 'usable' AND NOT agreed, 'clashing', verdict)"))
             .where("verdict IN ('rejected', 'clashing')")
             .drop("member_key", "agreed")

@@ -8,7 +8,7 @@ from tallydock.model.dimensions import CUSTOMERS, PRODUCTS, TARGET_CHANGES, TARG
 from tallydock.model.hosted import with_stored_flags
 from tallydock.model.lines import clean_lines
 from tallydock.model.orders import clean_orders
-from tallydock.model.tables import LINE_FACT, LIVE_LINES, LIVE_ORDERS, ORDER_FACT
+from tallydock.model.tables import LINE_FACT, ORDER_FACT, UPLOADED_LINES
 from tallydock.sources.staging import Staging
 from tallydock.sources.warehouse import Table, Warehouse
 
@@ -17,8 +17,8 @@ class Inputs:
     """The tables at one location.
 
     Whatever a warehouse has published there is read as stored, all from the same moment, so reports skip the
-    parsing and prune by month. A rebuilt fact goes before one that a stream maintains. Anything else is worked
-    out on the fly from the staging tables.
+    parsing and prune by month. Rebuilds and refreshes load the same facts, so reports see both. Anything else is
+    worked out on the fly from the staging tables.
     """
 
     def __init__(self, spark: SparkSession, source: str):
@@ -34,12 +34,12 @@ class Inputs:
         return self._stored.read(published[0]) if published else derive(self.staged(staging_name))
 
     def lines(self) -> DataFrame:
-        """The clean order lines, with their flags and month."""
-        return self._typed([LINE_FACT, LIVE_LINES], "stg_fact_order_line", clean_lines)
+        """The clean order lines, with their flags and month. Without a line fact, those streamed from uploads."""
+        return self._typed([LINE_FACT, UPLOADED_LINES], "stg_fact_order_line", clean_lines)
 
     def orders(self) -> DataFrame:
         """The winning report of each order, with its month."""
-        return self._typed([ORDER_FACT, LIVE_ORDERS], "stg_fact_aggregate", clean_orders).drop("loaded_at", "versions")
+        return self._typed([ORDER_FACT], "stg_fact_aggregate", clean_orders).drop("loaded_at", "versions", "day")
 
     def hosted_lines(self) -> DataFrame:
         """The hosted lines, with their keyed-in flags as booleans and their month."""

@@ -43,10 +43,14 @@ def clean_lines(staged: DataFrame) -> DataFrame:
     return typed.withColumns({**service_flags(), "month": month_of("order_placement_date")})
 
 
+def faults() -> Column:
+    """The names of a parsed row's unreadable columns."""
+    return names_where({name: F.expr(unreadable(name)) for name in _PARSED})
+
+
 def rejected_lines(staged: DataFrame) -> DataFrame:
     """The rejected rows as they landed, with the columns at fault in ``bad_columns``."""
-    faults = names_where({name: F.expr(unreadable(name)) for name in _PARSED})
-    return parse_lines(staged).where(REJECTED).withColumn("bad_columns", faults).drop(*_VALUES)
+    return parse_lines(staged).where(REJECTED).withColumn("bad_columns", faults()).drop(*_VALUES)
 
 
 def trimmed(lines: DataFrame, *ids: str) -> DataFrame:

@@ -11,11 +11,14 @@ REJECTED_LINE = f"{SCHEMAS['stg_fact_order_line']}, bad_columns string"
 REJECTED_ORDER = f"{SCHEMAS['stg_fact_aggregate']}, bad_columns string"
 
 LINE_FACT = Table("fact_order_line", f"order_line_id bigint, {CLEAN_LINE}", by_month=True, rebalance=False)
-ORDER_FACT = Table("fact_aggregate", f"{FLAGGED_ORDER}, month date", by_month=True)
-LIVE_LINES = Table("live_order_line", CLEAN_LINE, by_month=True)
-LIVE_ORDERS = Table(
-    "live_order", f"{FLAGGED_ORDER}, loaded_at timestamp_ntz, versions bigint, month date", by_month=True
+ORDER_FACT = Table(
+    "fact_aggregate",
+    f"{FLAGGED_ORDER}, loaded_at timestamp_ntz, versions bigint, month date, day date",
+    by_month=True,
+    by_day=True,
+    sort_by="order_id",
 )
+UPLOADED_LINES = Table("uploaded_order_line", CLEAN_LINE, by_month=True)
 LINE_QUARANTINE = Table("fact_order_line_set_aside", REJECTED_LINE)
 ORDER_QUARANTINE = Table("fact_aggregate_set_aside", REJECTED_ORDER)
 

@@ -60,11 +60,6 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def refused_files(inspected: DataFrame) -> DataFrame:
-    """The files that are empty or have the wrong header for their feed."""
-    return inspected.where("status <> 'accepted'")
-
-
 def content_digest() -> Column:
     """A short stand-in for a file's text, equal only for equal texts."""
     return F.sha2("content", 256)
@@ -73,22 +68,47 @@ def content_digest() -> Column:
 def split_files(inspected: DataFrame) -> DataFrame:
     """One row per line of each accepted file, with its ``fields`` and whether it is ``well_formed``.
 
-    ``well_formed`` is null on the header's row, and on the single row that a refused file keeps.
+    ``well_formed`` is null on the header's row, and on the single row of a refused file, whose ``line`` is all its
+    text.
     """
-    text = F.when(F.col("status") == "accepted", text_lines("content"))
-    lines = inspected.select("*", F.posexplode_outer(text).alias("line_number", "line")).drop("content")
+    text = F.when(F.col("status") == "accepted", text_lines("content")).otherwise(F.array("content"))
+    lines = inspected.select("*", F.posexplode(text).alias("line_number", "line")).drop("content")
     well_formed = F.expr("IF(line_number > 0, array_size(fields) <=> array_size(header), NULL)")
-    return compute_once(lines, {"fields": line_fields("line")}).withColumn("well_formed", well_formed)
+    fields = F.when(F.col("line_number") > 0, line_fields("line"))
+    return compute_once(lines, {"fields": fields}).withColumn("well_formed", well_formed)
+
+
+def routed_lines(inspected: DataFrame) -> DataFrame:
+    """Split each file once, and give every row its ``route``: a feed's name, 'broken' or 'refused'.
+
+    A well-formed line has its values in the order of its feed's columns. The other rows keep their text in ``line``.
+    """
+    positions = " ".join(
+        f"WHEN '{feed.name}' THEN transform(array{tuple(feed.headers.values())}, name -> array_position(header, name))"
+        for feed in FEEDS.values()
+    )
+    lines = split_files(compute_once(inspected, {"positions": F.expr(f"CASE feed {positions} END")}))
+    widest = max(len(feed.columns) for feed in FEEDS.values())
+    return lines.where("status <> 'accepted' OR line_number > 0").select(
+        F.expr("CASE WHEN well_formed THEN feed WHEN status = 'accepted' THEN 'broken' ELSE 'refused' END AS route"),
+        "upload_id",
+        "uploaded_at",
+        F.expr("IF(well_formed, NULL, struct(feed, file_name, status, header_feed, line_number, line)) AS fault"),
+        *(field_value("fields", f"get(positions, {at})").alias(f"value_{at}") for at in range(widest)),
+    )
+
+
+def refused_files(routed: DataFrame) -> DataFrame:
+    """The files that are empty or have the wrong header for their feed."""
+    return routed.where("route = 'refused'").selectExpr("upload_id", "uploaded_at", "fault.*", "fault.line AS content")
 
 
-def broken_lines(inspected: DataFrame) -> DataFrame:
+def broken_lines(routed: DataFrame) -> DataFrame:
     """The data lines with stray quotes or the wrong number of fields."""
-    return split_files(inspected).where("NOT well_formed")
+    return routed.where("route = 'broken'").select("upload_id", "fault.*")
 
 
-def staged_rows(inspected: DataFrame, feed: Feed) -> DataFrame:
+def staged_rows(routed: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed lines of one feed's accepted files, as rows of its staging table."""
-    positions = [f"array_position(header, '{header}') AS _at_{column}" for column, header in feed.headers.items()]
-    lines = split_files(inspected.where(F.col("feed") == feed.name).selectExpr("*", *positions))
-    values = [field_value("fields", f"_at_{column}").alias(column) for column in feed.columns]
-    return lines.where("well_formed").select("upload_id", *values, F.col("uploaded_at").alias("loaded_at"))
+    values = [f"value_{at} AS {column}" for at, column in enumerate(feed.columns)]
+    return routed.where(F.col("route") == feed.name).selectExpr("upload_id", *values, "uploaded_at AS loaded_at")

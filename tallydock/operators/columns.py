@@ -62,6 +62,11 @@ def retype_columns(
     return rows.withColumns({name: using(name).cast(data_type) for name in columns if current[name] != data_type})
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values that also tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})")
+
+
 def stacked(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """Tables one below the other, each row led by its table's name. Columns that a table lacks are null."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

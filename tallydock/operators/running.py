@@ -16,6 +16,9 @@ from tallydock.sources.files import materialize
 Order = Sequence[Column | str]
 Terms = Mapping[str, str]
 
+# Tells the files of one table apart, however its path is spelt, and changes when a file is written again.
+FILE_IDENTITY = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)"
+
 _ROWS_PER_RUN = 1 << 17
 
 
@@ -78,15 +81,22 @@ def running_totals_per(
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``source_row`` to a Parquet scan: an identity that survives task retries."""
-    return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS source_file", "_metadata.row_index AS source_row")
+    return scan.selectExpr("*", f"{FILE_IDENTITY} AS source_file", "_metadata.row_index AS source_row")
 
 
-def number_rows(rows: DataFrame, name: str, keep_together: str) -> DataFrame:
-    """Number rows that carry ``with_file_position`` from 1 without gaps.
+def in_file_blocks(rows: DataFrame, keep_together: Column) -> DataFrame:
+    """Add ``block`` to rows that carry ``with_file_position``.
 
     Blocks follow file positions rather than values, so even identical rows spread evenly. A block holds one
     value of ``keep_together``, which lets a write partitioned on it follow without another shuffle.
     """
     run = f"pmod(xxhash64(source_file, source_row DIV {_ROWS_PER_RUN}), {shuffle_tasks(rows.sparkSession)})"
-    blocks = rows.withColumn("block", F.expr(f"xxhash64({keep_together}, {run})"))
-    return running_totals(blocks, ["source_file", "source_row"], {name: "1L"})
+    return rows.withColumn("block", F.xxhash64(keep_together, F.expr(run)))
+
+
+def number_rows(blocks: DataFrame, sizes: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows ``in_file_blocks`` without gaps, from one past ``after``. ``sizes`` has each block's ``n_rows``."""
+    so_far = F.sum("n_rows").over(Window.orderBy("block"))
+    offsets = sizes.select("block", (so_far - F.col("n_rows") + after).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("block").orderBy("source_file", "source_row"))
+    return blocks.join(offsets, "block", "left").withColumn(name, F.col("_before") + within).drop("block", "_before")

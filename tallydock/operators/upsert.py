@@ -1,13 +1,26 @@
-"""Updating and inserting rows in a stored table that is partitioned by month."""
+"""Updating and inserting rows in a stored table, at a cost that follows the rows rather than the table."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallydock.operators.joins import KeySet
+from tallydock.operators.joins import KeySet, within_ranges_of
 from tallydock.sources.files import materialize
 from tallydock.sources.warehouse import Load, Table, months_in
 
+RECENT_DAYS = 45
+
+
+def recent_day(moment: str, landed: DataFrame, days: int = RECENT_DAYS) -> Column:
+    """The ``day`` partition of a row: its own day if that is near the newest ``landed`` row, and otherwise null.
+
+    Changes come mostly to recent rows, so those get small folders, while the rest of a month stays in one.
+    """
+    newest = F.lit(landed.selectExpr("string(date(max(loaded_at)))").collect()[0][0]).cast("date")
+    day = F.col(moment).cast("date")
+    return F.when(day.between(newest - days, newest), day)
+
 
 def upsert(
     load: Load,
@@ -15,20 +28,23 @@ def upsert(
     incoming: DataFrame,
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame] | None = None,
+    day: Column | None = None,
 ) -> None:
-    """Merge rows with unique keys into a table, rewriting only the months that hold a match.
+    """Merge rows with unique keys into a table, rewriting only the folders that hold a match.
 
     An incoming row replaces the stored one, unless ``resolve`` is given to reduce the two to one; the result
-    may fall in another month. If ``month`` is one of the keys, other months are not even searched.
+    may fall in another month. If ``month`` is one of the keys, other months are not even searched, and a table sorted
+    by one of them is searched only around the incoming values. ``day`` places the written rows of a table by day.
     """
-    if not load.folders(table):
-        load.append(table, incoming)
-        return
-    incoming = materialize(incoming.selectExpr(*table.columns))
-    arrived = KeySet(incoming, keys)
-    searched = load.read(table, months_in(incoming) if "month" in keys else None)
-    touched = months_in(arrived.among(searched))
-    affected = load.read(table, touched)
-    if resolve:
-        incoming = resolve(arrived.among(affected).unionByName(incoming))
-    load.append(table, arrived.outside(affected).unionByName(incoming), replacing=touched)
+    touched = []
+    if load.folders(table):
+        incoming = materialize(incoming.select([name for name in table.columns if name != "day"]))
+        arrived, months = KeySet(incoming, keys), months_in(incoming) if "month" in keys else None
+        near = within_ranges_of(incoming, table.sort_by) if table.sort_by in keys else F.lit(True)
+        touched = load.folders_holding(table, lambda stored: arrived.among(stored.where(near)), months)
+    if touched:
+        affected = load.scan(table, touched).drop("day")
+        if resolve:
+            incoming = resolve(arrived.among(affected.where(near)).unionByName(incoming))
+        incoming = arrived.outside(affected).unionByName(incoming)
+    load.rewrite(table, touched, incoming.withColumn("day", day) if table.by_day else incoming)

@@ -2,15 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallydock.functions.periods import BEFORE_ALL, REPORTING_DATE, instant, month_start
 from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines
 from tallydock.operators.keys import best_per_key, latest_first, least_first
-from tallydock.operators.upsert import upsert
+from tallydock.operators.upsert import recent_day, upsert
+from tallydock.plans.ledger import HALF_YEAR_START, Ledger, history_first
 from tallydock.session import in_parallel
 from tallydock.sources.staging import LINE_DATES, LINE_QUANTITIES, SCHEMAS, TYPED_LINE
 from tallydock.sources.warehouse import Load, Table, Warehouse
@@ -18,16 +17,15 @@ from tallydock.sources.warehouse import Load, Table, Warehouse
 LINE_KEY = ("order_id", "product_id")
 CURRENT_LINES = Table(
     "current_order_line",
-    f"{TYPED_LINE}, otif boolean, loaded_at timestamp_ntz, versions bigint, month date",
+    f"{TYPED_LINE}, otif boolean, loaded_at timestamp_ntz, versions bigint, month date, day date",
     by_month=True,
+    by_day=True,
+    sort_by="order_id",
 )
 KEYLESS_LINES = Table("current_order_line_set_aside", SCHEMAS["stg_fact_order_line"])
 
 _DETAILS = ("customer_id", *LINE_DATES, *LINE_QUANTITIES)
 _HAS_KEY = "(order_id IS NOT NULL AND product_id IS NOT NULL)"
-_PROGRESS = f"merged_through:{CURRENT_LINES.name}"
-_NO_PROGRESS = (BEFORE_ALL, 0)
-_HALF_YEAR_START = month_start(REPORTING_DATE, -5)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -36,46 +34,28 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return best_per_key(versions, LINE_KEY, [*_DETAILS, "otif", "loaded_at", "month"], preference, *sums("versions"))
 
 
-def _merge(load: Load, landed: DataFrame) -> None:
+def _merge(load: Load, landed: DataFrame, day: Column) -> None:
     incoming = latest_versions(clean_lines(landed.where(_HAS_KEY)).selectExpr("*", "1L AS versions"))
     in_parallel(
         load.spark,
-        lambda: upsert(load, CURRENT_LINES, incoming, LINE_KEY, latest_versions),
+        lambda: upsert(load, CURRENT_LINES, incoming, LINE_KEY, latest_versions, day),
         lambda: load.append(KEYLESS_LINES, landed.where(f"NOT {_HAS_KEY}")),
     )
 
 
-def merge_landed_lines(store: Warehouse, staged: DataFrame) -> None:
-    """Merge the staged lines that landed after everything merged so far, so a repeated load changes nothing.
-
-    The landing time and row count reached are published together with the rows. If staging turns out to hold
-    more rows up to that time than were merged, some were backdated, and the table is filled anew from staging.
-    Feeds that backdate rows must therefore keep their history there.
-    """
-    with store.load() as load:
-        merged_through, merged_rows = load.marks.get(_PROGRESS, _NO_PROGRESS)
-        behind = F.count_if(F.col("loaded_at") <= instant(merged_through))
-        n_staged, n_behind, newest = staged.agg(F.count("*"), behind, F.max("loaded_at").cast("string")).collect()[0]
-        if n_behind > merged_rows:
-            merged_through, merged_rows = _NO_PROGRESS
-            n_behind = 0
-            load.define(CURRENT_LINES)
-            load.define(KEYLESS_LINES)
-        if n_behind < n_staged:
-            _merge(load, staged.where(F.col("loaded_at") > instant(merged_through)))
-            load.marks[_PROGRESS] = [newest, merged_rows + n_staged - n_behind]
-
-
 def merge_line_corrections(
-    spark: SparkSession, source: str, warehouse: str | None = None, history_before: date | None = _HALF_YEAR_START
+    spark: SparkSession, source: str, warehouse: str | None = None, history_before: date | None = HALF_YEAR_START
 ) -> DataFrame:
     """Keep one current version of each order line, with a count of the versions received.
 
-    A new table is first filled with the lines that landed before ``history_before``, and the rest are merged
-    into it as any later load would be. The result is the same for every such date.
+    Only staged files that were not merged before are read, whatever landing times they hold, and a repeated load
+    changes nothing. A new table is first filled with the lines that landed before ``history_before``, and the rest are
+    merged into it as any later load would be. The result is the same for every such date.
     """
     staged, store = Inputs(spark, source).staged("stg_fact_order_line"), Warehouse.at(spark, warehouse)
-    if history_before and _PROGRESS not in store.snapshot().marks:
-        merge_landed_lines(store, staged.where(F.col("loaded_at") < instant(history_before)))
-    merge_landed_lines(store, staged)
+    with store.load() as load:
+        if (landed := Ledger(CURRENT_LINES).take_new(load, staged)) is not None:
+            day = recent_day("order_placement_date", landed)
+            for part in history_first(landed, None if CURRENT_LINES in load else history_before):
+                _merge(load, part, day)
     return store.read(CURRENT_LINES).selectExpr(*LINE_KEY, *_DETAILS, "otif", "loaded_at", "versions")

@@ -1,47 +1,145 @@
-"""Rebuilding the line and order facts from staging, with their unreadable rows set aside."""
+"""Loading the line and order facts, anew or with further rows, and setting unreadable rows aside.
+
+Rebuilds and refreshes work on the same two tables. A rebuild notes where its rows came from, so that a stream which
+meets them later does not add them again.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallydock.functions.periods import month_of
 from tallydock.model.inputs import Inputs
-from tallydock.model.lines import clean_lines, rejected_lines
-from tallydock.model.orders import clean_orders, rejected_reports
+from tallydock.model.lines import DROPPED, REJECTED, clean_lines, faults, parse_lines, rejected_lines
+from tallydock.model.orders import clean_orders, rejected_reports, winning_reports
 from tallydock.model.tables import LINE_FACT, LINE_QUARANTINE, ORDER_FACT, ORDER_QUARANTINE
-from tallydock.operators.running import number_rows, with_file_position
+from tallydock.operators.joins import KeySet
+from tallydock.operators.running import in_file_blocks, number_rows, with_file_position
+from tallydock.operators.upsert import recent_day, upsert
 from tallydock.plans.bookkeeping import figures_of, report
-from tallydock.quality.census import extent
+from tallydock.plans.stored_kpis import FACT_KPIS
+from tallydock.quality.census import date_bounds
 from tallydock.quality.flags import unknown_flags
 from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Load, Warehouse
+from tallydock.sources.files import materialize
+from tallydock.sources.staging import LINE_COLUMNS
+from tallydock.sources.warehouse import Load, Table, Warehouse, Written
+
+_LAST_LINE_ID = f"last_id:{LINE_FACT.name}"
+
+
+class LineSurvey(NamedTuple):
+    """What one pass over staged lines finds: the rejected rows, and the size and dates of each block of clean ones."""
+
+    staged: DataFrame
+    rejected: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, staged: DataFrame) -> "LineSurvey":
+        """Survey lines that carry ``with_file_position``."""
+        placed = "order_placement_date_value"
+        whole_row = F.struct(*LINE_COLUMNS, "loaded_at", "source_file", "source_row", faults().alias("bad_columns"))
+        found = materialize(
+            in_file_blocks(parse_lines(staged).where(f"NOT {DROPPED}"), month_of(placed))
+            .groupBy("block", F.when(F.expr(REJECTED), whole_row).alias("rejected"))
+            .agg(F.expr("count(*) AS n_rows"), *date_bounds(placed))
+        )
+        return cls(staged, found.where("rejected IS NOT NULL").select("rejected.*"), found.where("rejected IS NULL"))
+
+    def figures(self) -> dict:
+        """The number of clean lines, and their first and last placement date."""
+        bounds = "min(first_date) AS first_date", "max(last_date) AS last_date"
+        return figures_of(self.blocks.selectExpr("zeroifnull(sum(n_rows)) AS n_rows", *bounds))
+
+    def numbered(self, after: int) -> DataFrame:
+        """The clean lines, with an ``order_line_id`` that runs on from ``after`` without gaps."""
+        lines = in_file_blocks(clean_lines(self.staged), F.col("month"))
+        return number_rows(lines, self.blocks, "order_line_id", after)
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add ``with_file_position`` and each row's ``origin``: the upload it landed from, or else its file."""
+    origin = F.xxhash64("upload_id", "loaded_at") if "upload_id" in scan.columns else F.col("source_file")
+    return with_file_position(scan).withColumn("origin", origin)
 
 
-def replace_line_fact(load: Load, inputs: Inputs) -> None:
+def _origins_of(fact: Table) -> Table:
+    return Table(f"{fact.name}_origins", "origin bigint", rebalance=False)
+
+
+def _note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
+    load.replace(_origins_of(fact), with_origin(staged).select("origin").distinct())
+
+
+def _since_rebuild(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
+    origins = _origins_of(fact)
+    return KeySet(load.read(origins), ["origin"]).outside(staged) if origins in load else staged
+
+
+def _store_lines(load: Load, staged: DataFrame) -> Written:
+    survey, last_id = LineSurvey.of(staged), load.marks.get(_LAST_LINE_ID, 0)
+    added, figures, _ = in_parallel(
+        load.spark,
+        lambda: load.append(LINE_FACT, survey.numbered(last_id)),
+        survey.figures,
+        lambda: load.append(LINE_QUARANTINE, survey.rejected),
+    )
+    report(load, LINE_FACT, figures)
+    load.marks[_LAST_LINE_ID] = last_id + figures["n_rows"]
+    return added
+
+
+def replace_line_fact(load: Load, staged: DataFrame) -> None:
     """Replace the line fact and its quarantine. Line ids run from 1 without gaps and hold until the next rebuild."""
-    staged = inputs.staged("stg_fact_order_line")
+    load.define(LINE_FACT)
+    load.define(LINE_QUARANTINE)
+    load.marks[_LAST_LINE_ID] = 0
+    FACT_KPIS.discard(load)
+    in_parallel(
+        load.spark,
+        lambda: _store_lines(load, with_file_position(staged)),
+        lambda: _note_origins(load, LINE_FACT, staged),
+    )
 
-    def store_fact() -> None:
-        numbered = number_rows(clean_lines(with_file_position(staged)), "order_line_id", keep_together="month")
-        stored = load.replace(LINE_FACT, numbered).rows
-        report(load, LINE_FACT, figures_of(extent(stored, "order_placement_date")))
 
-    in_parallel(load.spark, store_fact, lambda: load.replace(LINE_QUARANTINE, rejected_lines(staged)))
+def add_to_line_fact(load: Load, staged: DataFrame) -> None:
+    """Add newly landed lines, ``with_origin``, to the fact, its quarantine and its stored KPIs."""
+    FACT_KPIS.add(load, _store_lines(load, _since_rebuild(load, LINE_FACT, staged)))
 
 
-def replace_order_fact(load: Load, inputs: Inputs) -> None:
-    """Replace the order fact and its quarantine."""
-    staged = inputs.staged("stg_fact_aggregate")
+def replace_order_fact(load: Load, staged: DataFrame) -> None:
+    """Replace the order fact and its quarantine. Months are split into days only once reports change them."""
 
     def store_fact() -> None:
-        stored = load.replace(ORDER_FACT, clean_orders(staged)).rows
+        stored = load.replace(ORDER_FACT, clean_orders(staged).selectExpr("*", "date(NULL) AS day")).rows
         report(load, ORDER_FACT, figures_of(unknown_flags(stored)))
 
-    in_parallel(load.spark, store_fact, lambda: load.replace(ORDER_QUARANTINE, rejected_reports(staged)))
+    in_parallel(
+        load.spark,
+        store_fact,
+        lambda: load.replace(ORDER_QUARANTINE, rejected_reports(staged)),
+        lambda: _note_origins(load, ORDER_FACT, staged),
+    )
+
+
+def add_to_order_fact(load: Load, staged: DataFrame) -> None:
+    """Let newly landed reports, ``with_origin``, compete with the stored ones by the rule of a rebuild."""
+    staged = _since_rebuild(load, ORDER_FACT, staged)
+    day = recent_day("order_placement_date", staged)
+    in_parallel(
+        load.spark,
+        lambda: upsert(load, ORDER_FACT, clean_orders(staged), ["order_id"], winning_reports, day),
+        lambda: load.append(ORDER_QUARANTINE, rejected_reports(staged)),
+    )
 
 
 def load_order_line_fact(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Turn text order lines into the typed line fact, with service flags and a gapless line id."""
     store = Warehouse.at(spark, warehouse)
     with store.load() as load:
-        replace_line_fact(load, Inputs(spark, source))
+        replace_line_fact(load, Inputs(spark, source).staged("stg_fact_order_line"))
     return store.read(LINE_FACT).drop("loaded_at", "month")
 
 
@@ -49,8 +147,8 @@ def load_order_fact(spark: SparkSession, source: str, warehouse: str | None = No
     """Turn the carrier's text reports into the order fact: the winning report of each order, typed."""
     store = Warehouse.at(spark, warehouse)
     with store.load() as load:
-        replace_order_fact(load, Inputs(spark, source))
-    return store.read(ORDER_FACT).drop("month")
+        replace_order_fact(load, Inputs(spark, source).staged("stg_fact_aggregate"))
+    return store.read(ORDER_FACT).drop("loaded_at", "versions", "month", "day")
 
 
 def quarantine_order_lines(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

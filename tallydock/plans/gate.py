@@ -1,30 +1,40 @@
 """Loading lines all or nothing per landing day, for teams that would rather wait than report on part of a load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines, parse_lines, verdict_counts
 from tallydock.model.tables import CLEAN_LINE
+from tallydock.operators.columns import row_digest
 from tallydock.session import in_parallel
 from tallydock.sources.files import materialize
+from tallydock.sources.staging import LINE_COLUMNS
 from tallydock.sources.warehouse import Load, Table, Warehouse, months_in
 
 GATED_LINES = Table("gated_order_line", f"{CLEAN_LINE}, load_date date", by_month=True)
 VERDICTS = Table(
-    "load_verdicts", "load_date date, staged_rows bigint, dropped_rows bigint, unreadable_rows bigint, passed boolean"
+    "load_verdicts",
+    """load_date date, staged_rows bigint, dropped_rows bigint, unreadable_rows bigint, passed boolean,
+    content_hash decimal(38,0)""",
 )
 
 
+def _content_hash() -> Column:
+    """An aggregate that changes with any value or the count of any row, but not with their order."""
+    return F.sum(row_digest([*LINE_COLUMNS, "loaded_at"]).cast("decimal(28,0)")).alias("content_hash")
+
+
 def _daily_verdicts(landed: DataFrame) -> DataFrame:
     """Each landing day's row counts. A day passes if nothing in it is unreadable; dropped rows do not fail it."""
-    counted = parse_lines(landed).groupBy("load_date").agg(*verdict_counts())
+    counted = parse_lines(landed).groupBy("load_date").agg(*verdict_counts(), _content_hash())
     return counted.selectExpr(
         "load_date",
         "landed_rows AS staged_rows",
         "dropped_rows",
         "rejected_rows AS unreadable_rows",
         "rejected_rows = 0 AS passed",
+        "content_hash",
     )
 
 
@@ -34,10 +44,10 @@ def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
 
 
 def _changed_verdicts(landed: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The verdicts that are new or differ from the recorded ones. A passed day of unchanged size is not read again."""
-    sizes = landed.groupBy("load_date").agg(F.expr("count(*) AS staged_rows"))
-    settled = recorded.where("passed").join(sizes, sizes.columns, "semi")
-    return _daily_verdicts(_on_days(landed, settled, "anti")).join(recorded, VERDICTS.columns, "anti")
+    """The verdicts on the days that are new or whose rows have changed in any way. Only those are parsed."""
+    contents = landed.groupBy("load_date").agg(_content_hash())
+    settled = recorded.join(contents, contents.columns, "semi")
+    return _daily_verdicts(_on_days(landed, settled, "anti"))
 
 
 def _publish_days(load: Load, landed: DataFrame, changed: DataFrame, recorded: DataFrame) -> None:
@@ -52,7 +62,7 @@ def _publish_days(load: Load, landed: DataFrame, changed: DataFrame, recorded: D
 def strict_load_gate(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Publish each landing day's lines whole if all of them are readable, and not at all otherwise.
 
-    Only days whose verdict changes are published or withdrawn, so a rerun writes no line twice and a corrected
+    Only days whose rows have changed are published or withdrawn, so a rerun writes no line twice and a corrected
     day gets through. Returns every recorded verdict with the number of lines published for it.
     """
     staged, store = Inputs(spark, source).staged("stg_fact_order_line"), Warehouse.at(spark, warehouse)
@@ -67,4 +77,4 @@ def strict_load_gate(spark: SparkSession, source: str, warehouse: str | None = N
         )
     stored = store.snapshot()
     published = stored.read(GATED_LINES).groupBy("load_date").agg(F.expr("count(*) AS published_rows"))
-    return stored.read(VERDICTS).join(published, "load_date", "left").fillna({"published_rows": 0})
+    return stored.read(VERDICTS).drop("content_hash").join(published, "load_date", "left").fillna({"published_rows": 0})

@@ -57,14 +57,20 @@ def _store_lines(load: Load, table: Table, lines: DataFrame) -> int:
 def _rewrite(store: Warehouse, inputs: Inputs, table: Table, mend: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Swap the warehouse's copy of the hosted lines for a mended one, once that is known to be complete.
 
-    The first run starts by taking that copy. The input itself is never written to.
+    The first run starts by taking that copy. A later one keeps the stored version of every line that the input still
+    has, and adds the input's new lines. The input itself is never written to.
     """
-    if table not in store.snapshot():
+    hosted, is_first = inputs.staged("hosted_order_line"), table not in store.snapshot()
+    if is_first:
         with store.load() as load:
-            load.replace(replace(table, schema=SCHEMAS["hosted_order_line"]), inputs.staged("hosted_order_line"))
+            load.replace(replace(table, schema=SCHEMAS["hosted_order_line"]), hosted)
     with store.load() as load:
         current = load.read(table)
-        stored, expected = in_parallel(store.spark, lambda: _store_lines(load, table, mend(current)), current.count)
+        mended = mend(current)
+        if not is_first:
+            unseen = mend(hosted.join(current, "order_line_id", "anti"))
+            mended = mended.join(hosted, "order_line_id", "semi").unionByName(unseen)
+        stored, expected = in_parallel(store.spark, lambda: _store_lines(load, table, mended), hosted.count)
         if stored != expected:
             raise IncompleteCopyError(f"{table.name}: wrote {stored} of {expected} rows")
     return store.read(table)

@@ -1,6 +1,7 @@
 """Landing CSV files in text staging tables, from which the warehouse can be rebuilt."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -17,6 +18,7 @@ from tallydock.model.uploads import (
     broken_lines,
     inspect_uploads,
     refused_files,
+    routed_lines,
     staged_rows,
 )
 from tallydock.operators.columns import stacked
@@ -26,14 +28,22 @@ from tallydock.quality.census import extent
 from tallydock.session import in_parallel
 from tallydock.sources.csv_files import read_csv
 from tallydock.sources.files import Files, materialize
+from tallydock.sources.scratch import scratch
 from tallydock.sources.warehouse import Load, Snapshot, Table, Warehouse
 
 HANDLED_UPLOADS = Table("handled_fact_uploads", "upload_id bigint")
 
 
-def set_aside_steps(write: Callable[[Table, DataFrame], object], inspected: DataFrame, prefix: str) -> list[Callable]:
+@contextmanager
+def splitting(inspected: DataFrame) -> Iterator[DataFrame]:
+    """The ``routed_lines`` of some files, kept by route until the block ends, so that each reader gets only its own."""
+    with scratch(inspected.sparkSession) as store:
+        yield store(routed_lines(inspected), partition_by="route")
+
+
+def set_aside_steps(write: Callable[[Table, DataFrame], object], routed: DataFrame, prefix: str) -> list[Callable]:
     """Steps that store refused files and broken lines, in tables of the job that ``prefix`` names."""
-    unusable = {REFUSED_FILES: refused_files(inspected), BROKEN_LINES: broken_lines(inspected)}
+    unusable = {REFUSED_FILES: refused_files(routed), BROKEN_LINES: broken_lines(routed)}
     return [partial(write, replace(table, name=f"{prefix}_{table.name}"), rows) for table, rows in unusable.items()]
 
 
@@ -67,22 +77,22 @@ def land_fact_files(spark: SparkSession, source: str, warehouse: str | None = No
         if load.folders(HANDLED_UPLOADS):
             new_ids = materialize(new_ids)
             uploads = _with_ids(uploads, new_ids)
-        inspected = inspect_uploads(uploads)
-        in_parallel(
-            spark,
-            *(partial(load.append, feed.table, staged_rows(inspected, feed)) for feed in FACT_FEEDS),
-            *set_aside_steps(load.append, inspected, "fact"),
-            partial(load.append, HANDLED_UPLOADS, new_ids),
-        )
+        with splitting(inspect_uploads(uploads)) as routed:
+            in_parallel(
+                spark,
+                *(partial(load.append, feed.table, staged_rows(routed, feed)) for feed in FACT_FEEDS),
+                *set_aside_steps(load.append, routed, "fact"),
+                partial(load.append, HANDLED_UPLOADS, new_ids),
+            )
     return _landed(store.snapshot(), FACT_FEEDS)
 
 
 def land_dimension_files(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Empty the customer, product and target staging tables, fill them from the uploads, and return all three."""
     inspected, store = inspect_uploads(_uploads_to(spark, source, DIMENSION_FEEDS)), Warehouse.at(spark, warehouse)
-    with store.load() as load:
-        refills = [partial(_refill, load, feed, staged_rows(inspected, feed)) for feed in DIMENSION_FEEDS]
-        in_parallel(spark, *refills, *set_aside_steps(load.replace, inspected, "dimension"))
+    with store.load() as load, splitting(inspected) as routed:
+        refills = [partial(_refill, load, feed, staged_rows(routed, feed)) for feed in DIMENSION_FEEDS]
+        in_parallel(spark, *refills, *set_aside_steps(load.replace, routed, "dimension"))
     return _landed(store.snapshot(), DIMENSION_FEEDS)
 
 

@@ -1,25 +1,23 @@
 """Housekeeping for a warehouse that has taken many small loads."""
 
 from collections import Counter
-from dataclasses import replace
 
 from tallydock.sources.warehouse import Warehouse
 
-MAX_LOADS = 16
 
+def compact(store: Warehouse, max_loads: int = 1) -> list[str]:
+    """Rewrite into evenly sized files each partition that is spread over more than ``max_loads`` loads.
 
-def compact(store: Warehouse, max_loads: int = MAX_LOADS) -> list[str]:
-    """Rewrite into evenly sized files each month, or unpartitioned table, that is spread over too many loads.
-
-    Run it between loads: if another job publishes the same table meanwhile, the later of the two fails.
-    Returns the names of the tables it rewrote.
+    Loads keep that number small by themselves, so this is never required. Run it between loads: if another job
+    publishes the same table meanwhile, the later of the two fails. Returns the names of the tables it rewrote.
     """
     rewritten = []
     for table in store.snapshot().tables().values():
         with store.load() as load:
-            scattered = {month for month, loads in Counter(load.months(table)).items() if loads > max_loads}
-            if scattered:
-                load.append(replace(table, rebalance=True), load.read(table, scattered), replacing=scattered)
+            partition_of = {folder: folder.partition("/")[2] for folder in load.folders(table)}
+            loads = Counter(partition_of.values())
+            if scattered := [folder for folder, partition in partition_of.items() if loads[partition] > max_loads]:
+                load.merge(table, scattered)
                 rewritten.append(table.name)
     return rewritten
 
@@ -30,9 +28,9 @@ def unused_folders(store: Warehouse) -> list[str]:
     Nothing here deletes them, since only their owner knows when the last reader of an old version is done.
     """
     stored, unused = store.snapshot(), []
-    for name in stored.tables():
+    for name, table in stored.tables().items():
         base, used = f"{store.root}/{name}", set(stored.folders(name))
         for load in store.files.names_in(base) if store.files.exists(base) else ():
-            months = [f"{load}/{part}" for part in store.files.names_in(f"{base}/{load}") if part.startswith("month=")]
-            unused += [f"{base}/{folder}" for folder in months or [load] if folder not in used]
+            folders = store.files.partitions_in(base, load, table.partitions) or [load]
+            unused += [f"{base}/{folder}" for folder in folders if folder not in used]
     return sorted(unused)

@@ -14,30 +14,35 @@ from tallydock.quality.census import extent
 from tallydock.reports.monthly import KPI_VIEW, as_view, monthly_kpis
 from tallydock.reports.targets import TARGET_VIEW, target_report
 from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Warehouse
+from tallydock.sources.warehouse import Load, Warehouse
 
 
 def register_views(inputs: Inputs) -> dict[str, DataFrame]:
-    """Register the two KPI views, and return them by name."""
+    """Register the two KPI views in this session, and return them by name."""
     kpis = monthly_kpis(inputs.lines())
     judged = target_report(kpis, inputs.customers(), inputs.targets())
     return {name: as_view(rows, name) for name, rows in {KPI_VIEW: kpis, TARGET_VIEW: judged}.items()}
 
 
+def replace_star(load: Load, inputs: Inputs) -> None:
+    """Replace the three dimensions and the two facts."""
+    in_parallel(
+        load.spark,
+        partial(replace_line_fact, load, inputs.staged("stg_fact_order_line")),
+        partial(replace_order_fact, load, inputs.staged("stg_fact_aggregate")),
+        *(partial(replace_dimension, load, inputs, dimension) for dimension in DIMENSIONS),
+    )
+
+
 def warehouse_rebuild(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the three dimensions and two facts from staging, and register the KPI views over them.
 
     All tables are published together, and only once their checks pass. Returns the row count and date range
     of each table and view, read back from storage.
     """
-    inputs, store = Inputs(spark, source), Warehouse.at(spark, warehouse)
+    store = Warehouse.at(spark, warehouse)
     with store.load() as load:
-        in_parallel(
-            spark,
-            partial(replace_line_fact, load, inputs),
-            partial(replace_order_fact, load, inputs),
-            *(partial(replace_dimension, load, inputs, dimension) for dimension in DIMENSIONS),
-        )
+        replace_star(load, Inputs(spark, source))
     stored, views = store.snapshot(), register_views(Inputs(spark, store.root))
     return stacked(
         {dimension.name: extent(stored.read(dimension.table)) for dimension in DIMENSIONS}

@@ -8,7 +8,6 @@ from tallydock.model.dimensions import DIMENSIONS, Dimension
 from tallydock.model.inputs import Inputs
 from tallydock.model.tables import LINE_FACT, ORDER_FACT
 from tallydock.operators.columns import stacked
-from tallydock.sources.staging import SCHEMAS
 
 FATES = ("dropped", "rejected", "clashing", "merged", "loaded")
 
@@ -62,12 +61,6 @@ def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return stacked(fates).selectExpr("table_name", f"{' + '.join(FATES)} AS staged", *FATES)
 
 
-def row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """How many rows each input table holds: the quickest sign that a feed did not arrive, or arrived twice."""
-    inputs = Inputs(spark, source)
-    return stacked({name: extent(inputs.staged(name)) for name in SCHEMAS})
-
-
 def date_range(spark: SparkSession, source: str) -> DataFrame:
     """The rows and the first and last placement date of each fact, which exposes mistyped years."""
     inputs = Inputs(spark, source)

@@ -1,9 +1,27 @@
-"""The few file operations the jobs need, on any file system that Spark can reach. None of them deletes."""
+"""The few file operations the jobs need, on any file system that Spark can reach. None touches an existing file."""
 
+import os
 import tempfile
 import uuid
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def _create_locally(path: Path, content: bytes) -> bool:
+    """A local rename would overwrite another process's file, whereas making a second link fails."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f".{uuid.uuid4().hex}.draft")
+    draft.write_bytes(content)
+    try:
+        os.link(draft, path)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
 
 
 class Files:
@@ -13,6 +31,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self, path: str) -> str:
+        """A path in full, so that it means the same in every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -22,6 +44,13 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def partitions_in(self, base: str, folder: str, columns: Sequence[str]) -> list[str]:
+        """The innermost ``column=value`` folders below a folder, as paths from ``base``."""
+        if not columns:
+            return [folder]
+        names = sorted(name for name in self.names_in(f"{base}/{folder}") if name.startswith(f"{columns[0]}="))
+        return [found for name in names for found in self.partitions_in(base, f"{folder}/{name}", columns[1:])]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -34,6 +63,8 @@ class Files:
 
     def create(self, path: str, content: bytes) -> bool:
         """Make a new file appear whole or not at all. Returns False if the name is already taken."""
+        if (address := self.address(path)).startswith("file:"):
+            return _create_locally(Path(address.removeprefix("file:")), content)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
@@ -47,6 +78,13 @@ class Files:
         return False
 
 
+def following(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Set up a stream of files, oldest first. By default a micro-batch takes all that are new."""
+    # Spark would otherwise skip, without a word, any file a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -10,7 +10,7 @@ from tallydock.sources.files import fresh_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 def _hadoop_path(spark: SparkSession, location: str):
@@ -48,7 +48,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores tables until the block ends. They go in a new folder, which is then removed."""
     folder, numbers = new_folder(spark, fresh_folder(spark, "scratch")), count()
     try:
-        yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows, partition_by=None: stored(rows, f"{folder}/{next(numbers)}", partition_by)
     finally:
         system, path = _hadoop_path(spark, folder)
         system.delete(path, True)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.sources.files import Files
+from tallydock.sources.files import Files, following
 
 LINE_IDS = ("order_id", "customer_id", "product_id")
 LINE_DATES = ("order_placement_date", "agreed_delivery_date", "actual_delivery_date")
@@ -42,17 +42,16 @@ class Staging:
     spark: SparkSession
     folder: str
 
+    def __contains__(self, name: str) -> bool:
+        return Files(self.spark, self.folder).exists(f"{self.folder}/{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first. By default a micro-batch takes all that are new."""
+        """The table as a stream of its files."""
         path = f"{self.folder}/{name}.parquet"
         if Files(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        # Spark would otherwise skip, without a word, any file a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return following(self.spark.readStream.schema(SCHEMAS[name]), files_per_batch).parquet(path)

@@ -1,28 +1,36 @@
 """Parquet tables that change all at once or not at all.
 
-Spark writes every load to folders of its own, ``<table>/load=<id>/[month=<day>/]``. Nobody sees them until
+Spark writes every load to folders of its own, ``<table>/load=<id>/[<partition>/]``. Nobody sees them until
 the load publishes a small manifest naming the folders that now make up each table. A job that stops halfway
 therefore changes nothing, and since no file is ever overwritten, readers are never disturbed.
 """
 
 import copy
 import json
+import re
 import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydock.sources.files import Files, fresh_folder
+from tallydock.sources.catalog import NULL_PARTITION, share_table
+from tallydock.sources.files import Files, following, fresh_folder
 
 Months = Collection[str | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The mark that names the catalogue database and the tables that are kept current there.
+SHARED = "shared"
+LOADS_PER_MERGE = 8
+
+_FIRST_LOAD_TIER = 3
+_ROWS_PER_SORTED_PAGE = 256
 _PUBLISHING = threading.Lock()
 
 
@@ -34,14 +42,21 @@ class ConcurrentLoadError(RuntimeError):
 class Table:
     """A stored table's name and declared schema.
 
-    ``by_month`` partitions it on its ``month`` column. ``rebalance`` shuffles rows into evenly sized files
-    before writing, and is turned off for tables whose rows already arrive that way.
+    ``by_month`` partitions it on its ``month`` column, and ``by_day`` further on its ``day`` column. ``rebalance``
+    shuffles rows into evenly sized files before writing, and is turned off for tables whose rows already arrive that
+    way. ``sort_by`` orders each file by a column and keeps its pages short, so that a filter on it reads little.
     """
 
     name: str
     schema: str
     by_month: bool = False
     rebalance: bool = True
+    by_day: bool = False
+    sort_by: str | None = None
+
+    @property
+    def partitions(self) -> list[str]:
+        return ["month"] * self.by_month + ["day"] * self.by_day
 
     @property
     def struct(self) -> StructType:
@@ -65,8 +80,14 @@ def months_in(rows: DataFrame) -> set[str | None]:
 
 
 def _month_of_folder(folder: str) -> str | None:
-    value = folder.partition("/month=")[2]
-    return None if value in ("", _NULL_PARTITION) else value
+    value = folder.partition("/month=")[2].partition("/")[0]
+    return None if value in ("", NULL_PARTITION) else value
+
+
+def _tier_of_folder(folder: str) -> int:
+    """Roughly how large a folder is: each tier is merged from ``LOADS_PER_MERGE`` folders of the one below."""
+    found = re.match(r"load=(\d+)-", folder)
+    return int(found[1]) if found else 0
 
 
 def _name_of(table: Table | str) -> str:
@@ -94,18 +115,15 @@ class Snapshot:
         stored = self.manifest["tables"].get(_name_of(table), {"folders": []})["folders"]
         return [folder for folder in stored if months is None or _month_of_folder(folder) in months]
 
-    def months(self, table: Table | str) -> list[str | None]:
-        """The month of each of the table's folders."""
-        return [_month_of_folder(folder) for folder in self.folders(table)]
-
     def read(self, table: Table | str, months: Months | None = None) -> DataFrame:
         """A table, or only some of its months. A declared table that was never written is empty."""
         stored = self.tables().get(_name_of(table), table)
         if isinstance(stored, str):
             raise KeyError(f"no table named {table} in {self.root}")
-        return self._scan(stored, self.folders(stored, months))
+        return self.scan(stored, self.folders(stored, months))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
         schema = table.struct
         if not folders:
             return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
@@ -113,13 +131,26 @@ class Snapshot:
         reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
+    def folders_holding(
+        self, table: Table, pick: Callable[[DataFrame], DataFrame], months: Months | None = None
+    ) -> list[str]:
+        """The folders with any of the rows that ``pick`` selects from the table."""
+        if not self.folders(table, months):
+            return []
+        located = self.read(table, months).withColumn("_file", F.col("_metadata.file_path"))
+        folder = F.regexp_extract("_file", r".*/(load=.*)/", 1)
+        return sorted(row[0] for row in pick(located).select(folder).distinct().collect())
+
 
 class Load(Snapshot):
-    """Unpublished changes. Reads see the load's own writes; ``before`` is the state it started from."""
+    """Unpublished changes. Reads see the load's own writes; ``before`` is the state it started from.
+
+    ``arrivals`` has, per table, the folders whose rows are new to it rather than rewritten. Streams follow these.
+    """
 
     def __init__(self, before: Snapshot, files: Files):
         super().__init__(before.spark, before.root, copy.deepcopy(before.manifest))
-        self.before = before
+        self.before, self.arrivals = before, defaultdict(list)
         self._files = files
 
     def define(self, table: Table) -> None:
@@ -133,25 +164,50 @@ class Load(Snapshot):
 
     def append(self, table: Table, rows: DataFrame, replacing: Months = ()) -> Written:
         """Add rows to a table, in place of whatever it holds for the months in ``replacing``."""
-        if self.folders(table) and self.tables()[table.name].struct != table.struct:
+        return self.rewrite(table, self.folders(table, replacing), rows)
+
+    def rewrite(self, table: Table, folders: Collection[str], rows: DataFrame, tier: int = 0) -> Written:
+        """Add rows to a table in place of some of its folders."""
+        current, replaced = self.folders(table), set(folders)
+        if current and self.tables()[table.name].struct != table.struct:
             raise ValueError(f"{table.name} is stored with another schema; replace it instead")
-        added = self._write(table, rows)
-        kept = [folder for folder in self.folders(table) if _month_of_folder(folder) not in replacing]
+        folder = f"load={tier if current else _FIRST_LOAD_TIER}-{uuid.uuid4().hex}"
+        added = self._write(table, rows, folder)
+        kept = [name for name in current if name not in replaced]
         self.manifest["tables"][table.name] = {"table": asdict(table), "folders": kept + added}
-        return Written(self._scan(table, added), {_month_of_folder(folder) for folder in added})
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"load={uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
-        partitions = ["month"] if table.by_month else []
-        schema = table.struct
+        if not replaced:
+            self.arrivals[table.name].append(folder)
+        return Written(self.scan(table, added), {_month_of_folder(name) for name in added})
+
+    def merge(self, table: Table, folders: Collection[str]) -> None:
+        """Rewrite folders as they are into one per partition, with evenly sized files."""
+        tier = max(map(_tier_of_folder, folders)) + 1
+        self.rewrite(replace(table, rebalance=True), folders, self.scan(table, folders), tier)
+
+    def merge_small_loads(self, table: Table) -> None:
+        """Merge a partition's folders of like size once there are enough of them.
+
+        Its folders, and the times a row is copied, then grow only with the logarithm of the number of loads.
+        """
+        alike = defaultdict(list)
+        for folder in self.folders(table):
+            alike[_tier_of_folder(folder), folder.partition("/")[2]].append(folder)
+        crowded = [folder for folders in alike.values() if len(folders) >= LOADS_PER_MERGE for folder in folders]
+        if crowded:
+            lowest = min(map(_tier_of_folder, crowded))
+            self.merge(table, [folder for folder in crowded if _tier_of_folder(folder) == lowest])
+            self.merge_small_loads(table)
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> list[str]:
+        base, schema, options = f"{self.root}/{table.name}", table.struct, {}
         rows = rows.selectExpr(*schema.names).to(schema)
         if table.rebalance:
-            rows = rows.hint("rebalance", *partitions)
-        rows.write.partitionBy(*partitions).parquet(path)
-        if not table.by_month:
-            return [folder]
-        return [f"{folder}/{name}" for name in sorted(self._files.names_in(path)) if name.startswith("month=")]
+            rows = rows.hint("rebalance", *table.partitions)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partitions, table.sort_by)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_SORTED_PAGE
+        rows.write.options(**options).partitionBy(*table.partitions).parquet(f"{base}/{folder}")
+        return self._files.partitions_in(base, folder, table.partitions)
 
 
 class Warehouse:
@@ -177,9 +233,27 @@ class Warehouse:
         """Gather writes, and publish them together if the block ends without an error."""
         load = Load(self.snapshot(), self.files)
         yield load
+        for table in load.tables().values():
+            if load.folders(table) != load.before.folders(table):
+                load.merge_small_loads(table)
         with _PUBLISHING:
             while load.manifest != load.before.manifest and not self._publish(load):
                 continue
+            if SHARED in load.marks:
+                self._update_catalogue()
+
+    def _update_catalogue(self) -> None:
+        stored = self.snapshot()
+        database, names = stored.marks[SHARED]
+        for table in (table for name, table in stored.tables().items() if name in names):
+            location = f"{self.root}/{table.name}"
+            folders = stored.folders(table)
+            share_table(self.spark, database, table.name, table.struct, table.partitions, location, folders)
+
+    def arrivals(self, loads_per_batch: int | None = None) -> DataFrame:
+        """A stream with a row for each published load: its ``arrivals``."""
+        reader = self.spark.readStream.schema("arrivals map<string, array<string>>").option("pathGlobFilter", "*.json")
+        return following(reader, loads_per_batch).json(f"{self.root}/_manifests")
 
     def _publish(self, load: Load) -> bool:
         """Lay the load's changes over the newest manifest. False means another job took the number first."""
@@ -193,11 +267,12 @@ class Warehouse:
                 if manifest[section].get(name) != started_from:
                     raise ConcurrentLoadError(f"{name} changed while this load ran; run it again")
                 manifest[section][name] = entry
-        return self.files.create_text(self._manifest_path(version + 1), json.dumps(manifest))
+        text = json.dumps(manifest | {"arrivals": load.arrivals})
+        return self.files.create_text(self._manifest_path(version + 1), text)
 
     def _snapshot(self, version: int) -> Snapshot:
-        text = self.files.read_text(self._manifest_path(version)) if version else '{"tables": {}, "marks": {}}'
-        return Snapshot(self.spark, self.root, json.loads(text))
+        published = json.loads(self.files.read_text(self._manifest_path(version))) if version else {}
+        return Snapshot(self.spark, self.root, {section: published.get(section, {}) for section in ("tables", "marks")})
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:012d}.json"

@@ -7,7 +7,7 @@ from tallydock.functions.ratios import rate
 from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines, dated, trimmed
-from tallydock.operators.joins import look_up
+from tallydock.operators.joins import KeySet, look_up
 from tallydock.operators.running import running_totals_per
 from tallydock.reports.monthly import KPI_KEY
 from tallydock.session import in_parallel
@@ -53,13 +53,18 @@ def _raise_alerts(load: Load, staged: DataFrame, targets: DataFrame, min_lines:
     )
     moments = materialize(look_up(counted, targets, "customer_id", "otif_target", hot_keys=True))
     months = months_in(moments)
-    progress, alerted = load.read(PROGRESS, months), load.read(ALERTS, months)
+    progress = load.read(PROGRESS, months)
     reached = moments.unionByName(progress, allowMissingColumns=True).groupBy(*KPI_KEY).agg(*sums("n_lines", "n_otif"))
-    in_parallel(
-        load.spark,
-        lambda: load.append(ALERTS, first_breaches(moments, progress, min_lines).join(alerted, list(KPI_KEY), "anti")),
-        lambda: load.append(PROGRESS, reached, replacing=months),
-    )
+
+    def update_alerts() -> None:
+        # An alert raised at an instant of which more lines arrive now was premature, and is judged again.
+        continued = KeySet(moments.withColumnRenamed("loaded_at", "alerted_at"), [*KPI_KEY, "alerted_at"])
+        reopened = load.folders_holding(ALERTS, continued.among, months)
+        settled = continued.outside(load.read(ALERTS, months))
+        raised = first_breaches(moments, progress, min_lines).join(settled, list(KPI_KEY), "anti")
+        load.rewrite(ALERTS, reopened, continued.outside(load.scan(ALERTS, reopened)).unionByName(raised))
+
+    in_parallel(load.spark, update_alerts, lambda: load.append(PROGRESS, reached, replacing=months))
 
 
 def stream_target_alerts(
@@ -71,7 +76,8 @@ def stream_target_alerts(
 ) -> DataFrame:
     """Alert once per customer and month when its running OTIF is below target, even if it recovers later.
 
-    Lines must arrive in landing order, those of one instant in one file. Targets are read anew for each batch.
+    Lines must arrive in landing order, cut anywhere. An alert at the feed's newest instant is therefore provisional:
+    it is corrected or withdrawn if more lines of that instant follow. Targets are read anew for each batch.
     """
 
     def take_in(load: Load, staged: DataFrame) -> None:

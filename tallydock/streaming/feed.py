@@ -7,7 +7,7 @@ from tallydock.functions.periods import month_of
 from tallydock.functions.service import sums
 from tallydock.model.lines import CLEAN, parse_lines, verdict_counts
 from tallydock.operators.columns import parse_columns
-from tallydock.operators.joins import KeySet
+from tallydock.operators.joins import KeySet, within_ranges_of
 from tallydock.operators.upsert import upsert
 from tallydock.sources.files import materialize
 from tallydock.sources.staging import LINE_COLUMNS, typed
@@ -22,7 +22,10 @@ _SLOT_COUNTS = ("landed_rows", "dropped_rows", "rejected_rows", "clean_rows", "s
 
 SLOTS = Table("load_monitor", f"slot_start timestamp_ntz, {typed(_SLOT_COUNTS, 'bigint')}, month date", by_month=True)
 PASSED_LINES = Table(
-    "distinct_order_line", f"{typed(LINE_COLUMNS)}, first_loaded_at timestamp_ntz, month date", by_month=True
+    "distinct_order_line",
+    f"{typed(LINE_COLUMNS)}, first_loaded_at timestamp_ntz, month date",
+    by_month=True,
+    sort_by="order_id",
 )
 
 
@@ -40,13 +43,14 @@ def _add_to_slots(load: Load, staged: DataFrame) -> None:
 
 
 def _pass_new_lines(load: Load, staged: DataFrame) -> None:
-    """Append the lines not passed before. Copies share their placement date, so only those months are searched."""
+    """Append the lines not passed before. Only the batch's placement months and ranges of order ids are searched."""
     firsts = staged.groupBy(*LINE_COLUMNS).agg(F.expr("min(loaded_at) AS first_loaded_at"))
     placed = parse_columns(firsts, dates=["order_placement_date"])
     arrived = placed.withColumn("month", month_of("order_placement_date_value"))
     if load.folders(PASSED_LINES):
         arrived = materialize(arrived)
-        repeats = materialize(KeySet(arrived, LINE_COLUMNS).among(load.read(PASSED_LINES, months_in(arrived))))
+        searched = load.read(PASSED_LINES, months_in(arrived)).where(within_ranges_of(arrived, "order_id"))
+        repeats = materialize(KeySet(arrived, LINE_COLUMNS).among(searched))
         arrived = KeySet(repeats, LINE_COLUMNS).outside(arrived)
     load.append(PASSED_LINES, arrived)
 

@@ -1,98 +1,61 @@
-"""Keeping the stored monthly KPIs current as lines land, in any order and however late.
+"""Keeping a line fact and its stored monthly KPIs current as lines land, in any order and however late.
 
-Rates cannot be added up, but the tallies behind them can, so the stored rows keep both and a micro-batch only
-adds its own tallies to the months it touches. Distinct orders do not add up either: an order counts only if the
-stored lines of its month do not hold it yet. Nothing is kept in stream state, so no watermark is needed.
+Nothing is kept in stream state, so no watermark is needed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.service import COUNTS, TALLIES, service_rates, sums, tallies
 from tallydock.model.lines import clean_lines, rejected_lines
-from tallydock.model.tables import CLEAN_LINE, LIVE_LINES, REJECTED_LINE
+from tallydock.model.tables import REJECTED_LINE, UPLOADED_LINES
 from tallydock.model.uploads import LINE_FEED, content_digest, inspect_uploads, staged_rows
 from tallydock.operators.joins import KeySet
-from tallydock.plans.landing import set_aside_steps
-from tallydock.reports.monthly import KPI_COLUMNS, KPI_KEY, KPI_RATES
+from tallydock.plans.facts import add_to_line_fact, with_origin
+from tallydock.plans.landing import set_aside_steps, splitting
+from tallydock.plans.stored_kpis import FACT_KPIS, StoredKpis
 from tallydock.session import in_parallel
-from tallydock.sources.staging import typed
 from tallydock.sources.warehouse import Load, Table, Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
-_ORDER_KEY = (*KPI_KEY, "order_id")
-_ADDITIVE = (*TALLIES, "total_orders")
-_STORED_KPIS = f"""customer_id string, {typed((*COUNTS, "total_orders"), "bigint")},
-    ordered_qty decimal(28,4), delivered_qty decimal(28,4), {typed(KPI_RATES, "decimal(10,4)")}, month date"""
-
-
-class LiveKpis:
-    """A growing line fact, its unreadable rows and its monthly KPIs."""
+UPLOADED_KPIS = StoredKpis(UPLOADED_LINES, "uploaded_kpi_customer_month")
+UNREADABLE_UPLOADED_LINES = Table("uploaded_order_line_set_aside", REJECTED_LINE)
+TAKEN_FILES = Table("uploaded_files", "digest string, upload_id bigint", rebalance=False)
 
-    def __init__(self, lines: Table, kpi_name: str):
-        self.lines = lines
-        self.set_aside = Table(f"{lines.name}_set_aside", REJECTED_LINE)
-        self.kpis = Table(kpi_name, _STORED_KPIS, by_month=True)
 
-    def take_in(self, load: Load, staged: DataFrame) -> None:
-        """Add newly landed rows to all three tables."""
+def _take_in_uploads(load: Load, uploads: DataFrame) -> None:
+    uploads = uploads.where(F.col("feed") == LINE_FEED.name)
+    files = uploads.groupBy(content_digest().alias("digest")).agg(F.expr("min(upload_id) AS upload_id"))
+    unseen = load.append(TAKEN_FILES, files.join(load.read(TAKEN_FILES), "digest", "anti").dropna()).rows
+    with splitting(inspect_uploads(uploads)) as routed:
+        staged = KeySet(unseen, ["upload_id"]).among(staged_rows(routed, LINE_FEED))
         in_parallel(
             load.spark,
-            lambda: self._add_lines(load, clean_lines(staged)),
-            lambda: load.append(self.set_aside, rejected_lines(staged)),
+            lambda: UPLOADED_KPIS.add(load, load.append(UPLOADED_LINES, clean_lines(staged))),
+            lambda: load.append(UNREADABLE_UPLOADED_LINES, rejected_lines(staged)),
+            *set_aside_steps(load.append, routed, "uploaded"),
         )
 
-    def _add_lines(self, load: Load, lines: DataFrame) -> None:
-        added, months = load.append(self.lines, lines)
-        orders = added.groupBy(*_ORDER_KEY).agg(*tallies())
-        changes = orders.withColumn("total_orders", F.expr("IF(order_id IS NULL, 0L, 1L)"))
-        if load.before.folders(self.lines, months):
-            # An order that an earlier batch has counted cancels its count in this one.
-            stored = load.before.read(self.lines, months).where("order_id IS NOT NULL").select(*_ORDER_KEY).distinct()
-            counted_before = KeySet(orders, _ORDER_KEY).among(stored).selectExpr("*", "-1L AS total_orders")
-            changes = changes.unionByName(counted_before, allowMissingColumns=True)
-        totals = changes.unionByName(load.read(self.kpis, months), allowMissingColumns=True)
-        refreshed = totals.groupBy(*KPI_KEY).agg(*sums(*_ADDITIVE)).withColumns(service_rates())
-        load.append(self.kpis, refreshed, replacing=months)
-
-    def read(self, store: Warehouse) -> DataFrame:
-        """The KPIs as last published."""
-        return store.read(self.kpis).selectExpr(*KPI_COLUMNS)
-
-
-LANDED = LiveKpis(LIVE_LINES, "live_kpi_customer_month")
-UPLOADED = LiveKpis(Table("uploaded_order_line", CLEAN_LINE, by_month=True), "uploaded_kpi_customer_month")
-TAKEN_FILES = Table("uploaded_files", "digest string, upload_id bigint", rebalance=False)
-
-
-def _take_in_uploads(load: Load, uploads: DataFrame) -> None:
-    inspected = inspect_uploads(uploads)
-
-    def take_in_new_files() -> None:
-        files = inspected.where("status = 'accepted'").groupBy(content_digest().alias("digest"))
-        unseen = files.agg(F.expr("min(upload_id) AS upload_id")).join(load.read(TAKEN_FILES), "digest", "anti")
-        first_copies = KeySet(load.append(TAKEN_FILES, unseen).rows, ["upload_id"]).among(inspected)
-        UPLOADED.take_in(load, staged_rows(first_copies, LINE_FEED))
-
-    in_parallel(load.spark, take_in_new_files, *set_aside_steps(load.append, inspected, "uploaded"))
-
 
 def scheduled_kpi_refresh(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Take in newly landed lines and bring the stored monthly KPIs up to date.
+    """Add newly landed lines to the line fact that the reports read, and bring the stored monthly KPIs up to date.
 
-    Pass ``QUARTER_HOURLY`` as the pace to keep running every 15 minutes.
+    Lines that a rebuild has loaded are not added again. Pass ``QUARTER_HOURLY`` as the pace to keep running every
+    15 minutes.
     """
-    store, landed = Warehouse.at(spark, warehouse), pace.follow(spark, source, "stg_fact_order_line")
-    run_stream(store, "kpi_refresh", landed, LANDED.take_in, pace)
-    return LANDED.read(store)
+    store = Warehouse.at(spark, warehouse)
+    landed = pace.follow(spark, source, "stg_fact_order_line", prepare=with_origin)
+    run_stream(store, "kpi_refresh", landed, add_to_line_fact, pace)
+    with store.load() as load:
+        FACT_KPIS.catch_up(load)
+    return FACT_KPIS.read(store.snapshot())
 
 
 def stream_uploads_to_kpi(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Follow uploaded order-line files straight to stored monthly KPIs, taking each distinct file once."""
-    store, uploads = Warehouse.at(spark, warehouse), pace.follow(spark, source, "csv_uploads")
-    run_stream(store, "uploads_to_kpi", uploads.where(F.col("feed") == LINE_FEED.name), _take_in_uploads, pace)
-    return UPLOADED.read(store)
+    store = Warehouse.at(spark, warehouse)
+    run_stream(store, "uploads_to_kpi", pace.follow(spark, source, "csv_uploads"), _take_in_uploads, pace)
+    return UPLOADED_KPIS.read(store.snapshot())

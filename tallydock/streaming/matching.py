@@ -11,24 +11,30 @@ from pyspark.sql import functions as F
 from tallydock.functions.periods import instant, month_of
 from tallydock.model.lines import clean_lines
 from tallydock.operators.intervals import totals_around
-from tallydock.operators.joins import balanced_join
-from tallydock.operators.upsert import upsert
+from tallydock.operators.joins import KeySet
+from tallydock.sources.files import materialize
+from tallydock.operators.upsert import recent_day, upsert
 from tallydock.sources.warehouse import Load, Table, Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 REACH_SECONDS = 48 * 3600
 
-# Both tables are partitioned by the month of landing.
+_DAYS_APART = 7
+
+# Both tables are partitioned by the month of landing, and recent months by its day.
 ARRIVALS = Table(
     "order_arrivals",
-    "order_id string, loaded_at timestamp_ntz, reported boolean, n_lines bigint, n_otif bigint, month date",
+    "order_id string, loaded_at timestamp_ntz, reported boolean, n_lines bigint, n_otif bigint, month date, day date",
     by_month=True,
+    by_day=True,
 )
 MATCHES = Table(
     "order_line_matches",
     """order_id string, reported_at timestamp_ntz, matched_lines bigint, otif_lines bigint,
-    first_line_at timestamp_ntz, month date""",
+    first_line_at timestamp_ntz, month date, day date""",
     by_month=True,
+    by_day=True,
+    sort_by="order_id",
 )
 
 
@@ -43,7 +49,8 @@ def _landed_near(arrivals: DataFrame, first: str, last: str, seconds: int) -> Da
     margin = F.expr(f"INTERVAL {seconds} SECONDS")
     start, end = instant(first) - margin, instant(last) + margin
     in_months = F.col("month").between(F.trunc(start.cast("date"), "month"), end.cast("date"))
-    return arrivals.where(in_months & F.col("loaded_at").between(start, end))
+    on_days = F.isnull("day") | F.col("day").between(start.cast("date"), end.cast("date"))
+    return arrivals.where(in_months & on_days & F.col("loaded_at").between(start, end))
 
 
 def _match_batch(load: Load, batch: DataFrame) -> None:
@@ -52,26 +59,30 @@ def _match_batch(load: Load, batch: DataFrame) -> None:
         F.expr("count_if(NOT is_report) AS n_lines"),
         F.expr("count_if(otif) AS n_otif"),
     )
-    arrived, months = load.append(ARRIVALS, counted.withColumn("month", month_of("loaded_at")))
+    placing = {"month": month_of("loaded_at"), "day": recent_day("loaded_at", batch, _DAYS_APART)}
+    arrived, months = load.append(ARRIVALS, counted.withColumns(placing))
     reachable = nearby = arrived
     if months and load.before.folders(ARRIVALS):
         span = arrived.selectExpr("CAST(min(loaded_at) AS STRING)", "CAST(max(loaded_at) AS STRING)").collect()[0]
         recent = _landed_near(load.read(ARRIVALS), *span, 2 * REACH_SECONDS)
-        nearby = balanced_join(recent, arrived.select("order_id").distinct(), ["order_id"], "semi")
+        nearby = materialize(KeySet(arrived.select("order_id").distinct(), ["order_id"]).among(recent))
         reachable = _landed_near(nearby, *span, REACH_SECONDS)
     matches = lines_around_reports(reachable.where("reported"), nearby).withColumn("month", month_of("reported_at"))
-    upsert(load, MATCHES, matches, ["month", "order_id", "reported_at"])
+    day = recent_day("reported_at", arrived, _DAYS_APART)
+    upsert(load, MATCHES, matches, ["month", "order_id", "reported_at"], day=day)
+
+
+def _merged_feeds(reports: DataFrame, staged_lines: DataFrame) -> DataFrame:
+    lines = clean_lines(staged_lines).selectExpr("order_id", "loaded_at", "false AS is_report", "otif")
+    both = lines.union(reports.selectExpr("order_id", "loaded_at", "true AS is_report", "NULL AS otif"))
+    return both.where("order_id IS NOT NULL")
 
 
 def stream_order_line_match(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Count the lines that landed within 48 hours of each order report, exposing reports that came without any."""
-    reports = pace.follow(spark, source, "stg_fact_aggregate").selectExpr("order_id", "loaded_at", "true AS is_report")
-    lines = clean_lines(pace.follow(spark, source, "stg_fact_order_line"))
-    both = reports.unionByName(
-        lines.selectExpr("order_id", "loaded_at", "false AS is_report", "otif"), allowMissingColumns=True
-    )
+    both = pace.follow(spark, source, "stg_fact_aggregate", "stg_fact_order_line", prepare=_merged_feeds)
     store = Warehouse.at(spark, warehouse)
-    run_stream(store, "order_line_match", both.where("order_id IS NOT NULL"), _match_batch, pace)
-    return store.read(MATCHES).drop("month")
+    run_stream(store, "order_line_match", both, _match_batch, pace)
+    return store.read(MATCHES).drop("month", "day")

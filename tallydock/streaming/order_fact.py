@@ -2,31 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.model.orders import clean_orders, rejected_reports, winning_reports
-from tallydock.model.tables import LIVE_ORDERS, REJECTED_ORDER
-from tallydock.operators.upsert import upsert
-from tallydock.session import in_parallel
-from tallydock.sources.warehouse import Load, Table, Warehouse
+from tallydock.model.tables import ORDER_FACT
+from tallydock.plans.facts import add_to_order_fact, with_origin
+from tallydock.sources.warehouse import Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
-UNREADABLE_REPORTS = Table("live_order_set_aside", REJECTED_ORDER)
-
-
-def _take_in_reports(load: Load, staged: DataFrame) -> None:
-    in_parallel(
-        load.spark,
-        lambda: upsert(load, LIVE_ORDERS, clean_orders(staged), ["order_id"], winning_reports),
-        lambda: load.append(UNREADABLE_REPORTS, rejected_reports(staged)),
-    )
-
 
 def stream_order_fact_upsert(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each order's winning report, in whatever order reports arrive.
+    """Keep each order's winning report in the order fact that the reports read, in whatever order reports arrive.
 
     A batch's winner competes with the stored one by the rule of the full rebuild, so both give the same table.
     """
-    store, reports = Warehouse.at(spark, warehouse), pace.follow(spark, source, "stg_fact_aggregate")
-    run_stream(store, "order_upsert", reports, _take_in_reports, pace)
-    return store.read(LIVE_ORDERS).drop("month")
+    store = Warehouse.at(spark, warehouse)
+    reports = pace.follow(spark, source, "stg_fact_aggregate", prepare=with_origin)
+    run_stream(store, "order_upsert", reports, add_to_order_fact, pace)
+    return store.read(ORDER_FACT).drop("month", "day")

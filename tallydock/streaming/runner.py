@@ -6,6 +6,7 @@ the batch left no trace and is done again; if it stops just after, Spark replays
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,17 @@ from tallydock.sources.staging import Staging
 from tallydock.sources.warehouse import Load, Warehouse
 
 
+class Followed(NamedTuple):
+    """A stream, and how to get the new rows that one of its micro-batches stands for, if there are any."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame | None]
+
+
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Pace:
     """When a stream runs: ``every`` so often for good, or once until it has caught up.
@@ -23,9 +35,27 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def follow(self, spark: SparkSession, source: str, name: str) -> DataFrame:
-        """A staging table as a stream."""
-        return Staging(spark, source).stream(name, self.files_per_batch)
+    def follow(
+        self, spark: SparkSession, source: str, *names: str, prepare: Callable[..., DataFrame] = _as_it_is
+    ) -> Followed:
+        """What ``prepare`` makes of the new rows of some staging tables.
+
+        In a staging folder those are the new files. In a warehouse they are the loads published since, so that a
+        stream never sees a failed load, nor the same rows again after their files were merged.
+        """
+        store = Warehouse(spark, source)
+        landed = store.snapshot()
+        if not all(name in landed for name in names):
+            streams = (Staging(spark, source).stream(name, self.files_per_batch) for name in names)
+            return Followed(prepare(*streams), _as_it_is)
+
+        def rows_of(loads: DataFrame) -> DataFrame | None:
+            arrivals = [row.arrivals or {} for row in loads.collect()]
+            folders = {name: [folder for load in arrivals for folder in load.get(name, ())] for name in names}
+            tables = (landed.scan(landed.tables()[name], folders[name]) for name in names)
+            return prepare(*tables) if any(folders.values()) else None
+
+        return Followed(store.arrivals(self.files_per_batch), rows_of)
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -37,7 +67,7 @@ class LostCheckpointError(RuntimeError):
 
 
 def run_stream(
-    store: Warehouse, name: str, stream: DataFrame, take_in: Callable[[Load, DataFrame], None], pace: Pace
+    store: Warehouse, name: str, followed: Followed, take_in: Callable[[Load, DataFrame], None], pace: Pace
 ) -> None:
     """Pass each micro-batch to ``take_in``, resuming where the stream of this name last stopped."""
     mark, checkpoint = f"last_batch:{name}", f"{store.root}/_checkpoints/{name}"
@@ -46,11 +76,11 @@ def run_stream(
 
     def once(batch: DataFrame, number: int) -> None:
         with store.load() as load:
-            if number > load.marks.get(mark, -1):
-                take_in(load, batch)
+            if number > load.marks.get(mark, -1) and (rows := followed.rows_of(batch)) is not None:
+                take_in(load, rows)
                 load.marks[mark] = number
 
-    writer = stream.writeStream.foreachBatch(once)
+    writer = followed.stream.writeStream.foreachBatch(once)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint).start()
     try:

@@ -22,6 +22,7 @@ STATEMENTS = statements()
 # Jobs with one open column: the statement that covers all the others, and that column.
 PARTLY_STATED = {
     "load_order_line_fact": ("line_fact_without_ids", "order_line_id"),
+    "ship_lines_to_hosted": ("shipped_lines_without_ids", "order_line_id"),
     "executive_summary": ("executive_summary_figures", "summary"),
     "monthly_report_outbox": ("outbox_figures", "message"),
     "table_previews": ("preview_row_ids", "row_json"),

@@ -134,6 +134,30 @@ def test_a_backdated_line_is_not_lost_by_the_merge(spark, source, warehouse, sto
     assert store.read(KEYLESS_LINES).count() == 1
 
 
+def test_loads_without_their_history_all_merge_and_repeats_change_nothing(spark, tmp_path, warehouse):
+    def versions_after(name, *orders, **changes):
+        staged = stage(tmp_path / name, stg_fact_order_line=[line(order_id=order, **changes) for order in orders])
+        return dict(rows_of(merge_line_corrections(spark, staged, warehouse), "order_id", "versions"))
+
+    assert versions_after("first", *"abc") == dict.fromkeys("abc", 1)
+    assert versions_after("same instant", "d") == dict.fromkeys("abcd", 1)
+    assert versions_after("more of that instant", *"efgh") == dict.fromkeys("abcdefgh", 1)
+    assert versions_after("first again, with one more copy", *"abcc") == dict.fromkeys("abcdefgh", 1) | {"c": 2}
+    backdated = versions_after("backdated", "a", "i", loaded_at=datetime(2024, 1, 1))
+    assert backdated == dict.fromkeys("abcdefghi", 1) | {"a": 2, "c": 2}
+
+
+def test_the_gate_notices_a_changed_day_of_the_same_size(spark, tmp_path, warehouse, store):
+    def outcome(quantity):
+        staged = stage(tmp_path / quantity, stg_fact_order_line=[line(), line(order_qty=quantity)])
+        verdicts = rows_of(strict_load_gate(spark, staged, warehouse), "unreadable_rows", "passed", "published_rows")
+        return verdicts, rows_of(store.read(GATED_LINES), "order_qty")
+
+    assert outcome("11") == ([(0, True, 2)], [(10,), (11,)])
+    assert outcome("12") == ([(0, True, 2)], [(10,), (12,)])
+    assert outcome("12 pcs") == ([(1, False, 0)], [])
+
+
 def test_the_gate_withdraws_a_spoilt_day_and_admits_a_corrected_one(spark, tmp_path, warehouse, store):
     def day(number, **changes):
         return line(loaded_at=datetime(2024, 3, number, 12), **changes)
@@ -168,12 +192,20 @@ def test_landed_files_can_be_rebuilt_into_a_warehouse(spark, odd, warehouse):
 
 def test_an_incomplete_repair_is_not_swapped_in(spark, odd, warehouse, store, monkeypatch):
     hosted.hosted_flag_repair(spark, odd, warehouse)
-    monkeypatch.setattr(hosted, "with_stored_flags", lambda lines: lines.where("order_line_id % 2 = 0"))
+    mend = hosted.with_stored_flags
+    monkeypatch.setattr(hosted, "with_stored_flags", lambda lines: mend(lines).where("order_line_id % 2 = 0"))
     with pytest.raises(hosted.IncompleteCopyError):
         hosted.hosted_flag_repair(spark, odd, warehouse)
     assert_as_stated("hosted_flag_repair", store.read(hosted.REPAIRED_LINES), odd)
 
 
+@pytest.mark.parametrize("job", [hosted.hosted_flag_repair, hosted.hosted_flag_backfill])
+def test_mending_takes_in_new_hosted_lines_and_keeps_true_flags(spark, tmp_path, warehouse, job):
+    job(spark, stage(tmp_path / "before", hosted_order_line=[{"order_line_id": 1, "otif_flag": "t"}]), warehouse)
+    grown = stage(tmp_path / "grown", hosted_order_line=[{"order_line_id": key, "otif_flag": "f"} for key in (1, 2)])
+    assert rows_of(job(spark, grown, warehouse), "order_line_id", "otif") == [(1, True), (2, False)]
+
+
 def test_the_hosted_build_stores_both_reports(spark, odd, warehouse, store):
     hosted.hosted_warehouse_build(spark, odd, warehouse)
     assert_as_stated("hosted_kpi_customer_month", spark.table(KPI_VIEW), odd)

@@ -6,7 +6,8 @@ from tallydock.jobs import JOB_NAMED
 from tests.support import AS_IF_LARGE, PARTLY_STATED, STATEMENTS, assert_as_stated
 
 STATED = [name for name in JOB_NAMED if name in STATEMENTS or name in PARTLY_STATED]
-UNSTATED = sorted(set(JOB_NAMED) - {*STATED, "import_csv_folder", "late_delivery_risk_quality"})
+ON_A_WAREHOUSE = ["share_warehouse", "stored_inventory", "withdraw_lines"]
+UNSTATED = sorted(set(JOB_NAMED) - {*STATED, *ON_A_WAREHOUSE, "import_csv_folder", "late_delivery_risk_quality"})
 
 WITH_A_SECOND_PLAN = [
     "co_shorted_products",

@@ -2,16 +2,19 @@
 
 import os
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallydock.jobs import JOB_NAMED
+from tallydock.model.tables import LINE_QUARANTINE
+from tallydock.plans.stored_kpis import FACT_KPIS
 from tallydock.sources.files import Files
 from tallydock.sources.warehouse import Warehouse
 from tallydock.streaming.alerts import stream_target_alerts
-from tallydock.streaming.kpis import LANDED, UPLOADED, scheduled_kpi_refresh, stream_uploads_to_kpi
+from tallydock.streaming.kpis import UNREADABLE_UPLOADED_LINES, scheduled_kpi_refresh, stream_uploads_to_kpi
 from tallydock.streaming.outbox import monthly_report_outbox
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from tests.odd_rows import odd_tables
@@ -32,6 +35,14 @@ def in_landing_order(rows: list) -> list[list]:
     return [[row for row in rows if start <= row[-1] < end] for start, end in zip(cuts, cuts[1:])]
 
 
+def inside_instants(rows: list) -> list[list]:
+    """In landing order, but cut at random rows among those of the two busiest instants."""
+    luck, ordered = random.Random(3), sorted(rows, key=lambda row: row[-1])
+    moments = [row[-1] for row in ordered]
+    cuts = sorted(moments.index(moment) + luck.randrange(1, size) for moment, size in Counter(moments).most_common(2))
+    return [ordered[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
+
+
 def run_with_stops(spark, monkeypatch, job, source, warehouse, split, feeds):
     """Feed a stream three files per table, stopping it just before and just after it publishes the second."""
     tables = odd_tables()
@@ -64,6 +75,7 @@ def run_with_stops(spark, monkeypatch, job, source, warehouse, split, feeds):
         ("stream_load_monitor", at_random, [LINES], {}),
         ("stream_line_dedup", in_landing_order, [LINES], {}),
         ("stream_target_alerts", in_landing_order, [LINES], {}),
+        ("stream_target_alerts", inside_instants, [LINES], {}),
         ("monthly_report_outbox", in_landing_order, [LINES], {}),
         ("stream_order_line_match", in_landing_order, [LINES, REPORTS], {}),
         ("stream_order_line_match", at_random, [LINES, REPORTS], AS_IF_LARGE),
@@ -83,7 +95,9 @@ def test_uploads_reach_the_kpis_once_despite_splits_and_stops(spark, monkeypatch
     assert assert_as_stated("kpi_customer_month", result, as_if_staged)
     # A row's landing time is that of whichever copy of its file came first, which depends on the split.
     rejected = rows_of(sql_over(as_if_staged, "quarantine_order_lines").drop_columns("loaded_at"))
-    assert rejected and rows_of(Warehouse(spark, warehouse).read(UPLOADED.set_aside).drop("loaded_at")) == rejected
+    set_aside = Warehouse(spark, warehouse).read(UNREADABLE_UPLOADED_LINES)
+    assert rejected and rows_of(set_aside.drop("loaded_at")) == rejected
+    assert_as_stated("kpi_customer_month", JOB_NAMED["kpi_customer_month"](spark, warehouse), as_if_staged)
 
 
 @pytest.mark.parametrize("name", ["stream_target_alerts", "stream_order_line_match"])
@@ -113,14 +127,14 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, source, warehouse)
     store = Warehouse(spark, warehouse)
     stage(source, stg_fact_order_line=[line(), line(order_placement_date="05-02-2024")])
     scheduled_kpi_refresh(spark, source, warehouse)
-    february = store.snapshot().folders(LANDED.kpis, {"2024-02-01"})
+    february = store.snapshot().folders(FACT_KPIS.table, {"2024-02-01"})
     land(source, LINES, [line(product_id="p2"), line(order_id="o2")])
     land(source, LINES, [line(order_qty="lots")])
     result = scheduled_kpi_refresh(spark, source, warehouse, FILE_BY_FILE)
     counts = rows_of(result, "month", "total_order_lines", "total_orders")
     assert counts == [(date(2024, 2, 1), 1, 1), (date(2024, 3, 1), 3, 2)]
-    assert store.snapshot().folders(LANDED.kpis, {"2024-02-01"}) == february
-    assert rows_of(store.read(LANDED.set_aside), "order_qty") == [("lots",)]
+    assert store.snapshot().folders(FACT_KPIS.table, {"2024-02-01"}) == february
+    assert rows_of(store.read(LINE_QUARANTINE), "order_qty") == [("lots",)]
 
 
 def test_a_file_moved_in_with_an_old_timestamp_is_still_taken(spark, source, warehouse):
@@ -140,6 +154,15 @@ def test_an_alert_counts_the_lines_from_before_its_target_was_set(spark, source,
     assert rows_of(alerts, "alerted_at", "lines_at_alert") == [(datetime(2024, 3, 10), 10)]
 
 
+def test_an_alert_is_judged_again_when_more_lines_of_its_instant_follow(spark, source, warehouse):
+    short = [line(delivery_qty="1", customer_id=customer) for customer in "789" for _ in range(10)]
+    stage(source, stg_fact_order_line=short, stg_dim_targets_orders=[(key, None, None, "50") for key in "789"])
+    land(source, LINES, [line()] * 30 + [line(customer_id="8")] * 2)
+    land(source, LINES, [line(customer_id="9", loaded_at=datetime(2024, 3, 10))] * 30)
+    for alerts in (stream_target_alerts(spark, source, warehouse, FILE_BY_FILE), stream_target_alerts(spark, source)):
+        assert rows_of(alerts, "customer_id", "lines_at_alert") == [("8", 12), ("9", 10)]
+
+
 def test_a_message_waits_for_the_close_and_never_changes(spark, source, warehouse):
     stage(source, stg_fact_order_line=[line()], stg_dim_customers=[("7", "Acme", None, None)])
     assert monthly_report_outbox(spark, source, warehouse).isEmpty()

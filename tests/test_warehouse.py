@@ -1,5 +1,6 @@
 """Publishing all or nothing, housekeeping, and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallydock.plans.maintenance import compact, unused_folders
-from tallydock.sources.files import shared_folder
+from tallydock.sources.files import Files, shared_folder
 from tallydock.sources.warehouse import ConcurrentLoadError, Table, Warehouse
 from tests.support import rows_of
 
@@ -73,6 +74,24 @@ def test_compaction_keeps_the_rows_and_lists_what_it_replaced(spark, store):
     assert len(unused) == 3 + 4 and all(Path(folder).is_dir() for folder in unused)
 
 
+def test_many_small_loads_leave_few_folders_and_never_copy_the_first(spark, store, monkeypatch):
+    monkeypatch.setattr("tallydock.sources.warehouse.LOADS_PER_MERGE", 3)
+    listings = []
+    for number in range(20):
+        with store.load() as load:
+            load.append(PLAIN, spark.range(number, number + 1))
+        listings.append(store.snapshot().folders(PLAIN))
+    assert max(map(len, listings)) == 6 and listings[0][0] in listings[-1]
+    assert rows_of(store.read(PLAIN)) == [(number,) for number in range(20)]
+
+
+def test_of_many_writers_that_race_for_a_manifest_exactly_one_wins(spark, tmp_path):
+    files, path = Files(spark, str(tmp_path)), tmp_path / "1.json"
+    with ThreadPoolExecutor(16) as pool:
+        won = list(pool.map(lambda writer: files.create_text(str(path), str(writer)), range(16)))
+    assert won.count(True) == 1 and path.read_text() == str(won.index(True)) and list(tmp_path.iterdir()) == [path]
+
+
 def session_on(master: str, settings: dict):
     """A stand-in for a session, since the tests have no cluster."""
     chosen = [None]
