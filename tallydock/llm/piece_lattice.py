@@ -2,6 +2,9 @@
 
 A segmentation is drawn with probability proportional to the product of its pieces' probabilities raised to ``alpha``
 (Kudo, "Subword Regularization", 2018). Everything works on UTF-8 bytes and on many words in lockstep.
+
+A text falls into words at the gaps that no piece bridges, which leaves the lattice as it is. Only a run of more than
+``LONGEST_WORD`` bytes without such a gap is also cut at that length, so that it too can be worked on in lockstep.
 """
 
 import itertools
@@ -12,6 +15,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tallydock.llm.arrays import GOLDEN, distinct_chunks, from_binary, mix, offsets_of, owners
 
+LONGEST_WORD = 4096
+
 _NO_PIECE = -1
 _SPACE = ord(" ")
 
@@ -70,6 +75,16 @@ class PieceLattice:
         for pair in {pair for piece in pieces for pair in itertools.pairwise(piece)}:
             self._never_joined[pair] = False
 
+    def _word_ends(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cut_after = self._never_joined[content[:-1], content[1:]]
+        cut_after[offsets[(offsets > 0) & (offsets < len(content))] - 1] = True
+        edges = np.concatenate([[0], np.flatnonzero(cut_after) + 1, [len(content)]])
+        for run in np.flatnonzero(np.diff(edges) > LONGEST_WORD):
+            for at in range(edges[run] + LONGEST_WORD, edges[run + 1], LONGEST_WORD):
+                character_start = next((i for i in range(at, at - 4, -1) if content[i] & 0xC0 != 0x80), at)
+                cut_after[character_start - 1] = True
+        return cut_after
+
     def _filter_forward(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give each word a node before, between and after its bytes, and sum the weights of the paths to each node.
 
@@ -110,7 +125,7 @@ class PieceLattice:
         if self._adds_space:
             filled = np.diff(offsets) > 0
             content, offsets = np.insert(content, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-        words, uses, first_use = distinct_chunks(content, offsets, self._never_joined[content[:-1], content[1:]])
+        words, uses, first_use = distinct_chunks(content, offsets, self._word_ends(content, offsets))
         totals, longest, last_nodes = self._filter_forward(words)
         nodes, ends = last_nodes[uses], np.cumsum(np.diff(last_nodes, prepend=-1)[uses] - 1)
         streams = (mix(seeds) - offsets[:-1].view(np.uint64) * GOLDEN)[owners(first_use)]

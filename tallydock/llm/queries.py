@@ -11,6 +11,7 @@ from tallydock.llm.corpus import read_table, type_of
 from tallydock.llm.katz import KatzModel
 from tallydock.llm.near_dedup import near_duplicate_classes
 from tallydock.llm.piece_sampling import sample_pieces
+from tallydock.llm.prefix_hashes import fingerprint_texts
 from tallydock.llm.quality_rules import judge_quality, learn_quality_rules
 from tallydock.llm.retrieval_packing import pack_by_retrieval
 from tallydock.llm.sharding import shard_names, write_shards
@@ -53,6 +54,11 @@ def katz_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's length and fingerprint."""
+    return fingerprint_texts(read_table(spark, source, "documents"))
+
+
 def shard_placement(spark: SparkSession, source: str) -> DataFrame:
     """Write the documents into shards, and report where each is found."""
     written = write_shards(read_table(spark, source, "documents"), fresh_folder(spark, "shards"), shard_names(SHARDS))
@@ -100,3 +106,17 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the least id among its exact and near copies."""
     return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+JOBS = (
+    quality_verdicts,
+    near_duplicates,
+    repeated_passages,
+    document_fingerprints,
+    katz_scores,
+    sampled_pieces,
+    packed_pieces,
+    token_file_contents,
+    shard_placement,
+    archived_pages,
+)

@@ -57,6 +57,13 @@ def test_samples_follow_the_exact_distribution_over_all_segmentations(library):
         assert abs(seen[segmentation] - expected) < 5 * math.sqrt(expected) + 1
 
 
+def test_very_long_unbroken_runs_keep_whole_characters(library):
+    texts = ["a" * 2_000_000, "", "x" + "на" * 100_000]
+    ids, offsets = PieceLattice(Path(MODEL).read_bytes(), 0.5).sample(pa.array(texts), np.arange(3))
+    assert [library.decode(row.tolist()) for row in np.split(ids, offsets[1:-1])] == texts
+    assert not any(map(library.is_byte, np.unique(ids).tolist()))
+
+
 def test_a_sample_depends_on_key_and_seed_but_not_on_partitioning(spark):
     def sampled(rows, seed=0):
         samples = sample_pieces(rows, MODEL, seed=seed).collect()

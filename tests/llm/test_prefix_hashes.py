@@ -1,10 +1,12 @@
 import itertools
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallydock.llm.__main__ import main
 from tallydock.llm.prefix_hashes import PrefixHashes, common_extensions, fingerprint_texts
 from tests.llm.support import bag, frame, in_order, odd_documents
 
@@ -46,6 +48,12 @@ def test_every_row_gets_the_fingerprint_of_its_whole_text(spark, rows):
     assert sorted(result.elements(), key=str) == sorted(expected, key=str)
 
 
+def test_the_command_line_writes_a_fingerprint_per_row(spark, odd_corpus, tmp_path):
+    main(["document_fingerprints", "--source", odd_corpus, "--parquet", str(tmp_path / "out")])
+    fingerprints = bag(spark.read.parquet(str(tmp_path / "out")), "fingerprint")
+    assert sorted(fingerprints.values()) == sorted(Counter(text or "" for _, text in odd_documents()).values())
+
+
 def test_extensions_at_given_positions(spark):
     rows = [(1, "banana", "ananas", [[1, 0], [3, 0], [0, 0], [9, 0], [-1, 0], [None, 0], None]), (2, None, "a", None)]
     pairs = spark.createDataFrame(rows, "doc_id long, a string, b string, at array<array<int>>")
