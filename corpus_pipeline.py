@@ -5,6 +5,8 @@ the columns they were given. Null and repeated ids, repeated rows, further colum
 each operator's own description says how it orders them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallydock.llm.queries import END_ID, WORD_TOKENIZER
 from tallydock.llm.retrieval_packing import pack_by_retrieval
 from tallydock.llm.suffix_dedup import remove_repeats
 from tallydock.llm.tokenizing import tokenizer_file
+from tallydock.session import build_session
 from tallydock.sources.scratch import scratch, stored
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
