@@ -29,7 +29,7 @@ from tallydock.sources.warehouse import Load, Table, Warehouse, Written
 _LAST_LINE_ID = f"last_id:{LINE_FACT.name}"
 
 
-class LineSurvey(NamedTuple):
+class LineTally(NamedTuple):
     """What one pass over staged lines finds: the rejected rows, and the size and dates of each block of clean ones."""
 
     staged: DataFrame
@@ -37,8 +37,8 @@ class LineSurvey(NamedTuple):
     blocks: DataFrame
 
     @classmethod
-    def of(cls, staged: DataFrame) -> "LineSurvey":
-        """Survey lines that carry ``with_file_position``."""
+    def of(cls, staged: DataFrame) -> "LineTally":
+        """Tally lines that carry ``with_file_position``."""
         placed = "order_placement_date_value"
         whole_row = F.struct(*LINE_COLUMNS, "loaded_at", "source_file", "source_row", faults().alias("bad_columns"))
         found = materialize(
@@ -69,22 +69,23 @@ def _origins_of(fact: Table) -> Table:
     return Table(f"{fact.name}_origins", "origin bigint", rebalance=False)
 
 
-def _note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
-    load.replace(_origins_of(fact), with_origin(staged).select("origin").distinct())
+def note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
+    """Record that a fact holds these staged rows, so that no stream adds them again."""
+    load.append(_origins_of(fact), with_origin(staged).select("origin").distinct())
 
 
-def _since_rebuild(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
+def _not_yet_in(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
     origins = _origins_of(fact)
     return KeySet(load.read(origins), ["origin"]).outside(staged) if origins in load else staged
 
 
 def _store_lines(load: Load, staged: DataFrame) -> Written:
-    survey, last_id = LineSurvey.of(staged), load.marks.get(_LAST_LINE_ID, 0)
+    tally, last_id = LineTally.of(staged), load.marks.get(_LAST_LINE_ID, 0)
     added, figures, _ = in_parallel(
         load.spark,
-        lambda: load.append(LINE_FACT, survey.numbered(last_id)),
-        survey.figures,
-        lambda: load.append(LINE_QUARANTINE, survey.rejected),
+        lambda: load.append(LINE_FACT, tally.numbered(last_id)),
+        tally.figures,
+        lambda: load.append(LINE_QUARANTINE, tally.rejected),
     )
     report(load, LINE_FACT, figures)
     load.marks[_LAST_LINE_ID] = last_id + figures["n_rows"]
@@ -93,20 +94,20 @@ def _store_lines(load: Load, staged: DataFrame) -> Written:
 
 def replace_line_fact(load: Load, staged: DataFrame) -> None:
     """Replace the line fact and its quarantine. Line ids run from 1 without gaps and hold until the next rebuild."""
-    load.define(LINE_FACT)
-    load.define(LINE_QUARANTINE)
+    for table in (LINE_FACT, LINE_QUARANTINE, _origins_of(LINE_FACT)):
+        load.define(table)
     load.marks[_LAST_LINE_ID] = 0
     FACT_KPIS.discard(load)
     in_parallel(
         load.spark,
         lambda: _store_lines(load, with_file_position(staged)),
-        lambda: _note_origins(load, LINE_FACT, staged),
+        lambda: note_origins(load, LINE_FACT, staged),
     )
 
 
 def add_to_line_fact(load: Load, staged: DataFrame) -> None:
     """Add newly landed lines, ``with_origin``, to the fact, its quarantine and its stored KPIs."""
-    FACT_KPIS.add(load, _store_lines(load, _since_rebuild(load, LINE_FACT, staged)))
+    FACT_KPIS.add(load, _store_lines(load, _not_yet_in(load, LINE_FACT, staged)))
 
 
 def replace_order_fact(load: Load, staged: DataFrame) -> None:
@@ -116,17 +117,18 @@ def replace_order_fact(load: Load, staged: DataFrame) -> None:
         stored = load.replace(ORDER_FACT, clean_orders(staged).selectExpr("*", "date(NULL) AS day")).rows
         report(load, ORDER_FACT, figures_of(unknown_flags(stored)))
 
+    load.define(_origins_of(ORDER_FACT))
     in_parallel(
         load.spark,
         store_fact,
         lambda: load.replace(ORDER_QUARANTINE, rejected_reports(staged)),
-        lambda: _note_origins(load, ORDER_FACT, staged),
+        lambda: note_origins(load, ORDER_FACT, staged),
     )
 
 
 def add_to_order_fact(load: Load, staged: DataFrame) -> None:
     """Let newly landed reports, ``with_origin``, compete with the stored ones by the rule of a rebuild."""
-    staged = _since_rebuild(load, ORDER_FACT, staged)
+    staged = _not_yet_in(load, ORDER_FACT, staged)
     day = recent_day("order_placement_date", staged)
     in_parallel(
         load.spark,

@@ -1,5 +1,6 @@
 """The whole warehouse in one run."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,13 @@ def register_views(inputs: Inputs) -> dict[str, DataFrame]:
     return {name: as_view(rows, name) for name, rows in {KPI_VIEW: kpis, TARGET_VIEW: judged}.items()}
 
 
-def replace_star(load: Load, inputs: Inputs) -> None:
-    """Replace the three dimensions and the two facts."""
-    in_parallel(
-        load.spark,
-        partial(replace_line_fact, load, inputs.staged("stg_fact_order_line")),
-        partial(replace_order_fact, load, inputs.staged("stg_fact_aggregate")),
-        *(partial(replace_dimension, load, inputs, dimension) for dimension in DIMENSIONS),
-    )
+def rebuild_steps(load: Load, inputs: Inputs) -> dict[str, Callable[[], None]]:
+    """The step that replaces each fact and dimension, by table name."""
+    return {
+        LINE_FACT.name: lambda: replace_line_fact(load, inputs.staged("stg_fact_order_line")),
+        ORDER_FACT.name: lambda: replace_order_fact(load, inputs.staged("stg_fact_aggregate")),
+        **{dimension.name: partial(replace_dimension, load, inputs, dimension) for dimension in DIMENSIONS},
+    }
 
 
 def warehouse_rebuild(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def warehouse_rebuild(spark: SparkSession, source: str, warehouse: str | None =
     """
     store = Warehouse.at(spark, warehouse)
     with store.load() as load:
-        replace_star(load, Inputs(spark, source))
+        in_parallel(spark, *rebuild_steps(load, Inputs(spark, source)).values())
     stored, views = store.snapshot(), register_views(Inputs(spark, store.root))
     return stacked(
         {dimension.name: extent(stored.read(dimension.table)) for dimension in DIMENSIONS}

@@ -9,7 +9,7 @@ from tallydock.model.inputs import Inputs
 from tallydock.model.tables import REJECTED_LINE
 from tallydock.operators.keys import require_key
 from tallydock.plans.bookkeeping import last_report, report
-from tallydock.plans.facts import LineSurvey
+from tallydock.plans.facts import LineTally
 from tallydock.plans.hosted import IncompleteCopyError
 from tallydock.plans.ledger import HALF_YEAR_START, Ledger, history_first
 from tallydock.session import in_parallel
@@ -39,12 +39,12 @@ def _start(load: Load, hosted: DataFrame) -> None:
 
 def _ship(load: Load, staged: DataFrame) -> None:
     """Append one load. Earlier ids were checked before, so only the range of the new ones needs to be."""
-    before, survey = last_report(load, SHIPPED_LINES), LineSurvey.of(staged)
+    before, tally = last_report(load, SHIPPED_LINES), LineTally.of(staged)
     figures, *_ = in_parallel(
         load.spark,
-        survey.figures,
-        lambda: load.append(SHIPPED_LINES, survey.numbered(before["last_id"]).withColumn("appended", F.lit(True))),
-        lambda: load.append(UNSHIPPED_LINES, survey.rejected),
+        tally.figures,
+        lambda: load.append(SHIPPED_LINES, tally.numbered(before["last_id"]).withColumn("appended", F.lit(True))),
+        lambda: load.append(UNSHIPPED_LINES, tally.rejected),
     )
     after, stored = {name: value + figures["n_rows"] for name, value in before.items()}, load.read(SHIPPED_LINES)
     in_range = stored.where(F.col("order_line_id").between(before["last_id"] + 1, after["last_id"]))

@@ -7,6 +7,7 @@ therefore changes nothing, and since no file is ever overwritten, readers are ne
 
 import copy
 import json
+import logging
 import re
 import threading
 import uuid
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from tallydock.sources.catalog import NULL_PARTITION, share_table
 from tallydock.sources.files import Files, following, fresh_folder
 
+_log = logging.getLogger(__name__)
+
 Months = Collection[str | None]
 
 # The mark that names the catalogue database and the tables that are kept current there.
@@ -245,6 +248,9 @@ class Warehouse:
     def _update_catalogue(self) -> None:
         stored = self.snapshot()
         database, names = stored.marks[SHARED]
+        if not self.spark.catalog.databaseExists(database):
+            _log.warning("this session has no database %s, so its views lag until the next load that has", database)
+            return
         for table in (table for name, table in stored.tables().items() if name in names):
             location = f"{self.root}/{table.name}"
             folders = stored.folders(table)

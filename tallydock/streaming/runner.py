@@ -19,6 +19,7 @@ class Followed(NamedTuple):
 
     stream: DataFrame
     rows_of: Callable[[DataFrame], DataFrame | None]
+    name_suffix: str = ""
 
 
 def _as_it_is(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ class Pace:
             tables = (landed.scan(landed.tables()[name], folders[name]) for name in names)
             return prepare(*tables) if any(folders.values()) else None
 
-        return Followed(store.arrivals(self.files_per_batch), rows_of)
+        return Followed(store.arrivals(self.files_per_batch), rows_of, "_from_warehouse")
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -70,6 +71,7 @@ def run_stream(
     store: Warehouse, name: str, followed: Followed, take_in: Callable[[Load, DataFrame], None], pace: Pace
 ) -> None:
     """Pass each micro-batch to ``take_in``, resuming where the stream of this name last stopped."""
+    name += followed.name_suffix
     mark, checkpoint = f"last_batch:{name}", f"{store.root}/_checkpoints/{name}"
     if mark in store.snapshot().marks and not store.files.exists(checkpoint):
         raise LostCheckpointError(f"{name} has stored rows, but its checkpoint {checkpoint} is gone")

@@ -1,5 +1,6 @@
 """The whole chain without a hand: uploaded files, staging, facts and dimensions, and the target report."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallydock.model.dimensions import DIMENSIONS, Dimension
 from tallydock.model.inputs import Inputs
-from tallydock.model.tables import LINE_FACT
+from tallydock.model.tables import LINE_FACT, ORDER_FACT
 from tallydock.model.uploads import FEEDS, Feed, inspect_uploads, staged_rows
-from tallydock.plans.facts import add_to_line_fact, add_to_order_fact, with_origin
+from tallydock.plans.facts import add_to_line_fact, add_to_order_fact, note_origins, with_origin
 from tallydock.plans.landing import set_aside_steps, splitting
-from tallydock.plans.rebuild import register_views, replace_star
+from tallydock.plans.rebuild import rebuild_steps, register_views
 from tallydock.reports.targets import TARGET_VIEW
 from tallydock.session import in_parallel
 from tallydock.sources.warehouse import Load, Table, Warehouse
@@ -35,9 +36,14 @@ def _revise(dimension: Dimension, load: Load, staged: DataFrame) -> None:
     load.append(dimension.set_aside_table, dimension.set_aside(staged, *_FILE))
 
 
+def _extend(fact: Table, add: Callable[[Load, DataFrame], None], load: Load, staged: DataFrame) -> None:
+    add(load, with_origin(staged))
+    note_origins(load, fact, staged)
+
+
 _NEXT_STEP = {
-    "stg_fact_order_line": add_to_line_fact,
-    "stg_fact_aggregate": add_to_order_fact,
+    "stg_fact_order_line": partial(_extend, LINE_FACT, add_to_line_fact),
+    "stg_fact_aggregate": partial(_extend, ORDER_FACT, add_to_order_fact),
     **{dimension.staging: partial(_revise, dimension) for dimension in DIMENSIONS},
 }
 
@@ -45,7 +51,7 @@ _NEXT_STEP = {
 def _carry_feed(load: Load, routed: DataFrame, feed: Feed) -> None:
     rows = staged_rows(routed, feed)
     if not rows.isEmpty():
-        _NEXT_STEP[feed.staging_name](load, with_origin(load.append(feed.table, rows).rows))
+        _NEXT_STEP[feed.staging_name](load, load.append(feed.table, rows).rows)
 
 
 def _carry_uploads(load: Load, uploads: DataFrame) -> None:
@@ -59,13 +65,13 @@ def uploads_to_target_report(
 ) -> DataFrame:
     """Carry uploaded files of all five feeds into a warehouse's facts and dimensions, and return its target view.
 
-    A warehouse without a line fact is first built from staging. Lines and order reports are added each time they are
+    Tables that the warehouse lacks are first built from staging. Lines and order reports are added each time they are
     uploaded; a customer, product or target row replaces the stored one. Each micro-batch is published as one load.
     """
     store = Warehouse.at(spark, warehouse)
     with store.load() as load:
-        if LINE_FACT not in load:
-            replace_star(load, Inputs(spark, source))
+        if missing := [step for name, step in rebuild_steps(load, Inputs(spark, source)).items() if name not in load]:
+            in_parallel(spark, *missing)
     run_stream(store, "uploads_to_report", pace.follow(spark, source, "csv_uploads"), _carry_uploads, pace)
     register_views(Inputs(spark, store.root))
     return spark.table(TARGET_VIEW)

@@ -151,6 +151,7 @@ def test_all_feeds_reach_the_target_report_despite_splits_and_stops(spark, monke
     report = run_with_stops(spark, monkeypatch, uploads_to_target_report, source, warehouse, at_random, [UPLOADS])
     expected, store = with_uploads_applied(source, tmp_path), Warehouse(spark, warehouse)
     assert_as_stated("kpi_vs_target", report, expected)
+    assert_as_stated("kpi_customer_month", scheduled_kpi_refresh(spark, warehouse, warehouse), expected)
     assert_as_stated("stream_order_fact_upsert", store.read(ORDER_FACT).drop("month", "day"), expected)
     assert_as_stated("load_dim_products", store.read("dim_products"), expected)
     assert_as_stated("quarantine_order_lines", store.read(LINE_QUARANTINE), expected)
