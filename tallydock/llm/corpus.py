@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallydock.operators.joins import fits_broadcast
 from tallydock.operators.running import in_blocks, running_totals
 from tallydock.sources.files import materialize
 
+BROADCAST_BYTES = 32 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -32,3 +35,11 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     order = [F.asc_nulls_last("id"), F.col("text"), F.col("tie"), F.col("came_from")]
     spread = documents.selectExpr("*", "xxhash64(string(row)) AS tie", "spark_partition_id() AS came_from")
     return materialize(running_totals(in_blocks(spread, order), order, {"key": "1L"}).drop("tie", "came_from"))
+
+
+def join_findings(corpus: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join a keyed corpus with a stored table that has at most one short row per ``key``.
+
+    Findings measured to be within ``BROADCAST_BYTES`` go to the texts. Beyond that, the texts are shuffled by key.
+    """
+    return corpus.join(F.broadcast(findings) if fits_broadcast(findings, BROADCAST_BYTES) else findings, "key", how)

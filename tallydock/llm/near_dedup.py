@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.alignment import is_similar
-from tallydock.llm.corpus import keyed
+from tallydock.llm.corpus import join_findings, keyed
 from tallydock.llm.order_minhash import OrderMinHash
 from tallydock.llm.rare_shingles import rare_shingle_buckets
 from tallydock.llm.tasks import Columns, map_blocks
@@ -99,7 +99,8 @@ class _Passes:
         """Each linked text's key with the least key of its class."""
         entries = sketches.select(F.explode("buckets").alias("bucket"), "key", F.col("key").alias("class"), "length")
         members = self._in_mixed_buckets(entries)
-        texts = self._store(corpus.select("key", "text").join(members.select("key").distinct(), "key"))
+        candidates = self._store(members.select("key").distinct())
+        texts = self._store(join_findings(corpus.select("key", "text"), candidates, "semi"))
         classes, most_pivots = members.select("key", "class").limit(0), 1
         while not members.isEmpty():
             pivots = self._pivots(members, most_pivots)
@@ -158,4 +159,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first row of each of the ``near_duplicate_classes``, with all its columns."""
     corpus = keyed(documents, id_column, text_column)
-    return corpus.join(_classes(corpus, threshold, hasher).where("key <> class"), "key", "anti").select("row.*")
+    copies = _classes(corpus, threshold, hasher).where("key <> class").select("key")
+    return join_findings(corpus, copies, "anti").select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_binary, hash_spans, mix, offsets_of, owners, run_offsets
-from tallydock.llm.corpus import keyed
+from tallydock.llm.corpus import join_findings, keyed
 from tallydock.llm.exchange import CELLS, SHARD_ENTRIES, Exchange
 from tallydock.llm.sieve import shared_entries
 from tallydock.llm.string_sort import RANGE_STRINGS, SortedRange, common_prefix, merge_sort, sort_block
@@ -81,7 +81,8 @@ def _candidates(texts: DataFrame, windows: Windows, store: Store) -> DataFrame:
         schema=CELLS,
     )
     segments = store(home.gather(found, 4, _segments_by_document, "key long, segments array<long>"))
-    return store(texts.join(segments, "key"))
+    # Segments grow with the bytes that repeat, so they are never broadcast.
+    return store(join_findings(texts, segments.select("key"), "semi").join(segments.hint("merge"), "key"))
 
 
 def _window_spans(windows: Windows, repeats: np.ndarray) -> Columns:
@@ -173,7 +174,7 @@ def _with_spans(corpus: DataFrame, min_bytes: int, range_strings: int) -> DataFr
         packed = F.sort_array(F.collect_list(F.shiftleft("start", 32) + F.col("end"))).alias("packed")
         by_document = found.union(later).where("key IS NOT NULL").groupBy("key").agg(packed)
         spans = stored(map_blocks(by_document, _joined_spans, "key long, spans array<struct<start: int, end: int>>"))
-    marked = corpus.join(spans, "key", "left").withColumns({
+    marked = join_findings(corpus, spans, "left").withColumns({
         "spans": F.coalesce("spans", F.array()),
         "content": F.col("text").cast("binary"),
     })

@@ -9,7 +9,8 @@ from tallydock.sources.scratch import stored
 from tests.llm.support import bag, edited, token_ids
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallydock.llm.corpus.BROADCAST_BYTES", -1)
     documents = read_table(spark, sample, "documents")
     good = documents.join(read_table(spark, sample, "labels").where("quality = 1"), "doc_id").where("n_chars > 3000")
     a, b, c = (row.text for row in good.orderBy("doc_id").take(3))
