@@ -93,7 +93,7 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     measured = records.withColumns(measures)
     resolved = resolve_revisits(stored(measured.drop("payload", "http_head")), "payload_bytes", "payload_digest")
     page_id, refers_to = (F.col(name).cast(type_of(pages, "page_id")) for name in ("page_id", "refers_to"))
-    return resolved.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "url")
+    return resolved.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:

@@ -34,12 +34,12 @@ def foreign_package(path, compression=zipfile.ZIP_STORED):
 
 
 def test_records_match_their_sql(spark, corpus):
-    assert_same(archived_pages(spark, corpus).drop("url"), stated(corpus, "archived_pages"))
+    assert_same(archived_pages(spark, corpus), stated(corpus, "archived_pages"))
 
 
 def test_copies_revisit_the_largest_id_from_exactly_1000_bytes(spark, as_if_large, tmp_path):
     folder = write_corpus(tmp_path, COPIES)
-    records = archived_pages(spark, folder).drop("url").toArrow()
+    records = archived_pages(spark, folder).toArrow()
     assert_same(records, stated(folder, "archived_pages"))
     assert Counter(records["refers_to"].to_pylist()) == {30: 4, None: 4}
 
