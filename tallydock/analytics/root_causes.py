@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.ratios import rate
 from tallydock.functions.service import LEAD_DAYS, sums
 from tallydock.model.inputs import Inputs
-from tallydock.operators.joins import KeySet, look_up
+from tallydock.operators.joins import KeySet, fits_broadcast, look_up
 from tallydock.sources.files import materialize
 
 FACTORS = ("city", "chain", "product_id", "week", "lead_days")
@@ -43,8 +43,9 @@ def _cells(lines: DataFrame, customers: DataFrame) -> DataFrame:
         "1L AS n_lines",
         "IF(otif, 0L, 1L) AS misses",
     )
-    per_customer = described.groupBy("customer_id", "product_id", "week", "lead_days").agg(*sums(*_COUNTS))
-    located = look_up(per_customer, customers, "customer_id", "city", "customer_name AS chain")
+    if not fits_broadcast(customers):
+        described = described.groupBy("customer_id", "product_id", "week", "lead_days").agg(*sums(*_COUNTS))
+    located = look_up(described, customers, "customer_id", "city", "customer_name AS chain")
     return located.groupBy(*FACTORS).agg(*sums(*_COUNTS))
 
 
@@ -60,21 +61,26 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("chosen", *values).agg(*sums(*_COUNTS))
 
 
+def _among(rows: DataFrame, combinations: DataFrame) -> DataFrame:
+    """The cells whose ``chosen`` values are one of the combinations."""
+    identity = F.expr(f"xxhash64(chosen, {', '.join(_CHOSEN_VALUES)}) AS combination")
+    return KeySet(combinations.select(identity), ["combination"]).among(rows.select("*", identity))
+
+
 def _search(cells: DataFrame, depth: int, least_misses: int) -> DataFrame:
     """Every combination of up to ``depth`` factors that has at least so many misses."""
     rows, levels = cells.withColumn("chosen", F.lit(0)), []
-    identity = F.expr(f"xxhash64(chosen, {', '.join(_CHOSEN_VALUES)}) AS combination")
     while len(levels) < depth and not (levels and levels[-1].isEmpty()):
         rows = _with_one_more_factor(rows)
         levels.append(materialize(_summed(rows).where(F.col("misses") >= least_misses)))
-        rows = KeySet(levels[-1].select(identity), ["combination"]).among(rows.select("*", identity))
+        rows = _among(rows, levels[-1])
     return reduce(DataFrame.union, levels)
 
 
 def _without(candidates: DataFrame, cells: DataFrame) -> DataFrame:
     """The candidates once some cells are taken out of their counts."""
     subsets = [row.chosen for row in candidates.select("chosen").distinct().collect()]
-    taken = _summed(cells.withColumn("chosen", F.explode(F.lit(subsets))))
+    taken = _summed(_among(cells.withColumn("chosen", F.explode(F.lit(subsets))), candidates))
     both = candidates.union(taken.selectExpr("chosen", *FACTORS, "-n_lines", "-misses"))
     return both.groupBy("chosen", *FACTORS).agg(*sums(*_COUNTS)).where("misses > 0")
 
