@@ -33,15 +33,15 @@ def _only_stars(links: DataFrame) -> bool:
     return unsettled.isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
     """From a two-column table of linked nodes, each ``node`` with the least node of its ``component``.
 
-    Nodes that are the least of their component get no row.
+    Nodes that are the least of their component get no row. ``broadcast_bytes`` replaces the session's threshold.
     """
     a, b = edges.columns
     ordered = edges.where(f"{a} <> {b}").selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low")
     links = materialize(ordered.distinct())
-    join = join_for(links)
+    join = join_for(links, broadcast_bytes)
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links, join), join))
     return links.toDF("node", "component")
