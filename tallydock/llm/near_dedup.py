@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.alignment import is_similar
-from tallydock.llm.corpus import join_findings, keyed
+from tallydock.llm.corpus import BROADCAST_BYTES, join_findings, keyed
 from tallydock.llm.order_minhash import OrderMinHash
 from tallydock.llm.rare_shingles import rare_shingle_buckets
 from tallydock.llm.tasks import Columns, map_blocks
@@ -106,10 +106,12 @@ class _Passes:
             pivots = self._pivots(members, most_pivots)
             links = self._links(members, pivots, texts)
             if not links.isEmpty():
-                classes = connected_components(links.union(classes))
-            unpivoted = members.where(F.col("size") > most_pivots).join(pivots, ["bucket", "key"], "anti")
-            members = self._store(_labelled(unpivoted, classes))
-            members = members if members.isEmpty() else self._in_mixed_buckets(members)
+                classes = connected_components(links.union(classes), BROADCAST_BYTES)
+            unfinished = members.where(F.col("size") > most_pivots)
+            if unfinished.isEmpty():
+                break
+            unpivoted = unfinished.join(pivots, ["bucket", "key"], "anti")
+            members = self._in_mixed_buckets(self._store(_labelled(unpivoted, classes)))
             if most_pivots == 1 and not members.isEmpty():
                 members = self._by_rare_shingle(members, texts)
             most_pivots *= _MORE_PIVOTS_PER_PASS
