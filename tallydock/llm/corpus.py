@@ -37,9 +37,9 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return materialize(running_totals(in_blocks(spread, order), order, {"key": "1L"}).drop("tie", "came_from"))
 
 
-def join_findings(corpus: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join a keyed corpus with a stored table that has at most one short row per ``key``.
+def join_findings(bulky: DataFrame, findings: DataFrame, how: str = "inner", on: str = "key") -> DataFrame:
+    """Join texts, or other rows that are costly to move, with a stored table of short rows.
 
-    Findings measured to be within ``BROADCAST_BYTES`` go to the texts. Beyond that, the texts are shuffled by key.
+    Findings measured to be within ``BROADCAST_BYTES`` go to the bulky rows. Beyond that, both sides are shuffled.
     """
-    return corpus.join(F.broadcast(findings) if fits_broadcast(findings, BROADCAST_BYTES) else findings, "key", how)
+    return bulky.join(F.broadcast(findings) if fits_broadcast(findings, BROADCAST_BYTES) else findings, on, how)

@@ -67,7 +67,7 @@ class _Passes:
         is_mixed = (F.min("class") < F.max("class")).alias("is_mixed")
         mixed = members.groupBy("bucket").agg(F.count("*").alias("size"), roster, is_mixed).where("is_mixed")
         distinct = mixed.groupBy("roster", "size").agg(F.min("bucket").alias("bucket")).drop("roster")
-        return self._store(members.drop("size").join(self._store(distinct), "bucket"))
+        return self._store(join_findings(members.drop("size"), self._store(distinct), on="bucket"))
 
     def _pivots(self, members: DataFrame, most: int) -> DataFrame:
         """Up to ``most`` pivots per bucket.
@@ -88,17 +88,20 @@ class _Passes:
             .where(F.least("length", "pivot_length") / F.greatest("length", "pivot_length") >= self._threshold - 1e-9)
             .select(F.greatest("key", "pivot").alias("key"), F.least("key", "pivot").alias("pivot"))
         )
-        both = self._store(pairs.distinct()).join(texts, "key").join(texts.toDF("pivot", "pivot_text"), "pivot")
+        pairs = self._store(pairs.distinct())
+        pivot_texts = join_findings(texts.toDF("pivot", "pivot_text"), pairs.select("pivot"), "semi", on="pivot")
+        both = join_findings(texts, pairs).join(pivot_texts, "pivot")
         return self._store(map_blocks(both, partial(_align, self._hasher, self._threshold), "key long, pivot long"))
 
     def _by_rare_shingle(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        open_texts = self._store(members.select("key", "class", "length").distinct().join(texts, "key"))
+        open_texts = self._store(join_findings(texts, members.select("key", "class", "length").distinct()))
         return self._in_mixed_buckets(self._store(rare_shingle_buckets(open_texts, self._hasher, self._threshold)))
 
     def classes(self, sketches: DataFrame, corpus: DataFrame) -> DataFrame:
         """Each linked text's key with the least key of its class."""
         entries = sketches.select(F.explode("buckets").alias("bucket"), "key", F.col("key").alias("class"), "length")
-        members = self._in_mixed_buckets(entries)
+        shared = self._store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+        members = self._in_mixed_buckets(self._store(join_findings(entries, shared, "semi", on="bucket")))
         candidates = self._store(members.select("key").distinct())
         texts = self._store(join_findings(corpus.select("key", "text"), candidates, "semi"))
         classes, most_pivots = members.select("key", "class").limit(0), 1
@@ -126,7 +129,7 @@ def _classes(corpus: DataFrame, threshold: float, hasher: OrderMinHash) -> DataF
         schema = "key long, digest binary, length long, buckets array<long>"
         sketches = store(map_blocks(corpus.select("key", "text"), partial(_sketch, hasher), schema))
         firsts = store(sketches.groupBy("digest").agg(F.min("key").alias("first")))
-        distinct = sketches.join(firsts.select(F.col("first").alias("key")), "key", "semi")
+        distinct = join_findings(sketches, firsts.select(F.col("first").alias("key")), "semi")
         classes = _Passes(hasher, threshold, store).classes(distinct, corpus)
         return stored(_labelled(sketches.join(firsts, "digest"), classes, by="first").select("key", "class"))
 
