@@ -17,7 +17,6 @@ RATIOS = {
     "digit_share": ("n_digits", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
 
@@ -65,7 +64,6 @@ def with_statistics(documents: DataFrame, text_column: str = "text") -> DataFram
         "n_digits": _characters_matching("[0-9]"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_distinct_words": F.size(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
     # A one-row generator keeps the optimizer from copying these expressions into every later filter.
