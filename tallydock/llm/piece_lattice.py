@@ -1,13 +1,16 @@
 """The lattice of all ways to spell a text with SentencePiece pieces, and sampling from it.
 
 A segmentation is drawn with probability proportional to the product of its pieces' probabilities raised to ``alpha``
-(Kudo, "Subword Regularization", 2018). Everything works on UTF-8 bytes and on many words in lockstep.
+(Kudo, "Subword Regularization", 2018). Everything works on UTF-8 bytes.
 
-A text falls into words at the gaps that no piece bridges, which leaves the lattice as it is. Only a run of more than
-``LONGEST_WORD`` bytes without such a gap is also cut at that length, so that it too can be worked on in lockstep.
+A text falls into words at the gaps that no piece bridges, which leaves the lattice as it is. Many words are worked on
+in lockstep. One of more than ``LOCKSTEP_BYTES`` would hold up the others, so it goes by itself, with the same outcome.
 """
 
 import itertools
+import math
+from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallydock.llm.arrays import GOLDEN, distinct_chunks, from_binary, mix, offsets_of, owners
 
-LONGEST_WORD = 4096
+LOCKSTEP_BYTES = 4096
 
 _NO_PIECE = -1
 _SPACE = ord(" ")
@@ -29,6 +32,11 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     return np.log(shares / shares.sum())
 
 
+def _draws(streams: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The uniform number that each stream has for the piece that ends at a position."""
+    return (mix(streams + positions.view(np.uint64) * GOLDEN) >> 11) / 2.0**53
+
+
 def _matcher(pieces: dict[bytes, int], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An Aho-Corasick automaton: its moves, the longest piece ending in each state, and each piece's next shorter."""
     prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)}, key=len)
@@ -75,25 +83,17 @@ class PieceLattice:
         for pair in {pair for piece in pieces for pair in itertools.pairwise(piece)}:
             self._never_joined[pair] = False
 
-    def _word_ends(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        cut_after = self._never_joined[content[:-1], content[1:]]
-        cut_after[offsets[(offsets > 0) & (offsets < len(content))] - 1] = True
-        edges = np.concatenate([[0], np.flatnonzero(cut_after) + 1, [len(content)]])
-        for run in np.flatnonzero(np.diff(edges) > LONGEST_WORD):
-            for at in range(edges[run] + LONGEST_WORD, edges[run + 1], LONGEST_WORD):
-                character_start = next((i for i in range(at, at - 4, -1) if content[i] & 0xC0 != 0x80), at)
-                cut_after[character_start - 1] = True
-        return cut_after
-
     def _filter_forward(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give each word a node before, between and after its bytes, and sum the weights of the paths to each node.
 
-        Returns those sums as logarithms, the longest piece that ends at each node, and each word's last node.
+        Returns those sums as logarithms, the longest piece that ends at each node, and each word's last node. The nodes
+        of words beyond ``LOCKSTEP_BYTES`` are left blank.
         """
         content, offsets = from_binary(words)
         first_nodes = offsets + np.arange(len(offsets))
         totals, longest = np.zeros(first_nodes[-1]), np.full(first_nodes[-1], _NO_PIECE)
         lengths = np.diff(offsets)
+        lengths[lengths > LOCKSTEP_BYTES] = 0
         longest_first = np.argsort(-lengths)
         starts, origins, states = offsets[longest_first], first_nodes[longest_first], np.zeros(len(words), int)
         for step, going in enumerate(len(words) - np.bincount(lengths).cumsum()[:-1]):
@@ -119,24 +119,57 @@ class PieceLattice:
             chosen[undecided] = pieces
         return chosen
 
+    def _read(self, state: int, byte: int) -> tuple[int, list[tuple[int, int, float]]]:
+        """The state after one more byte, and the id, length and weight of each piece that ends there, longest first."""
+        state, arcs = self._moves.item(state, byte), []
+        piece = self._byte_pieces.item(byte) if self._longest[state] == _NO_PIECE else self._longest.item(state)
+        while piece != _NO_PIECE:
+            arcs.append((piece, self._lengths.item(piece), self.weights.item(piece)))
+            piece = self._shorter.item(piece)
+        return state, arcs
+
+    def _sample_alone(self, word: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Both passes over one word, a byte at a time. Returns for each byte the piece that ends with it, if any."""
+        read, state, arcs_into, totals = cache(self._read), 0, [[]], array("d", [0])
+        for node, byte in enumerate(word.tobytes(), 1):
+            state, arcs = read(state, byte)
+            paths = [totals[node - length] + weight for _, length, weight in arcs]
+            best = max(paths)
+            totals.append(best + math.log(sum([math.exp(path - best) for path in paths])))
+            arcs_into.append(arcs)
+        chosen, node = np.full(len(word), _NO_PIECE, np.int32), len(word)
+        while node:
+            draw = draws.item(node - 1)
+            for piece, length, weight in arcs_into[node]:
+                draw -= math.exp(totals[node - length] + weight - totals[node])
+                if draw < 0:
+                    break
+            chosen[node - 1] = piece
+            node -= length
+        return chosen
+
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One segmentation of each text as a ragged array of ids. It depends on that text and its seed alone."""
         content, offsets = from_binary(texts)
         if self._adds_space:
             filled = np.diff(offsets) > 0
             content, offsets = np.insert(content, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-        words, uses, first_use = distinct_chunks(content, offsets, self._word_ends(content, offsets))
+        words, uses, first_use = distinct_chunks(content, offsets, self._never_joined[content[:-1], content[1:]])
         totals, longest, last_nodes = self._filter_forward(words)
-        nodes, ends = last_nodes[uses], np.cumsum(np.diff(last_nodes, prepend=-1)[uses] - 1)
+        lengths = np.diff(last_nodes, prepend=-1)[uses] - 1
+        nodes, ends = last_nodes[uses], np.cumsum(lengths)
         streams = (mix(seeds) - offsets[:-1].view(np.uint64) * GOLDEN)[owners(first_use)]
         ending_at = np.full(len(content) + 1, _NO_PIECE, np.int32)
-        while len(nodes):
-            draws = (mix(streams + ends.view(np.uint64) * GOLDEN) >> 11) / 2.0**53
-            ending_at[ends] = pieces = self._choose(totals, nodes, longest[nodes], draws)
+        for use in np.flatnonzero(lengths > LOCKSTEP_BYTES):
+            places = np.arange(ends[use] - lengths[use], ends[use])
+            ending_at[places + 1] = self._sample_alone(content[places], _draws(streams[use], places + 1))
+        going = np.flatnonzero(lengths <= LOCKSTEP_BYTES)
+        while len(going):
+            nodes, ends, streams = nodes[going], ends[going], streams[going]
+            ending_at[ends] = pieces = self._choose(totals, nodes, longest[nodes], _draws(streams, ends))
             steps = self._lengths[pieces]
             nodes, ends = nodes - steps, ends - steps
             going = np.flatnonzero(longest[nodes] != _NO_PIECE)
-            nodes, ends, streams = nodes[going], ends[going], streams[going]
         piece_ends = np.flatnonzero(ending_at != _NO_PIECE)
         return ending_at[piece_ends], np.searchsorted(piece_ends, offsets, "right")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallydock.llm.piece_lattice import PieceLattice
+from tallydock.llm.piece_lattice import LOCKSTEP_BYTES, PieceLattice
 from tallydock.llm.piece_sampling import decode_pieces, sample_pieces
 from tallydock.llm.queries import PIECE_MODEL, sampled_pieces
 from tallydock.llm.tokenizing import tokenizer_file
@@ -64,6 +64,23 @@ def test_very_long_unbroken_runs_keep_whole_characters(library):
     assert not any(map(library.is_byte, np.unique(ids).tolist()))
 
 
+def test_a_word_gets_the_same_pieces_alone_as_in_lockstep(monkeypatch):
+    texts = pa.array([*(text for _, text in odd_documents()), "a" * 9000, "x" + "на" * 3000, "a" * 9000])
+    lattice, samples = PieceLattice(Path(MODEL).read_bytes(), 0.5), []
+    for limit in (0, 5, LOCKSTEP_BYTES, 1 << 30):
+        monkeypatch.setattr("tallydock.llm.piece_lattice.LOCKSTEP_BYTES", limit)
+        samples.append([part.tolist() for part in lattice.sample(texts, np.arange(len(texts)))])
+    assert all(sample == samples[0] for sample in samples)
+
+
+def test_no_gap_inside_a_long_run_is_always_a_boundary(library):
+    lattice, text = PieceLattice(Path(MODEL).read_bytes(), 0.5), "a" * (2 * LOCKSTEP_BYTES + 100)
+    ids, offsets = lattice.sample(pa.array([text] * 40), np.arange(40))
+    ends = (np.cumsum(list(map(len, library.id_to_piece(row.tolist())))) for row in np.split(ids, offsets[1:-1]))
+    # The very common word "a" opens nearly every sample.
+    assert set.intersection(*map(set, ends)) - {len(" a")} == {len(text) + 1}
+
+
 def test_a_sample_depends_on_key_and_seed_but_not_on_partitioning(spark):
     def sampled(rows, seed=0):
         samples = sample_pieces(rows, MODEL, seed=seed).collect()
