@@ -1,7 +1,7 @@
 """Loading the line and order facts, anew or with further rows, and setting unreadable rows aside.
 
-Rebuilds and refreshes work on the same two tables. A rebuild notes where its rows came from, so that a stream which
-meets them later does not add them again.
+Rebuilds and refreshes work on the same two tables. A fact notes the files it was rebuilt from and every upload it
+takes in, so that a stream which meets them later does not add them again.
 """
 
 from typing import NamedTuple
@@ -69,14 +69,17 @@ def _origins_of(fact: Table) -> Table:
     return Table(f"{fact.name}_origins", "origin bigint", rebalance=False)
 
 
-def note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
-    """Record that a fact holds these staged rows, so that no stream adds them again."""
-    load.append(_origins_of(fact), with_origin(staged).select("origin").distinct())
+def _note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
+    load.append(_origins_of(fact), staged.select("origin").distinct())
 
 
-def _not_yet_in(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
+def _take_unseen(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
+    """The rows that a fact does not hold yet. Uploads are noted as taken, since two streams can bring the same one."""
     origins = _origins_of(fact)
-    return KeySet(load.read(origins), ["origin"]).outside(staged) if origins in load else staged
+    unseen = KeySet(load.read(origins), ["origin"]).outside(staged) if origins in load else staged
+    if "upload_id" in staged.columns:
+        _note_origins(load, fact, unseen)
+    return unseen
 
 
 def _store_lines(load: Load, staged: DataFrame) -> Written:
@@ -101,13 +104,13 @@ def replace_line_fact(load: Load, staged: DataFrame) -> None:
     in_parallel(
         load.spark,
         lambda: _store_lines(load, with_file_position(staged)),
-        lambda: note_origins(load, LINE_FACT, staged),
+        lambda: _note_origins(load, LINE_FACT, with_origin(staged)),
     )
 
 
 def add_to_line_fact(load: Load, staged: DataFrame) -> None:
     """Add newly landed lines, ``with_origin``, to the fact, its quarantine and its stored KPIs."""
-    FACT_KPIS.add(load, _store_lines(load, _not_yet_in(load, LINE_FACT, staged)))
+    FACT_KPIS.add(load, _store_lines(load, _take_unseen(load, LINE_FACT, staged)))
 
 
 def replace_order_fact(load: Load, staged: DataFrame) -> None:
@@ -122,13 +125,13 @@ def replace_order_fact(load: Load, staged: DataFrame) -> None:
         load.spark,
         store_fact,
         lambda: load.replace(ORDER_QUARANTINE, rejected_reports(staged)),
-        lambda: note_origins(load, ORDER_FACT, staged),
+        lambda: _note_origins(load, ORDER_FACT, with_origin(staged)),
     )
 
 
 def add_to_order_fact(load: Load, staged: DataFrame) -> None:
     """Let newly landed reports, ``with_origin``, compete with the stored ones by the rule of a rebuild."""
-    staged = _not_yet_in(load, ORDER_FACT, staged)
+    staged = _take_unseen(load, ORDER_FACT, staged)
     day = recent_day("order_placement_date", staged)
     in_parallel(
         load.spark,

@@ -1,6 +1,5 @@
 """The whole chain without a hand: uploaded files, staging, facts and dimensions, and the target report."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallydock.model.dimensions import DIMENSIONS, Dimension
 from tallydock.model.inputs import Inputs
-from tallydock.model.tables import LINE_FACT, ORDER_FACT
-from tallydock.model.uploads import FEEDS, Feed, inspect_uploads, staged_rows
-from tallydock.plans.facts import add_to_line_fact, add_to_order_fact, note_origins, with_origin
-from tallydock.plans.landing import set_aside_steps, splitting
+from tallydock.model.uploads import FACT_FEEDS, FEEDS, Feed, inspect_uploads, staged_rows
+from tallydock.operators.joins import KeySet
+from tallydock.plans.facts import add_to_line_fact, add_to_order_fact, with_origin
+from tallydock.plans.landing import HANDLED_UPLOADS, set_aside_steps, splitting
 from tallydock.plans.rebuild import rebuild_steps, register_views
 from tallydock.reports.targets import TARGET_VIEW
 from tallydock.session import in_parallel
@@ -36,28 +35,34 @@ def _revise(dimension: Dimension, load: Load, staged: DataFrame) -> None:
     load.append(dimension.set_aside_table, dimension.set_aside(staged, *_FILE))
 
 
-def _extend(fact: Table, add: Callable[[Load, DataFrame], None], load: Load, staged: DataFrame) -> None:
-    add(load, with_origin(staged))
-    note_origins(load, fact, staged)
-
-
 _NEXT_STEP = {
-    "stg_fact_order_line": partial(_extend, LINE_FACT, add_to_line_fact),
-    "stg_fact_aggregate": partial(_extend, ORDER_FACT, add_to_order_fact),
+    "stg_fact_order_line": lambda load, staged: add_to_line_fact(load, with_origin(staged)),
+    "stg_fact_aggregate": lambda load, staged: add_to_order_fact(load, with_origin(staged)),
     **{dimension.staging: partial(_revise, dimension) for dimension in DIMENSIONS},
 }
 
 
-def _carry_feed(load: Load, routed: DataFrame, feed: Feed) -> None:
+def _carry_feed(load: Load, routed: DataFrame, landed: KeySet, feed: Feed) -> None:
+    """Land one feed's rows, but for the uploads that have ``landed`` before, and offer all to its fact or dimension."""
     rows = staged_rows(routed, feed)
     if not rows.isEmpty():
-        _NEXT_STEP[feed.staging_name](load, load.append(feed.table, rows).rows)
+        in_parallel(
+            load.spark,
+            partial(load.append, feed.table, landed.outside(rows)),
+            partial(_NEXT_STEP[feed.staging_name], load, rows),
+        )
 
 
 def _carry_uploads(load: Load, uploads: DataFrame) -> None:
+    landed = KeySet(load.read(HANDLED_UPLOADS), ["upload_id"])
+    fact_files = uploads.where(F.col("feed").isin([feed.name for feed in FACT_FEEDS]))
     with splitting(inspect_uploads(uploads)) as routed:
-        feeds = (partial(_carry_feed, load, routed, feed) for feed in FEEDS.values())
-        in_parallel(load.spark, *feeds, *set_aside_steps(load.append, routed, "unattended"))
+        in_parallel(
+            load.spark,
+            *(partial(_carry_feed, load, routed, landed, feed) for feed in FEEDS.values()),
+            *set_aside_steps(load.append, routed, "unattended"),
+            partial(load.append, HANDLED_UPLOADS, landed.outside(fact_files)),
+        )
 
 
 def uploads_to_target_report(
@@ -67,6 +72,7 @@ def uploads_to_target_report(
 
     Tables that the warehouse lacks are first built from staging. Lines and order reports are added each time they are
     uploaded; a customer, product or target row replaces the stored one. Each micro-batch is published as one load.
+    An upload that ``land_fact_files`` or a refresh has brought into the same warehouse is not counted again.
     """
     store = Warehouse.at(spark, warehouse)
     with store.load() as load:
