@@ -23,14 +23,16 @@ _FILE = ("loaded_at", "upload_id")
 def _revise(dimension: Dimension, load: Load, staged: DataFrame) -> None:
     """Clean each file by itself, and give each id the row of the latest file that has one.
 
-    The winning rows are kept with their file, so that a file which arrives after a later one replaces nothing.
+    The winning rows are kept with their file, so that a file which arrives after a later one replaces nothing. Only new
+    winners reach the dimension, which leaves what other jobs have done to its other rows.
     """
     schema = f"{dimension.table.schema}, loaded_at timestamp_ntz, upload_id bigint"
     revisions = Table(f"{dimension.name}_revisions", schema, rebalance=False)
-    candidates = load.read(revisions).unionByName(dimension.members(staged, *_FILE))
+    earlier = load.read(revisions)
     winner = F.max_by(F.struct(*revisions.columns), F.struct(*_FILE)).alias("won")
-    latest = candidates.groupBy(dimension.key).agg(winner)
-    revised = load.replace(revisions, latest.select("won.*")).rows.drop(*_FILE)
+    latest = earlier.unionByName(dimension.members(staged, *_FILE)).groupBy(dimension.key).agg(winner)
+    winners = load.replace(revisions, latest.select("won.*")).rows
+    revised = winners.join(earlier, [dimension.key, *_FILE], "anti").drop(*_FILE)
     load.replace(dimension.table, load.read(dimension.table).join(revised, dimension.key, "anti").unionByName(revised))
     load.append(dimension.set_aside_table, dimension.set_aside(staged, *_FILE))
 

@@ -23,6 +23,7 @@ from tallydock.plans.rebuild import warehouse_rebuild
 from tallydock.plans.sharing import share_warehouse
 from tallydock.plans.shipping import UNSHIPPED_LINES, ship_lines_to_hosted
 from tallydock.plans.stored_kpis import FACT_KPIS
+from tallydock.plans.target_changes import merge_target_changes
 from tallydock.quality.inventory import row_counts, stored_inventory
 from tallydock.reports.monthly import KPI_VIEW
 from tallydock.reports.targets import TARGET_VIEW, kpi_vs_target
@@ -156,6 +157,35 @@ def test_all_feeds_reach_the_target_report_despite_splits_and_stops(spark, monke
     assert_as_stated("quarantine_order_lines", store.read(LINE_QUARANTINE), expected)
 
 
+def upload(number: int, feed: str, *values: str) -> tuple:
+    """A made-up file with one line, uploaded at the hour of its number."""
+    text = f"{','.join(FEEDS[feed].headers.values())}\n{','.join(values)}\n"
+    return number, feed, f"{number}.csv", datetime(2024, 3, 10, number), text
+
+
+def test_an_upload_counts_once_whichever_jobs_meet_it_in_whatever_order(spark, source, warehouse):
+    values = [line()[column] for column in FEEDS["order_lines"].columns]
+    land_fact_files(spark, stage(source, csv_uploads=[upload(1, "order_lines", *values)]), warehouse)
+    scheduled_kpi_refresh(spark, warehouse, warehouse)
+    land(source, UPLOADS, [upload(2, "order_lines", *values)])
+    land_fact_files(spark, source, warehouse)
+    land(source, UPLOADS, [upload(3, "order_lines", *values)])
+    assert rows_of(uploads_to_target_report(spark, source, warehouse), "total_order_lines") == [(3,)]
+    assert rows_of(land_fact_files(spark, source, warehouse), "upload_id") == [(1,), (2,), (3,)]
+    assert rows_of(scheduled_kpi_refresh(spark, warehouse, warehouse), "total_order_lines") == [(3,)]
+
+
+def test_an_uploaded_target_leaves_later_changes_to_other_customers_alone(spark, source, warehouse):
+    change = "7", "60", "60", "60", datetime(2024, 3, 10, 2)
+    stage(source, csv_uploads=[upload(1, "targets", "7", "50", "50", "50")], stg_target_changes=[change])
+    uploads_to_target_report(spark, source, warehouse)
+    merge_target_changes(spark, source, warehouse)
+    land(source, UPLOADS, [upload(3, "targets", "8", "70", "70", "70"), upload(0, "targets", "7", "40", "40", "40")])
+    uploads_to_target_report(spark, source, warehouse)
+    targets = rows_of(Inputs(spark, warehouse).targets(), "customer_id", "otif_target")
+    assert targets == [("7", Decimal("0.6")), ("8", Decimal("0.7"))]
+
+
 def test_a_withdrawal_takes_whole_days_out_once_and_all_or_nothing(spark, source, warehouse, monkeypatch):
     first, last, store = datetime(2024, 3, 10), datetime(2024, 3, 16, 23, 59, 59, 999999), Warehouse(spark, warehouse)
     staying = [line(loaded_at=datetime(2024, 3, 17)), line(), line(order_placement_date="01-02-2024")]
