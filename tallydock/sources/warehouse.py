@@ -118,6 +118,10 @@ class Snapshot:
         stored = self.manifest["tables"].get(_name_of(table), {"folders": []})["folders"]
         return [folder for folder in stored if months is None or _month_of_folder(folder) in months]
 
+    def generation(self, table: Table | str) -> int:
+        """How often a table has been emptied to be filled anew."""
+        return self.manifest["tables"].get(_name_of(table), {}).get("generation", 0)
+
     def read(self, table: Table | str, months: Months | None = None) -> DataFrame:
         """A table, or only some of its months. A declared table that was never written is empty."""
         stored = self.tables().get(_name_of(table), table)
@@ -156,9 +160,13 @@ class Load(Snapshot):
         self.before, self.arrivals = before, defaultdict(list)
         self._files = files
 
+    def _enter(self, table: Table, folders: list[str], generation: int) -> None:
+        self.manifest["tables"][table.name] = {"table": asdict(table), "folders": folders, "generation": generation}
+
     def define(self, table: Table) -> None:
         """Define a table anew, typed and empty."""
-        self.manifest["tables"][table.name] = {"table": asdict(table), "folders": []}
+        self._enter(table, [], self.generation(table) + bool(self.folders(table)))
+        self.arrivals.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make the rows the table's whole contents, under the given schema."""
@@ -177,7 +185,7 @@ class Load(Snapshot):
         folder = f"load={tier if current else _FIRST_LOAD_TIER}-{uuid.uuid4().hex}"
         added = self._write(table, rows, folder)
         kept = [name for name in current if name not in replaced]
-        self.manifest["tables"][table.name] = {"table": asdict(table), "folders": kept + added}
+        self._enter(table, kept + added, self.generation(table))
         if not replaced:
             self.arrivals[table.name].append(folder)
         return Written(self.scan(table, added), {_month_of_folder(name) for name in added})
@@ -257,8 +265,9 @@ class Warehouse:
             share_table(self.spark, database, table.name, table.struct, table.partitions, location, folders)
 
     def arrivals(self, loads_per_batch: int | None = None) -> DataFrame:
-        """A stream with a row for each published load: its ``arrivals``."""
-        reader = self.spark.readStream.schema("arrivals map<string, array<string>>").option("pathGlobFilter", "*.json")
+        """A stream with a row for each published load: its ``arrivals``, and the generation of its ``tables``."""
+        schema = "arrivals map<string, array<string>>, tables map<string, struct<generation: int>>"
+        reader = self.spark.readStream.schema(schema).option("pathGlobFilter", "*.json")
         return following(reader, loads_per_batch).json(f"{self.root}/_manifests")
 
     def _publish(self, load: Load) -> bool:

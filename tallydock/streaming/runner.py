@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallydock.sources.staging import Staging
 from tallydock.sources.warehouse import Load, Warehouse
@@ -26,6 +26,13 @@ def _as_it_is(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _arrived(loads: list[Row], name: str, generation: int) -> list[str]:
+    """The folders that some loads brought to one generation of a table."""
+    bringing = (load for load in loads if name in (load.arrivals or {}))
+    current = (load for load in bringing if (load.tables[name].generation or 0) == generation)
+    return [folder for load in current for folder in load.arrivals[name]]
+
+
 @dataclass(frozen=True)
 class Pace:
     """When a stream runs: ``every`` so often for good, or once until it has caught up.
@@ -42,7 +49,7 @@ class Pace:
         """What ``prepare`` makes of the new rows of some staging tables.
 
         In a staging folder those are the new files. In a warehouse they are the loads published since, so that a
-        stream never sees a failed load, nor the same rows again after their files were merged.
+        stream never sees a failed load, rows that a later import has replaced, or rows whose files were only merged.
         """
         store = Warehouse(spark, source)
         landed = store.snapshot()
@@ -51,8 +58,8 @@ class Pace:
             return Followed(prepare(*streams), _as_it_is)
 
         def rows_of(loads: DataFrame) -> DataFrame | None:
-            arrivals = [row.arrivals or {} for row in loads.collect()]
-            folders = {name: [folder for load in arrivals for folder in load.get(name, ())] for name in names}
+            published, now = loads.collect(), store.snapshot()
+            folders = {name: _arrived(published, name, now.generation(name)) for name in names}
             tables = (landed.scan(landed.tables()[name], folders[name]) for name in names)
             return prepare(*tables) if any(folders.values()) else None
 

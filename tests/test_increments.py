@@ -17,7 +17,7 @@ from tallydock.model.tables import LINE_FACT, LINE_QUARANTINE, ORDER_FACT
 from tallydock.model.uploads import FEEDS
 from tallydock.plans import withdrawal
 from tallydock.plans.facts import load_order_line_fact
-from tallydock.plans.landing import land_dimension_files, land_fact_files
+from tallydock.plans.landing import import_csv_folder, land_dimension_files, land_fact_files
 from tallydock.plans.maintenance import compact
 from tallydock.plans.rebuild import warehouse_rebuild
 from tallydock.plans.sharing import share_warehouse
@@ -186,6 +186,16 @@ def test_an_uploaded_target_leaves_later_changes_to_other_customers_alone(spark,
     assert targets == [("7", Decimal("0.6")), ("8", Decimal("0.7"))]
 
 
+def test_a_refresh_does_not_bring_back_an_export_that_a_later_one_replaced(spark, source, warehouse, tmp_path):
+    uploaded = upload(1, "order_lines", *(line()[column] for column in FEEDS["order_lines"].columns))
+    (tmp_path / "order_lines.csv").write_text(uploaded[-1])
+    for _ in range(2):
+        import_csv_folder(spark, str(tmp_path), warehouse)
+    load_order_line_fact(spark, warehouse, warehouse)
+    land_fact_files(spark, stage(source, csv_uploads=[uploaded]), warehouse)
+    assert rows_of(scheduled_kpi_refresh(spark, warehouse, warehouse), "total_order_lines") == [(2,)]
+
+
 def test_a_withdrawal_takes_whole_days_out_once_and_all_or_nothing(spark, source, warehouse, monkeypatch):
     first, last, store = datetime(2024, 3, 10), datetime(2024, 3, 16, 23, 59, 59, 999999), Warehouse(spark, warehouse)
     staying = [line(loaded_at=datetime(2024, 3, 17)), line(), line(order_placement_date="01-02-2024")]
