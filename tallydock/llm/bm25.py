@@ -1,30 +1,69 @@
-"""A BM25 inverted index over the token ids of one shard of documents."""
+"""A BM25 inverted index over the token ids of one shard of documents, weighted by the statistics of the corpus."""
+
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import offsets_of, owners, positions, run_offsets
+from tallydock.llm.arrays import from_binary, offsets_of, owners, positions, run_offsets
+from tallydock.llm.tasks import Columns, map_blocks
 
 K1, B = 1.2, 0.75
 
 _DENSE_FROM_SHARE = 1 / 8
 
 
+def distinct_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct terms as a ragged array, and how many times it holds each."""
+    size, n_terms = len(offsets) - 1, int(ids.max(initial=0)) + 1
+    pairs = np.repeat(np.arange(size, dtype=np.min_scalar_type(size * n_terms)) * n_terms, np.diff(offsets)) + ids
+    pairs.sort()
+    edges = run_offsets(pairs)
+    term_offsets = np.searchsorted(edges, offsets)
+    return pairs[edges[:-1]].astype(np.int64) - owners(term_offsets) * n_terms, term_offsets, np.diff(edges)
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """The size of a corpus, and how many of its documents hold each term. The vocabulary bounds their number."""
+
+    n_documents: int
+    n_tokens: int
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, encoded: DataFrame, dtype: np.dtype) -> "CorpusStatistics":
+        """Count over all rows of a table with each document's ``ids`` and ``doc_tokens``."""
+
+        def count(block: pa.RecordBatch) -> Columns:
+            holders = np.bincount(distinct_terms(*from_binary(block["ids"], dtype))[0])
+            return {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
+
+        counted = map_blocks(encoded.select("ids"), count, "term long, holders long")
+        terms, totals = (column.to_numpy() for column in counted.groupBy("term").sum("holders").toArrow().columns)
+        holders = np.zeros(terms.max(initial=0) + 1, np.int64)
+        holders[terms] = totals
+        n_documents, n_tokens = encoded.select(F.count("*"), F.sum("doc_tokens")).collect()[0]
+        return cls(n_documents, n_tokens or 0, holders)
+
+
 class Bm25Index:
-    """Postings hold each document's finished weight for a term. Those of common terms are rows of a matrix."""
-
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray):
-        lengths, n_terms = np.diff(offsets), int(ids.max(initial=0)) + 1
-        self.size = len(lengths)
-        pairs = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(self.size * n_terms)) * n_terms, lengths) + ids
-        pairs.sort()
-        edges = run_offsets(pairs)
-        self._term_offsets = np.searchsorted(edges, offsets)
-        documents, times = owners(self._term_offsets), np.diff(edges)
-        self._terms = pairs[edges[:-1]].astype(np.int64) - documents * n_terms
-
-        holders = np.bincount(self._terms, minlength=n_terms)
-        rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+    """Postings hold each document's finished weight for a term. Those of common terms are rows of a matrix.
+
+    Without ``corpus``, the given documents are the whole corpus.
+    """
+
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics | None = None):
+        self.size = len(offsets) - 1
+        self._terms, self._term_offsets, times = distinct_terms(ids, offsets)
+        documents = owners(self._term_offsets)
+
+        holders = np.bincount(self._terms, minlength=len(corpus.holders) if corpus else 0)
+        corpus = corpus or CorpusStatistics(self.size, len(ids), holders)
+        rarity = np.log1p((corpus.n_documents - corpus.holders + 0.5) / (corpus.holders + 0.5))
+        damping = K1 * (1 - B + B * np.diff(offsets) / (corpus.n_tokens / corpus.n_documents))
         weights = rarity[self._terms] * times * (K1 + 1) / (times + damping[documents])
 
         is_common = holders > self.size * _DENSE_FROM_SHARE

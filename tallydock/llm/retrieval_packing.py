@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_binary, mix, to_binary
-from tallydock.llm.bm25 import Bm25Index
+from tallydock.llm.bm25 import Bm25Index, CorpusStatistics
 from tallydock.llm.corpus import keyed, type_of
 from tallydock.llm.ranges import Ranges, with_total_before
 from tallydock.llm.tasks import Columns, blocks, map_blocks, map_tasks
@@ -55,10 +56,12 @@ def retrieval_order(index: Bm25Index, lengths: list[int], sequence_length: int,
     return order
 
 
-def _pack(dtype: np.dtype, length: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pack(
+    dtype: np.dtype, statistics: Broadcast, length: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     written = 0
     for shard in blocks(batches, shard_tokens * dtype.itemsize):
-        index = Bm25Index(*from_binary(shard["ids"], dtype))
+        index = Bm25Index(*from_binary(shard["ids"], dtype), statistics.value)
         shard = shard.take(retrieval_order(index, shard["doc_tokens"].to_pylist(), length, written % length))
         ids, offsets = from_binary(shard["ids"], dtype)
         edges = np.union1d(offsets, np.arange(-written % length, len(ids), length))
@@ -102,7 +105,8 @@ def pack_by_retrieval(
     n_sequences = F.ceil(F.sum("doc_tokens") / sequence_length)
     dealt = ranges.deal(with_total_before(ranges.label(encoded), n_sequences, "first_sequence"))
     schema = f"{own_id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    pack = partial(_pack, encoder.dtype, sequence_length, shard_tokens)
+    statistics = spark.sparkContext.broadcast(CorpusStatistics.of(encoded, encoder.dtype))
+    pack = partial(_pack, encoder.dtype, statistics, sequence_length, shard_tokens)
     return map_tasks(dealt.sortWithinPartitions("place", "key"), pack, schema).withColumnRenamed("id", id_column)
 
 

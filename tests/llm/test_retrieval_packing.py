@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallydock.llm.arrays import offsets_of
-from tallydock.llm.bm25 import K1, B, Bm25Index
+from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER, packed_pieces
 from tallydock.llm.retrieval_packing import assemble_sequences, pack_by_retrieval, retrieval_order
 from tallydock.llm.tokenizing import tokenizer_file
@@ -77,6 +77,17 @@ def test_scores_match_the_formula():
         assert index_of(documents).scores(query) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_shard_of_copies_scores_as_the_whole_corpus_does(spark):
+    chance = np.random.default_rng(1)
+    documents = [[900, 901, 2]] * 9 + [(chance.zipf(1.3, chance.integers(1, 80)) % 5000).tolist() for _ in range(60)]
+    rows = [(np.array(ids, "<u2").tobytes(), len(ids)) for ids in documents]
+    corpus = CorpusStatistics.of(spark.createDataFrame(rows, "ids binary, doc_tokens long"), np.dtype("<u2"))
+    shard = documents[:12]
+    index = Bm25Index(np.concatenate(shard).astype(np.uint16), offsets_of(list(map(len, shard))), corpus)
+    for query in (0, 10):
+        assert index.scores(query) == pytest.approx(index_of(documents).scores(query)[:12], rel=1e-5)
+
+
 def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_on():
     documents = [[1, 2, 3], [7, 7, 7], [1, 8, 9], [1, 2, 4], [8, 9, 9]]
     assert retrieval_order(index_of(documents), [3] * 5, sequence_length=8) == [0, 3, 2, 4, 1]
