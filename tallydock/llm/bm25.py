@@ -12,7 +12,11 @@ from tallydock.llm.tasks import Columns, map_blocks
 
 K1, B = 1.2, 0.75
 
-_DENSE_FROM_SHARE = 1 / 8
+# Over many queries at once, a matrix product is cheaper than the postings of a term in this share of the documents.
+_DENSE_FROM_SHARE = 1 / 32
+
+# Weights are whole units, so their sums are exact and a score does not depend on the shard it is computed in.
+_WEIGHT_UNIT = 2.0**-32
 
 
 def distinct_terms(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,25 +56,34 @@ class CorpusStatistics:
 class Bm25Index:
     """Postings hold each document's finished weight for a term. Those of common terms are rows of a matrix.
 
-    Without ``corpus``, the given documents are the whole corpus.
+    Without ``corpus``, the given documents are the whole corpus. With ``times``, the ids are distinct terms already.
     """
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics | None = None):
+    def __init__(
+        self,
+        ids: np.ndarray,
+        offsets: np.ndarray,
+        corpus: CorpusStatistics | None = None,
+        times: np.ndarray | None = None,
+    ):
         self.size = len(offsets) - 1
-        self._terms, self._term_offsets, times = distinct_terms(ids, offsets)
+        counted = distinct_terms(ids, offsets) if times is None else (ids.astype(np.int64), offsets, times)
+        self._terms, self._term_offsets, times = counted
         documents = owners(self._term_offsets)
+        lengths = np.bincount(documents, times, self.size)
 
         holders = np.bincount(self._terms, minlength=len(corpus.holders) if corpus else 0)
-        corpus = corpus or CorpusStatistics(self.size, len(ids), holders)
+        corpus = corpus or CorpusStatistics(self.size, int(times.sum()), holders)
         rarity = np.log1p((corpus.n_documents - corpus.holders + 0.5) / (corpus.holders + 0.5))
-        damping = K1 * (1 - B + B * np.diff(offsets) / (corpus.n_tokens / corpus.n_documents))
+        damping = K1 * (1 - B + B * lengths / (corpus.n_tokens / corpus.n_documents))
         weights = rarity[self._terms] * times * (K1 + 1) / (times + damping[documents])
+        weights = np.ceil(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
         is_common = holders > self.size * _DENSE_FROM_SHARE
         self._row_of = np.where(is_common, is_common.cumsum() - 1, -1)
         rows = self._row_of[self._terms]
         common, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        self._matrix = np.zeros((is_common.sum(), self.size), np.float32)
+        self._matrix = np.zeros((is_common.sum(), self.size))
         self._matrix[rows[common], documents[common]] = weights[common]
         rare = rare[np.argsort(self._terms[rare].astype(ids.dtype), kind="stable")]
         self._holders = np.where(is_common, 0, holders)
@@ -79,6 +92,16 @@ class Bm25Index:
     def scores(self, query: int) -> np.ndarray:
         """Every document's score for a query of all the distinct terms of document ``query``."""
         terms = self._terms[self._term_offsets[query] : self._term_offsets[query + 1]]
-        rows, postings = self._row_of[terms], positions(self._starts[terms], self._holders[terms])
-        rare = np.bincount(self._documents[postings], self._weights[postings], self.size)
-        return rare + self._matrix[rows[rows >= 0]].sum(axis=0)
+        return self.scores_for(terms, offsets_of([len(terms)]))[0]
+
+    def scores_for(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A row of every document's scores for each query of a ragged array of distinct terms."""
+        n_queries, queries = len(offsets) - 1, owners(offsets)
+        rows, holders = self._row_of[terms], self._holders[terms]
+        # The last column takes the rare terms, whose row is -1.
+        asks = np.zeros((n_queries, len(self._matrix) + 1))
+        asks[queries, rows] = 1
+        scores, postings = asks[:, :-1] @ self._matrix, positions(self._starts[terms], holders)
+        cells = np.repeat(queries * self.size, holders) + self._documents[postings]
+        scores += np.bincount(cells, self._weights[postings], scores.size).reshape(scores.shape)
+        return scores.astype(np.float32)

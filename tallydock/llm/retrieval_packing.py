@@ -1,31 +1,42 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
-Documents are ordered by MinHashes of their tokens, so that those with a like vocabulary fall into one shard, and each
-shard gets a BM25 index. A seed opens a sequence; the shard's unused documents that score highest for it fill the rest.
-The one that overflows is cut and seeds the next sequence, so only a task's last sequence needs padding.
+A seed opens a sequence; the unused documents of the whole corpus that score highest for it under BM25 fill the rest.
+The one that overflows is cut and seeds the next sequence of the same *chain*. Many chains grow side by side, so that
+one pass over the corpus serves many seeds. They are thinned out towards the end, so that only a few need padding.
+
+Documents are numbered in the order of MinHashes of their tokens. That only picks fresh seeds and settles equal scores,
+so that even a seed with no related document left is given like ones.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_binary, mix, to_binary
 from tallydock.llm.bm25 import Bm25Index, CorpusStatistics
-from tallydock.llm.corpus import keyed, type_of
-from tallydock.llm.ranges import Ranges, with_total_before
-from tallydock.llm.tasks import Columns, blocks, map_blocks, map_tasks
+from tallydock.llm.corpus import join_findings, keyed, type_of
+from tallydock.llm.neighbours import CorpusSearch
+from tallydock.llm.tasks import Columns, map_blocks, parts_for
 from tallydock.llm.tokenizing import DocumentEncoder
-from tallydock.sources.scratch import stored
+from tallydock.sources.scratch import scratch, stored
 
 SEQUENCE_LENGTH = 4096
 SHARD_TOKENS = 1 << 20
 
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_LAST_CHAIN = 8
+_SEEDS_PER_PASS = 2048
+_NEIGHBOURS_PER_PASS = 1 << 21
+
+_PIECE = ("number", "start", "length", "offset")
+
+# From seeds, a mask of the unused documents and a depth to that many best unused documents for each seed.
+Search = Callable[[list[int], np.ndarray, int], np.ndarray]
 
 # Odd multipliers, each of which permutes the 32-bit numbers.
 _PERMUTATIONS = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -40,10 +51,10 @@ def _encode(encoder: DocumentEncoder, block: pa.RecordBatch) -> Columns:
     return {"key": block["key"], "id": block["id"]} | made
 
 
-def retrieval_order(index: Bm25Index, lengths: list[int], sequence_length: int, filled: int = 0) -> list[int]:
-    """The order in which a shard's documents fill sequences, the first of which holds ``filled`` tokens already."""
+def retrieval_order(index: Bm25Index, lengths: list[int], sequence_length: int) -> list[int]:
+    """The order in which the documents of one index fill one chain of sequences."""
     order, barred = [], np.zeros(index.size)
-    scores = None
+    scores, filled = None, 0
     for _ in range(index.size):
         chosen = int((barred if scores is None else scores + barred).argmax())
         order.append(chosen)
@@ -56,27 +67,102 @@ def retrieval_order(index: Bm25Index, lengths: list[int], sequence_length: int,
     return order
 
 
-def _pack(
-    dtype: np.dtype, statistics: Broadcast, length: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    written = 0
-    for shard in blocks(batches, shard_tokens * dtype.itemsize):
-        index = Bm25Index(*from_binary(shard["ids"], dtype), statistics.value)
-        shard = shard.take(retrieval_order(index, shard["doc_tokens"].to_pylist(), length, written % length))
-        ids, offsets = from_binary(shard["ids"], dtype)
-        edges = np.union1d(offsets, np.arange(-written % length, len(ids), length))
-        starts = edges[:-1]
-        documents = np.searchsorted(offsets, starts, "right") - 1
-        yield {
-            "id": shard["id"].take(documents),
-            "start": starts - offsets[documents],
-            "length": np.diff(edges),
-            "doc_tokens": shard["doc_tokens"].take(documents),
-            "sequence_id": shard["first_sequence"][0].as_py() + (written + starts) // length,
-            "offset": (written + starts) % length,
-            "ids": to_binary(ids.astype("<u4"), edges),
-        }
-        written += len(ids)
+@dataclass
+class _Chain:
+    """The pieces of a chain's full sequences, field after field, and those of its open one, led by the seed."""
+
+    full: array = field(default_factory=partial(array, "q"))
+    open: list[tuple[int, int, int, int]] = field(default_factory=list)
+
+
+class _Layout:
+    """Where the documents placed so far lie. It holds a few integers per document, and no tokens."""
+
+    def __init__(self, lengths: np.ndarray, sequence_length: int, n_chains: int):
+        self.chains = [_Chain() for _ in range(n_chains)]
+        self.unused, self.sequences_left = np.ones(len(lengths), bool), int(lengths.sum()) // sequence_length
+        self._lengths, self._starts, self._sequence_length = lengths, np.zeros_like(lengths), sequence_length
+
+    def place(self, chain: _Chain, number: int) -> bool:
+        """Append an unused document to a chain. Returns whether that completed a sequence."""
+        start, end, before = int(self._starts[number]), int(self._lengths[number]), self.sequences_left
+        self.unused[number] = False
+        while start < end:
+            offset = sum(chain.open[-1][2:]) if chain.open else 0
+            length = min(end - start, self._sequence_length - offset)
+            chain.open.append((number, start, length, offset))
+            start += length
+            if offset + length == self._sequence_length:
+                chain.full.extend(value for piece in chain.open for value in piece)
+                chain.open, self.sequences_left = [], self.sequences_left - 1
+        return self.sequences_left < before
+
+    def fill(self, chain: _Chain, seed: int, neighbours: np.ndarray) -> bool:
+        """Give a seed its neighbours that are still unused, in order. Returns whether they completed its sequence."""
+        if not chain.open:
+            if not self.unused[seed]:
+                return False
+            if self.place(chain, seed) and not chain.open:
+                return True
+        return any(self.place(chain, int(number)) for number in neighbours[self.unused[neighbours]])
+
+    def stop(self, chain: _Chain) -> None:
+        """Offer what a chain's open sequence holds to the other chains."""
+        for number, start, *_ in chain.open:
+            self.unused[number], self._starts[number] = True, start
+        chain.open = []
+
+    def pieces(self) -> pa.Table:
+        """All pieces with their ``sequence_id``, which counts up along each chain."""
+        parts = [np.array(part, np.int64).ravel() for chain in self.chains for part in (chain.full, chain.open)]
+        columns = dict(zip(_PIECE, np.concatenate(parts).reshape(-1, len(_PIECE)).T))
+        return pa.table(columns | {"sequence_id": np.cumsum(columns["offset"] == 0) - 1})
+
+
+def lay_out(
+    search: Search,
+    lengths: np.ndarray,
+    sequence_length: int,
+    last_chains: int,
+    seeds_per_pass: int = _SEEDS_PER_PASS,
+    neighbours_per_pass: int = _NEIGHBOURS_PER_PASS,
+) -> pa.Table:
+    """The pieces of all documents, in sequences of which at most ``last_chains`` are not full.
+
+    The seeds of a pass take turns. One whose list the others have used up asks again in the next pass, so it always
+    gets the best documents unused at its turn. Where that happens to most, passes have fewer seeds and longer lists.
+    """
+    layout, width = _Layout(lengths, sequence_length, seeds_per_pass), seeds_per_pass
+    while layout.unused.any() or sum(bool(chain.open) for chain in layout.chains) > last_chains:
+        width = min(width, seeds_per_pass, max(layout.sequences_left // 2, last_chains))
+        if not layout.unused.any():
+            width = min(width, last_chains)
+        for chain in layout.chains[width:]:
+            layout.stop(chain)
+        # Fresh seeds lie far apart, so that they seldom want the same neighbours.
+        unused = np.flatnonzero(layout.unused)
+        fresh = iter(unused[:: max(len(unused) // width, 1)].tolist())
+        turns = {chain.open[0][0] if chain.open else next(fresh, None): chain for chain in layout.chains[:width]}
+        turns.pop(None, None)
+        lists = search(list(turns), layout.unused, max(neighbours_per_pass // len(turns), 1))
+        served = sum(layout.fill(chain, seed, found) for (seed, chain), found in zip(turns.items(), lists))
+        width = max(2 * served, width // 2, 1)
+    return layout.pieces()
+
+
+def _lay_out_shard(encoded: DataFrame, dtype: np.dtype, lengths: np.ndarray, sequence_length: int) -> pa.Table:
+    """A corpus that fits one shard needs no passes: one index serves one chain."""
+    layout = _Layout(lengths, sequence_length, 1)
+    if len(lengths):
+        ids = encoded.coalesce(1).sortWithinPartitions("place", "key").select("ids").toArrow()[0].combine_chunks()
+        for number in retrieval_order(Bm25Index(*from_binary(ids, dtype)), lengths.tolist(), sequence_length):
+            layout.place(layout.chains[0], number)
+    return layout.pieces()
+
+
+def _widen(dtype: np.dtype, block: pa.RecordBatch) -> Columns:
+    ids, offsets = from_binary(block["ids"], dtype)
+    return dict(zip(block.column_names, block.columns)) | {"ids": to_binary(ids.astype("<u4"), offsets)}
 
 
 def pack_by_retrieval(
@@ -93,21 +179,31 @@ def pack_by_retrieval(
 
     A piece has its document's id and ``doc_tokens``, its ``start`` there and its ``length``; its ``sequence_id``, from
     0 without gaps, and ``offset`` there; and its ``ids`` as little-endian unsigned 32-bit integers. Every token lies in
-    exactly one piece. Neighbours are sought in the seed's shard of about ``shard_tokens``, and equal scores go to the
-    earlier document. A null text is empty, rows with null or repeated ids are all packed, and other columns are
-    ignored.
+    exactly one piece. Neighbours are sought among all documents, indexed about ``shard_tokens`` at a time, and equal
+    scores go to the earlier document. A null text is empty, rows with null or repeated ids are all packed, and other
+    columns are ignored.
     """
     spark, corpus = documents.sparkSession, keyed(documents, id_column, text_column).select("key", "id", "text")
     encoder, own_id = DocumentEncoder.load(spark, tokenizer_path, end_id), f"id {type_of(corpus, 'id')}"
-    schema = f"key long, {own_id}, place long, doc_tokens long, ids binary"
+    schema, dtype = f"key long, {own_id}, place long, doc_tokens long, ids binary", encoder.dtype
     encoded = stored(map_blocks(corpus, partial(_encode, encoder), schema))
-    ranges = Ranges.of(encoded, "place", F.col("doc_tokens"), shard_tokens * _SHARDS_PER_TASK)
-    n_sequences = F.ceil(F.sum("doc_tokens") / sequence_length)
-    dealt = ranges.deal(with_total_before(ranges.label(encoded), n_sequences, "first_sequence"))
+    listed = encoded.select("place", "key", "doc_tokens").toArrow()
+    listed = listed.sort_by([("place", "ascending"), ("key", "ascending")])
+    keys, lengths = listed["key"].to_numpy(), listed["doc_tokens"].to_numpy()
+    if lengths.sum() <= shard_tokens:
+        pieces = _lay_out_shard(encoded, dtype, lengths, sequence_length)
+    else:
+        with scratch(spark) as store:
+            numbers = store(spark.createDataFrame(pa.table({"key": keys, "number": np.arange(len(keys))})))
+            statistics = CorpusStatistics.of(encoded, dtype)
+            search = CorpusSearch.of(join_findings(encoded, numbers), statistics, dtype, shard_tokens, store)
+            last_chains = parts_for(spark, statistics.n_tokens, shard_tokens * _SHARDS_PER_LAST_CHAIN)
+            pieces = lay_out(search.best, lengths, sequence_length, last_chains)
+    pieces = pieces.append_column("key", pa.array(keys[pieces["number"].to_numpy()])).drop_columns("number")
+    placed = join_findings(encoded, stored(spark.createDataFrame(pieces))).drop("key", "place")
+    cut = F.substring("ids", F.col("start") * dtype.itemsize + 1, F.col("length") * dtype.itemsize)
     schema = f"{own_id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    statistics = spark.sparkContext.broadcast(CorpusStatistics.of(encoded, encoder.dtype))
-    pack = partial(_pack, encoder.dtype, statistics, sequence_length, shard_tokens)
-    return map_tasks(dealt.sortWithinPartitions("place", "key"), pack, schema).withColumnRenamed("id", id_column)
+    return map_blocks(placed.withColumn("ids", cut), partial(_widen, dtype), schema).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 
 from tallydock.llm.arrays import offsets_of
 from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
+from tallydock.llm.neighbours import CorpusSearch
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER, packed_pieces
-from tallydock.llm.retrieval_packing import assemble_sequences, pack_by_retrieval, retrieval_order
+from tallydock.llm.retrieval_packing import assemble_sequences, lay_out, pack_by_retrieval, retrieval_order
 from tallydock.llm.tokenizing import tokenizer_file
+from tallydock.sources.scratch import stored
 from tests.llm.support import bag, documents_in, frame, prose, token_ids
 
 TOKENIZER = tokenizer_file(WORD_TOKENIZER)
@@ -88,6 +90,57 @@ def test_a_shard_of_copies_scores_as_the_whole_corpus_does(spark):
         assert index.scores(query) == pytest.approx(index_of(documents).scores(query)[:12], rel=1e-5)
 
 
+def test_a_seed_finds_its_best_neighbours_in_other_shards(spark):
+    texts = [prose(i, 15) for i in range(60)]
+    packed = pack_by_retrieval(
+        frame(spark, list(enumerate(texts))), TOKENIZER, END_ID, sequence_length=500, shard_tokens=200
+    )
+    seed, *taken = [piece.doc_id for piece in packed.where("sequence_id = 0").orderBy("offset").collect()]
+    ranking = np.argsort(-index_of(token_ids(WORD_TOKENIZER, texts)).scores(seed), kind="stable")
+    assert len(taken) > 5 and taken == ranking[ranking != seed][: len(taken)].tolist()
+
+
+@pytest.mark.parametrize("depth", [10, 1000])
+def test_searching_many_shards_equals_searching_one(spark, depth):
+    chance = np.random.default_rng(2)
+    documents = [(chance.zipf(1.3, chance.integers(1, 80)) % 5000).tolist() for _ in range(200)] * 2
+    rows = [(number, np.array(ids, "<u2").tobytes(), len(ids)) for number, ids in enumerate(documents)]
+    table, dtype = spark.createDataFrame(rows, "number long, ids binary, doc_tokens long"), np.dtype("<u2")
+    seeds, unused, whole = chance.permutation(400)[:300].tolist(), chance.random(400) < 0.7, index_of(documents)
+    found = CorpusSearch.of(table, CorpusStatistics.of(table, dtype), dtype, 500, stored).best(seeds, unused, depth)
+    rankings = [np.argsort(-whole.scores(seed), kind="stable") for seed in seeds]
+    assert found.tolist() == [ranking[unused[ranking]][:depth].tolist() for ranking in rankings]
+
+
+def laid_out(documents, sequence_length: int, *limits: int) -> list:
+    index = index_of(documents)
+
+    def search(seeds, unused, depth):
+        rankings = [np.argsort(-index.scores(seed), kind="stable") for seed in seeds]
+        return np.array([ranking[unused[ranking]][:depth] for ranking in rankings])
+
+    pieces = lay_out(search, np.array(list(map(len, documents))), sequence_length, *limits)
+    return list(pieces.to_pandas().itertuples())
+
+
+def test_a_seed_whose_list_runs_out_asks_again():
+    chance = np.random.default_rng(3)
+    documents = [chance.integers(0, 40, chance.integers(1, 30)).tolist() for _ in range(80)]
+    order = [piece.number for piece in laid_out(documents, 100, 1, 1, 2) if piece.start == 0]
+    assert order == retrieval_order(index_of(documents), list(map(len, documents)), 100)
+
+
+@pytest.mark.parametrize(("sequence_length", "last_chains"), [(1, 1), (16, 1), (16, 3), (200, 2), (100_000, 4)])
+def test_chains_that_compete_for_copies_place_every_token_once(sequence_length, last_chains):
+    chance = np.random.default_rng(4)
+    documents = [chance.integers(0, 40, chance.integers(1, 60)).tolist() for _ in range(100)] + [[1, 2, 3, 4]] * 100
+    pieces = laid_out(documents, sequence_length, last_chains, 16, 48)
+    covered = Counter((p.number, p.start + i) for p in pieces for i in range(p.length))
+    assert covered == Counter((number, i) for number, ids in enumerate(documents) for i in range(len(ids)))
+    sizes = sequence_sizes(pieces)
+    assert max(sizes) <= sequence_length and sum(size < sequence_length for size in sizes) <= last_chains
+
+
 def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_on():
     documents = [[1, 2, 3], [7, 7, 7], [1, 8, 9], [1, 2, 4], [8, 9, 9]]
     assert retrieval_order(index_of(documents), [3] * 5, sequence_length=8) == [0, 3, 2, 4, 1]
