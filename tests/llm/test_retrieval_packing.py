@@ -3,13 +3,14 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tallydock.llm.arrays import offsets_of
 from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
-from tallydock.llm.neighbours import CorpusSearch
+from tallydock.llm.neighbours import CorpusSearch, _best_ranks
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER, packed_pieces
 from tallydock.llm.retrieval_packing import assemble_sequences, lay_out, pack_by_retrieval, retrieval_order
 from tallydock.llm.tokenizing import tokenizer_file
@@ -112,6 +113,31 @@ def test_searching_many_shards_equals_searching_one(spark, depth):
     assert found.tolist() == [ranking[unused[ranking]][:depth].tolist() for ranking in rankings]
 
 
+def search_of(spark, documents) -> CorpusSearch:
+    rows = [(number, np.array(ids, "<u2").tobytes(), len(ids)) for number, ids in enumerate(documents)]
+    table, dtype = spark.createDataFrame(rows, "number long, ids binary, doc_tokens long"), np.dtype("<u2")
+    return CorpusSearch.of(table, CorpusStatistics.of(table, dtype), dtype, 20, stored)
+
+
+def test_shards_that_cannot_hold_a_better_neighbour_are_not_scored(spark, monkeypatch):
+    search = search_of(spark, [[i % 50, 2] for i in range(380)] + [list(range(i, 60)) for i in range(20)])
+    table, scored, scores_for = search.counted.toArrow().sort_by([("ceiling", "descending")]), [], Bm25Index.scores_for
+    asked = search.corpus, search.dtype, table["terms"].combine_chunks()[:3]
+    expected = np.sort(_best_ranks(*asked, table.combine_chunks().to_batches(), 5))
+    monkeypatch.setattr(Bm25Index, "scores_for", lambda index, *q: scored.append(index.size) or scores_for(index, *q))
+    assert np.sort(_best_ranks(*asked, table.to_batches(20), 5)).tolist() == expected.tolist()
+    assert scored == [20]
+
+
+def test_a_task_that_holds_more_than_its_share_of_the_neighbours_is_asked_again(spark):
+    chance = np.random.default_rng(5)
+    documents = [chance.integers(0, 200, chance.integers(1, 40)).tolist() for _ in range(300)]
+    search = search_of(spark, documents)
+    lopsided = replace(search, counted=search.counted.coalesce(2), task_share=0.01)
+    rankings = [np.argsort(-index_of(documents).scores(seed), kind="stable")[:100].tolist() for seed in (7, 3)]
+    assert lopsided.best([7, 3], np.ones(300, bool), 100).tolist() == rankings
+
+
 def laid_out(documents, sequence_length: int, *limits: int) -> list:
     index = index_of(documents)
 
