@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.joins import KeySet, within_ranges_of
 from tallydock.sources.files import materialize
-from tallydock.sources.warehouse import Load, Table, months_in
+from tallydock.sources.warehouse import Load, Table, folders_of, months_in
 
 RECENT_DAYS = 45
+MATCHED_KEY_BYTES = 16 << 20
 
 
 def recent_day(moment: str, landed: DataFrame, days: int = RECENT_DAYS) -> Column:
@@ -35,16 +36,22 @@ def upsert(
     An incoming row replaces the stored one, unless ``resolve`` is given to reduce the two to one; the result
     may fall in another month. If ``month`` is one of the keys, other months are not even searched, and a table sorted
     by one of them is searched only around the incoming values. ``day`` places the written rows of a table by day.
+    While the matched keys fit ``MATCHED_KEY_BYTES``, rows without a match are shuffled only to be written.
     """
-    touched = []
+    touched, months = [], None
     if load.folders(table):
         incoming = materialize(incoming.select([name for name in table.columns if name != "day"]))
-        arrived, months = KeySet(incoming, keys), months_in(incoming) if "month" in keys else None
+        months = months_in(incoming) if "month" in keys else None
+    if load.folders(table, months):
+        arrived = KeySet(incoming, keys)
         near = within_ranges_of(incoming, table.sort_by) if table.sort_by in keys else F.lit(True)
-        touched = load.folders_holding(table, lambda stored: arrived.among(stored.where(near)), months)
+        found = load.locate(table, lambda stored: arrived.among(stored.where(near)), months)
+        matches = materialize(found.select(*keys, "_folder"))
+        touched = folders_of(matches)
     if touched:
-        affected = load.scan(table, touched).drop("day")
+        matched, affected = KeySet(matches, keys, MATCHED_KEY_BYTES), load.scan(table, touched).drop("day")
         if resolve:
-            incoming = resolve(arrived.among(affected.where(near)).unionByName(incoming))
-        incoming = arrived.outside(affected).unionByName(incoming)
+            resolved = resolve(matched.among(affected.where(near).unionByName(incoming)))
+            incoming = matched.outside(incoming).unionByName(resolved)
+        incoming = matched.outside(affected).unionByName(incoming)
     load.rewrite(table, touched, incoming.withColumn("day", day) if table.by_day else incoming)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallydock.functions.service import sums
 from tallydock.model.inputs import Inputs
 from tallydock.model.lines import clean_lines
-from tallydock.operators.keys import best_per_key, latest_first, least_first
+from tallydock.operators.keys import RepeatSieve, best_per_key, latest_first, least_first
 from tallydock.operators.upsert import recent_day, upsert
 from tallydock.plans.ledger import HALF_YEAR_START, Ledger, history_first
 from tallydock.session import in_parallel
@@ -34,8 +34,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return best_per_key(versions, LINE_KEY, [*_DETAILS, "otif", "loaded_at", "month"], preference, *sums("versions"))
 
 
-def _merge(load: Load, landed: DataFrame, day: Column) -> None:
-    incoming = latest_versions(clean_lines(landed.where(_HAS_KEY)).selectExpr("*", "1L AS versions"))
+def _merge(load: Load, landed: DataFrame, sieve: RepeatSieve, day: Column) -> None:
+    """Only lines that may have come more than once are sorted and shuffled to find their latest version."""
+    lone, others = (clean_lines(part).selectExpr("*", "1L AS versions") for part in sieve.split(landed.where(_HAS_KEY)))
+    latest = latest_versions(others)
+    incoming = lone.select(latest.columns).unionByName(latest)
     in_parallel(
         load.spark,
         lambda: upsert(load, CURRENT_LINES, incoming, LINE_KEY, latest_versions, day),
@@ -55,7 +58,7 @@ def merge_line_corrections(
     staged, store = Inputs(spark, source).staged("stg_fact_order_line"), Warehouse.at(spark, warehouse)
     with store.load() as load:
         if (landed := Ledger(CURRENT_LINES).take_new(load, staged)) is not None:
-            day = recent_day("order_placement_date", landed)
+            sieve, day = RepeatSieve(landed, LINE_KEY), recent_day("order_placement_date", landed)
             for part in history_first(landed, None if CURRENT_LINES in load else history_before):
-                _merge(load, part, day)
+                _merge(load, part, sieve, day)
     return store.read(CURRENT_LINES).selectExpr(*LINE_KEY, *_DETAILS, "otif", "loaded_at", "versions")

@@ -40,6 +40,7 @@ class Ledger:
             f"{table.name}_receipts",
             "source_file bigint, loaded_at timestamp_ntz, digest bigint, taken boolean, month date",
             by_month=True,
+            rebalance=False,
         )
 
     def _set_off(self, load: Load, rows: DataFrame, listed: DataFrame) -> DataFrame:

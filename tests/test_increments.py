@@ -1,6 +1,7 @@
 """Further loads on a built warehouse: that reports see them, and that they cost about their own size."""
 
 import itertools
+import random
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -16,6 +17,7 @@ from tallydock.model.inputs import Inputs
 from tallydock.model.tables import LINE_FACT, LINE_QUARANTINE, ORDER_FACT
 from tallydock.model.uploads import FEEDS
 from tallydock.plans import withdrawal
+from tallydock.plans.corrections import merge_line_corrections
 from tallydock.plans.facts import load_order_line_fact
 from tallydock.plans.landing import import_csv_folder, land_dimension_files, land_fact_files
 from tallydock.plans.maintenance import compact
@@ -54,6 +56,7 @@ def measuring(spark):
     stages = list(itertools.takewhile(lambda stage: stage.stageId() > last_before, newest_stages()))
     totals["read"] = sum(stage.inputRecords() for stage in stages if stage.inputRecords() != CALENDAR_DAYS)
     totals["written"] = sum(stage.outputRecords() for stage in stages)
+    totals["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 @pytest.mark.parametrize(
@@ -79,6 +82,20 @@ def test_one_further_day_costs_little(spark, sample, source, warehouse, name, fe
     assert 0 < cost["read"] <= most_read and 0 < cost["written"] <= most_written
 
 
+def test_lines_that_are_never_corrected_are_shuffled_whole_only_once(spark, source, warehouse):
+    # Made-up customer ids, long and incompressible so that they outweigh everything else that is shuffled.
+    customers = [random.Random(i).randbytes(1000).hex() for i in range(2000)]
+    landings = datetime(2024, 3, 9), datetime(2025, 8, 1)
+    lines = [line(order_id=f"o{i}", customer_id=name, loaded_at=landings[i % 2]) for i, name in enumerate(customers)]
+    corrected = [line(order_id="late", order_placement_date="05-01-2024", loaded_at=moment) for moment in landings]
+    stage(source, stg_fact_order_line=lines + corrected)
+    line_bytes = Inputs(spark, source).staged(LINES).selectExpr("sum(length(customer_id))").collect()[0][0]
+    with measuring(spark) as cost:
+        current = merge_line_corrections(spark, source, warehouse)
+    assert 0 < cost["shuffled_bytes"] < 1.3 * line_bytes
+    assert_as_stated("merge_line_corrections", current, source)
+
+
 def test_refreshes_of_landed_files_reach_the_reports_of_a_rebuilt_warehouse(spark, source, warehouse, tmp_path):
     first, second, third = at_random(odd_tables()[UPLOADS])
     land_dimension_files(spark, stage(source, csv_uploads=first + second), warehouse)

@@ -13,7 +13,7 @@ from tallydock.operators.components import connected_components
 from tallydock.operators.cooccurrence import marked_pairs
 from tallydock.operators.intervals import totals_around
 from tallydock.operators.joins import KeySet, fits_broadcast, sliced_join, within_ranges_of
-from tallydock.operators.keys import BrokenKeyError, require_key
+from tallydock.operators.keys import BrokenKeyError, RepeatSieve, require_key
 from tallydock.operators.running import in_blocks, running_totals_per
 from tallydock.operators.skew import HotKeys
 from tallydock.operators.upsert import upsert
@@ -71,6 +71,16 @@ def test_pushed_ranges_keep_every_wanted_value_and_little_else(spark, wanted):
     assert passed.where(wanted).count() == n_wanted and passed.count() <= 7 * n_wanted
 
 
+@pytest.mark.parametrize(("words", "most_mistaken"), [(1, 300), (1 << 20, 0)])
+def test_a_sieve_never_takes_a_repeated_key_for_a_lone_one(spark, words, most_mistaken):
+    repeated = [None, *range(9)]
+    rows = spark.createDataFrame([(key,) for key in [None, *range(1000), *repeated]], "key int")
+    lone, others = RepeatSieve(rows, ["key"], words).split(rows)
+    assert rows_of(lone.union(others)) == rows_of(rows)
+    assert not {key for (key,) in rows_of(lone)} & set(repeated)
+    assert others.count() <= 2 * len(repeated) + most_mistaken
+
+
 def test_a_key_set_matches_nulls(spark):
     rows = spark.createDataFrame([(1, None), (1, "a"), (None, None)], "x int, y string")
     keys = KeySet(rows.where("y IS NULL"), ["x", "y"])
