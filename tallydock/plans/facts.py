@@ -24,9 +24,10 @@ from tallydock.quality.flags import unknown_flags
 from tallydock.session import in_parallel
 from tallydock.sources.files import materialize
 from tallydock.sources.staging import LINE_COLUMNS
-from tallydock.sources.warehouse import Load, Table, Warehouse, Written
+from tallydock.sources.warehouse import SHARED, Load, Table, Warehouse, Written
 
 _LAST_LINE_ID = f"last_id:{LINE_FACT.name}"
+_MOST_PUSHED_ORIGINS = 10_000
 
 
 class LineTally(NamedTuple):
@@ -73,6 +74,18 @@ def _note_origins(load: Load, fact: Table, staged: DataFrame) -> None:
     load.append(_origins_of(fact), staged.select("origin").distinct())
 
 
+def skip_rebuilt_files(store: Warehouse, fact: Table, scan: DataFrame) -> DataFrame:
+    """A scan ``with_origin`` that does not open the files a fact was rebuilt from.
+
+    This only saves reading. Each load still leaves out, row by row, whatever else the fact holds already.
+    """
+    stored, origins, rows = store.snapshot(), _origins_of(fact), with_origin(scan)
+    if "upload_id" in scan.columns or origins not in stored:
+        return rows
+    known = ", ".join(f"{row.origin}L" for row in stored.read(origins).take(_MOST_PUSHED_ORIGINS))
+    return rows.where(f"origin NOT IN ({known})") if known else rows
+
+
 def _take_unseen(load: Load, fact: Table, staged: DataFrame) -> DataFrame:
     """The rows that a fact does not hold yet. Uploads are noted as taken, since two streams can bring the same one."""
     origins = _origins_of(fact)
@@ -96,7 +109,10 @@ def _store_lines(load: Load, staged: DataFrame) -> Written:
 
 
 def replace_line_fact(load: Load, staged: DataFrame) -> None:
-    """Replace the line fact and its quarantine. Line ids run from 1 without gaps and hold until the next rebuild."""
+    """Replace the line fact and its quarantine, and the stored KPIs too if shared views read them.
+
+    Line ids run from 1 without gaps and hold until the next rebuild.
+    """
     for table in (LINE_FACT, LINE_QUARANTINE, _origins_of(LINE_FACT)):
         load.define(table)
     load.marks[_LAST_LINE_ID] = 0
@@ -106,6 +122,8 @@ def replace_line_fact(load: Load, staged: DataFrame) -> None:
         lambda: _store_lines(load, with_file_position(staged)),
         lambda: _note_origins(load, LINE_FACT, with_origin(staged)),
     )
+    if SHARED in load.marks:
+        FACT_KPIS.catch_up(load)
 
 
 def add_to_line_fact(load: Load, staged: DataFrame) -> None:

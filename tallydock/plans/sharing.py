@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.functions.service import RATES, TALLIES
 from tallydock.model.dimensions import CUSTOMERS, TARGET_OF, TARGETS
 from tallydock.model.tables import LINE_FACT
+from tallydock.plans.stored_kpis import FACT_KPIS
 from tallydock.quality.inventory import STAR, stored_inventory
-from tallydock.reports.monthly import KPI_RATES, KPI_VIEW
+from tallydock.reports.monthly import KPI_COLUMNS, KPI_RATES, KPI_VIEW
 from tallydock.reports.targets import TARGET_VIEW
 from tallydock.sources.catalog import qualified
 from tallydock.sources.warehouse import SHARED, Warehouse
@@ -17,17 +17,11 @@ def _listed(expressions: dict[str, str]) -> str:
 
 
 def view_definitions(database: str) -> dict[str, str]:
-    """The two KPI views as Spark SQL over the shared tables, from the same formulas as the reports."""
+    """The two KPI views as Spark SQL over the shared tables. They read the stored KPIs, so no reader sums lines."""
     shown = {name: f"try_cast({name} AS DECIMAL(10,3))" for name in (*KPI_RATES, *TARGET_OF.values())}
     verdicts = {f"meet_{flag}": f"k.{flag}_pct >= t.{target}" for flag, target in TARGET_OF.items()}
     return {
-        KPI_VIEW: f"""
-            SELECT month, customer_id, total_order_lines, total_orders, {_listed(RATES)}
-            FROM (
-                SELECT month, customer_id, count(DISTINCT order_id) AS total_orders, {_listed(TALLIES)}
-                FROM {qualified(database, LINE_FACT.name)}
-                GROUP BY month, customer_id
-            )""",
+        KPI_VIEW: f"SELECT {', '.join(KPI_COLUMNS)} FROM {qualified(database, FACT_KPIS.table.name)}",
         TARGET_VIEW: f"""
             SELECT month, k.customer_id, customer_name, total_orders, total_order_lines, {_listed(shown | verdicts)}
             FROM {qualified(database, KPI_VIEW)} AS k
@@ -37,7 +31,7 @@ def view_definitions(database: str) -> dict[str, str]:
 
 
 def share_warehouse(spark: SparkSession, warehouse: str, database: str = "default") -> DataFrame:
-    """Make a warehouse's facts, dimensions and two KPI views readable by name in an existing catalogue database.
+    """Make a warehouse's facts, dimensions, KPIs and two KPI views readable by name in an existing catalogue database.
 
     Readers need none of this package. Every later load keeps the names current, as long as it runs with the same
     catalogue. Sharing again replaces the views. Returns the warehouse's inventory.
@@ -45,7 +39,8 @@ def share_warehouse(spark: SparkSession, warehouse: str, database: str = "defaul
     with Warehouse(spark, warehouse).load() as load:
         if missing := [name for name in (LINE_FACT.name, CUSTOMERS.name, TARGETS.name) if name not in load]:
             raise KeyError(f"the views need {', '.join(missing)} in {warehouse}")
-        load.marks[SHARED] = [spark.catalog.getDatabase(database).name, list(STAR)]
+        load.marks[SHARED] = [spark.catalog.getDatabase(database).name, [*STAR, FACT_KPIS.table.name]]
+        FACT_KPIS.catch_up(load)
     for name, query in view_definitions(database).items():
         spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {query}")
     return stored_inventory(spark, warehouse)

@@ -35,7 +35,11 @@ class StoredKpis:
         self._counted = Table(
             f"{name}_orders", "customer_id string, order_id string, month date", by_month=True, sort_by="order_id"
         )
-        self._in_step = f"in_step:{name}"
+        self._in_step, self._restarts = f"in_step:{name}", f"restarts:{name}"
+
+    def _restart(self, load: Load) -> None:
+        """Of two loads at once, one replacing the lines and one summing the old ones, this makes the later fail."""
+        load.marks[self._restarts] = load.marks.get(self._restarts, 0) + 1
 
     def _store(
         self, load: Load, months: Months | None, parts: DataFrame, orders: DataFrame, forget: Months | None
@@ -57,11 +61,13 @@ class StoredKpis:
     def catch_up(self, load: Load) -> bool:
         """Work out all months if they were never stored, or were discarded. Returns whether that was needed."""
         if is_behind := not load.marks.get(self._in_step):
+            self._restart(load)
             self.recompute(load)
         return is_behind
 
     def discard(self, load: Load) -> None:
         """Drop the KPIs because their lines are being replaced. The next job that needs them works them out."""
+        self._restart(load)
         if self.table in load:
             load.define(self.table)
             load.define(self._counted)

@@ -3,14 +3,16 @@
 Nothing is kept in stream state, so no watermark is needed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.model.lines import clean_lines, rejected_lines
-from tallydock.model.tables import REJECTED_LINE, UPLOADED_LINES
+from tallydock.model.tables import LINE_FACT, REJECTED_LINE, UPLOADED_LINES
 from tallydock.model.uploads import LINE_FEED, content_digest, inspect_uploads, staged_rows
 from tallydock.operators.joins import KeySet
-from tallydock.plans.facts import add_to_line_fact, with_origin
+from tallydock.plans.facts import add_to_line_fact, skip_rebuilt_files
 from tallydock.plans.landing import set_aside_steps, splitting
 from tallydock.plans.stored_kpis import FACT_KPIS, StoredKpis
 from tallydock.session import in_parallel
@@ -45,7 +47,7 @@ def scheduled_kpi_refresh(
     15 minutes.
     """
     store = Warehouse.at(spark, warehouse)
-    landed = pace.follow(spark, source, "stg_fact_order_line", prepare=with_origin)
+    landed = pace.follow(spark, source, "stg_fact_order_line", prepare=partial(skip_rebuilt_files, store, LINE_FACT))
     run_stream(store, "kpi_refresh", landed, add_to_line_fact, pace)
     with store.load() as load:
         FACT_KPIS.catch_up(load)

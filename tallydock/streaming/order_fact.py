@@ -1,9 +1,11 @@
 """Keeping the order fact current as the carrier's reports arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.model.tables import ORDER_FACT
-from tallydock.plans.facts import add_to_order_fact, with_origin
+from tallydock.plans.facts import add_to_order_fact, skip_rebuilt_files
 from tallydock.sources.warehouse import Warehouse
 from tallydock.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
@@ -16,6 +18,6 @@ def stream_order_fact_upsert(
     A batch's winner competes with the stored one by the rule of the full rebuild, so both give the same table.
     """
     store = Warehouse.at(spark, warehouse)
-    reports = pace.follow(spark, source, "stg_fact_aggregate", prepare=with_origin)
+    reports = pace.follow(spark, source, "stg_fact_aggregate", prepare=partial(skip_rebuilt_files, store, ORDER_FACT))
     run_stream(store, "order_upsert", reports, add_to_order_fact, pace)
     return store.read(ORDER_FACT).drop("month", "day")
