@@ -11,7 +11,7 @@ import pytest
 
 from tallydock.llm.arrays import offsets_of, to_binary
 from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
-from tallydock.llm.neighbours import CorpusSearch, NarrowingSearch, _best_ranks, _count_terms
+from tallydock.llm.neighbours import CorpusSearch, NarrowingSearch, _best_ranks, _count_terms, _shards
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER, packed_pieces
 from tallydock.llm.retrieval_packing import assemble_sequences, lay_out, pack_by_retrieval, retrieval_order
 from tallydock.llm.tokenizing import tokenizer_file
@@ -176,6 +176,23 @@ def test_bounds_lose_no_neighbour_among_mixtures_excerpts_and_copies(n_seeds, sh
     assert best_in_shards(documents, n_seeds, shard_size, depth) == best_by_brute_force(documents, n_seeds, depth)
 
 
+def test_the_documents_that_set_the_first_floors_are_scored_once(monkeypatch):
+    chance, scored, scores_for = np.random.default_rng(9), Counter(), Bm25Index.scores_for
+    documents = [np.arange(100)] * 400 + [chance.integers(0, 100, chance.integers(1, 60)) for _ in range(600)]
+    expected = best_by_brute_force(documents, 400, 20)
+    monkeypatch.setattr(Bm25Index, "scores_for", lambda *asked: scored.update(asked[-1].tolist()) or scores_for(*asked))
+    assert best_in_shards(documents, 400, 1000, 20) == expected
+    assert set(scored.values()) == {1}
+
+
+@pytest.mark.parametrize(("n_rows", "sizes"), [(0, []), (15, [15]), (70, [40, 10, 10, 10])])
+def test_the_first_shards_of_a_task_are_met_as_one(n_rows, sizes):
+    rows = pa.record_batch({"terms": pa.array([bytes([i]) * 999 for i in range(n_rows)], pa.binary())})
+    shards = list(_shards([rows], 10_100))
+    assert list(map(len, shards)) == sizes
+    assert [row for shard in shards for row in shard.to_pylist()] == rows.to_pylist()
+
+
 def test_later_searches_read_only_the_documents_left_even_if_some_return(spark):
     chance, selections = np.random.default_rng(8), []
     documents = [chance.integers(0, 200, chance.integers(1, 40)).tolist() for _ in range(90)]
@@ -205,6 +222,23 @@ def test_a_seed_whose_list_runs_out_asks_again():
     assert order == retrieval_order(index_of(documents), list(map(len, documents)), 100)
 
 
+def test_lists_are_sought_only_as_far_as_they_are_read_and_give_the_pieces_of_whole_lists():
+    chance, asked = np.random.default_rng(10), []
+    documents = [chance.integers(0, 300, chance.integers(20, 60)) for _ in range(900)] + [[300]] * 90
+    lengths, rankings = np.array(list(map(len, documents))), np.array(best_by_brute_force(documents, 990, 990))
+
+    def search(seeds, unused, depth):
+        lists = np.array([ranking[unused[ranking]][:depth] for ranking in rankings[seeds]])
+        asked.append(lists.size)
+        return lists
+
+    whole = lay_out(lambda seeds, unused, _: search(seeds, unused, 2400 // len(seeds)), lengths, 100, 1, 8, 2400)
+    n_passes, n_listed = len(asked), sum(asked)
+    asked.clear()
+    assert lay_out(search, lengths, 100, 1, 8, 2400) == whole
+    assert len(asked) > n_passes and sum(asked) < n_listed / 3
+
+
 @pytest.mark.parametrize(("sequence_length", "last_chains"), [(1, 1), (16, 1), (16, 3), (200, 2), (100_000, 4)])
 def test_chains_that_compete_for_copies_place_every_token_once(sequence_length, last_chains):
     chance = np.random.default_rng(4)

@@ -1,4 +1,6 @@
 import itertools
+import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -6,7 +8,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallydock.llm.queries import WORD_TOKENIZER
+from tallydock.llm import tokenizing
+from tallydock.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tallydock.llm.tokenizing import _WordEncoder, tokenizer_file
 from tests.llm.support import token_ids
 
@@ -14,8 +17,8 @@ from tests.llm.support import token_ids
 WORDS = list(map("".join, itertools.product(["ta", "Lly", "dö", "ck", "é", "жу", "海"], repeat=4)))
 
 
-def encoded(texts: list[str]) -> list[list[int]]:
-    encoder = _WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"), np.dtype("<u2"))
+def encoded(texts: list[str], name: str = WORD_TOKENIZER) -> list[list[int]]:
+    encoder = _WordEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), np.dtype("<u2"))
     ids, offsets = encoder.encode(pa.array(texts))
     return [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
 
@@ -37,3 +40,34 @@ def test_new_words_reach_the_library_as_running_text(monkeypatch):
 def test_words_that_fall_apart_keep_the_ids_of_the_whole_text(odd):
     texts = [f"{a} {odd} {b}\n{odd}{a}. {odd}" for a, b in itertools.pairwise(WORDS[:20])] + [odd]
     assert encoded(texts) == [ids[:-1] for ids in token_ids(WORD_TOKENIZER, texts)]
+
+
+def test_a_word_is_asked_once_whatever_mark_follows_and_is_not_normalized_in_vain(monkeypatch):
+    texts, asked, encode = [" tide; tide! tide) tide** tide's"], [], Tokenizer.encode_batch_fast
+    expected = [ids[:-1] for ids in token_ids(WORD_TOKENIZER, texts)]
+
+    def counting(tokenizer, batch, **options):
+        asked.extend([tokenizer.normalizer] * "".join(batch).count("tide"))
+        return encode(tokenizer, batch, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", counting)
+    assert encoded(texts) == expected
+    assert asked == [None]
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_cuts_before_marks_keep_the_ids_of_the_whole_text(name):
+    parts = [*string.punctuation, *"asT'  \n7é\u0301\u0338Σ" * 3, "ll", "re", "<|endoftext|>", "</s>", "<mask>"]
+    texts = ["".join(random.Random(i).choices(parts, k=60)) for i in range(500)]
+    assert encoded(texts, name) == [ids[:-1] for ids in token_ids(name, texts)]
+
+
+@pytest.mark.parametrize(("slot_bits", "remembered"), [(2, 1000), (16, 20)])
+def test_words_that_share_a_slot_or_find_the_memory_full_keep_their_own_ids(monkeypatch, slot_bits, remembered):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", remembered)
+    memory, asked = tokenizing._Memory(), []
+    for words in (WORDS[:50], WORDS[:50][::-1], WORDS[25:90], []):
+        given = pa.array([word.encode() for word in words], pa.large_binary())
+        assert memory.ids_of(given, lambda new: asked.append(len(new)) or new) == given
+    assert 0 < asked[1] < asked[0]
