@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tallydock.llm.arrays import offsets_of, to_binary
-from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics
+from tallydock.llm.bm25 import K1, B, Bm25Index, CorpusStatistics, TermSets
 from tallydock.llm.neighbours import CorpusSearch, NarrowingSearch, _best_ranks, _count_terms, _shards
 from tallydock.llm.queries import END_ID, WORD_TOKENIZER, packed_pieces
 from tallydock.llm.retrieval_packing import assemble_sequences, lay_out, pack_by_retrieval, retrieval_order
@@ -164,6 +164,34 @@ def test_documents_of_other_vocabularies_are_not_scored(monkeypatch):
     assert sum(scores.size for scores in scored) < 600 * 3000 / 3
 
 
+def test_weights_are_not_read_again_for_each_vocabulary(monkeypatch):
+    chance, read, build = np.random.default_rng(11), [], Bm25Index.__init__
+    documents = [chance.permutation(30)[:20] + i % 12 * 30 for i in range(2400)]
+    expected = best_by_brute_force(documents, 600, 10)
+
+    class Counting(np.ndarray):
+        def __getitem__(self, key):
+            values = np.asarray(self)[key]
+            read.append(values.size)
+            return values
+
+    def build_counting(index, *arguments):
+        build(index, *arguments)
+        index._weights = index._weights.view(Counting)
+
+    monkeypatch.setattr(Bm25Index, "__init__", build_counting)
+    assert best_in_shards(documents, 600, 800, 10) == expected
+    assert 0 < sum(read) <= 2 * 2400 * 20
+
+
+@pytest.mark.parametrize("n_sets", [1, 5, 63])
+def test_overlapping_sets_of_terms_are_summed_exactly(n_sets):
+    chance = np.random.default_rng(12)
+    index = index_of([np.arange(900)] + [chance.integers(0, 900, chance.integers(0, 90)) for _ in range(2000)])
+    masks = [chance.random(900) < share for share in np.linspace(1, 0, n_sets)]
+    assert index.totals(TermSets(masks)).tolist() == [index.total(mask).tolist() for mask in masks]
+
+
 @pytest.mark.parametrize(("n_seeds", "shard_size", "depth"), [(700, 900, 1), (700, 300, 9), (300, 50, 200), (1, 99, 5)])
 def test_bounds_lose_no_neighbour_among_mixtures_excerpts_and_copies(n_seeds, shard_size, depth):
     chance = np.random.default_rng(7)
